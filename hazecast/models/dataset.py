@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from hazecast.functions.sql import double_array
 from hazecast.operators.cleaning import station_series
 from hazecast.operators.features import NUMERIC_FEATURES, add_features
+from hazecast.operators.hot_keys import task_count
 from hazecast.operators.profiles import aggregate
 from hazecast.operators.series import Series
 from hazecast.operators.splits import (
@@ -61,6 +62,11 @@ class TrainingSet:
         """The only rows that a fit may see."""
         return self.rows.where(IS_TRAIN)
 
+    def spread_train_rows(self, least_task_rows: int) -> DataFrame:
+        """The train rows dealt evenly to tasks, whatever the stations' sizes."""
+        tasks = task_count(self.rows.sparkSession, self.train_rows, least_task_rows)
+        return self.train.repartition(tasks, *READING_KEY)
+
 
 def build_training_set(store: DataFrame, test_share: float = TEST_SHARE) -> TrainingSet:
     """Build and store the examples; raise ``UnusableData`` if nothing can be learned from them."""

@@ -39,17 +39,21 @@ def with_ema(series: Series, column: str, spans: Mapping[str, int], resume: bool
     if not resume:
         series = series.with_columns({**dict.fromkeys(spans, NULL_DOUBLE), MISSING_RUN: "0L"})
 
-    def averaged(part: DataFrame, groups: Sequence[str]) -> DataFrame:
-        in_order = part.repartition(*groups).sortWithinPartitions(*groups, *series.order)
+    def averaged(grouped: DataFrame, groups: Sequence[str]) -> DataFrame:
+        in_order = grouped.sortWithinPartitions(*groups, *series.order)
         kernel = partial(_average_batches, groups=groups, column=column, spans=spans)
-        return in_order.mapInArrow(kernel, part.schema.toNullable())
+        return in_order.mapInArrow(kernel, grouped.schema.toNullable())
+
+    def on_short(short: DataFrame) -> DataFrame:
+        # Spark skips this shuffle and the sort if earlier windows left the rows so arranged.
+        return averaged(short.repartition(series.short_tasks, *series.keys), series.keys)
 
     def on_long(long: DataFrame) -> DataFrame:
         starts = _segment_starts(series, long, column, spans)
         seeded = long.drop(*state).join(F.broadcast(starts), series.segment_keys)
-        return averaged(seeded, series.segment_keys)
+        return averaged(seeded.repartition(*series.segment_keys), series.segment_keys)
 
-    result = series.step(lambda short: averaged(short, series.keys), on_long)
+    result = series.step(on_short, on_long)
     return result if resume else result.drop(MISSING_RUN)
 
 

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
     return max(wanted, math.ceil(total_rows / MAX_PIECES))
 
 
+def task_count(spark: SparkSession, total_rows: int, least_rows: int) -> int:
+    """How many tasks should share some rows: one per core, if each then gets ``least_rows``, and
+    as many more as keep the tasks small."""
+    busy_cores = min(parallelism(spark), math.ceil(total_rows / least_rows))
+    return min(max(busy_cores, math.ceil(total_rows / MAX_TASK_ROWS), 1), MAX_PIECES)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that hold over ``limit`` rows each; there are at most ``MAX_PIECES``."""
@@ -44,15 +52,23 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), self.table.columns, "left_anti")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count rows per key, reading only the key columns; None if every key fits in a task."""
+class Census(NamedTuple):
+    """A table's row count, and its hot keys unless every key fits in a task."""
+
+    row_count: int
+    hot: HotKeys | None
+
+
+def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
+    """Count rows per key, which reads only the key columns."""
     sizes = rows.groupBy(*keys).count()
     total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
     limit = task_rows(rows.sparkSession, total or 0)
     if not total or largest <= limit:
-        return None
+        return Census(total or 0, None)
     hot = materialize(sizes.where(f"count > {limit}"), "hot-keys")
-    return HotKeys(hot.select(*keys), hot.selectExpr("sum(count)").first()[0], limit)
+    (hot_rows,) = hot.selectExpr("sum(count)").first()
+    return Census(total, HotKeys(hot.select(*keys), hot_rows, limit))
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,7 +77,7 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame
     The few facts of hot keys are broadcast; Spark picks the join for all the others.
     """
     keys = list(keys)
-    hot = find_hot_keys(rows, keys)
+    hot = take_census(rows, keys).hot
     if hot is None:
         return rows.join(facts, keys, "left")
     crowded = hot.only(rows).join(F.broadcast(hot.only(facts)), keys, "left")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.sql import column_list, double, with_columns
 from hazecast.operators.dedupe import first_rows, keep_last
-from hazecast.operators.hot_keys import MAX_PIECES, find_hot_keys
+from hazecast.operators.hot_keys import MAX_PIECES, take_census, task_count
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.schema import STATION, TS
 from hazecast.scratch import materialize
@@ -25,6 +25,9 @@ from hazecast.session import parallelism
 
 SEGMENT = "_segment"
 
+# Window functions cost far more than their rows' bytes suggest, so even few rows earn a task.
+_LEAST_TASK_ROWS = 2048
+
 # How a running aggregate within a segment is combined with that of the segments before it.
 _COMBINE = {
     "sum": "coalesce({own} + {carried}, {own}, {carried})",
@@ -79,6 +82,7 @@ class Series:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    short_tasks: int
     short: DataFrame
     long: DataFrame | None = None
     long_is_stored: bool = True
@@ -100,15 +104,16 @@ class Series:
         def unique(part: DataFrame) -> DataFrame:
             return keep_last(part, [*keys, *order], keep_last_by) if keep_last_by else part
 
-        hot = find_hot_keys(rows, keys)
+        row_count, hot = take_census(rows, keys)
+        tasks = task_count(rows.sparkSession, row_count, _LEAST_TASK_ROWS)
         if hot is None:
-            return cls(tuple(keys), tuple(order), unique(rows.repartition(*keys)))
+            return cls(tuple(keys), tuple(order), tasks, unique(rows.repartition(tasks, *keys)))
         wanted = max(math.ceil(hot.row_count / hot.limit), 2 * parallelism(rows.sparkSession))
         ranges = unique(hot.only(rows)).repartitionByRange(min(wanted, MAX_PIECES), *keys, *order)
         # Range bounds come from a sample; storing the result fixes them for all later steps.
         long = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
-        short = unique(hot.without(rows).select(rows.columns).repartition(*keys))
-        return cls(tuple(keys), tuple(order), short, long)
+        short = unique(hot.without(rows).select(rows.columns).repartition(tasks, *keys))
+        return cls(tuple(keys), tuple(order), tasks, short, long)
 
     @property
     def columns(self) -> list[str]:
