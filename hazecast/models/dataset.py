@@ -1,10 +1,11 @@
 """The labelled table that models learn from."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.sql import double_array
+from hazecast.functions.sql import double_array, with_columns
 from hazecast.operators.cleaning import station_series
 from hazecast.operators.features import NUMERIC_FEATURES, add_features
 from hazecast.operators.hot_keys import task_count
@@ -19,10 +20,13 @@ from hazecast.operators.splits import (
     split_each_station,
 )
 from hazecast.schema import MEASURES, READING_KEY, UnusableData, present, require_columns
-from hazecast.scratch import materialize
+from hazecast.scratch import checkpoint
 
 EXAMPLE_COLUMNS = (*READING_KEY, "split", LABEL)
 
+# A packed example's inputs, followed by its label.
+VALUES_AND_LABEL = f"concat(values, array({LABEL}))"
+
 
 def input_names(rows: DataFrame) -> tuple[str, ...]:
     """The columns that models may use: measures and numeric features, never the index itself."""
@@ -48,20 +52,44 @@ def example_series(store: DataFrame, test_share: float = TEST_SHARE) -> Series:
     return add_features(series, target_days=0).where(IS_LABELLED).drop("aqi_category")
 
 
+@dataclass(frozen=True)
+class StoredExamples:
+    """Examples computed once, with their inputs in the array ``values``, ordered as ``names``.
+
+    Fits pass over all inputs many times, and one array is read much faster than 96 columns.
+    """
+
+    packed: DataFrame
+    names: tuple[str, ...]
+
+    @classmethod
+    def of(cls, store: DataFrame, test_share: float = TEST_SHARE) -> Self:
+        """Compute and store the examples of a feature store."""
+        examples = example_series(store, test_share).rows()
+        names = input_names(examples)
+        packed = examples.selectExpr(*EXAMPLE_COLUMNS, "aqi", f"{double_array(names)} AS values")
+        return cls(checkpoint(packed), names)
+
+    def rows(self) -> DataFrame:
+        """The examples with a column for each input."""
+        inputs = (f"values[{slot}] AS {name}" for slot, name in enumerate(self.names))
+        return self.packed.selectExpr(*EXAMPLE_COLUMNS, "aqi", *inputs)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored examples, and the ordered names of the inputs that have a value on some train row."""
+    """All examples in ``rows``, and in ``train`` the only ones that a fit may see.
+
+    ``inputs`` names, in order, the inputs that have a value on some train row. ``train`` holds
+    them in the array ``values``.
+    """
 
     rows: DataFrame
+    train: DataFrame
     inputs: tuple[str, ...]
     train_rows: int
     test_rows: int
 
-    @property
-    def train(self) -> DataFrame:
-        """The only rows that a fit may see."""
-        return self.rows.where(IS_TRAIN)
-
     def spread_train_rows(self, least_task_rows: int) -> DataFrame:
         """The train rows dealt evenly to tasks, whatever the stations' sizes."""
         tasks = task_count(self.rows.sparkSession, self.train_rows, least_task_rows)
@@ -70,23 +98,28 @@ class TrainingSet:
 
 def build_training_set(store: DataFrame, test_share: float = TEST_SHARE) -> TrainingSet:
     """Build and store the examples; raise ``UnusableData`` if nothing can be learned from them."""
-    examples = example_series(store, test_share).rows()
-    names = input_names(examples)
-    rows = materialize(examples.select(*EXAMPLE_COLUMNS, "aqi", *names), "training-set")
+    examples = StoredExamples.of(store, test_share)
     per_input = aggregate(
-        rows.selectExpr("split", LABEL, f"posexplode({double_array(names)})"),
+        examples.packed.selectExpr(f"{IS_TRAIN} AS is_train", LABEL, "values").selectExpr(
+            "is_train", LABEL, "posexplode(values)"
+        ),
         ["pos"],
-        f"count(col) FILTER (WHERE {IS_TRAIN}) AS train_values",
-        f"count_if({IS_TRAIN}) AS train_rows",
-        "count(*) AS all_rows",
+        "count_if(is_train AND col IS NOT NULL) AS train_values",
+        "count_if(is_train) AS train_rows",
+        "count_if(NOT is_train) AS test_rows",
         f"min({LABEL}) < max({LABEL}) AS label_varies",
     ).collect()
     if not per_input:
         raise UnusableData("no stored row has an index one day later to learn from")
-    usable = tuple(names[each.pos] for each in sorted(per_input) if each.train_values)
+    usable = sorted(each.pos for each in per_input if each.train_values)
     if not usable:
         raise UnusableData("no input has a value on any train row")
     totals = per_input[0]
     if not totals.label_varies:
         raise UnusableData("the label is constant")
-    return TrainingSet(rows, usable, totals.train_rows, totals.all_rows - totals.train_rows)
+
+    train = examples.packed.where(IS_TRAIN)
+    if len(usable) < len(examples.names):
+        train = with_columns(train, {"values": double_array(f"values[{slot}]" for slot in usable)})
+    inputs = tuple(examples.names[slot] for slot in usable)
+    return TrainingSet(examples.rows(), train, inputs, totals.train_rows, totals.test_rows)

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.operators.batches import as_matrix
+
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,13 +28,6 @@ RIDGE_PENALTY = 1.0
 NEGLIGIBLE = 1e-12
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix, with NaN for null."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
 def _products(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
     centred = np.where(np.isfinite(values), values - medians, 0.0)
     design = np.column_stack([np.ones(len(values)), centred])

@@ -6,23 +6,21 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.functions.sql import NULL_DOUBLE, double, double_array, with_columns
-from hazecast.models.dataset import TrainingSet, input_names
+from hazecast.functions.sql import NULL_DOUBLE, double, with_columns
+from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, input_names
 from hazecast.models.least_squares import NEGLIGIBLE, SELECTED_INPUTS, Moments, summed_products
 from hazecast.operators.quantiles import exact_quantiles, rough_quantiles
-from hazecast.operators.splits import LABEL
 from hazecast.session import small_table
 from hazecast.sources import files
 
 
 def pooled_moments(training: TrainingSet) -> Moments:
     """Exact medians, means and covariances over all train rows."""
-    columns = (*training.inputs, LABEL)
-    found = dict(exact_quantiles(training.train, [], columns, [0.5]).collect())
-    medians = [found.get(position, [float("nan")])[0] for position in range(len(columns))]
+    found = dict(exact_quantiles(training.train, [], VALUES_AND_LABEL, [0.5]).collect())
+    medians = [found.get(slot, [float("nan")])[0] for slot in range(len(training.inputs) + 1)]
     rows = training.train.selectExpr(
         "0L AS group_id",
-        f"{double_array(columns)} AS values",
+        f"{VALUES_AND_LABEL} AS values",
         f"array({', '.join(map(double, medians))}) AS medians",
     )
     (totals,) = summed_products(rows).collect()
@@ -31,7 +29,7 @@ def pooled_moments(training: TrainingSet) -> Moments:
 
 def input_quantiles(training: TrainingSet, quantiles: Sequence[float]) -> list[list[float]]:
     """Close, repeatable quantiles of each input over the train rows, from one pass."""
-    found = dict(rough_quantiles(training.train, [], training.inputs, quantiles).collect())
+    found = dict(rough_quantiles(training.train, [], "values", quantiles).collect())
     return [found.get(position, [0.0] * len(quantiles)) for position in range(len(training.inputs))]
 
 

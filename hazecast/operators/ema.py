@@ -11,15 +11,14 @@ numbers, from which the average at the start of every segment follows exactly.
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazecast.functions.sql import NULL_DOUBLE, with_columns
+from hazecast.operators.batches import doubles, series_starts
 from hazecast.operators.series import SEGMENT, Series
 
 # Executors need not have this package installed.
@@ -29,38 +28,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MISSING_RUN = "_missing_run"
 
 
-def with_ema(series: Series, column: str, spans: Mapping[str, int], resume: bool = False) -> Series:
-    """Add the moving averages of ``column``; ``spans`` maps new column names to spans.
+class Averages(NamedTuple):
+    """The moving averages of a column; ``spans`` maps their column names to their spans."""
 
-    With ``resume``, those columns and ``MISSING_RUN`` exist already and hold the state before
-    each series' first row. They are replaced by the state after each row.
-    """
-    state = [*spans, MISSING_RUN]
-    if not resume:
-        series = series.with_columns({**dict.fromkeys(spans, NULL_DOUBLE), MISSING_RUN: "0L"})
-
-    def averaged(grouped: DataFrame, groups: Sequence[str]) -> DataFrame:
-        in_order = grouped.sortWithinPartitions(*groups, *series.order)
-        kernel = partial(_average_batches, groups=groups, column=column, spans=spans)
-        return in_order.mapInArrow(kernel, grouped.schema.toNullable())
-
-    def on_short(short: DataFrame) -> DataFrame:
-        # Spark skips this shuffle and the sort if earlier windows left the rows so arranged.
-        return averaged(short.repartition(series.short_tasks, *series.keys), series.keys)
-
-    def on_long(long: DataFrame) -> DataFrame:
-        starts = _segment_starts(series, long, column, spans)
-        seeded = long.drop(*state).join(F.broadcast(starts), series.segment_keys)
-        return averaged(seeded.repartition(*series.segment_keys), series.segment_keys)
-
-    result = series.step(on_short, on_long)
-    return result if resume else result.drop(MISSING_RUN)
+    column: str
+    spans: Mapping[str, int]
 
 
-def _segment_starts(
-    series: Series, long: DataFrame, column: str, spans: Mapping[str, int]
-) -> DataFrame:
-    """The state before each segment's first row."""
+def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataFrame:
+    """The state before the first row of each segment of the long series."""
+    column, spans = averages
     order = series.order
     starts = long.select(*series.segment_keys, *spans, MISSING_RUN)
     kept = starts.columns
@@ -75,7 +52,7 @@ def _segment_starts(
 
     def summarise(segment: pa.Table) -> pa.Table:
         segment = segment.sort_by([(name, "ascending") for name in order])
-        facts = _summarise_segment(_doubles(segment[column]), list(spans.values()))
+        facts = _summarise_segment(doubles(segment[column]), list(spans.values()))
         head = segment.select(kept).slice(0, 1)
         return pa.table(dict(zip(kept, head.columns)) | {k: [v] for k, v in facts.items()})
 
@@ -91,10 +68,6 @@ def _segment_starts(
     )
 
 
-def _doubles(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return values.cast(pa.float64()).to_numpy(zero_copy_only=False)
-
-
 def _retention(span: int, missing: np.ndarray | int) -> np.ndarray:
     """The share of the old average that survives a value which follows ``missing`` gaps."""
     alpha = 2 / (span + 1)
@@ -117,15 +90,19 @@ def _smooth(values: np.ndarray, retention: np.ndarray) -> np.ndarray:
     return values + offset
 
 
-def _average_batches(
-    batches: Iterator[pa.RecordBatch], groups: Sequence[str], column: str, spans: Mapping[str, int]
+def average_batches(
+    batches: Iterator[pa.RecordBatch], groups: Sequence[str], averages: Averages
 ) -> Iterator[pa.RecordBatch]:
-    """Average sorted batches. A batch holds many series, and a series may span batches."""
+    """Average sorted batches. A batch holds many series, and a series may span batches.
+
+    The columns of the averages and ``MISSING_RUN`` come in with the state before the series'
+    first row, and go out with the state after each row.
+    """
     last_row = None
     for batch in batches:
         first_key = batch.select(groups).slice(0, 1)
         continues = last_row is not None and last_row.select(groups).equals(first_key)
-        state = _average_batch(batch, groups, column, spans, last_row if continues else None)
+        state = _average_batch(batch, groups, *averages, last_row if continues else None)
         for name, values in state.items():
             place = batch.schema.get_field_index(name)
             batch = batch.set_column(place, name, pa.array(values, from_pandas=True))
@@ -140,13 +117,12 @@ def _average_batch(
     spans: Mapping[str, int],
     earlier_row: pa.RecordBatch | None,
 ) -> dict[str, np.ndarray]:
-    codes = np.array([batch[key].dictionary_encode("encode").indices for key in groups])
-    starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    starts = series_starts(batch, groups)
 
     def start_state(name: str) -> np.ndarray:
-        found = _doubles(batch[name])[starts]
+        found = doubles(batch[name])[starts]
         if earlier_row is not None:
-            found[0] = _doubles(earlier_row[name])[0]
+            found[0] = doubles(earlier_row[name])[0]
         return found
 
     # Each series gets a lead-in entry that holds its earlier average, at that value's distance.
@@ -154,7 +130,7 @@ def _average_batch(
     earlier_gaps = np.nan_to_num(start_state(MISSING_RUN)).astype(np.int64)
     position = np.insert(rows, starts, starts - 1 - earlier_gaps)
     is_row = np.insert(np.ones(len(rows), bool), starts, False)
-    values = np.insert(_doubles(batch[column]), starts, 0.0)
+    values = np.insert(doubles(batch[column]), starts, 0.0)
     is_point = ~np.isnan(values)
     latest_point = (np.cumsum(is_point) - 1)[is_row]
     position, values, is_lead_in = position[is_point], values[is_point], ~is_row[is_point]

@@ -6,74 +6,55 @@ Names end in ``h`` because stations report hourly, but the windows count rows. S
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
-
 from hazecast.functions import air_index, row_features
-from hazecast.functions.sql import double_array, with_columns
-from hazecast.operators.dedupe import first_rows
-from hazecast.operators.ema import with_ema
-from hazecast.operators.series import Running, Series
-from hazecast.schema import MEASURES, STATION, TS
+from hazecast.functions.sql import double_array
+from hazecast.operators.ema import Averages
+from hazecast.operators.moving import with_moving_statistics
+from hazecast.operators.series import Series
+from hazecast.operators.trailing import Trailing
+from hazecast.schema import MEASURES, TS
 
 ROWS_PER_DAY = 24
 FORECAST_DAYS = 3
 
-# Window lengths, in rows.
+# Lags, window lengths and spans, in rows.
 AQI_LAGS = (1, 3, 6, 12, 24)
 AQI_WINDOWS = (6, 12, 24, 48)
 WEATHER_WINDOWS = (6, 12, 24)
-EMA_SPANS = {f"aqi_ema_{span}h": span for span in (6, 12, 24)}
+AQI_AVERAGES = Averages("aqi", {f"aqi_ema_{span}h": span for span in (6, 12, 24)})
 
 TRENDED_WEATHER = ("pressure", "temperature", "humidity", "wind_speed")
 
 # How many earlier rows any lag or trailing statistic can see.
 HISTORY_ROWS = max(*AQI_LAGS, max(AQI_WINDOWS + WEATHER_WINDOWS) - 1)
 
-_AGGREGATES = {"mean": "avg", "std": "stddev_samp", "max": "max", "min": "min"}
-
-
-def _changes(column: str, window: str) -> dict[str, str]:
-    previous = f"lag({column}, 1) OVER ({window})"
-    return {
-        f"{column}_change": f"{column} - {previous}",
-        f"{column}_change_rate": row_features.ratio(f"{column} - {previous}", previous),
-    }
-
-
-def _trailing(
-    column: str, statistics: Sequence[str], lengths: Sequence[int], window: str
-) -> dict[str, str]:
-    return {
-        f"{column}_rolling_{statistic}_{length}h": (
-            f"{_AGGREGATES[statistic]}({column}) "
-            f"OVER ({window} ROWS BETWEEN {length - 1} PRECEDING AND CURRENT ROW)"
-        )
-        for length in lengths
-        for statistic in statistics
-    }
+# When a station's next row takes over from this one; null for its newest row.
+SUPERSEDED_AT = "superseded_at"
 
 
-def _aqi_lags(window: str) -> dict[str, str]:
-    lags = {f"aqi_lag_{rows}h": f"lag(aqi, {rows}) OVER ({window})" for rows in AQI_LAGS}
-    return {**lags, "aqi_lag1": lags["aqi_lag_1h"], **_changes("aqi", window)}
+def _trended(columns: Collection[str]) -> list[str]:
+    return [name for name in ("aqi", *TRENDED_WEATHER) if name in columns]
 
 
-def _aqi_trailing(window: str) -> dict[str, str]:
-    return _trailing("aqi", list(_AGGREGATES), AQI_WINDOWS, window)
+def _lags(columns: Collection[str], window: str) -> dict[str, str]:
+    lags = {}
+    if "aqi" in columns:
+        lags = {f"aqi_lag_{rows}h": f"lag(aqi, {rows}) OVER ({window})" for rows in AQI_LAGS}
+        lags["aqi_lag1"] = lags["aqi_lag_1h"]
+    for name in _trended(columns):
+        previous = f"lag({name}, 1) OVER ({window})"
+        lags[f"{name}_change"] = f"{name} - {previous}"
+        lags[f"{name}_change_rate"] = row_features.ratio(f"{name} - {previous}", previous)
+    return lags
 
 
-def _weather_trends(columns: Collection[str], window: str) -> dict[str, str]:
-    trends = {}
-    for name in TRENDED_WEATHER:
-        if name in columns:
-            trends |= _changes(name, window)
-            trends |= _trailing(name, ("mean", "std"), WEATHER_WINDOWS, window)
-    return trends
-
-
-def _history(columns: Collection[str], window: str) -> dict[str, str]:
-    of_index = _aqi_lags(window) | _aqi_trailing(window) if "aqi" in columns else {}
-    return of_index | _weather_trends(columns, window)
+def _trailing(columns: Collection[str]) -> dict[str, Trailing]:
+    return {
+        f"{name}_rolling_{statistic}_{rows}h": Trailing(name, statistic, rows)
+        for name in _trended(columns)
+        for rows in (AQI_WINDOWS if name == "aqi" else WEATHER_WINDOWS)
+        for statistic in (("mean", "std", "max", "min") if name == "aqi" else ("mean", "std"))
+    }
 
 
 def _targets(days: int, window: str) -> dict[str, str]:
@@ -91,8 +72,15 @@ def _of_the_row(columns: Collection[str], computed_values: bool = False) -> dict
     )
 
 
+def trend_names(column: str) -> list[str]:
+    """The names of one column's lags, changes and trailing statistics."""
+    return [*_lags([column], ""), *_trailing([column])]
+
+
 # Feature names in code-point order, which is the layout of packed ``feature_values`` arrays.
-HISTORY_FEATURES = tuple(sorted([*_history(("aqi", *MEASURES), ""), *EMA_SPANS]))
+HISTORY_FEATURES = tuple(
+    sorted(sum(map(trend_names, ("aqi", *TRENDED_WEATHER)), start=list(AQI_AVERAGES.spans)))
+)
 NUMERIC_FEATURES = tuple(sorted([*HISTORY_FEATURES, *_of_the_row(MEASURES)]))
 TARGETS = tuple(_targets(FORECAST_DAYS, ""))
 
@@ -102,34 +90,35 @@ def packed(names: Sequence[str] = NUMERIC_FEATURES) -> str:
     return f"{double_array(names)} AS feature_values"
 
 
-def add_aqi_lags(series: Series) -> Series:
-    """Add earlier index values and the latest change."""
-    return series.with_nearby(_aqi_lags, ["aqi"], before=max(AQI_LAGS))
-
-
-def add_aqi_trailing(
-    series: Series,
-    statistics: Sequence[str] = tuple(_AGGREGATES),
-    lengths: Sequence[int] = AQI_WINDOWS,
-) -> Series:
-    """Add the trailing mean, sample deviation, maximum and minimum of the index."""
+def add_lags(series: Series, target_days: int = 0) -> Series:
+    """Add earlier index values, the latest changes of index and weather, and any targets."""
+    inputs = _trended(series.columns)
+    days = target_days if "aqi" in inputs else 0
     return series.with_nearby(
-        lambda window: _trailing("aqi", statistics, lengths, window),
-        ["aqi"],
-        before=max(lengths) - 1,
+        lambda window: _lags(inputs, window) | _targets(days, window),
+        inputs,
+        before=max(AQI_LAGS),
+        after=days * ROWS_PER_DAY,
     )
 
 
-def add_aqi_ema(series: Series, resume: bool = False) -> Series:
+def add_trailing(series: Series) -> Series:
+    """Add the trailing statistics of the index and the weather, as far as the series has them."""
+    return with_moving_statistics(series, _trailing(series.columns))
+
+
+def add_averages(series: Series) -> Series:
     """Add exponential moving averages of the index over the whole history."""
-    return with_ema(series, "aqi", EMA_SPANS, resume)
+    return with_moving_statistics(series, averages=AQI_AVERAGES)
 
 
-def add_weather_trends(series: Series) -> Series:
-    """Add changes and trailing statistics of the weather measures that the series has."""
-    inputs = [name for name in TRENDED_WEATHER if name in series.columns]
+def add_daily_mean(series: Series) -> Series:
+    """Add only ``aqi_rolling_mean_24h``; for one mean a sliding frame is the cheaper way."""
+    frame = f"ROWS BETWEEN {ROWS_PER_DAY - 1} PRECEDING AND CURRENT ROW"
     return series.with_nearby(
-        lambda window: _weather_trends(inputs, window), inputs, before=max(WEATHER_WINDOWS) - 1
+        lambda window: {f"aqi_rolling_mean_{ROWS_PER_DAY}h": f"avg(aqi) OVER ({window} {frame})"},
+        ["aqi"],
+        before=ROWS_PER_DAY - 1,
     )
 
 
@@ -142,18 +131,21 @@ def add_targets(series: Series, days: int = FORECAST_DAYS) -> Series:
     )
 
 
-def add_recent_history(series: Series, target_days: int = 0) -> Series:
-    """Add all lags, changes and trailing statistics, and any targets, in one pass."""
-    inputs = [name for name in ("aqi", *TRENDED_WEATHER) if name in series.columns]
-    days = target_days if "aqi" in inputs else 0
+def add_superseded_at(series: Series) -> Series:
+    """Add the time of the next row, up to which a row describes the current conditions."""
     return series.with_nearby(
-        lambda window: _history(inputs, window) | _targets(days, window),
-        inputs,
-        before=HISTORY_ROWS,
-        after=days * ROWS_PER_DAY,
+        lambda window: {SUPERSEDED_AT: f"lead({TS}) OVER ({window})"}, [TS], after=1
     )
 
 
+def add_history(series: Series, target_days: int = 0, resume_at: str | None = None) -> Series:
+    """Add all features that look back in the series; see ``with_moving_statistics`` to resume."""
+    columns = series.columns
+    averages = AQI_AVERAGES if "aqi" in columns else None
+    lagged = add_lags(series, target_days)
+    return with_moving_statistics(lagged, _trailing(columns), averages, resume_at)
+
+
 def add_features(
     series: Series, target_days: int = FORECAST_DAYS, computed_values: bool = False
 ) -> Series:
@@ -161,43 +153,7 @@ def add_features(
 
     ``target_days=0`` leaves the targets out. Set ``computed_values`` for cleaned measures.
     """
-    series = add_recent_history(series, target_days)
-    if "aqi" in series.columns:
-        series = add_aqi_ema(series)
-    return _add_row_features(series, computed_values)
-
-
-def features_of(series: Series, wanted: str, computed_values: bool = False) -> Series:
-    """The rows flagged in the column ``wanted``, with the features they have in the whole series.
-
-    Only the moving averages run over all rows. The costlier windows run over the wanted rows
-    and the few before them.
-    """
-
-    def is_needed(window: str) -> dict[str, str]:
-        has_wanted_ahead = f"lead(_wanted_so_far, {HISTORY_ROWS}) OVER ({window}) > _wanted_so_far"
-        return {"_is_needed": f"{wanted} OR coalesce({has_wanted_ahead}, true)"}
-
-    counted = series.with_running({"_wanted_so_far": Running("sum", f"CAST({wanted} AS INT)")})
-    marked = counted.with_nearby(is_needed, ["_wanted_so_far"], after=HISTORY_ROWS)
-    needed = add_aqi_ema(marked.drop("_wanted_so_far")).where("_is_needed").drop("_is_needed")
-    return _add_row_features(add_recent_history(needed).where(wanted), computed_values)
-
-
-def _add_row_features(series: Series, computed_values: bool) -> Series:
-    features = _of_the_row(series.columns, computed_values)
+    of_the_row = _of_the_row(series.columns, computed_values)
     if "aqi" in series.columns:
-        features["aqi_category"] = air_index.feature_band("aqi")
-    return series.with_columns(features)
-
-
-def latest_features(series: Series) -> DataFrame:
-    """Each station's newest row with its numeric features.
-
-    Only the moving averages need the whole history; the windows run over the last rows alone.
-    """
-    columns = series.columns
-    averaged = add_aqi_ema(series).rows()
-    recent = first_rows(averaged, [STATION], f"{TS} DESC", HISTORY_ROWS + 1, "_age")
-    windowed = with_columns(recent, _history(columns, f"PARTITION BY {STATION} ORDER BY {TS}"))
-    return with_columns(windowed.where("_age = 1").drop("_age"), _of_the_row(columns))
+        of_the_row["aqi_category"] = air_index.feature_band("aqi")
+    return add_history(series, target_days).with_columns(of_the_row)

@@ -10,18 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.sql import column_list, double, double_array, is_finite
+from hazecast.functions.sql import column_list, double, is_finite
 from hazecast.scratch import materialize
 
-BUCKETS_PER_DOUBLING = 1024
+# The first pass has this many buckets between a value and its double; later passes cut one
+# bucket into ``FINE_BUCKETS``.
+EXACT_RESOLUTION = 64
+ROUGH_RESOLUTION = 1024
 FINE_BUCKETS = 65_536
 
 # Lifts the base-2 logarithm of every positive double above zero.
 _EXPONENT_OFFSET = 1100
 
 
-def _values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    stacked = rows.selectExpr(*keys, f"posexplode({double_array(columns)}) AS (_column, _value)")
+def _values(rows: DataFrame, keys: Sequence[str], columns: str) -> DataFrame:
+    stacked = rows.selectExpr(*keys, f"posexplode({columns}) AS (_column, _value)")
     return stacked.where(is_finite("_value"))
 
 
@@ -49,10 +52,12 @@ def _target_columns(keys: Sequence[str]) -> list[str]:
     return [*keys, "_column", "_quantile", "_upper", "_fraction"]
 
 
-def _bracket(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+def _bracket(
+    values: DataFrame, keys: Sequence[str], quantiles: Sequence[float], resolution: int
+) -> DataFrame:
     """Locate the two sorted neighbours of each quantile in buckets of equal relative width."""
     by_magnitude = (
-        f"signum(_value) * floor((log2(abs(_value)) + {_EXPONENT_OFFSET}) * {BUCKETS_PER_DOUBLING})"
+        f"signum(_value) * floor((log2(abs(_value)) + {_EXPONENT_OFFSET}) * {resolution})"
     )
     neighbours = ", ".join(
         f"struct({number} AS _quantile, {double(share)} AS _share, {upper} AS _upper)"
@@ -95,15 +100,16 @@ def _per_column(brackets: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Sequence[float]
+    rows: DataFrame, keys: Sequence[str], columns: str, quantiles: Sequence[float]
 ) -> DataFrame:
     """Quantiles per key and column, interpolated linearly between the sorted finite values.
 
-    Returns the keys, the column's ``position`` in ``columns`` and the array ``quantiles``; a
-    column without values has no row. ``rows`` is read several times, so pass a stored table.
+    ``columns`` is SQL for an array of doubles. Returns the keys, a ``position`` in that array and
+    its ``quantiles``; a position without values has no row. ``rows`` is read several times, so
+    pass a stored table.
     """
     values = _values(rows, keys, columns)
-    brackets = _bracket(values, keys, quantiles)
+    brackets = _bracket(values, keys, quantiles, EXACT_RESOLUTION)
     while True:
         brackets = materialize(brackets, "quantile-brackets")
         is_last_pass = brackets.where(f"_low < _high AND _size > {FINE_BUCKETS}").isEmpty()
@@ -113,10 +119,11 @@ def exact_quantiles(
 
 
 def rough_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Sequence[float]
+    rows: DataFrame, keys: Sequence[str], columns: str, quantiles: Sequence[float]
 ) -> DataFrame:
     """Like ``exact_quantiles`` in one pass: observed values within 0.1% of the ranked ones.
 
     Unlike a sketch, the result does not depend on how the rows are partitioned.
     """
-    return _per_column(_bracket(_values(rows, keys, columns), keys, quantiles), keys, "_below")
+    brackets = _bracket(_values(rows, keys, columns), keys, quantiles, ROUGH_RESOLUTION)
+    return _per_column(brackets, keys, "_below")

@@ -15,7 +15,7 @@ from typing import Literal, NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.sql import column_list, double, with_columns
+from hazecast.functions.sql import column_list, double, double_array, with_columns
 from hazecast.operators.dedupe import first_rows, keep_last
 from hazecast.operators.hot_keys import MAX_PIECES, take_census, task_count
 from hazecast.operators.quantiles import exact_quantiles
@@ -179,12 +179,8 @@ class Series:
             return with_columns(part, build(window))
 
         def on_long(long: DataFrame) -> DataFrame:
-            lenders = long.select(*dict.fromkeys([*self.segment_keys, *self.order, *inputs]))
-            padded = long.selectExpr("*", "true AS _own")
-            for reach, forward in ((before, True), (after, False)):
-                if reach:
-                    borrowed = self._edge_rows(lenders, reach, forward)
-                    padded = padded.unionByName(borrowed, allowMissingColumns=True)
+            own = long.selectExpr("*", "true AS _own")
+            padded = self.pad_segments(own, long, inputs, before, after)
             return windowed(padded, self.segment_keys).where("_own").drop("_own")
 
         return self.step(lambda short: windowed(short, self.keys), on_long)
@@ -242,7 +238,7 @@ class Series:
         }
 
         def on_long(long: DataFrame) -> DataFrame:
-            found = exact_quantiles(long, self.keys, list(columns.values()), quantiles)
+            found = exact_quantiles(long, self.keys, double_array(columns.values()), quantiles)
             by_key = found.groupBy(*self.keys).agg(
                 *(
                     F.expr(f"max(IF(position = {position}, quantiles, NULL)) AS {name}")
@@ -264,6 +260,20 @@ class Series:
 
         return self.step(lambda short: short.join(facts, list(self.keys), how), on_long)
 
+    def pad_segments(
+        self, rows: DataFrame, long: DataFrame, inputs: Sequence[str], before: int, after: int = 0
+    ) -> DataFrame:
+        """``rows`` plus copies of the rows of ``long`` that lie just outside each segment.
+
+        The copies hold only the keys, the order and ``inputs``; their other columns are null.
+        """
+        lenders = long.select(*dict.fromkeys([*self.segment_keys, *self.order, *inputs]))
+        for reach, forward in ((before, True), (after, False)):
+            if reach:
+                borrowed = self._edge_rows(lenders, reach, forward)
+                rows = rows.unionByName(borrowed, allowMissingColumns=True)
+        return rows
+
     def _edge_rows(self, long: DataFrame, reach: int, forward: bool) -> DataFrame:
         """Each segment's last ``reach`` rows, relabelled for the segments after it that need them.
 

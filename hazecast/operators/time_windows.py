@@ -81,15 +81,14 @@ def _add_trailing(readings: DataFrame) -> DataFrame:
         keys=(STATION, "_block"),
         order=("_offset", TS),
     )
-    running, statistics = {}, []
-    for part, (_, combine) in _PARTS.items():
-        running[f"{part}_head"] = Running(combine, f"IF(_hours IS NULL, {part}, NULL)")
-    for hours in AQI_WINDOWS:
-        for part, (_, combine) in _PARTS.items():
-            lent = f"IF(_hours = {hours}, {part}, NULL)"
-            running[f"{part}_{hours}"] = Running(combine, lent, from_end=True)
-        statistics += _statistics(hours)
-    own = blocks.with_running(running).rows().where("_hours IS NULL")
+    tails = {
+        f"{part}_{hours}": Running(combine, f"IF(_hours = {hours}, {part}, NULL)", from_end=True)
+        for hours in AQI_WINDOWS
+        for part, (_, combine) in _PARTS.items()
+    }
+    heads = {f"{part}_head": Running(combine, part) for part, (_, combine) in _PARTS.items()}
+    own = blocks.with_running(tails).where("_hours IS NULL").with_running(heads).rows()
+    statistics = (item for hours in AQI_WINDOWS for item in _statistics(hours))
     return own.selectExpr(STATION, TS, "aqi", "_micros", *statistics)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions import air_index
 from hazecast.operators import indexing
 from hazecast.operators.cleaning import range_checks, station_series
-from hazecast.operators.features import ROWS_PER_DAY, add_aqi_trailing
+from hazecast.operators.features import add_daily_mean
 from hazecast.operators.gaps import fill_interpolate
 from hazecast.plans.tables import load
 from hazecast.schema import POLLUTANTS, READING_KEY
@@ -67,7 +67,7 @@ def hourly_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop(*POLLUTANTS, *indexing.SUB_INDEX_COLUMNS)
     )
     return (
-        add_aqi_trailing(indexed, ["mean"], [ROWS_PER_DAY])
+        add_daily_mean(indexed)
         .rows()
         .selectExpr(
             *READING_KEY,
