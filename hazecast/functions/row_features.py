@@ -1,6 +1,7 @@
 """Model features that need nothing but the row itself."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Callable, Collection, Mapping
 from string import Formatter
 
 from hazecast.functions.sql import clip, double, without_float_noise
@@ -30,6 +31,16 @@ def wind_sector(degrees: str) -> str:
     return f"CAST(({edges_passed}) % {WIND_SECTORS} AS DOUBLE)"
 
 
+def _on_the_circle(wave: Callable[[float], float], part: str, period: int) -> str:
+    """The wave at ``2 * pi * part / period``, looked up in a table.
+
+    Dropping the last digits makes equal values equal, such as the cosines of Thursday and Friday.
+    Scaling would otherwise blow their rounding error up into a signal.
+    """
+    values = (round(wave(math.tau * step / period), 14) + 0.0 for step in range(period + 1))
+    return f"get(array({', '.join(map(double, values))}), {part})"
+
+
 def calendar_features(ts: str) -> dict[str, str]:
     """Six calendar parts of a time, and the sine and cosine of the three that repeat."""
     parts = {
@@ -41,9 +52,9 @@ def calendar_features(ts: str) -> dict[str, str]:
         "is_weekend": f"CAST(weekday({ts}) >= 5 AS INT)",
     }
     waves = {
-        f"{part}_{wave}": f"{wave}(2 * pi() * {parts[part]} / {period})"
+        f"{part}_{wave.__name__}": _on_the_circle(wave, parts[part], period)
         for part, period in CYCLES.items()
-        for wave in ("sin", "cos")
+        for wave in (math.sin, math.cos)
     }
     return parts | waves
 

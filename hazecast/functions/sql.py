@@ -1,5 +1,6 @@
 """Literals and small numeric building blocks."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -25,7 +26,7 @@ def column_list(names: Iterable[str], suffix: str = "") -> str:
 
 def double(value: float) -> str:
     """A double literal that keeps every digit."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
 
 
 def text(value: str) -> str:
@@ -38,9 +39,9 @@ def timestamp(value: datetime) -> str:
     return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
 
 
-def day(value: date) -> str:
+def day(value: date | None) -> str:
     """A date literal."""
-    return f"DATE'{value.isoformat()}'"
+    return "CAST(NULL AS DATE)" if value is None else f"DATE'{value.isoformat()}'"
 
 
 def text_array(values: Iterable[str]) -> str:

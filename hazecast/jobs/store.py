@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, StringType
 
-from hazecast.functions.sql import column_list, finite, timestamp, with_columns
+from hazecast.functions.sql import column_list, day, finite, timestamp, with_columns
 from hazecast.operators.cleaning import INSERTION_ORDER, blank_non_finite, latest_per_time
 from hazecast.operators.dedupe import keep_first, keep_last, shared_keys, unseen_rows
 from hazecast.operators.profiles import duplicate_groups
 from hazecast.schema import RAW_COLUMNS, READING_KEY, TS
-from hazecast.scratch import materialize
 from hazecast.sources.rejects import report_rejects
 from hazecast.sources.table import ROW_ID, StreamPosition, Table
 from hazecast.sources.text_readings import LINE_ORDER, screen_lines
@@ -52,13 +51,12 @@ def upsert(
     keys = list(keys)
     periods = table.periods_of(batch)
     stored = table.read_like(batch, periods)
-    if periods or not table.exists():
-        both = stored.selectExpr("*", "false AS _is_new").unionByName(
-            batch.selectExpr("*", "true AS _is_new"), allowMissingColumns=True
-        )
-        # Ranges of keys serve the choice of winners and also keep the files in key order.
-        merged = keep_last(both.repartitionByRange(*keys), keys, newer_by or ["_is_new"])
-        table.replace(merged.drop("_is_new"), periods, position, order=keys)
+    both = stored.selectExpr("*", "false AS _is_new").unionByName(
+        batch.selectExpr("*", "true AS _is_new"), allowMissingColumns=True
+    )
+    # Ranges of keys serve the choice of winners and also keep the files in key order.
+    merged = keep_last(both.repartitionByRange(*keys), keys, newer_by or ["_is_new"])
+    table.replace(merged.drop("_is_new"), periods, position, order=keys)
     updated = shared_keys(batch, stored, keys).selectExpr("*", "'updated' AS action")
     return batch.select(keys).join(updated, keys, "left").fillna("inserted", "action")
 
@@ -71,6 +69,14 @@ def upsert_text_readings(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return upsert(workspace.raw_history, batch)
 
 
+def insertion_stamps(store: Table, run_time: datetime) -> dict[str, str]:
+    """SQL for a new row's unused id and its time of insertion."""
+    return {
+        ROW_ID: f"{store.last_row_id() + 1}L + monotonically_increasing_id()",
+        "inserted_at": timestamp(run_time),
+    }
+
+
 @dataclass(frozen=True)
 class AppendReport:
     """What became of a batch's rows. Those inserted have ids above ``after_id``."""
@@ -97,21 +103,18 @@ def append_new(
     """
     after_id = store.last_row_id()
     offered, timed, start, end = batch.selectExpr(
-        "count(*)", f"count({TS})", f"string(date(min({TS})))", f"string(date(max({TS})))"
+        "count(*)", f"count({TS})", f"date(min({TS}))", f"date(max({TS}))"
     ).first()
-    inserted = 0
-    if timed:
-        rows = batch.where(f"{TS} IS NOT NULL")
-        rows = unseen_rows(rows, store.read_like(rows, store.periods_of(rows)), READING_KEY)
-        if order:
-            rows = (keep_first if first_wins else keep_last)(rows, READING_KEY, order)
-        stamps = {
-            ROW_ID: f"{after_id + 1}L + monotonically_increasing_id()",
-            "inserted_at": timestamp(run_time),
-            "metadata": f"struct({backfill} AS backfill, DATE'{start}' AS batch_start, "
-            f"DATE'{end}' AS batch_end, {min(timed, _MAX_INT)} AS num_records)",
-        }
-        inserted = store.append(with_columns(blank_non_finite(rows), stamps), position)
+    rows = batch.where(f"{TS} IS NOT NULL")
+    rows = unseen_rows(rows, store.read_like(rows, store.periods_of(rows)), READING_KEY)
+    if order:
+        rows = (keep_first if first_wins else keep_last)(rows, READING_KEY, order)
+    notes = (
+        f"struct({backfill} AS backfill, {day(start)} AS batch_start, {day(end)} AS batch_end, "
+        f"{min(timed, _MAX_INT)} AS num_records)"
+    )
+    stamped = with_columns(blank_non_finite(rows), insertion_stamps(store, run_time))
+    inserted = store.append(with_columns(stamped, {"metadata": notes}), position)
     report = AppendReport(inserted, timed - inserted, offered - timed, after_id)
     log.info("%s: %s", store.path, report)
     return report

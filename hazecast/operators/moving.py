@@ -52,8 +52,8 @@ def with_moving_statistics(
     def on_long(long: DataFrame) -> DataFrame:
         rows = long
         if averages:
-            starts = F.broadcast(segment_starts(series, long, averages))
-            rows = long.drop(*averages.spans, MISSING_RUN).join(starts, series.segment_keys)
+            starts = F.broadcast(segment_starts(series, long.where(_IS_OUTPUT), averages))
+            rows = long.drop(*averages.spans, MISSING_RUN).join(starts, series.segment_keys, "left")
         lent = [each.column for each in trailing.values()]
         padded = series.pad_segments(rows, long, lent, before=reach)
         return scan(padded.repartition(*series.segment_keys), series.segment_keys)

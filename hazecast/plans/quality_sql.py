@@ -1,7 +1,7 @@
 """The health checks in DuckDB's SQL."""
 
 from hazecast.plans.shared_sql import STORE, STORED_MEASURES, each
-from hazecast.plans.training_sql import EXAMPLE_CELLS, LABELS
+from hazecast.plans.training_sql import EXAMPLE_CELLS, INPUT_NAMES, LABELS
 
 _NUMBERS = (*STORED_MEASURES, "aqi")
 _COUNTS = (
@@ -75,4 +75,5 @@ LEAKAGE_AUDIT = f"""
                 THEN pow(corr(value, target_aqi), 2) END AS r2,
            avg((abs(value - target_aqi) <= 1e-9)::INT) AS equal_share,
            contains(feature, 'lag_24') AS name_flag
-    FROM ({EXAMPLE_CELLS}) GROUP BY feature"""
+    FROM (SELECT unnest({INPUT_NAMES}) AS feature) LEFT JOIN ({EXAMPLE_CELLS}) USING (feature)
+    GROUP BY feature"""

@@ -26,6 +26,10 @@ READINGS_SCHEMA = (
 TEXT_READINGS_SCHEMA = (
     f"line_seq bigint, station_id bigint, ts string, source string, {_typed(MEASURES, 'string')}"
 )
+FEATURE_BATCH_SCHEMA = (
+    "batch_seq bigint, station_id bigint, ts timestamp_ntz, source string, "
+    f"{_typed(MEASURES, 'double')}, aqi double, city string"
+)
 LIVE_PAYLOADS_SCHEMA = (
     "payload_id bigint, station_id bigint, endpoint string, fetched_at timestamp_ntz, "
     "payload string"

@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place loses it if the job fails midway. A ``Tabl
 write every change to a new subfolder, and then records in a small numbered file which
 subfolders now make up the table::
 
-    data/<change>/period=2024-03/part-*.parquet
+    data/<change>/period=202403/part-*.parquet
     versions/7.json
 
 Readers follow the highest number, so they see a change whole or not at all. Rows are grouped
@@ -27,13 +27,12 @@ from hazecast.functions.sql import timestamp
 from hazecast.schema import READING_KEY, TS, present
 from hazecast.sources import files
 
-# A period is named by this many leading characters of a time such as 2024-03-09T14.
-PERIOD_LENGTHS = {"all": 0, "year": 4, "month": 7, "day": 10, "hour": 13}
+# A period is named by this many leading digits of a time written as yyyyMMddHH.
+PERIOD_LENGTHS = {"all": 0, "year": 4, "month": 6, "day": 8, "hour": 10}
 
 # Set this Spark option to choose the period of new tables; large ones want a day or an hour.
 PERIOD_SETTING = "spark.hazecast.tablePeriod"
 
-UNDATED = "undated"
 _WHOLE_TABLE = "'all'"
 
 # A table remembers the greatest value of this column, so new rows are numbered without a scan.
@@ -75,10 +74,19 @@ class _Version:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
     def period_of(self, rows: DataFrame) -> str:
+        """SQL for each row's period; rows without a time go to period 0."""
         if self.time_column not in rows.columns or self.period == "all":
             return _WHOLE_TABLE
-        prefix = f"left(CAST({self.time_column} AS STRING), {PERIOD_LENGTHS[self.period]})"
-        return f"coalesce(replace({prefix}, ' ', 'T'), '{UNDATED}')"
+        length = PERIOD_LENGTHS[self.period]
+        digits = " + ".join(
+            f"{part}({self.time_column}) * {10 ** (length - end)}L"
+            for part, end in PERIOD_LENGTHS.items()
+            if 0 < end <= length
+        )
+        return f"coalesce({digits}, 0)"
+
+    def period_at(self, time: datetime) -> str:
+        return f"{time.year:04d}{time:%m%d%H}"[: PERIOD_LENGTHS[self.period]].lstrip("0") or "all"
 
 
 class Table:
@@ -122,10 +130,8 @@ class Table:
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of an inclusive time range, without opening the other periods' files."""
         version = self._current()
-        length = PERIOD_LENGTHS[version.period]
-        first = (start or datetime.min).isoformat()[:length]
-        last = (end or datetime.max).isoformat()[:length]
-        periods = [name for name in version.folders if first <= name[:length] <= last]
+        first, last = map(version.period_at, (start or datetime.min, end or datetime.max))
+        periods = [p for p in version.folders if p == "all" or int(first) <= int(p) <= int(last)]
         rows = self.read(periods if start or end else None)
         return between(rows, start, end, version.time_column)
 
@@ -134,11 +140,11 @@ class Table:
         period = self._current().period_of(rows)
         if period == _WHOLE_TABLE:
             return ["all"]
-        return [name for (name,) in rows.selectExpr(period).distinct().collect()]
+        return [str(name) for (name,) in rows.selectExpr(period).distinct().collect()]
 
     def period_at(self, time: datetime) -> str:
         """The period that holds a time."""
-        return time.isoformat()[: PERIOD_LENGTHS[self._current().period]] or "all"
+        return self._current().period_at(time)
 
     def read_like(self, rows: DataFrame, periods: Collection[str] | None = None) -> DataFrame:
         """As ``read``, but a table that does not exist yet reads as no rows of that shape."""
