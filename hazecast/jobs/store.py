@@ -14,9 +14,9 @@ from pyspark.sql.types import AtomicType, DoubleType, StringType
 
 from hazecast.functions.sql import column_list, day, finite, timestamp, with_columns
 from hazecast.operators.cleaning import INSERTION_ORDER, blank_non_finite, latest_per_time
-from hazecast.operators.dedupe import keep_first, keep_last, shared_keys, unseen_rows
+from hazecast.operators.dedupe import keep_last, shared_keys, unseen_rows
 from hazecast.operators.profiles import duplicate_groups
-from hazecast.schema import RAW_COLUMNS, READING_KEY, TS
+from hazecast.schema import RAW_COLUMNS, READING_KEY, TS, present
 from hazecast.sources.rejects import report_rejects
 from hazecast.sources.table import ROW_ID, StreamPosition, Table
 from hazecast.sources.text_readings import LINE_ORDER, screen_lines
@@ -42,7 +42,7 @@ def upsert(
     newer_by: Sequence[str] = (),
     position: StreamPosition | None = None,
 ) -> DataFrame:
-    """Merge a batch with one row per key into a table, creating it or adding columns as needed.
+    """Merge a batch into a table, both with one row per key, adding columns as needed.
 
     A batch row replaces the whole stored row; with ``newer_by``, only if it is greater in those
     columns. Only the periods that the batch touches are rewritten. Returns the batch's keys with
@@ -79,43 +79,38 @@ def insertion_stamps(store: Table, run_time: datetime) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class AppendReport:
-    """What became of a batch's rows. Those inserted have ids above ``after_id``."""
+    """What became of a batch's rows."""
 
     inserted: int
     skipped: int
     refused: int
-    after_id: int
 
 
 def append_new(
     store: Table,
     batch: DataFrame,
     run_time: datetime,
-    order: Sequence[str] = (),
-    first_wins: bool = False,
+    order: str | None = None,
     backfill: bool = False,
     position: StreamPosition | None = None,
 ) -> AppendReport:
     """Append the rows whose station and time the store lacks; a stored row always wins.
 
-    Among batch rows with one key the last in ``order`` counts, or the first with ``first_wins``.
+    If the batch repeats keys, give the SQL ``order`` in which the first row of each counts.
     Rows without a time are refused. New rows get an id, ``inserted_at`` and notes on the run.
     """
-    after_id = store.last_row_id()
     offered, timed, start, end = batch.selectExpr(
         "count(*)", f"count({TS})", f"date(min({TS}))", f"date(max({TS}))"
     ).first()
     rows = batch.where(f"{TS} IS NOT NULL")
-    rows = unseen_rows(rows, store.read_like(rows, store.periods_of(rows)), READING_KEY)
-    if order:
-        rows = (keep_first if first_wins else keep_last)(rows, READING_KEY, order)
+    rows = unseen_rows(rows, store.read_like(rows, store.periods_of(rows)), READING_KEY, order)
     notes = (
         f"struct({backfill} AS backfill, {day(start)} AS batch_start, {day(end)} AS batch_end, "
         f"{min(timed, _MAX_INT)} AS num_records)"
     )
     stamped = with_columns(blank_non_finite(rows), insertion_stamps(store, run_time))
     inserted = store.append(with_columns(stamped, {"metadata": notes}), position)
-    report = AppendReport(inserted, timed - inserted, offered - timed, after_id)
+    report = AppendReport(inserted, timed - inserted, offered - timed)
     log.info("%s: %s", store.path, report)
     return report
 
@@ -183,7 +178,9 @@ def export_csv(rows: DataFrame, path: str) -> Table | None:
         log.warning("there is nothing to export to %s", path)
         return None
     export = Table(rows.sparkSession, path, "csv", period="all")
-    written = export.replace(as_csv_cells(rows).orderBy(F.desc_nulls_last(TS)), order=())
+    # The id breaks ties, so that a time shared by very many rows still spreads over many files.
+    newest_first = rows.orderBy(*map(F.desc_nulls_last, present(rows, (TS, ROW_ID))))
+    written = export.replace(as_csv_cells(newest_first), order=())
     log.info("exported %d rows to %s", written, export.folders()[0])
     return export
 

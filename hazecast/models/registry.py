@@ -25,10 +25,10 @@ def list_models(registry: DataFrame) -> DataFrame:
         Series.of(with_columns(registry, ages), order=["_age", "model_name"])
         .with_totals({"_any_valid": "bool_or(is_valid)"})
         .where("is_valid OR NOT _any_valid")
-        .with_running({"_position": Running("sum", "1")})
-        .with_columns({"list_position": "int(_position)", "is_latest": "is_valid AND _position = 1"})
+        .with_running({"_place": Running("sum", "1")})
+        .with_columns({"list_position": "int(_place)", "is_latest": "is_valid AND _place = 1"})
         .rows()
-        .drop("_age", "_any_valid", "_position")
+        .drop("_age", "_any_valid", "_place")
     )
 
 

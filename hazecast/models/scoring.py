@@ -36,6 +36,7 @@ def align_models(models: DataFrame, inputs: Sequence[str], keep: Sequence[str])
     def summed(term: str) -> str:
         return f"aggregate(used, 0D, (so_far, t) -> so_far + {term})"
 
+    weight = f"IF(size(used) > 0, {summed('t.weights')}, NULL)"
     return (
         # Exploding one element makes Spark compute a value once rather than in every lambda call.
         models.selectExpr("*", f"explode(array({terms})) AS _terms")
@@ -44,7 +45,7 @@ def align_models(models: DataFrame, inputs: Sequence[str], keep: Sequence[str])
             STATION,
             *keep,
             f"IF({IS_SOUND}, intercept, NULL) AS _intercept",
-            f"transform(_uses, used -> IF(size(used) > 0, {summed('t.weights')}, NULL)) AS _weights",
+            f"transform(_uses, used -> {weight}) AS _weights",
             f"transform(_uses, used -> {summed('t.weights * t.medians')}) AS _fallbacks",
         )
     )

@@ -171,13 +171,13 @@ def clean(
     """
     dropped = sparse_measures(readings) if steps.drop_sparse else ()
     rows = readings.drop(*dropped)
-    if stations is not None:
-        rows = rows.join(stations.select(STATION).distinct(), STATION, "left_semi")
     measures = present(rows, MEASURES)
     if steps.dedupe:
         series = station_series(rows, rows.columns)
     else:
         series = Series.of(blank_non_finite(rows), order=(TS, *present(rows, ARRIVAL_ORDER)))
+    if stations is not None:
+        series = series.join(stations.select(STATION).distinct(), "left_semi")
     if steps.check_ranges:
         series = series.with_columns(range_checks(measures))
     if steps.fill_gaps:

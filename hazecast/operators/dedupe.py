@@ -31,20 +31,19 @@ def keep_last(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFr
     return first_row(rows, keys, column_list(by, "DESC"))
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each key, the whole row with the least values of ``by``."""
-    return first_row(rows, keys, column_list(by))
-
-
 def shared_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's keys that ``stored`` holds too, once each.
 
-    The stored side is cut down to the batch's keys first; with a small batch it is not shuffled.
+    A small batch filters the stored rows as they are read. With a large one, both sides are
+    reduced to distinct keys before they meet, so a much-repeated key does no harm.
     """
     keys = list(keys)
-    return stored.select(keys).join(batch.select(keys), keys, "left_semi").distinct()
+    return stored.select(keys).distinct().join(batch.select(keys).distinct(), keys, "left_semi")
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The batch rows whose key ``stored`` does not hold."""
-    return batch.join(shared_keys(batch, stored, keys), list(keys), "left_anti")
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: str | None = None
+) -> DataFrame:
+    """The batch rows whose key ``stored`` lacks; with a SQL ``order``, only each key's first."""
+    candidates = first_row(batch, keys, order) if order else batch
+    return candidates.join(shared_keys(batch, stored, keys), list(keys), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.sql import column_list, double, is_finite
+from hazecast.operators.hot_keys import MAX_PIECES, look_up
 from hazecast.scratch import materialize
 
 # The first pass has this many buckets between a value and its double; later passes cut one
@@ -22,6 +23,8 @@ FINE_BUCKETS = 65_536
 # Lifts the base-2 logarithm of every positive double above zero.
 _EXPONENT_OFFSET = 1100
 
+_IS_OPEN = "_low < _high"
+
 
 def _values(rows: DataFrame, keys: Sequence[str], columns: str) -> DataFrame:
     stacked = rows.selectExpr(*keys, f"posexplode({columns}) AS (_column, _value)")
@@ -77,18 +80,26 @@ def _bracket(
     return _holding_rank(wanted, _target_columns(keys))
 
 
-def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count every open bracket in finer buckets; a small one is counted value by value."""
+def _paired(values: DataFrame, brackets: DataFrame, on: list[str], count: int) -> DataFrame:
+    """Each value with each of its own column's few brackets, of which there are ``count``."""
+    if count <= MAX_PIECES:
+        return values.join(F.broadcast(brackets), on)
+    fields = column_list(name for name in brackets.columns if name not in on)
+    per_column = brackets.groupBy(*on).agg(F.expr(f"collect_list(struct({fields})) AS _brackets"))
+    return look_up(values, per_column, on).selectExpr(*values.columns, "inline(_brackets)")
+
+
+def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Count the open brackets in finer buckets; a small one is counted value by value."""
     target = _target_columns(keys)
-    inside = values.join(brackets.where("_low < _high"), [*keys, "_column"]).where(
-        "_value >= _low AND _value <= _high"
-    )
+    paired = _paired(values, brackets.where(_IS_OPEN), [*keys, "_column"], count)
+    inside = paired.where("_value >= _low AND _value <= _high")
     bucket = (
         f"IF(_size <= {FINE_BUCKETS}, _value, "
         f"floor((_value - _low) / (_high - _low) * {FINE_BUCKETS}))"
     )
     narrowed = _holding_rank(_histogram(inside, [*target, "_rank"], bucket), target)
-    return brackets.where("_low = _high").unionByName(narrowed)
+    return brackets.where(f"NOT {_IS_OPEN}").unionByName(narrowed)
 
 
 def _per_column(brackets: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -112,9 +123,10 @@ def exact_quantiles(
     brackets = _bracket(values, keys, quantiles, EXACT_RESOLUTION)
     while True:
         brackets = materialize(brackets, "quantile-brackets")
-        is_last_pass = brackets.where(f"_low < _high AND _size > {FINE_BUCKETS}").isEmpty()
-        brackets = _narrow(values, brackets, keys)
-        if is_last_pass:
+        count, largest = brackets.where(_IS_OPEN).selectExpr("count(*)", "max(_size)").first()
+        if count:
+            brackets = _narrow(values, brackets, keys, count)
+        if not count or largest <= FINE_BUCKETS:
             return _per_column(brackets, keys, "_below + (_above - _below) * _fraction")
 
 

@@ -68,7 +68,8 @@ def cleaned(unique_rows: str, all_rows: str) -> str:
     dense = each("CASE WHEN keeps_# THEN # END AS #", MEASURES)
     verdicts = each("2 * count(#) >= count(*) AS keeps_#", MEASURES)
     kept = f"""
-        SELECT r.* REPLACE ({dense}) FROM ({unique_rows}) r, (SELECT {verdicts} FROM ({all_rows}))"""
+        SELECT r.* REPLACE ({dense})
+        FROM ({unique_rows}) r, (SELECT {verdicts} FROM ({all_rows}))"""
     return _capped(interpolated(in_range(kept)))
 
 

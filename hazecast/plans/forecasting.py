@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.sql import text
 from hazecast.jobs.forecasting import answer_requests, run_forecast, run_pooled_forecast
-from hazecast.jobs.training import register_saves, run_training
+from hazecast.jobs.training import register_saves, run_training, train_station_models
 from hazecast.models import forecast, registry, scoring
 from hazecast.models.dataset import example_series, stored_series
 from hazecast.models.ensemble import TrainingSettings
@@ -17,6 +17,7 @@ from hazecast.operators.features import FORECAST_DAYS, add_features, packed
 from hazecast.plans.tables import RUN_TIME, empty_workspace, load
 from hazecast.schema import MEASURES, READING_KEY, STATION, present
 from hazecast.sources.rejects import report_rejects
+from hazecast.workspace import Workspace
 
 _RECORDED_METRICS = tuple(f"metrics.{name}" for name in TEST_METRICS)
 
@@ -108,12 +109,36 @@ def threshold_alerts(
     return forecast.alerts(store, forecast.forecast_stations(frame, forecast.serving_models(saves)))
 
 
-def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged request, from the conditions at its place and time."""
+def stations_without_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations with stored rows whose best model is absent or broken."""
+    store, saves = _store_and_saves(spark, data_dir)
+    return scoring.unserved_stations(store, forecast.serving_models(saves))
+
+
+def _after_answering(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = empty_workspace(spark)
     desk = RequestDesk.open(load(spark, data_dir, "stations"), *_store_and_saves(spark, data_dir))
     answer_requests(desk, load(spark, data_dir, "forecast_requests"), workspace)
-    return workspace.answers.read().select(*ANSWER_COLUMNS)
+    return workspace
+
+
+def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged request, from the conditions at its place and time."""
+    return _after_answering(spark, data_dir).answers.read().select(*ANSWER_COLUMNS)
+
+
+def refused_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests that cannot be answered, with the reason."""
+    return _after_answering(spark, data_dir).refusals.read()
+
+
+def train_and_forecast_per_station(
+    spark: SparkSession, data_dir: str, days: int = FORECAST_DAYS, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The daily cycle for each station alone: train and register its model, then forecast."""
+    store, workspace = load(spark, data_dir, "feature_store"), empty_workspace(spark)
+    train_station_models(store, workspace, run_time)
+    return run_forecast(store, workspace.station_models.read(), workspace, run_time, days)
 
 
 def train_and_forecast_job(

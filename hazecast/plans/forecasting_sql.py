@@ -48,7 +48,8 @@ def _scored(rows: str, models: str) -> str:
 
 
 def _at_noon(rows: str) -> str:
-    return f"SELECT * REPLACE ({named(calendar('(forecast_date + INTERVAL 12 HOURS)'))}) FROM ({rows})"
+    noon = calendar("(forecast_date + INTERVAL 12 HOURS)")
+    return f"SELECT * REPLACE ({named(noon)}) FROM ({rows})"
 
 
 def _newest(rows: str) -> str:
@@ -88,14 +89,32 @@ THRESHOLD_ALERTS = f"""
           UNION ALL SELECT station_id, day, forecast_date, predicted_aqi FROM ({FORECAST_JOB}))
     WHERE aqi > 200"""
 
+_PLACED_REQUESTS = """
+    SELECT request_id, requested_at, forecast_days, min(station_id) AS station_id
+    FROM forecast_requests r LEFT JOIN stations s ON IF(
+        coalesce(r.latitude, 0) = 0 OR coalesce(r.longitude, 0) = 0, is_default,
+        r.latitude = s.latitude AND r.longitude = s.longitude)
+    GROUP BY ALL"""
+
+REFUSED_FORECAST_REQUESTS = f"""
+    SELECT request_id, requested_at,
+           CASE WHEN station_id IS NULL THEN 'unknown place'
+                WHEN first_ts IS NULL OR first_ts > requested_at THEN 'no current data'
+                WHEN model_name IS NULL THEN 'no model' END AS reason
+    FROM ({_PLACED_REQUESTS})
+    LEFT JOIN (SELECT station_id, min(ts) AS first_ts FROM feature_store GROUP BY ALL)
+        USING (station_id)
+    LEFT JOIN ({_SERVING}) USING (station_id)
+    WHERE reason IS NOT NULL"""
+
+STATIONS_WITHOUT_FORECAST = f"""
+    SELECT DISTINCT station_id, IF(model_name IS NULL, 'no model', 'broken model') AS reason
+    FROM feature_store LEFT JOIN ({_SERVING}) USING (station_id) WHERE is_sound IS NOT TRUE"""
+
 _REQUEST_DAYS = _at_noon(f"""
-    WITH placed AS (
-        SELECT request_id, requested_at, forecast_days, min(station_id) AS station_id
-        FROM forecast_requests r JOIN stations s ON IF(
-            coalesce(r.latitude, 0) = 0 OR coalesce(r.longitude, 0) = 0, is_default,
-            r.latitude = s.latitude AND r.longitude = s.longitude)
-        GROUP BY ALL),
-    days AS (SELECT *, unnest(range(1, coalesce(forecast_days, 3) + 1))::INT AS day FROM placed)
+    WITH days AS (
+        SELECT *, unnest(range(1, coalesce(forecast_days, 3) + 1))::INT AS day
+        FROM ({_PLACED_REQUESTS}))
     SELECT f.*, request_id, day, requested_at::DATE + day AS forecast_date
     FROM days ASOF JOIN ({STORED_FEATURES}) f
       ON days.station_id = f.station_id AND days.requested_at >= f.ts""")

@@ -1,12 +1,13 @@
 """Queries that decode provider responses, text batches and backup files."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.features import backfill_ranges
 from hazecast.jobs.training import load_with_fallback
 from hazecast.plans.tables import RUN_TIME, empty_workspace, load, table_path
+from hazecast.schema import STATION
 from hazecast.sources import backups, payloads
 from hazecast.sources.rejects import Screened, report_rejects
 from hazecast.sources.text_readings import conform
@@ -45,6 +46,13 @@ def estimate_from_weather(
     return payloads.estimate_readings(decoded.rows)
 
 
+def unusable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live or archived response that cannot be used, with the reason."""
+    live = payloads.decode_snapshots(load(spark, data_dir, "live_payloads")).rejects
+    archived = payloads.decode_archives(load(spark, data_dir, "archive_payloads"), date.max).rejects
+    return live.union(archived.selectExpr("archive_id", STATION, "'archive'", "reason"))
+
+
 def backfill_range(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """For each station that is behind, the dates that a backfill still has to load."""
     stations, readings = (load(spark, data_dir, name) for name in ("stations", "readings"))

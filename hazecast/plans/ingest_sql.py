@@ -54,7 +54,8 @@ def _bodies(table: str) -> str:
 def _first_values(endpoint: str, names, fields) -> str:
     firsts = (_number(f"json_extract(body, '$.hourly.{field}[0]')") for field in fields)
     return ", ".join(
-        f"IF(endpoint = '{endpoint}', {first}, NULL) AS {name}" for name, first in zip(names, firsts)
+        f"IF(endpoint = '{endpoint}', {first}, NULL) AS {name}"
+        for name, first in zip(names, firsts)
     )
 
 
@@ -79,14 +80,14 @@ _ELEMENTS = ", ".join(
     f"{_number(f'{field}[pos + 1]')} AS {name}" for name, field in zip(WEATHER, _WEATHER_FIELDS)
 )
 
+_ARCHIVES = f"""
+    SELECT *, [{_minute("t")} FOR t IN json_extract_string(body, '$.hourly.time[*]')] AS times,
+           {each("json_extract(body, '$.hourly.#[*]') AS #", _WEATHER_FIELDS)}
+    FROM ({_bodies("archive_payloads")})"""
+
 UNNEST_HOURLY_PAYLOAD = f"""
-    WITH arrays AS (
-        SELECT archive_id, station_id,
-               [{_minute("t")} FOR t IN json_extract_string(body, '$.hourly.time[*]')] AS times,
-               {each("json_extract(body, '$.hourly.#[*]') AS #", _WEATHER_FIELDS)}
-        FROM ({_bodies("archive_payloads")})),
-    positions AS (
-        SELECT *, unnest(range(len(times)))::INT AS pos FROM arrays
+    WITH positions AS (
+        SELECT *, unnest(range(len(times)))::INT AS pos FROM ({_ARCHIVES})
         WHERE list_count(times) = len(times)
           AND {each("len(#) = len(times)", _WEATHER_FIELDS, " AND ")})
     SELECT archive_id, pos, station_id, times[pos + 1] AS ts, 'historical' AS source, {_ELEMENTS}
@@ -102,6 +103,24 @@ ESTIMATE_FROM_WEATHER = f"""
            NULL::DOUBLE AS co, NULL::DOUBLE AS so2, {each("#", WEATHER)}
     FROM ({one_per_time(UNNEST_HOURLY_PAYLOAD, "archive_id DESC, pos DESC")})"""
 
+_UNREADABLE = "WHEN coalesce(payload, '') = '' THEN 'empty body' WHEN body IS NULL THEN 'not JSON'"
+_IS_ABSENT = "json_type(body, '$.hourly.#') IS DISTINCT FROM 'ARRAY'"
+
+UNUSABLE_PAYLOADS = f"""
+    SELECT payload_id, station_id, endpoint,
+           CASE WHEN endpoint NOT IN ('air_quality', 'weather') THEN 'unknown endpoint'
+                {_UNREADABLE} ELSE 'no readable first hour' END AS reason
+    FROM ({_bodies("live_payloads")}) ANTI JOIN ({LIVE_SNAPSHOTS}) USING (payload_id)
+    UNION ALL
+    SELECT archive_id, station_id, 'archive',
+           CASE {_UNREADABLE}
+                WHEN {each(_IS_ABSENT, ("time", *_WEATHER_FIELDS), " OR ")}
+                    THEN 'an hourly array is absent'
+                WHEN {each("len(#) != len(times)", _WEATHER_FIELDS, " OR ")}
+                    THEN 'arrays differ in length'
+                WHEN list_count(times) < len(times) THEN 'unreadable time' END AS reason
+    FROM ({_ARCHIVES}) WHERE reason IS NOT NULL"""
+
 BACKFILL_RANGE = f"""
     SELECT station_id, last_date, coalesce(last_date + 1, {RUN_DATE} - 366) AS start_date,
            {RUN_DATE} - 1 AS end_date, (end_date - start_date + 1)::INT AS n_days
@@ -156,7 +175,8 @@ _EXPECTED = "[" + each("'#'", ("timestamp", "source", "city", "aqi", *MEASURES))
 CHECK_FILE_SCHEMAS = rf"""
     WITH split AS (
         SELECT file_id, station_id,
-               [l FOR l IN regexp_split_to_array(coalesce(content, ''), '\r?\n') IF l != ''] AS lines,
+               [l FOR l IN regexp_split_to_array(coalesce(content, ''), '\r?\n') IF l != '']
+                   AS lines,
                coalesce(string_split(lines[1], ','), []) AS header
         FROM backup_files)
     SELECT file_id, station_id, len(header)::INT AS n_columns,

@@ -23,7 +23,7 @@ def each(template: str, names: Iterable, separator: str = ", ") -> str:
 
 def finite(table: str, columns: Iterable[str]) -> str:
     """The table with NaN and infinities blanked."""
-    return f"SELECT * REPLACE ({each('CASE WHEN isfinite(#) THEN # END AS #', columns)}) FROM {table}"
+    return f"SELECT * REPLACE ({each('IF(isfinite(#), #, NULL) AS #', columns)}) FROM {table}"
 
 
 def one_per_time(rows: str, order: str) -> str:

@@ -83,8 +83,8 @@ def append_new_features(
     """The batch rows that the store did not hold yet, as read back after appending them."""
     copy = copied_workspace(spark, data_dir, store=True).feature_store
     batch = load(spark, data_dir, "feature_batch")
-    report = store.append_new(copy, batch, run_time, order=["batch_seq"])
-    appended = copy.read().where(f"doc_id > {report.after_id}")
+    store.append_new(copy, batch, run_time, order="batch_seq DESC")
+    appended = copy.read_last_change()
     return appended.select(*present(batch, RAW_COLUMNS), "aqi", "city", "inserted_at")
 
 

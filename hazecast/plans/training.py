@@ -70,7 +70,8 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples' inputs, filled and scaled by statistics learned on the train rows."""
     training = _training_set(spark, data_dir)
     path = scratch_path(spark, "standardizer")
-    preprocessing.Standardizer.from_moments(preprocessing.pooled_moments(training)).save(spark, path)
+    moments = preprocessing.pooled_moments(training)
+    preprocessing.Standardizer.from_moments(moments).save(spark, path)
     rows = preprocessing.Standardizer.load(spark, path).transform(training.rows)
     return rows.selectExpr(*READING_KEY, "split", *present(rows, MEASURES), packed())
 

@@ -17,8 +17,9 @@ def _labelled(rows: str) -> str:
 
 def _split(rows: str) -> str:
     return f"""
-        SELECT *, IF(5 * row_number() OVER ({BY_TIME}) <= 4 * count(*) OVER (PARTITION BY station_id),
-                     'train', 'test') AS split
+        SELECT *,
+               IF(5 * row_number() OVER ({BY_TIME}) <= 4 * count(*) OVER (PARTITION BY station_id),
+                  'train', 'test') AS split
         FROM ({_labelled(rows)})"""
 
 
@@ -27,7 +28,8 @@ def r2(split: str) -> str:
     only = f"FILTER (split = '{split}')"
     return f"""
         CASE WHEN count(DISTINCT target_aqi) {only} > 1
-             THEN 1 - avg(pow(target_aqi - prediction, 2)) {only} / var_pop(target_aqi) {only} END"""
+             THEN 1 - avg(pow(target_aqi - prediction, 2)) {only} / var_pop(target_aqi) {only}
+        END"""
 
 
 TEST_ERRORS = f"""

@@ -124,9 +124,9 @@ def load_backup_folder(spark: SparkSession, folder: str) -> Screened:
         **dict.fromkeys(NUMBER_HEADERS, "double"),
     }
     found = spark.read.parquet(folder, mergeSchema=True, pathGlobFilter="*.parquet")
-    held = present(found, columns)
+    values = dict.fromkeys(columns, "NULL") | {name: name for name in present(found, columns)}
     lines = found.selectExpr(
-        *(f"try_cast({n if n in held else 'NULL'} AS {kind}) AS {n}" for n, kind in columns.items()),
+        *(f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in columns.items()),
         "_metadata.file_name AS file_id",
         "_metadata.row_index AS line",
     )

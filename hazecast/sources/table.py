@@ -119,13 +119,14 @@ class Table:
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some periods. Later changes do not affect the result."""
         version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        folders = self._folders(version, periods)
-        if not folders:
-            return self._no_rows(schema)
-        return self.spark.read.load(folders, version.file_format, schema, **version.options)
+        return self._read(version, self._folders(version, periods))
+
+    def read_last_change(self) -> DataFrame:
+        """The rows that the latest change wrote."""
+        version = self._current()
+        change = f"{self.path}/{_change_prefix(version.number)}"
+        folders = self._folders(version, None)
+        return self._read(version, [folder for folder in folders if folder.startswith(change)])
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """The rows of an inclusive time range, without opening the other periods' files."""
@@ -184,7 +185,7 @@ class Table:
             version.folders = {k: v for k, v in version.folders.items() if k not in periods}
             rows = _extending(rows, StructType.fromJson(version.schema))
 
-        change = f"data/{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        change = _change_prefix(version.number + 1) + uuid.uuid4().hex[:8]
         tally = _write(rows, version, f"{self.path}/{change}", present(rows, order))
         for name in files.list_names(self.spark, f"{self.path}/{change}"):
             if name.startswith("period="):
@@ -199,6 +200,14 @@ class Table:
         files.write_json(self.spark, self._version_file(version.number), asdict(version))
         return tally["written"]
 
+    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        schema = StructType.fromJson(version.schema)
+        if not folders:
+            return self._no_rows(schema)
+        return self.spark.read.load(folders, version.file_format, schema, **version.options)
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema).limit(0)
 
@@ -228,6 +237,10 @@ class Table:
         return _Version(**files.read_json(self.spark, self._version_file(number)))
 
 
+def _change_prefix(number: int) -> str:
+    return f"data/{number:08d}-"
+
+
 def _write(rows: DataFrame, version: _Version, folder: str, order: Sequence[str]) -> dict:
     """Write one subfolder per period; return the row count and the greatest row id."""
     period = version.period_of(rows)

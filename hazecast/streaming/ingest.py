@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazecast.functions.sql import with_columns
 from hazecast.jobs.store import append_new, upsert
 from hazecast.operators.cleaning import ARRIVAL_ORDER, range_checks
-from hazecast.operators.dedupe import keep_first, keep_last, unseen_rows
+from hazecast.operators.dedupe import keep_last, unseen_rows
 from hazecast.operators.indexing import add_index
 from hazecast.schema import READING_KEY, STATION, TS
 from hazecast.session import concurrently
@@ -34,9 +34,9 @@ def ingest_readings(
 
     def store(batch: DataFrame, position: StreamPosition) -> None:
         timed = batch.where(f"{TS} IS NOT NULL")
-        new = unseen_rows(timed, table.read_like(timed, table.periods_of(timed)), READING_KEY)
-        first = keep_first(new, READING_KEY, ARRIVAL_ORDER)
-        table.append(add_index(with_columns(first, range_checks(first.columns))), position)
+        stored = table.read_like(timed, table.periods_of(timed))
+        new = unseen_rows(timed, stored, READING_KEY, order="ingest_seq")
+        table.append(add_index(with_columns(new, range_checks(new.columns))), position)
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
         untimed = batch.where(f"{TS} IS NULL")
@@ -59,8 +59,7 @@ def append_features(
     """Append arriving feature rows to the store, skipping every station and time that it holds."""
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
-        store = workspace.feature_store
-        append_new(store, batch, clock(), ["batch_seq"], first_wins=True, position=position)
+        append_new(workspace.feature_store, batch, clock(), "batch_seq", position=position)
 
     return start_stream(feed, workspace.stream_checkpoint("append_features"), apply, every)
 

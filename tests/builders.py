@@ -126,8 +126,9 @@ def wandering_rows(lengths: Mapping[int, int], seed: int = 0, missing: float = 0
     levels = dict(zip(MEASURES, (30, 60, 40, 45, 3, 20, 15, 60, 6, 180, 1000)))
     rows = []
     for station, length in lengths.items():
-        series = {n: level + random.normal(0, 2, length + 24).round(1) for n, level in levels.items()}
-        series["aqi"] = np.roll(series["temperature"], 24) * 10 + random.normal(0, 3, length + 24)
+        hours = length + 24
+        series = {n: level + random.normal(0, 2, hours).round(1) for n, level in levels.items()}
+        series["aqi"] = np.roll(series["temperature"], 24) * 10 + random.normal(0, 3, hours)
         for n in range(length):
             known = {k: float(v[n + 24]) for k, v in series.items() if random.random() > missing}
             rows.append({"station_id": station, "ts": hour(n), **known})

@@ -17,7 +17,11 @@ from tests.builders import INF, NAN, assert_close, frame
 SHARES = [0, 0.005, 0.25, 0.5, 0.995, 1]
 
 
-def test_exact_and_rough_quantiles_of_awkward_groups(spark):
+@pytest.mark.parametrize(
+    ("find", "method", "tolerance"),
+    [(exact_quantiles, "linear", 1e-14), (rough_quantiles, "lower", 1e-3)],
+)
+def test_quantiles_of_awkward_groups(spark, find, method, tolerance):
     random = np.random.default_rng(0)
     groups = {
         "single": [4.0],
@@ -28,15 +32,16 @@ def test_exact_and_rough_quantiles_of_awkward_groups(spark):
     }
     rows = [(key, x) for key, each in groups.items() for x in [*each, None, NAN, INF]]
     table = small_table(spark, [*rows, ("blank", None)], "key string, x double")
-    for find, method, tolerance in ((exact_quantiles, "linear", 1e-14), (rough_quantiles, "lower", 1e-3)):
-        found = {row.key: row.quantiles for row in find(table, ["key"], "array(x)", SHARES).collect()}
-        assert found.keys() == groups.keys()
-        for key, each in groups.items():
-            expected = np.quantile(each, SHARES, method=method)
-            np.testing.assert_allclose(found[key], expected, rtol=tolerance)
+    found = {row.key: row.quantiles for row in find(table, ["key"], "array(x)", SHARES).collect()}
+    assert found.keys() == groups.keys()
+    for key, each in groups.items():
+        expected = np.quantile(each, SHARES, method=method)
+        np.testing.assert_allclose(found[key], expected, rtol=tolerance)
 
 
-def test_a_bucket_too_large_to_count_by_value_is_narrowed_further(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_bucket_too_large_to_count_by_value_is_narrowed(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("hazecast.operators.quantiles.MAX_PIECES", broadcast_limit)
     size = 3 * FINE_BUCKETS
     crowded = spark.range(size).selectExpr("1000 + id * id * 1e-12 AS x")
     (found,) = exact_quantiles(crowded, [], "array(x)", SHARES).collect()

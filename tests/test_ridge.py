@@ -25,7 +25,8 @@ def direct_ridge(examples: pd.DataFrame, inputs: list[str]) -> np.ndarray:
     r2 = scaled[is_train].loc[:, ~is_constant].corrwith(label).pow(2).reindex(values.columns)
     chosen = sorted(values, key=lambda name: (-round(r2.fillna(0)[name], 11), name))[:40]
     train = scaled.loc[is_train, chosen].to_numpy()
-    weights = np.linalg.solve(train.T @ train + np.eye(len(chosen)), train.T @ (label - label.mean()))
+    penalised = train.T @ train + np.eye(len(chosen))
+    weights = np.linalg.solve(penalised, train.T @ (label - label.mean()))
     return scaled[chosen].to_numpy() @ weights + label.mean()
 
 
@@ -88,4 +89,5 @@ def test_station_models_serve_forecasts_and_a_rerun_replaces_its_rows(spark, sto
     latest = run_forecast(store, saves, workspace, RUN_TIME, days=2)
     assert frame(latest, "station_id", "day").predicted_aqi.notna().tolist() == [True] * 4
     assert workspace.forecasts.read().count() == 6
-    assert dict(workspace.rejects("forecasts").read().collect()) == dict.fromkeys([3, 4, 5], "no model")
+    unserved = dict(workspace.rejects("forecasts").read().collect())
+    assert unserved == dict.fromkeys([3, 4, 5], "no model")

@@ -46,7 +46,8 @@ def test_an_archived_response_is_used_whole_or_not_at_all(spark):
     }
     dates = (START.date(), START.date())
     rows = [(n, 1, *dates, START, body) for n, body in enumerate([*bodies, good])]
-    hours, rejects = decode_archives(small_table(spark, rows, builders.ARCHIVE_SCHEMA), RUN_TIME.date())
+    archives = small_table(spark, rows, builders.ARCHIVE_SCHEMA)
+    hours, rejects = decode_archives(archives, RUN_TIME.date())
     assert column(rejects, "reason", "archive_id") == list(bodies.values())
     assert column(hours, "ts") == [START]
 

@@ -66,8 +66,8 @@ def test_an_upsert_creates_the_table_and_keeps_files_in_key_order(spark, workspa
 def test_appending_skips_stored_keys_and_refuses_untimed_rows(spark, table):
     rows = [{"ts": JANUARY}, {"ts": hour(0), "co": 1}, {"ts": hour(0), "co": 2}, {"ts": None}]
     batch = builders.readings(spark, rows)
-    first = store.append_new(table, batch, RUN_TIME, ["ingest_seq"])
-    again = store.append_new(table, batch, RUN_TIME, ["ingest_seq"])
+    first = store.append_new(table, batch, RUN_TIME, "ingest_seq DESC")
+    again = store.append_new(table, batch, RUN_TIME, "ingest_seq DESC")
     assert (first.inserted, first.skipped, first.refused) == (1, 2, 1)
     assert (again.inserted, again.skipped, again.refused) == (0, 3, 1)
     (added,) = table.read().where("doc_id > 5").collect()
@@ -123,8 +123,8 @@ def test_a_micro_batch_is_applied_once(spark, workspace):
 
 def test_an_export_reads_back_without_loss_newest_first(spark, tmp_path):
     # Made-up place names with everything that CSV has to quote.
-    cities = [' a, "b" ', "x\r\ny", "x\ny", "x\ry", "\r", '"', '""', "\\", "\\\"", "#", "霧 ø", "null"]
-    rows = [{"city": city, "ts": hour(n + 1e-6), "aqi": 0.1 + n / 3} for n, city in enumerate(cities)]
+    names = [' a, "b" ', "x\r\ny", "x\ny", "x\ry", "\r", '"', '""', "\\", '\\"', "#", "霧 ø", "null"]
+    rows = [{"city": name, "ts": hour(n + 1e-6), "aqi": n / 3} for n, name in enumerate(names)]
     source = builders.stored(spark, [*rows, {"ts": None}]).repartition(3)
     store.export_csv(source.limit(2), str(tmp_path))
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
