@@ -20,7 +20,7 @@ from hazecast.operators.splits import (
     split_each_station,
 )
 from hazecast.schema import MEASURES, READING_KEY, UnusableData, present, require_columns
-from hazecast.scratch import checkpoint
+from hazecast.scratch import checkpoint, scratch_scope
 
 EXAMPLE_COLUMNS = (*READING_KEY, "split", LABEL)
 
@@ -65,10 +65,11 @@ class StoredExamples:
     @classmethod
     def of(cls, store: DataFrame, test_share: float = TEST_SHARE) -> Self:
         """Compute and store the examples of a feature store."""
-        examples = example_series(store, test_share).rows()
-        names = input_names(examples)
-        packed = examples.selectExpr(*EXAMPLE_COLUMNS, "aqi", f"{double_array(names)} AS values")
-        return cls(checkpoint(packed), names)
+        with scratch_scope(store.sparkSession):
+            examples = example_series(store, test_share).rows()
+            names = input_names(examples)
+            values = f"{double_array(names)} AS values"
+            return cls(checkpoint(examples.selectExpr(*EXAMPLE_COLUMNS, "aqi", values)), names)
 
     def rows(self) -> DataFrame:
         """The examples with a column for each input."""

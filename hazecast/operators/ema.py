@@ -60,7 +60,7 @@ def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataF
         return _chain_segments(summaries.sort_by(SEGMENT), spans).select(kept)
 
     return (
-        long.select(*kept, *order, column)
+        series.by_segment(long.select(*kept, *order, column))
         .groupBy(*series.segment_keys)
         .applyInArrow(summarise, summary.schema.toNullable())
         .groupBy(*series.keys)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.scratch import materialize
 from hazecast.session import parallelism
 
 # Set this Spark option to fix how many rows of one key a task may hold.
@@ -20,6 +20,9 @@ MAX_TASK_ROWS = 500_000
 # No table is cut into more pieces than this, which bounds every broadcast of per-piece facts.
 MAX_PIECES = 200_000
 
+# Up to this many hot keys are named in a filter, which lets a scan skip the others' row groups.
+MAX_LISTED_KEYS = 100
+
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one key that a task should hold: a core's fair share, within limits."""
@@ -39,17 +42,25 @@ def task_count(spark: SparkSession, total_rows: int, least_rows: int) -> int:
 class HotKeys:
     """The keys of a table that hold over ``limit`` rows each; there are at most ``MAX_PIECES``."""
 
-    table: DataFrame
+    values: pa.Table
     row_count: int
     limit: int
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows that have a hot key."""
-        return rows.join(F.broadcast(self.table), self.table.columns, "left_semi")
+        return self._select(rows, is_hot=True)
 
     def without(self, rows: DataFrame) -> DataFrame:
         """The rows that have any other key."""
-        return rows.join(F.broadcast(self.table), self.table.columns, "left_anti")
+        return self._select(rows, is_hot=False)
+
+    def _select(self, rows: DataFrame, is_hot: bool) -> DataFrame:
+        keys = self.values.column_names
+        if len(keys) == 1 and self.values.num_rows <= MAX_LISTED_KEYS:
+            is_listed = F.col(keys[0]).isin(self.values[0].to_pylist())
+            return rows.where(is_listed if is_hot else ~is_listed | F.isnull(keys[0]))
+        table = F.broadcast(rows.sparkSession.createDataFrame(self.values))
+        return rows.join(table, keys, "left_semi" if is_hot else "left_anti").select(rows.columns)
 
 
 class Census(NamedTuple):
@@ -66,9 +77,9 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
     limit = task_rows(rows.sparkSession, total or 0)
     if not total or largest <= limit:
         return Census(total or 0, None)
-    hot = materialize(sizes.where(f"count > {limit}"), "hot-keys")
-    (hot_rows,) = hot.selectExpr("sum(count)").first()
-    return Census(total, HotKeys(hot.select(*keys), hot_rows, limit))
+    hot = sizes.where(f"count > {limit}").dropna().toArrow()
+    hot_rows = sum(hot["count"].to_pylist())
+    return Census(total, HotKeys(hot.select(keys), hot_rows, limit) if hot_rows else None)
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

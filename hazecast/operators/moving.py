@@ -56,7 +56,7 @@ def with_moving_statistics(
             rows = long.drop(*averages.spans, MISSING_RUN).join(starts, series.segment_keys, "left")
         lent = [each.column for each in trailing.values()]
         padded = series.pad_segments(rows, long, lent, before=reach)
-        return scan(padded.repartition(*series.segment_keys), series.segment_keys)
+        return scan(series.by_segment(padded), series.segment_keys)
 
     result = series.step(on_short, on_long).drop(_IS_OUTPUT)
     return result.drop(MISSING_RUN) if starts_afresh else result

@@ -84,6 +84,7 @@ class Series:
     order: tuple[str, ...]
     short_tasks: int
     short: DataFrame
+    segments: int = 0
     long: DataFrame | None = None
     long_is_stored: bool = True
 
@@ -108,12 +109,13 @@ class Series:
         tasks = task_count(rows.sparkSession, row_count, _LEAST_TASK_ROWS)
         if hot is None:
             return cls(tuple(keys), tuple(order), tasks, unique(rows.repartition(tasks, *keys)))
-        wanted = max(math.ceil(hot.row_count / hot.limit), 2 * parallelism(rows.sparkSession))
-        ranges = unique(hot.only(rows)).repartitionByRange(min(wanted, MAX_PIECES), *keys, *order)
+        wanted = max(math.ceil(hot.row_count / hot.limit), parallelism(rows.sparkSession))
+        segments = min(wanted, MAX_PIECES)
+        ranges = unique(hot.only(rows)).repartitionByRange(segments, *keys, *order)
         # Range bounds come from a sample; storing the result fixes them for all later steps.
         long = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
-        short = unique(hot.without(rows).select(rows.columns).repartition(tasks, *keys))
-        return cls(tuple(keys), tuple(order), tasks, short, long)
+        short = unique(hot.without(rows).repartition(tasks, *keys))
+        return cls(tuple(keys), tuple(order), tasks, short, segments, long)
 
     @property
     def columns(self) -> list[str]:
@@ -181,7 +183,7 @@ class Series:
         def on_long(long: DataFrame) -> DataFrame:
             own = long.selectExpr("*", "true AS _own")
             padded = self.pad_segments(own, long, inputs, before, after)
-            return windowed(padded, self.segment_keys).where("_own").drop("_own")
+            return windowed(self.by_segment(padded), self.segment_keys).where("_own").drop("_own")
 
         return self.step(lambda short: windowed(short, self.keys), on_long)
 
@@ -207,7 +209,7 @@ class Series:
                 for name, own in within(self.segment_keys).items()
             }
             carries = F.broadcast(with_columns(totals, of_other_segments))
-            joined = long.join(carries, self.segment_keys)
+            joined = self.by_segment(long).join(carries, self.segment_keys)
             return with_columns(joined, combined).drop(*carried.values())
 
         if not aggregates:
@@ -260,6 +262,10 @@ class Series:
 
         return self.step(lambda short: short.join(facts, list(self.keys), how), on_long)
 
+    def by_segment(self, long: DataFrame) -> DataFrame:
+        """Rows of the long series with exactly one task for each segment."""
+        return long.repartitionById(self.segments, SEGMENT)
+
     def pad_segments(
         self, rows: DataFrame, long: DataFrame, inputs: Sequence[str], before: int, after: int = 0
     ) -> DataFrame:

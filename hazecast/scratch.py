@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,7 +71,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage, but later steps also read only the columns they
     need, and Spark knows the table's size when it plans a join.
     """
-    spark = rows.sparkSession
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_result(
+    spark: SparkSession, label: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Materialize what ``build`` returns, and free the intermediate tables that it needed."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    # Dictionaries cost much time and save little on computed doubles.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

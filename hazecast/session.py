@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM does not compile methods above 8000 bytes, which wide feature rows would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders the plan anew after every stage; in full that is slow for a hundred columns.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -4,9 +4,11 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -135,6 +137,13 @@ def wandering_rows(lengths: Mapping[int, int], seed: int = 0, missing: float = 0
     return rows
 
 
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write tables as the data folder that the named queries read."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
     """The rows in pandas, sorted by station and time unless another order is given."""
     by = list(order or ("station_id", "ts"))

@@ -20,6 +20,10 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
+            # Tiny queries are over before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

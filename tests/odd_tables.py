@@ -3,7 +3,6 @@
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schema
@@ -156,6 +155,5 @@ def _tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 def write_odd_tables(spark: SparkSession, folder: Path, empty: bool = False) -> str:
     """Write every input table to ``folder``, with the odd rows or with none at all."""
-    for name, rows in _tables(spark).items():
-        pq.write_table((rows.limit(0) if empty else rows).toArrow(), folder / f"{name}.parquet")
-    return str(folder)
+    tables = {name: rows.limit(0) if empty else rows for name, rows in _tables(spark).items()}
+    return builders.data_folder(folder, **tables)

@@ -1,7 +1,6 @@
 """Ridge regression against a direct solution on the collected rows."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from hazecast.jobs.forecasting import run_forecast
@@ -12,22 +11,7 @@ from hazecast.models.ridge import fit_ridge
 from hazecast.schema import UnusableData
 from tests import builders
 from tests.builders import RUN_TIME, assert_close, column, frame, hour
-
-
-def direct_ridge(examples: pd.DataFrame, inputs: list[str]) -> np.ndarray:
-    """Impute, scale, keep the 40 best inputs and solve, all on the train rows."""
-    is_train = examples.split == "train"
-    values = examples[inputs].astype(float)
-    values = values.fillna(values[is_train].quantile(0.5)).dropna(axis=1)
-    is_constant = values[is_train].nunique() == 1
-    scaled = (values - values[is_train].mean()) / values[is_train].std(ddof=0).mask(is_constant, 1)
-    label = examples.target_aqi[is_train]
-    r2 = scaled[is_train].loc[:, ~is_constant].corrwith(label).pow(2).reindex(values.columns)
-    chosen = sorted(values, key=lambda name: (-round(r2.fillna(0)[name], 11), name))[:40]
-    train = scaled.loc[is_train, chosen].to_numpy()
-    penalised = train.T @ train + np.eye(len(chosen))
-    weights = np.linalg.solve(penalised, train.T @ (label - label.mean()))
-    return scaled[chosen].to_numpy() @ weights + label.mean()
+from tests.modelling import direct_ridge
 
 
 @pytest.fixture(scope="module")
