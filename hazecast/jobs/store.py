@@ -30,9 +30,9 @@ IS_PLACEHOLDER = "aqi = 150"
 _MAX_INT = 2**31 - 1
 
 
-def import_readings(readings: DataFrame, workspace: Workspace) -> int:
+def import_readings(readings: DataFrame, workspace: Workspace) -> None:
     """Start the raw history from logged readings, keeping the last arrival for each time."""
-    return workspace.raw_history.replace(latest_per_time(readings).select(*RAW_COLUMNS))
+    workspace.raw_history.replace(latest_per_time(readings).select(*RAW_COLUMNS))
 
 
 def upsert(
@@ -109,7 +109,7 @@ def append_new(
         f"{min(timed, _MAX_INT)} AS num_records)"
     )
     stamped = with_columns(blank_non_finite(rows), insertion_stamps(store, run_time))
-    inserted = store.append(with_columns(stamped, {"metadata": notes}), position)
+    inserted = store.append(with_columns(stamped, {"metadata": notes}), position).count()
     report = AppendReport(inserted, timed - inserted, offered - timed)
     log.info("%s: %s", store.path, report)
     return report
@@ -180,8 +180,8 @@ def export_csv(rows: DataFrame, path: str) -> Table | None:
     export = Table(rows.sparkSession, path, "csv", period="all")
     # The id breaks ties, so that a time shared by very many rows still spreads over many files.
     newest_first = rows.orderBy(*map(F.desc_nulls_last, present(rows, (TS, ROW_ID))))
-    written = export.replace(as_csv_cells(newest_first), order=())
-    log.info("exported %d rows to %s", written, export.folders()[0])
+    export.replace(as_csv_cells(newest_first), order=())
+    log.info("exported the rows to %s", export.folders()[0])
     return export
 
 

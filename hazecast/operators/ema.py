@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hazecast.operators.batches import doubles, series_starts
 from hazecast.operators.series import SEGMENT, Series
@@ -27,6 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many rows have gone by since the last value; part of the state that a series resumes from.
 MISSING_RUN = "_missing_run"
 
+# A segment's summary: its missing rows before the first and after the last value, and that first
+# value. Per span, the average at its end if nothing came before it, and the share of a change
+# to its first average that survives to the end.
+_SUMMARY_FIELDS = (
+    "_leading bigint, _trailing bigint, _first double, _ends array<double>, _memory array<double>"
+)
+
 
 class Averages(NamedTuple):
     """The moving averages of a column; ``spans`` maps their column names to their spans."""
@@ -41,14 +49,7 @@ def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataF
     order = series.order
     starts = long.select(*series.segment_keys, *spans, MISSING_RUN)
     kept = starts.columns
-    summary = starts.selectExpr(
-        "*",
-        "0L AS _leading",
-        "0L AS _trailing",
-        "0D AS _first",
-        "array(0D) AS _ends",
-        "array(0D) AS _memory",
-    )
+    summary_schema = StructType([*starts.schema, *StructType.fromDDL(_SUMMARY_FIELDS)])
 
     def summarise(segment: pa.Table) -> pa.Table:
         segment = segment.sort_by([(name, "ascending") for name in order])
@@ -62,7 +63,7 @@ def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataF
     return (
         series.by_segment(long.select(*kept, *order, column))
         .groupBy(*series.segment_keys)
-        .applyInArrow(summarise, summary.schema.toNullable())
+        .applyInArrow(summarise, summary_schema.toNullable())
         .groupBy(*series.keys)
         .applyInArrow(chain, starts.schema.toNullable())
     )
@@ -117,6 +118,7 @@ def _average_batch(
     spans: Mapping[str, int],
     earlier_row: pa.RecordBatch | None,
 ) -> dict[str, np.ndarray]:
+    """The state after each row. ``earlier_row`` is the first series' row before this batch."""
     starts = series_starts(batch, groups)
 
     def start_state(name: str) -> np.ndarray:
@@ -125,7 +127,9 @@ def _average_batch(
             found[0] = doubles(earlier_row[name])[0]
         return found
 
-    # Each series gets a lead-in entry that holds its earlier average, at that value's distance.
+    # The recurrence runs over points: the rows with a value, and before each series a lead-in
+    # that holds its earlier average, placed where its last value was. A row then takes the
+    # average of its latest point.
     rows = np.arange(batch.num_rows)
     earlier_gaps = np.nan_to_num(start_state(MISSING_RUN)).astype(np.int64)
     position = np.insert(rows, starts, starts - 1 - earlier_gaps)
@@ -148,8 +152,6 @@ def _average_batch(
 
 
 def _summarise_segment(values: np.ndarray, spans: Sequence[int]) -> dict:
-    """A segment's gaps at both ends and first value, and for each span its final average had
-    it no history, and how much of a change to its first average survives to the end."""
     known = np.flatnonzero(~np.isnan(values))
     if not len(known):
         unused = [0.0] * len(spans)

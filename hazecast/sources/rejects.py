@@ -1,15 +1,19 @@
 """Setting aside the input that a job cannot use, so that it never stops the job."""
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hazecast.functions.sql import timestamp
 from hazecast.session import parallelism
 from hazecast.sources.table import StreamPosition, Table
 
 log = logging.getLogger(__name__)
 
+REPORTED_AT = "reported_at"
+
 
 class Screened(NamedTuple):
     """The usable ``rows`` of an input, and its ``rejects``, each with a ``reason``."""
@@ -18,11 +22,10 @@ class Screened(NamedTuple):
     rejects: DataFrame
 
 
-def report_rejects(
-    rejects: DataFrame, table: Table, position: StreamPosition | None = None
-) -> int:
+def report_rejects(rejects: DataFrame, table: Table, position: StreamPosition | None = None) -> int:
     """Append rejects to a table where people can look into them; log and return their number."""
-    count = table.append(rejects, position)
+    stamped = rejects.selectExpr("*", f"{timestamp(datetime.now())} AS {REPORTED_AT}")
+    count = table.append(stamped, position).count()
     if count:
         log.warning("%d inputs were set aside; their reasons are in %s", count, table.path)
     return count

@@ -19,8 +19,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.functions.sql import timestamp
@@ -33,7 +32,8 @@ PERIOD_LENGTHS = {"all": 0, "year": 4, "month": 6, "day": 8, "hour": 10}
 # Set this Spark option to choose the period of new tables; large ones want a day or an hour.
 PERIOD_SETTING = "spark.hazecast.tablePeriod"
 
-_WHOLE_TABLE = "'all'"
+# The one period of a table that is not divided by time.
+_WHOLE = "all"
 
 # A table remembers the greatest value of this column, so new rows are numbered without a scan.
 ROW_ID = "doc_id"
@@ -60,6 +60,8 @@ class StreamPosition(NamedTuple):
 
 @dataclass
 class _Version:
+    """The content of a version file."""
+
     file_format: str
     period: str
     time_column: str
@@ -73,10 +75,10 @@ class _Version:
     def options(self) -> dict:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
-    def period_of(self, rows: DataFrame) -> str:
-        """SQL for each row's period; rows without a time go to period 0."""
-        if self.time_column not in rows.columns or self.period == "all":
-            return _WHOLE_TABLE
+    def period_of(self, rows: DataFrame) -> str | None:
+        """SQL for each row's period, 0 without a time; None if the table is not divided."""
+        if self.time_column not in rows.columns or self.period == _WHOLE:
+            return None
         length = PERIOD_LENGTHS[self.period]
         digits = " + ".join(
             f"{part}({self.time_column}) * {10 ** (length - end)}L"
@@ -86,7 +88,7 @@ class _Version:
         return f"coalesce({digits}, 0)"
 
     def period_at(self, time: datetime) -> str:
-        return f"{time.year:04d}{time:%m%d%H}"[: PERIOD_LENGTHS[self.period]].lstrip("0") or "all"
+        return f"{time.year:04d}{time:%m%d%H}"[: PERIOD_LENGTHS[self.period]].lstrip("0") or _WHOLE
 
 
 class Table:
@@ -132,15 +134,15 @@ class Table:
         """The rows of an inclusive time range, without opening the other periods' files."""
         version = self._current()
         first, last = map(version.period_at, (start or datetime.min, end or datetime.max))
-        periods = [p for p in version.folders if p == "all" or int(first) <= int(p) <= int(last)]
+        periods = [p for p in version.folders if p == _WHOLE or int(first) <= int(p) <= int(last)]
         rows = self.read(periods if start or end else None)
         return between(rows, start, end, version.time_column)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods into which ``rows`` can fall; the calendar bounds their number."""
         period = self._current().period_of(rows)
-        if period == _WHOLE_TABLE:
-            return ["all"]
+        if period is None:
+            return [_WHOLE]
         return [str(name) for (name,) in rows.selectExpr(period).distinct().collect()]
 
     def period_at(self, time: datetime) -> str:
@@ -161,8 +163,8 @@ class Table:
             return False
         return self._current().stream_positions.get(position.query_id, -1) >= position.batch_id
 
-    def append(self, rows: DataFrame, position: StreamPosition | None = None) -> int:
-        """Add rows, and any new columns; return how many rows were written."""
+    def append(self, rows: DataFrame, position: StreamPosition | None = None) -> DataFrame:
+        """Add rows, and any new columns; return the rows as written."""
         return self.replace(rows, periods=(), position=position)
 
     def replace(
@@ -171,34 +173,49 @@ class Table:
         periods: Collection[str] | None = None,
         position: StreamPosition | None = None,
         order: Sequence[str] = READING_KEY,
-    ) -> int:
-        """Put ``rows`` in place of some periods, or of everything; return how many were written.
+    ) -> DataFrame:
+        """Put ``rows`` in place of some periods, or of everything; return the rows as written.
 
-        Each file is sorted by ``order``. A micro-batch that was applied before is ignored.
+        Each file is sorted by ``order``. A micro-batch that was applied before writes nothing.
         """
         if self.has_applied(position):
-            return 0
+            return self.read(periods=())
         version = self._current()
         if periods is None:
             version.folders = {}
         elif version.schema is not None:
             version.folders = {k: v for k, v in version.folders.items() if k not in periods}
             rows = _extending(rows, StructType.fromJson(version.schema))
-
-        change = _change_prefix(version.number + 1) + uuid.uuid4().hex[:8]
-        tally = _write(rows, version, f"{self.path}/{change}", present(rows, order))
-        for name in files.list_names(self.spark, f"{self.path}/{change}"):
-            if name.startswith("period="):
-                period = name.removeprefix("period=")
-                version.folders.setdefault(period, []).append(f"{change}/{name}")
-
         version.number += 1
-        version.last_row_id = max(version.last_row_id, tally["last_row_id"] or 0)
         version.schema = rows.schema.toNullable().jsonValue()
+
+        new_folders = self._write(rows, version, present(rows, order))
+        written = self._read(version, [f"{self.path}/{folder}" for folder in new_folders.values()])
+        for period, folder in new_folders.items():
+            version.folders.setdefault(period, []).append(folder)
+        if ROW_ID in rows.columns:
+            (greatest,) = written.selectExpr(f"max({ROW_ID})").first()
+            version.last_row_id = max(version.last_row_id, greatest or 0)
         if position is not None:
             version.stream_positions[position.query_id] = position.batch_id
         files.write_json(self.spark, self._version_file(version.number), asdict(version))
-        return tally["written"]
+        return written
+
+    def _write(self, rows: DataFrame, version: _Version, order: Sequence[str]) -> dict[str, str]:
+        """Write the rows to one new folder per period, and return those folders by period."""
+        change = _change_prefix(version.number) + uuid.uuid4().hex[:8]
+        target, by_period = f"{self.path}/{change}/period={_WHOLE}", []
+        if period := version.period_of(rows):
+            target, by_period = f"{self.path}/{change}", ["period"]
+            rows = rows.selectExpr("*", f"{period} AS period")
+        if by_period or order:
+            rows = rows.sortWithinPartitions(*by_period, *order)
+        rows.write.partitionBy(by_period).save(target, version.file_format, **version.options)
+        return {
+            name.removeprefix("period="): f"{change}/{name}"
+            for name in files.list_names(self.spark, f"{self.path}/{change}")
+            if name.startswith("period=")
+        }
 
     def _read(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -241,25 +258,6 @@ def _change_prefix(number: int) -> str:
     return f"data/{number:08d}-"
 
 
-def _write(rows: DataFrame, version: _Version, folder: str, order: Sequence[str]) -> dict:
-    """Write one subfolder per period; return the row count and the greatest row id."""
-    period = version.period_of(rows)
-    by_period = [] if period == _WHOLE_TABLE else ["period"]
-    if by_period:
-        rows = rows.selectExpr("*", f"{period} AS period")
-    else:
-        folder += "/period=all"
-    if by_period or order:
-        rows = rows.sortWithinPartitions(*by_period, *order)
-    tally = Observation()
-    rows.observe(
-        tally,
-        F.expr("count(*) AS written"),
-        F.expr(f"max({ROW_ID if ROW_ID in rows.columns else 0}) AS last_row_id"),
-    ).write.save(folder, version.file_format, partitionBy=by_period or None, **version.options)
-    return tally.get
-
-
 def _extending(rows: DataFrame, stored: StructType) -> DataFrame:
     """``rows`` with the stored columns first and in their types, so that old files stay valid."""
     added = [column for column in rows.schema if column.name not in stored.names]

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from hazecast.sources.rejects import REPORTED_AT
 from hazecast.sources.table import Table
 
 
@@ -14,9 +15,9 @@ class Workspace:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> Table:
-        """The Parquet table of that name."""
-        return Table(self.spark, f"{self.folder}/{name}")
+    def table(self, name: str, **layout: str) -> Table:
+        """The table of that name; ``layout`` holds any further arguments of ``Table``."""
+        return Table(self.spark, f"{self.folder}/{name}", **layout)
 
     @property
     def raw_history(self) -> Table:
@@ -31,7 +32,7 @@ class Workspace:
     @property
     def feature_backup(self) -> Table:
         """The latest features of every station and time, as CSV."""
-        return Table(self.spark, f"{self.folder}/feature_backup", "csv")
+        return self.table("feature_backup", file_format="csv")
 
     @property
     def run_log(self) -> Table:
@@ -51,17 +52,17 @@ class Workspace:
     @property
     def forecasts(self) -> Table:
         """The forecasts of every run."""
-        return Table(self.spark, f"{self.folder}/forecasts", time_column="generated_at")
+        return self.table("forecasts", time_column="generated_at")
 
     @property
     def answers(self) -> Table:
         """The answers to forecast requests."""
-        return Table(self.spark, f"{self.folder}/answers", time_column="requested_at")
+        return self.table("answers", time_column="requested_at")
 
     @property
     def refusals(self) -> Table:
         """The forecast requests that could not be answered, with the reason."""
-        return Table(self.spark, f"{self.folder}/refusals", time_column="requested_at")
+        return self.table("refusals", time_column="requested_at")
 
     @property
     def indexed_readings(self) -> Table:
@@ -81,16 +82,16 @@ class Workspace:
     @property
     def carried_history(self) -> Table:
         """Each station's last streamed rows, from which its next features follow."""
-        return Table(self.spark, f"{self.folder}/carried_history", period="all")
+        return self.table("carried_history", period="all")
 
     @property
     def current_air(self) -> Table:
         """Each station's newest index, category and alert."""
-        return Table(self.spark, f"{self.folder}/current_air", period="all")
+        return self.table("current_air", period="all")
 
     def rejects(self, source: str) -> Table:
-        """The unusable input of one source, with the reason."""
-        return self.table(f"rejects/{source}")
+        """The log of one source's unusable input, with the reason and when it was reported."""
+        return self.table(f"rejects/{source}", time_column=REPORTED_AT)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream records its progress, beside the tables that it writes."""

@@ -61,7 +61,7 @@ def test_each_station_gets_its_own_direct_solution(spark, store, workspace, eith
         direct_ridge(own, list(input_names(rows))) for _, own in frame(rows).groupby("station_id")
     ]
     assert_close(found.prediction, np.concatenate(expected), 1e-7)
-    skipped = dict(workspace.rejects("training").read().collect())
+    skipped = dict(workspace.rejects("training").read().drop("reported_at").collect())
     assert skipped == {3: "no train rows", 4: "constant label"}
 
 
@@ -73,5 +73,5 @@ def test_station_models_serve_forecasts_and_a_rerun_replaces_its_rows(spark, sto
     latest = run_forecast(store, saves, workspace, RUN_TIME, days=2)
     assert frame(latest, "station_id", "day").predicted_aqi.notna().tolist() == [True] * 4
     assert workspace.forecasts.read().count() == 6
-    unserved = dict(workspace.rejects("forecasts").read().collect())
+    unserved = dict(workspace.rejects("forecasts").read().drop("reported_at").collect())
     assert unserved == dict.fromkeys([3, 4, 5], "no model")

@@ -40,7 +40,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="lost an executor"):
         table.replace(failing)
     assert_same_rows(table.read().drop("metadata"), before.drop("metadata"))
-    assert table.replace(table.read().limit(1)) == 1
+    assert table.replace(table.read().limit(1)).count() == 1
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, table):
@@ -116,7 +116,7 @@ def test_a_time_range_opens_only_its_own_periods(table):
 def test_a_micro_batch_is_applied_once(spark, workspace):
     row, log = builders.readings(spark, [{}]), workspace.table("log")
     positions = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("a", 1), ("a", 2), ("b", 1)]
-    written = [log.append(row, StreamPosition(*position)) for position in positions]
+    written = [log.append(row, StreamPosition(*position)).count() for position in positions]
     assert written == [1, 0, 1, 1, 0, 1, 1]
     assert log.read().count() == 5
 
