@@ -66,7 +66,7 @@ def score_series(features: Series, models: DataFrame, keep: Sequence[str] = ())
     ``keep`` names the models' columns to carry along.
     """
     inputs = input_names(features.short)
-    joined = features.join(align_models(models, inputs, keep)).rows()
+    joined = features.join(align_models(models, inputs, keep))
     return add_terms(joined, inputs, "_intercept", PREDICTION)
 
 

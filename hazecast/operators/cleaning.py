@@ -177,7 +177,7 @@ def clean(
     else:
         series = Series.of(blank_non_finite(rows), order=(TS, *present(rows, ARRIVAL_ORDER)))
     if stations is not None:
-        series = series.join(stations.select(STATION).distinct(), "left_semi")
+        series = series.look_up(stations.select(STATION).distinct(), "left_semi")
     if steps.check_ranges:
         series = series.with_columns(range_checks(measures))
     if steps.fill_gaps:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hazecast.operators.batches import doubles, series_starts
-from hazecast.operators.series import SEGMENT, Series
+from hazecast.operators.series import SEGMENT, Layout
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,11 +43,11 @@ class Averages(NamedTuple):
     spans: Mapping[str, int]
 
 
-def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataFrame:
+def segment_starts(layout: Layout, long: DataFrame, averages: Averages) -> DataFrame:
     """The state before the first row of each segment of the long series."""
     column, spans = averages
-    order = series.order
-    starts = long.select(*series.segment_keys, *spans, MISSING_RUN)
+    order = layout.order
+    starts = long.select(*layout.segment_keys, *spans, MISSING_RUN)
     kept = starts.columns
     summary_schema = StructType([*starts.schema, *StructType.fromDDL(_SUMMARY_FIELDS)])
 
@@ -61,10 +61,10 @@ def segment_starts(series: Series, long: DataFrame, averages: Averages) -> DataF
         return _chain_segments(summaries.sort_by(SEGMENT), spans).select(kept)
 
     return (
-        series.by_segment(long.select(*kept, *order, column))
-        .groupBy(*series.segment_keys)
+        layout.by_segment(long.select(*kept, *order, column))
+        .groupBy(*layout.segment_keys)
         .applyInArrow(summarise, summary_schema.toNullable())
-        .groupBy(*series.keys)
+        .groupBy(*layout.keys)
         .applyInArrow(chain, starts.schema.toNullable())
     )
 

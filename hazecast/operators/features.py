@@ -5,12 +5,13 @@ Names end in ``h`` because stations report hourly, but the windows count rows. S
 """
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from hazecast.functions import air_index, row_features
 from hazecast.functions.sql import double_array
 from hazecast.operators.ema import Averages
 from hazecast.operators.moving import with_moving_statistics
-from hazecast.operators.series import Series
+from hazecast.operators.series import Nearby, Series
 from hazecast.operators.trailing import Trailing
 from hazecast.schema import MEASURES, TS
 
@@ -90,18 +91,21 @@ def packed(names: Sequence[str] = NUMERIC_FEATURES) -> str:
     return f"{double_array(names)} AS feature_values"
 
 
-def add_lags(series: Series, target_days: int = 0) -> Series:
-    """Add earlier index values, the latest changes of index and weather, and any targets."""
-    inputs = _trended(series.columns)
-    days = target_days if "aqi" in inputs else 0
-    return series.with_nearby(
-        lambda window: _lags(inputs, window) | _targets(days, window),
-        inputs,
+def _lags_and_targets(columns: Collection[str], target_days: int = 0) -> Nearby:
+    days = target_days if "aqi" in columns else 0
+    return Nearby(
+        lambda window: _lags(columns, window) | _targets(days, window),
+        _trended(columns),
         before=max(AQI_LAGS),
         after=days * ROWS_PER_DAY,
     )
 
 
+def add_lags(series: Series) -> Series:
+    """Add earlier index values, and the latest changes of the index and the weather."""
+    return series.with_nearby(_lags_and_targets(series.columns))
+
+
 def add_trailing(series: Series) -> Series:
     """Add the trailing statistics of the index and the weather, as far as the series has them."""
     return with_moving_statistics(series, _trailing(series.columns))
@@ -109,41 +113,38 @@ def add_trailing(series: Series) -> Series:
 
 def add_averages(series: Series) -> Series:
     """Add exponential moving averages of the index over the whole history."""
-    return with_moving_statistics(series, averages=AQI_AVERAGES)
+    return with_moving_statistics(series, {}, AQI_AVERAGES)
 
 
 def add_daily_mean(series: Series) -> Series:
     """Add only ``aqi_rolling_mean_24h``; for one mean a sliding frame is the cheaper way."""
-    frame = f"ROWS BETWEEN {ROWS_PER_DAY - 1} PRECEDING AND CURRENT ROW"
-    return series.with_nearby(
-        lambda window: {f"aqi_rolling_mean_{ROWS_PER_DAY}h": f"avg(aqi) OVER ({window} {frame})"},
-        ["aqi"],
-        before=ROWS_PER_DAY - 1,
-    )
+    earlier = ROWS_PER_DAY - 1
+
+    def mean(window: str) -> dict[str, str]:
+        return {"aqi_rolling_mean_24h": f"avg(aqi) OVER ({window} ROWS {earlier} PRECEDING)"}
+
+    return series.with_nearby(Nearby(mean, ["aqi"], before=earlier))
 
 
 def add_targets(series: Series, days: int = FORECAST_DAYS) -> Series:
     """Add the index one to ``days`` days ahead. A series without an index is unchanged."""
     if "aqi" not in series.columns:
         return series
-    return series.with_nearby(
-        lambda window: _targets(days, window), ["aqi"], after=days * ROWS_PER_DAY
-    )
+    return series.with_nearby(Nearby(partial(_targets, days), ["aqi"], after=days * ROWS_PER_DAY))
 
 
 def add_superseded_at(series: Series) -> Series:
     """Add the time of the next row, up to which a row describes the current conditions."""
-    return series.with_nearby(
-        lambda window: {SUPERSEDED_AT: f"lead({TS}) OVER ({window})"}, [TS], after=1
-    )
+    next_time = Nearby(lambda window: {SUPERSEDED_AT: f"lead({TS}) OVER ({window})"}, [TS], after=1)
+    return series.with_nearby(next_time)
 
 
 def add_history(series: Series, target_days: int = 0, resume_at: str | None = None) -> Series:
     """Add all features that look back in the series; see ``with_moving_statistics`` to resume."""
     columns = series.columns
     averages = AQI_AVERAGES if "aqi" in columns else None
-    lagged = add_lags(series, target_days)
-    return with_moving_statistics(lagged, _trailing(columns), averages, resume_at)
+    lags = _lags_and_targets(columns, target_days)
+    return with_moving_statistics(series, _trailing(columns), averages, lags, resume_at)
 
 
 def add_features(

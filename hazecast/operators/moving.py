@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.sql import NULL_DOUBLE, with_columns
 from hazecast.operators.ema import MISSING_RUN, Averages, average_batches, segment_starts
-from hazecast.operators.series import Series
+from hazecast.operators.series import Nearby, Series
 from hazecast.operators.trailing import Trailing, trailing_batches
 
 _IS_OUTPUT = "_is_output"
+_NO_FUNCTIONS = Nearby(lambda window: {}, inputs=())
 
 
 def with_moving_statistics(
     series: Series,
-    trailing: Mapping[str, Trailing] | None = None,
+    trailing: Mapping[str, Trailing],
     averages: Averages | None = None,
+    nearby: Nearby = _NO_FUNCTIONS,
     resume_at: str | None = None,
 ) -> Series:
-    """Add trailing statistics by column name, exponential moving averages, or both.
+    """Add trailing statistics by column name and any exponential moving averages.
+
+    The window functions ``nearby`` are computed on the way, so they need no shuffle of their own.
 
     ``resume_at`` continues series that were begun earlier. It is the SQL condition that marks
     the new rows; the rows before them only fill the windows and are not returned. The columns
     of the averages and ``MISSING_RUN`` must then exist and hold the state to resume from.
     """
-    trailing = trailing or {}
-    reach = max((each.rows - 1 for each in trailing.values()), default=0)
+    layout = series.layout
     starts_afresh = averages is not None and resume_at is None
     inputs = {_IS_OUTPUT: resume_at or "true"}
     if starts_afresh:
         inputs |= {**dict.fromkeys(averages.spans, NULL_DOUBLE), MISSING_RUN: "0L"}
-    series = series.with_columns(inputs)
 
     def scan(grouped: DataFrame, groups: Sequence[str]) -> DataFrame:
         def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,21 +44,23 @@ def with_moving_statistics(
             batches = (batch for batch in kept if batch.num_rows)
             return average_batches(batches, groups, averages) if averages else batches
 
-        schema = with_columns(grouped, dict.fromkeys(trailing, NULL_DOUBLE)).schema.toNullable()
-        return grouped.sortWithinPartitions(*groups, *series.order).mapInArrow(kernel, schema)
+        rows = with_columns(grouped, nearby.over(groups, layout.order))
+        schema = with_columns(rows, dict.fromkeys(trailing, NULL_DOUBLE)).schema.toNullable()
+        return rows.sortWithinPartitions(*groups, *layout.order).mapInArrow(kernel, schema)
 
     def on_short(short: DataFrame) -> DataFrame:
-        # Spark skips this shuffle and the sort if earlier windows left the rows so arranged.
-        return scan(short.repartition(series.short_tasks, *series.keys), series.keys)
+        return scan(layout.by_key(short), layout.keys)
 
     def on_long(long: DataFrame) -> DataFrame:
         rows = long
         if averages:
-            starts = F.broadcast(segment_starts(series, long.where(_IS_OUTPUT), averages))
-            rows = long.drop(*averages.spans, MISSING_RUN).join(starts, series.segment_keys, "left")
-        lent = [each.column for each in trailing.values()]
-        padded = series.pad_segments(rows, long, lent, before=reach)
-        return scan(series.by_segment(padded), series.segment_keys)
+            starts = F.broadcast(segment_starts(layout, long.where(_IS_OUTPUT), averages))
+            rows = long.drop(*averages.spans, MISSING_RUN).join(starts, layout.segment_keys, "left")
+        reach = nearby._replace(
+            inputs=[*nearby.inputs, *(each.column for each in trailing.values())],
+            before=max([nearby.before, *(each.rows - 1 for each in trailing.values())]),
+        )
+        return scan(layout.padded(rows, long, reach), layout.segment_keys)
 
-    result = series.step(on_short, on_long).drop(_IS_OUTPUT)
+    result = series.with_columns(inputs).step(on_short, on_long).drop(_IS_OUTPUT)
     return result.drop(MISSING_RUN) if starts_afresh else result

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.sql import column_list, double, double_array, with_columns
 from hazecast.operators.dedupe import first_rows, keep_last
-from hazecast.operators.hot_keys import MAX_PIECES, take_census, task_count
+from hazecast.operators.hot_keys import MAX_PIECES, HotKeys, take_census, task_count
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.schema import STATION, TS
 from hazecast.scratch import materialize
@@ -37,6 +37,23 @@ _COMBINE = {
 }
 
 
+class Nearby(NamedTuple):
+    """Window functions that reach at most ``before`` rows back and ``after`` rows ahead.
+
+    ``build`` gets the window's PARTITION BY and ORDER BY clauses and returns SQL by column name.
+    ``inputs`` names the columns that it reads from other rows.
+    """
+
+    build: Callable[[str], Mapping[str, str]]
+    inputs: Sequence[str]
+    before: int = 0
+    after: int = 0
+
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Mapping[str, str]:
+        """The functions' SQL by column name."""
+        return self.build(f"PARTITION BY {column_list(partition)} ORDER BY {column_list(order)}")
+
+
 class Running(NamedTuple):
     """An aggregate of ``value`` from the start of a series, or from its end, to the current row.
 
@@ -72,19 +89,86 @@ class Running(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Series:
-    """Rows grouped by ``keys`` and ordered by ``order``. Build it with ``Series.of``.
+class Layout:
+    """How a table's series are dealt to tasks.
 
-    ``short`` holds the keys that fit in a task. ``long`` holds the others, if there are any,
-    with a segment number that rises along each series. There are at most ``2 * MAX_PIECES``
-    pairs of key and segment, so tables with a row for each are safe to broadcast.
+    The ``hot`` keys are cut into ``segments`` ranges, numbered in rising order. ``pieces`` lists
+    the pairs of key and segment. There are at most ``2 * MAX_PIECES`` of them, so a table with a
+    row for each may be broadcast.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     short_tasks: int
-    short: DataFrame
+    hot: HotKeys | None = None
     segments: int = 0
+    pieces: DataFrame | None = None
+
+    @property
+    def segment_keys(self) -> list[str]:
+        """The columns that identify a segment of a long series."""
+        return [*self.keys, SEGMENT]
+
+    def by_key(self, short: DataFrame) -> DataFrame:
+        """Short series, each whole in one task. Spark skips the shuffle if they already are."""
+        return short.repartition(self.short_tasks, *self.keys)
+
+    def by_segment(self, long: DataFrame) -> DataFrame:
+        """Long series, with exactly one task for each segment."""
+        return long.repartitionById(self.segments, SEGMENT)
+
+    def padded(self, rows: DataFrame, long: DataFrame, reach: Nearby) -> DataFrame:
+        """``rows`` by segment, plus copies of the rows of ``long`` that lie within reach of each.
+
+        The copies hold only the keys, the order and the inputs; their other columns are null.
+        """
+        lenders = long.select(*dict.fromkeys([*self.segment_keys, *self.order, *reach.inputs]))
+        for count, forward in ((reach.before, True), (reach.after, False)):
+            if count:
+                borrowed = self._edge_rows(lenders, count, forward)
+                rows = rows.unionByName(borrowed, allowMissingColumns=True)
+        return self.by_segment(rows)
+
+    def _edge_rows(self, long: DataFrame, reach: int, forward: bool) -> DataFrame:
+        """Each segment's last ``reach`` rows, relabelled for the segments after it that need them.
+
+        That is the next segment, and further ones while the segments between are shorter than
+        the reach. With ``forward`` off, first rows go to earlier segments.
+        """
+        toward, away = ("", "DESC") if forward else ("DESC", "")
+        series = f"PARTITION BY {column_list(self.keys)}"
+        routes = (
+            long.groupBy(*self.segment_keys)
+            .count()
+            .selectExpr(
+                *self.segment_keys,
+                f"sum(count) OVER ({series} ORDER BY {SEGMENT} {toward}) AS _end",
+                f"lead({SEGMENT}) OVER ({series} ORDER BY {SEGMENT} {toward}) AS _next",
+            )
+            .selectExpr(
+                *self.segment_keys,
+                f"collect_list(_next) OVER ({series} ORDER BY _end "
+                f"RANGE BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING) AS _borrowers",
+            )
+        )
+        edges = first_rows(long, self.segment_keys, column_list(self.order, away), reach, "_depth")
+        return (
+            edges.join(F.broadcast(routes), self.segment_keys)
+            .withColumn(SEGMENT, F.explode("_borrowers"))
+            .drop("_depth", "_borrowers")
+        )
+
+
+@dataclass(frozen=True)
+class Series:
+    """Rows arranged as ordered series, one per key. Build it with ``Series.of``.
+
+    ``short`` holds the keys that fit in a task. ``long`` holds the others, if there are any,
+    with their segment numbers.
+    """
+
+    layout: Layout
+    short: DataFrame
     long: DataFrame | None = None
     long_is_stored: bool = True
 
@@ -105,28 +189,25 @@ class Series:
         def unique(part: DataFrame) -> DataFrame:
             return keep_last(part, [*keys, *order], keep_last_by) if keep_last_by else part
 
+        spark = rows.sparkSession
         row_count, hot = take_census(rows, keys)
-        tasks = task_count(rows.sparkSession, row_count, _LEAST_TASK_ROWS)
+        layout = Layout(tuple(keys), tuple(order), task_count(spark, row_count, _LEAST_TASK_ROWS))
         if hot is None:
-            return cls(tuple(keys), tuple(order), tasks, unique(rows.repartition(tasks, *keys)))
-        wanted = max(math.ceil(hot.row_count / hot.limit), parallelism(rows.sparkSession))
-        segments = min(wanted, MAX_PIECES)
+            return cls(layout, unique(layout.by_key(rows)))
+
+        segments = min(max(math.ceil(hot.row_count / hot.limit), parallelism(spark)), MAX_PIECES)
         ranges = unique(hot.only(rows)).repartitionByRange(segments, *keys, *order)
         # Range bounds come from a sample; storing the result fixes them for all later steps.
         long = materialize(ranges.withColumn(SEGMENT, F.spark_partition_id()), "segments")
-        short = unique(hot.without(rows).repartition(tasks, *keys))
-        return cls(tuple(keys), tuple(order), tasks, short, segments, long)
+        pieces = long.select(layout.segment_keys).distinct()
+        short = unique(layout.by_key(hot.without(rows)))
+        return cls(replace(layout, hot=hot, segments=segments, pieces=pieces), short, long)
 
     @property
     def columns(self) -> list[str]:
         """The names of the rows' columns."""
         return self.short.columns
 
-    @property
-    def segment_keys(self) -> list[str]:
-        """The columns that identify a segment of a long series."""
-        return [*self.keys, SEGMENT]
-
     def rows(self) -> DataFrame:
         """All rows as one table."""
         return self.short if self.long is None else self.short.unionByName(self.long.drop(SEGMENT))
@@ -163,148 +244,91 @@ class Series:
         long = on_long(self.settled().long)
         return replace(self, short=on_short(self.short), long=long, long_is_stored=False)
 
-    def with_nearby(
-        self,
-        build: Callable[[str], Mapping[str, str]],
-        inputs: Sequence[str],
-        before: int = 0,
-        after: int = 0,
-    ) -> Self:
-        """Add window functions that reach at most ``before`` rows back and ``after`` ahead.
-
-        ``build`` gets the window's PARTITION BY and ORDER BY clauses and returns SQL by column
-        name. ``inputs`` names the columns that it reads from other rows.
-        """
-
-        def windowed(part: DataFrame, partition: Sequence[str]) -> DataFrame:
-            window = f"PARTITION BY {column_list(partition)} ORDER BY {column_list(self.order)}"
-            return with_columns(part, build(window))
+    def with_nearby(self, functions: Nearby) -> Self:
+        """Add window functions of bounded reach, such as lags and leads."""
+        layout = self.layout
 
         def on_long(long: DataFrame) -> DataFrame:
-            own = long.selectExpr("*", "true AS _own")
-            padded = self.pad_segments(own, long, inputs, before, after)
-            return windowed(self.by_segment(padded), self.segment_keys).where("_own").drop("_own")
+            padded = layout.padded(long.selectExpr("*", "true AS _own"), long, functions)
+            windowed = with_columns(padded, functions.over(layout.segment_keys, layout.order))
+            return windowed.where("_own").drop("_own")
 
-        return self.step(lambda short: windowed(short, self.keys), on_long)
+        whole = functions.over(layout.keys, layout.order)
+        return self.step(lambda short: with_columns(short, whole), on_long)
 
     def with_running(self, aggregates: Mapping[str, Running]) -> Self:
         """Add aggregates that run from one end of each series to the current row."""
+        layout = self.layout
 
         def within(partition: Sequence[str]) -> dict[str, str]:
-            return {name: each.over(partition, self.order) for name, each in aggregates.items()}
+            return {name: each.over(partition, layout.order) for name, each in aggregates.items()}
 
         def on_long(long: DataFrame) -> DataFrame:
-            carried = {name: f"_carried_{name}" for name in aggregates}
-            totals = long.groupBy(*self.segment_keys).agg(
-                *(F.expr(f"{aggregates[n].total(self.order)} AS {carried[n]}") for n in aggregates)
-            )
-            of_other_segments = {
-                carried[name]: each._replace(value=carried[name], include_current=False).over(
-                    self.keys, [SEGMENT]
-                )
-                for name, each in aggregates.items()
-            }
-            combined = {
-                name: _COMBINE[aggregates[name].function].format(own=own, carried=carried[name])
-                for name, own in within(self.segment_keys).items()
-            }
-            carries = F.broadcast(with_columns(totals, of_other_segments))
-            joined = self.by_segment(long).join(carries, self.segment_keys)
-            return with_columns(joined, combined).drop(*carried.values())
+            totals, of_other_segments, combined = [], {}, {}
+            for name, own in within(layout.segment_keys).items():
+                each, carried = aggregates[name], f"_carried_{name}"
+                totals.append(F.expr(f"{each.total(layout.order)} AS {carried}"))
+                across = each._replace(value=carried, include_current=False)
+                of_other_segments[carried] = across.over(layout.keys, [SEGMENT])
+                combined[name] = _COMBINE[each.function].format(own=own, carried=carried)
+            per_segment = long.groupBy(layout.segment_keys).agg(*totals)
+            carries = with_columns(per_segment, of_other_segments)
+            joined = layout.by_segment(long).join(F.broadcast(carries), layout.segment_keys)
+            return with_columns(joined, combined).drop(*of_other_segments)
 
         if not aggregates:
             return self
-        return self.step(lambda short: with_columns(short, within(self.keys)), on_long)
+        return self.step(lambda short: with_columns(short, within(layout.keys)), on_long)
 
     def with_totals(self, aggregates: Mapping[str, str]) -> Self:
         """Add aggregates of the whole series, such as ``avg(pm25)``, to each of its rows."""
-        whole = f"OVER (PARTITION BY {column_list(self.keys)})"
 
-        def on_long(long: DataFrame) -> DataFrame:
-            totals = long.groupBy(*self.keys).agg(
-                *(F.expr(f"{call} AS {name}") for name, call in aggregates.items())
-            )
-            return long.join(F.broadcast(totals), list(self.keys))
+        def per_key(long: DataFrame) -> DataFrame:
+            named = (F.expr(f"{call} AS {name}") for name, call in aggregates.items())
+            return long.groupBy(*self.layout.keys).agg(*named)
 
-        if not aggregates:
-            return self
-        windows = {name: f"{call} {whole}" for name, call in aggregates.items()}
-        return self.step(lambda short: with_columns(short, windows), on_long)
+        return self._with_series_facts(aggregates, per_key)
 
     def with_quantiles(self, columns: Mapping[str, str], quantiles: Sequence[float]) -> Self:
         """Add arrays of each series' exact quantiles. ``columns`` maps new names to sources."""
-        shares = f"array({', '.join(map(double, quantiles))})"
-        windows = {
-            name: f"percentile({column}, {shares}) OVER (PARTITION BY {column_list(self.keys)})"
-            for name, column in columns.items()
-        }
+        keys, shares = self.layout.keys, f"array({', '.join(map(double, quantiles))})"
 
-        def on_long(long: DataFrame) -> DataFrame:
-            found = exact_quantiles(long, self.keys, double_array(columns.values()), quantiles)
-            by_key = found.groupBy(*self.keys).agg(
+        def per_key(long: DataFrame) -> DataFrame:
+            found = exact_quantiles(long, keys, double_array(columns.values()), quantiles)
+            return found.groupBy(*keys).agg(
                 *(
                     F.expr(f"max(IF(position = {position}, quantiles, NULL)) AS {name}")
                     for position, name in enumerate(columns)
                 )
             )
-            return long.join(F.broadcast(by_key), list(self.keys), "left")
-
-        if not columns:
-            return self
-        return self.step(lambda short: with_columns(short, windows), on_long)
-
-    def join(self, facts: DataFrame, how: str = "inner") -> Self:
-        """Join per-key facts. A long series gets a copy of its facts for each segment."""
-
-        def on_long(long: DataFrame) -> DataFrame:
-            segments = F.broadcast(long.select(*self.segment_keys).distinct())
-            return long.join(facts.join(segments, list(self.keys)), self.segment_keys, how)
-
-        return self.step(lambda short: short.join(facts, list(self.keys), how), on_long)
-
-    def by_segment(self, long: DataFrame) -> DataFrame:
-        """Rows of the long series with exactly one task for each segment."""
-        return long.repartitionById(self.segments, SEGMENT)
-
-    def pad_segments(
-        self, rows: DataFrame, long: DataFrame, inputs: Sequence[str], before: int, after: int = 0
-    ) -> DataFrame:
-        """``rows`` plus copies of the rows of ``long`` that lie just outside each segment.
-
-        The copies hold only the keys, the order and ``inputs``; their other columns are null.
-        """
-        lenders = long.select(*dict.fromkeys([*self.segment_keys, *self.order, *inputs]))
-        for reach, forward in ((before, True), (after, False)):
-            if reach:
-                borrowed = self._edge_rows(lenders, reach, forward)
-                rows = rows.unionByName(borrowed, allowMissingColumns=True)
-        return rows
 
-    def _edge_rows(self, long: DataFrame, reach: int, forward: bool) -> DataFrame:
-        """Each segment's last ``reach`` rows, relabelled for the segments after it that need them.
-
-        That is the next segment, and further ones while the segments between are shorter than
-        the reach. With ``forward`` off, first rows go to earlier segments.
-        """
-        toward, away = ("", "DESC") if forward else ("DESC", "")
-        series = f"PARTITION BY {column_list(self.keys)}"
-        routes = (
-            long.groupBy(*self.segment_keys)
-            .count()
-            .selectExpr(
-                *self.segment_keys,
-                f"sum(count) OVER ({series} ORDER BY {SEGMENT} {toward}) AS _end",
-                f"lead({SEGMENT}) OVER ({series} ORDER BY {SEGMENT} {toward}) AS _next",
-            )
-            .selectExpr(
-                *self.segment_keys,
-                f"collect_list(_next) OVER ({series} ORDER BY _end "
-                f"RANGE BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING) AS _borrowers",
-            )
-        )
-        edges = first_rows(long, self.segment_keys, column_list(self.order, away), reach, "_depth")
-        return (
-            edges.join(F.broadcast(routes), self.segment_keys)
-            .withColumn(SEGMENT, F.explode("_borrowers"))
-            .drop("_depth", "_borrowers")
-        )
+        aggregates = {name: f"percentile({column}, {shares})" for name, column in columns.items()}
+        return self._with_series_facts(aggregates, per_key)
+
+    def look_up(self, facts: DataFrame, how: str = "left") -> Self:
+        """Join a table with one row per key. Those of the few long series are broadcast."""
+        keys, long = list(self.layout.keys), self.long
+        if long is not None:
+            long = long.join(F.broadcast(self.layout.hot.only(facts)), keys, how)
+        return replace(self, short=self.short.join(facts, keys, how), long=long)
+
+    def join(self, facts: DataFrame) -> DataFrame:
+        """Join a table with any number of rows per key; each segment gets its own copy of them."""
+        keys, long = list(self.layout.keys), self.long
+        if long is not None:
+            copies = facts.join(F.broadcast(self.layout.pieces), keys)
+            long = long.join(copies, self.layout.segment_keys)
+        return replace(self, short=self.short.join(facts, keys), long=long).rows()
+
+    def _with_series_facts(
+        self, aggregates: Mapping[str, str], per_key: Callable[[DataFrame], DataFrame]
+    ) -> Self:
+        """Add ``aggregates`` by window to short series, and by ``per_key`` to long ones."""
+        whole = f"OVER (PARTITION BY {column_list(self.layout.keys)})"
+        short = with_columns(self.short, {name: f"{a} {whole}" for name, a in aggregates.items()})
+        if self.long is None or not aggregates:
+            return replace(self, short=short)
+        stored = self.settled()
+        facts = F.broadcast(materialize(per_key(stored.long), "series-facts"))
+        long = stored.long.join(facts, list(self.layout.keys), "left")
+        return replace(stored, short=short, long=long)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.sql import double, uniform_draw, with_columns
 from hazecast.operators.features import ROWS_PER_DAY
-from hazecast.operators.series import Running, Series
+from hazecast.operators.series import Nearby, Running, Series
 from hazecast.schema import STATION, TS
 from hazecast.scratch import materialize
 
@@ -29,11 +29,11 @@ def _by_position(position: str, total: str, test_share: float) -> str:
 
 def add_label(series: Series) -> Series:
     """Add ``target_aqi``: the index a day's rows later, null where there is none."""
-    return series.with_nearby(
-        lambda window: {LABEL: f"lead(aqi, {ROWS_PER_DAY}) OVER ({window})"},
-        ["aqi"],
-        after=ROWS_PER_DAY,
-    )
+
+    def label(window: str) -> dict[str, str]:
+        return {LABEL: f"lead(aqi, {ROWS_PER_DAY}) OVER ({window})"}
+
+    return series.with_nearby(Nearby(label, ["aqi"], after=ROWS_PER_DAY))
 
 
 def split_each_station(labelled: Series, test_share: float = TEST_SHARE) -> Series:
