@@ -79,13 +79,14 @@ class Moments:
         count = products[0, 0]
         shifts = products[0, usable + 1] / count
         covariance = products[np.ix_(usable + 1, usable + 1)] / count - np.outer(shifts, shifts)
-        varies = np.diag(covariance) > (NEGLIGIBLE * medians[usable]) ** 2
+        variances = np.diag(covariance)
+        varies = np.isfinite(variances) & (variances > (NEGLIGIBLE * medians[usable]) ** 2)
         return cls(
             inputs=tuple(inputs[position] for position in usable[:-1]),
             count=round(count),
             medians=medians[usable],
             means=medians[usable] + shifts,
-            covariance=covariance * np.outer(varies, varies),
+            covariance=np.where(np.outer(varies, varies), covariance, 0.0),
         )
 
     @classmethod

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.functions.sql import NULL_DOUBLE, double, with_columns
+from hazecast.functions.sql import NULL_DOUBLE, double, finite, with_columns
 from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, input_names
 from hazecast.models.least_squares import NEGLIGIBLE, SELECTED_INPUTS, Moments, summed_products
 from hazecast.operators.quantiles import exact_quantiles, rough_quantiles
@@ -42,7 +42,7 @@ def aligned(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
 def filled(rows: DataFrame, inputs: Sequence[str], medians: Sequence[float]) -> list[str]:
     """As ``aligned``, with the training median in place of every missing value."""
     return [
-        f"coalesce({value}, {double(median)})"
+        f"coalesce({finite(value)}, {double(median)})"
         for value, median in zip(aligned(rows, inputs), medians)
     ]
 

@@ -12,6 +12,7 @@ from hazecast.operators.gaps import GAP_STRATEGIES
 from hazecast.operators.outliers import CAP_QUANTILES, winsorize
 from hazecast.operators.series import Series
 from hazecast.schema import MEASURES, READING_KEY, STATION, TS, present
+from hazecast.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -151,13 +152,8 @@ class Cleaned:
     def report(self) -> CleaningReport:
         """Count and log what cleaning removed."""
         width = len(self.source.columns)
-        report = CleaningReport(
-            rows_before=self.source.count(),
-            rows_after=self.series.rows().count(),
-            columns_before=width,
-            columns_after=width - len(self.dropped),
-            dropped=self.dropped,
-        )
+        counts = concurrently(self.source.sparkSession, self.source.count, self.series.rows().count)
+        report = CleaningReport(*counts, width, width - len(self.dropped), self.dropped)
         log.info("%s", report)
         return report
 
@@ -167,7 +163,7 @@ def clean(
 ) -> Cleaned:
     """Clean raw readings of sparse measures, repeats, impossible values, gaps and extremes.
 
-    With ``stations`` only their series are cleaned; sparse measures are still judged on all rows.
+    With ``stations`` only their series are cleaned; sparseness is still decided over all rows.
     """
     dropped = sparse_measures(readings) if steps.drop_sparse else ()
     rows = readings.drop(*dropped)

@@ -1,36 +1,17 @@
 """The cleaning queries in DuckDB's SQL."""
 
-from hazecast.plans.shared_sql import (
-    BY_TIME,
-    DISTINCT_READINGS,
-    LATEST_READINGS,
-    MEASURES,
-    READINGS,
-    each,
-)
+from hazecast.operators.cleaning import VALID_RANGES
+from hazecast.plans.shared_sql import BY_TIME, DISTINCT_READINGS, LATEST_READINGS, READINGS, each
+from hazecast.schema import MEASURES
 
 _ALL = each("#", MEASURES)
 
-# Inclusive limits of what each sensor can really measure.
-_LIMITS = {
-    "pm25": "0 AND 500",
-    "pm10": "0 AND 600",
-    "o3": "0 AND 500",
-    "no2": "0 AND 2000",
-    "co": "0 AND 50",
-    "so2": "0 AND 1000",
-    "temperature": "-50 AND 60",
-    "humidity": "0 AND 100",
-    "pressure": "800 AND 1100",
-    "wind_speed": "0 AND 100",
-}
-
 
 def in_range(rows: str) -> str:
     """The rows with impossible values blanked."""
     checks = ", ".join(
-        f"CASE WHEN {name} BETWEEN {limits} THEN {name} END AS {name}"
-        for name, limits in _LIMITS.items()
+        f"CASE WHEN {name} BETWEEN {low} AND {high} THEN {name} END AS {name}"
+        for name, (low, high) in VALID_RANGES.items()
     )
     return f"SELECT * REPLACE ({checks}) FROM ({rows})"
 
@@ -64,7 +45,7 @@ def _capped(rows: str) -> str:
 
 
 def cleaned(unique_rows: str, all_rows: str) -> str:
-    """The unique rows fully cleaned, with sparse measures judged on all rows."""
+    """The unique rows fully cleaned, with sparseness decided over all rows."""
     dense = each("CASE WHEN keeps_# THEN # END AS #", MEASURES)
     verdicts = each("2 * count(#) >= count(*) AS keeps_#", MEASURES)
     kept = f"""

@@ -4,8 +4,9 @@ from hazecast.plans.cleaning_sql import cleaned
 from hazecast.plans.features_sql import FEATURE_VALUES, TARGETS, with_features
 from hazecast.plans.indexing_sql import INDEX_COLUMNS, indexed_after_rounding
 from hazecast.plans.ingest_sql import BACKFILL_RANGE, COMBINE_AIR_WEATHER, ESTIMATE_FROM_WEATHER
-from hazecast.plans.shared_sql import LATEST_READINGS, MEASURES, READINGS, RUN_TIME, each
+from hazecast.plans.shared_sql import LATEST_READINGS, READINGS, RUN_TIME, each
 from hazecast.plans.storage_sql import merged
+from hazecast.schema import MEASURES
 
 _COLUMNS = f"""
     station_id, ts, source, {each("#", MEASURES)}, {INDEX_COLUMNS}, aqi, {FEATURE_VALUES},

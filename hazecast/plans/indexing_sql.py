@@ -1,72 +1,63 @@
 """The index queries in DuckDB's SQL."""
 
+from hazecast.functions.air_index import (
+    BAND_DECIMALS,
+    CATEGORIES,
+    CONCENTRATION_BANDS,
+    INDEX_RANGES,
+)
 from hazecast.plans.cleaning_sql import in_range, interpolated
 from hazecast.plans.shared_sql import BY_TIME, DISTINCT_READINGS, LATEST_READINGS, STORE, each
 
-# The tops of the EPA's index ranges and of each pollutant's bands, and the step between bands.
-_INDEX_TOPS = (50, 100, 150, 200, 300, 500)
-_BAND_TOPS = {
-    "pm25": (12, 35.4, 55.4, 150.4, 250.4, 500.4),
-    "pm10": (54, 154, 254, 354, 424, 604),
-    "o3": (54, 70, 85, 105, 200, 500),
-    "no2": (53, 100, 360, 649, 1249, 2049),
-    "co": (4.4, 9.4, 12.4, 15.4, 30.4, 50.4),
-    "so2": (35, 75, 185, 304, 604, 1004),
-}
-_STEPS = {"pm25": 0.1, "co": 0.1}
+_INDEXED = tuple(CONCENTRATION_BANDS)
 
-INDEX_COLUMNS = each("#_aqi", _BAND_TOPS) + ", aqi_calculated, dominant_pollutant"
+INDEX_COLUMNS = each("#_aqi", _INDEXED) + ", aqi_calculated, dominant_pollutant"
 
 
 def _sub_index(name: str) -> str:
-    branches, start, lowest = [], 0, 0
-    for top, highest in zip(_BAND_TOPS[name], _INDEX_TOPS):
+    branches = []
+    for (start, top), (lowest, highest) in zip(CONCENTRATION_BANDS[name], INDEX_RANGES):
         line = f"({highest - lowest}e0 / ({top}e0 - {start}e0)) * ({name} - {start}e0) + {lowest}"
         branches.append(f"WHEN {name} BETWEEN {start}e0 AND {top}e0 THEN round_even({line}, 0)")
-        start, lowest = round(top + _STEPS.get(name, 1), 1), highest + 1
-    branches.append(f"WHEN {name} > {_BAND_TOPS[name][-1]}e0 THEN 500")
-    return f"(CASE {' '.join(branches)} END)::INT AS {name}_aqi"
+    return f"(CASE {' '.join(branches)} WHEN {name} > {top}e0 THEN 500 END)::INT AS {name}_aqi"
 
 
 def indexed(rows: str) -> str:
     """The rows with their sub-indices, overall index and dominant pollutant."""
-    dominant = each("WHEN #_aqi = aqi_calculated THEN '#'", _BAND_TOPS, " ")
+    dominant = each("WHEN #_aqi = aqi_calculated THEN '#'", _INDEXED, " ")
     return f"""
-        SELECT *, greatest({each("#_aqi", _BAND_TOPS)}) AS aqi_calculated,
+        SELECT *, greatest({each("#_aqi", _INDEXED)}) AS aqi_calculated,
                CASE {dominant} END AS dominant_pollutant
-        FROM (SELECT *, {", ".join(map(_sub_index, _BAND_TOPS))} FROM ({rows}))"""
+        FROM (SELECT *, {", ".join(map(_sub_index, _INDEXED))} FROM ({rows}))"""
 
 
 def indexed_after_rounding(rows: str) -> str:
     """As ``indexed``, from values rounded to six decimals; the rows keep their own values."""
     rounded = f"""
-        SELECT * REPLACE ({each("round(#, 6) AS #", _BAND_TOPS)}), {each("# AS own_#", _BAND_TOPS)}
+        SELECT * REPLACE ({each("round(#, 6) AS #", _INDEXED)}), {each("# AS own_#", _INDEXED)}
         FROM ({rows})"""
     return f"""
-        SELECT * EXCLUDE ({each("own_#", _BAND_TOPS)}) REPLACE ({each("own_# AS #", _BAND_TOPS)})
+        SELECT * EXCLUDE ({each("own_#", _INDEXED)}) REPLACE ({each("own_# AS #", _INDEXED)})
         FROM ({indexed(rounded)})"""
 
 
-def _classes(aqi: str, *names: str) -> str:
-    limits = (50, 100, 150, 200, 300, "'inf'::DOUBLE")
-    branches = " ".join(f"WHEN {aqi} <= {top} THEN '{name}'" for top, name in zip(limits, names))
-    return f"CASE {branches} END"
+def _classes(aqi: str, field: str) -> str:
+    branches = (f"WHEN {aqi} <= '{c.limit}'::DOUBLE THEN '{getattr(c, field)}'" for c in CATEGORIES)
+    return f"CASE {' '.join(branches)} END"
 
 
 def category(aqi: str) -> str:
     """The display label of an index."""
-    unhealthy = ("Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy")
-    return f"coalesce({_classes(aqi, 'Good', 'Moderate', *unhealthy, 'Hazardous')}, 'Unknown')"
+    return f"coalesce({_classes(aqi, 'label')}, 'Unknown')"
 
 
 def feature_band(aqi: str) -> str:
     """The feature label of an index."""
-    unhealthy = ("Unhealthy_Sensitive", "Unhealthy", "Very_Unhealthy")
-    return f"IF({aqi} > 0, {_classes(aqi, 'Good', 'Moderate', *unhealthy, 'Hazardous')}, NULL)"
+    return f"IF({aqi} > 0, {_classes(aqi, 'band')}, NULL)"
 
 
 def _cut(name: str) -> str:
-    digits = r"^\d+\.\d" if name in _STEPS else r"^\d+"
+    digits = r"^\d+\.\d" if BAND_DECIMALS[name] else r"^\d+"
     return f"""
         CASE WHEN {name} < 0 THEN NULL WHEN {name} < 0.01 THEN 0 WHEN {name} > 1e6 THEN {name}
              ELSE regexp_extract({name}::VARCHAR, '{digits}')::DOUBLE END AS {name}"""
@@ -75,7 +66,7 @@ def _cut(name: str) -> str:
 ADD_AQI_COLUMNS = f"""
     SELECT ingest_seq, station_id, ts, {INDEX_COLUMNS} FROM ({indexed(DISTINCT_READINGS)})"""
 
-_CUT_READINGS = f"SELECT * REPLACE ({', '.join(map(_cut, _BAND_TOPS))}) FROM ({DISTINCT_READINGS})"
+_CUT_READINGS = f"SELECT * REPLACE ({', '.join(map(_cut, _INDEXED))}) FROM ({DISTINCT_READINGS})"
 
 AQI_WITHOUT_BAND_GAPS = f"""
     SELECT ingest_seq, station_id, ts, {INDEX_COLUMNS} FROM ({indexed(_CUT_READINGS)})"""
@@ -100,7 +91,7 @@ CONVERT_UNITS = f"""
     FROM ({_SAMPLES})"""
 
 _WIDE_SAMPLES = f"""
-    SELECT station_id, ts, {each("max(band_value) FILTER (pollutant = '#') AS #", _BAND_TOPS)}
+    SELECT station_id, ts, {each("max(band_value) FILTER (pollutant = '#') AS #", _INDEXED)}
     FROM (
         SELECT * FROM ({CONVERT_UNITS}) WHERE ts IS NOT NULL AND band_unit IS NOT NULL
         QUALIFY sample_id = max(sample_id) OVER (PARTITION BY station_id, ts, pollutant))
@@ -108,7 +99,7 @@ _WIDE_SAMPLES = f"""
 
 OVERALL_AQI_FROM_SAMPLES = f"""
     SELECT station_id, ts, {INDEX_COLUMNS},
-           {each("(#_aqi IS NOT NULL)::INT", _BAND_TOPS, " + ")} AS n_pollutants
+           {each("(#_aqi IS NOT NULL)::INT", _INDEXED, " + ")} AS n_pollutants
     FROM ({indexed_after_rounding(_WIDE_SAMPLES)})"""
 
 BREAKPOINT_LOOKUP = f"""
@@ -132,7 +123,7 @@ ENSURE_AQI = f"""
 
 AQI_CATEGORIES = f"""
     SELECT doc_id, aqi, {category("aqi")} AS category,
-           {_classes("aqi", "green", "yellow", "orange", "red", "purple", "maroon")} AS color,
+           {_classes("aqi", "color")} AS color,
            {feature_band("aqi")} AS aqi_category
     FROM ({STORE})"""
 

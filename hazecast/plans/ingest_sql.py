@@ -1,27 +1,12 @@
 """The decoding and loading queries in DuckDB's SQL."""
 
-from hazecast.plans.shared_sql import (
-    BATCH_MEASURES,
-    LATEST_STORED,
-    MEASURES,
-    POLLUTANTS,
-    RUN_DATE,
-    WEATHER,
-    each,
-    one_per_time,
-)
+from hazecast.plans.shared_sql import BATCH_MEASURES, LATEST_STORED, RUN_DATE, each, one_per_time
+from hazecast.schema import MEASURES, POLLUTANTS, WEATHER
+from hazecast.sources.payloads import PAYLOAD_FIELDS
 
 _ALL = each("#", MEASURES)
-
-# The provider's names for the pollutants and the weather measures.
-_AIR_FIELDS = ("pm2_5", "pm10", "nitrogen_dioxide", "ozone", "carbon_monoxide", "sulphur_dioxide")
-_WEATHER_FIELDS = (
-    "temperature_2m",
-    "relative_humidity_2m",
-    "wind_speed_10m",
-    "wind_direction_10m",
-    "pressure_msl",
-)
+_AIR_FIELDS = tuple(PAYLOAD_FIELDS[name] for name in POLLUTANTS)
+_WEATHER_FIELDS = tuple(PAYLOAD_FIELDS[name] for name in WEATHER)
 
 
 def _number(element: str) -> str:

@@ -1,13 +1,12 @@
 """DuckDB building blocks for the SQL statements of the named queries.
 
-These modules import nothing else from the library, so that they check it independently.
+These modules take constants from the library but none of its logic, so that they can check it.
 """
 
 from collections.abc import Iterable
 
-POLLUTANTS = ("pm25", "pm10", "no2", "o3", "co", "so2")
-WEATHER = ("temperature", "humidity", "wind_speed", "wind_direction", "pressure")
-MEASURES = POLLUTANTS + WEATHER
+from hazecast.schema import MEASURES
+
 STORED_MEASURES = tuple(name for name in MEASURES if name != "co")
 BATCH_MEASURES = tuple(name for name in MEASURES if name != "so2")
 

@@ -6,13 +6,13 @@ from hazecast.plans.shared_sql import (
     LATEST_BATCH,
     LATEST_READINGS,
     LATEST_STORED,
-    MEASURES,
     RUN_TIME,
     STORE,
     STORED_MEASURES,
     each,
     one_per_time,
 )
+from hazecast.schema import MEASURES
 
 
 def merged(old: str, new: str) -> str:

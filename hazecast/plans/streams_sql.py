@@ -10,12 +10,12 @@ from hazecast.plans.shared_sql import (
     BATCH_MEASURES,
     DISTINCT_READINGS,
     LATEST_READINGS,
-    MEASURES,
     READINGS,
     each,
     one_per_time,
 )
 from hazecast.plans.storage_sql import CORRECTED_HISTORY
+from hazecast.schema import MEASURES
 
 STREAM_INGEST = f"""
     SELECT station_id, ts, ingest_seq, source, {each("#", MEASURES)}, {INDEX_COLUMNS}

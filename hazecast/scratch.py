@@ -26,6 +26,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hazecast-")
+        _keep_until_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -37,10 +38,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if scope := _scope_folder.get():
         return f"{scope}/{name}"
     path = f"{checkpoint_folder(spark)}/{name}"
-    file_system, location = locate(spark, path)
+    _keep_until_exit(spark, path)
+    return f"{path}/data"
+
+
+def _keep_until_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return f"{path}/data"
 
 
 @contextmanager

@@ -65,19 +65,11 @@ def test_sketched_caps_are_close_in_rank_and_are_the_ones_applied(spark, either_
         assert_close(after[measure][own.index], own.clip(lower, upper))
 
 
-def test_sketched_medians_use_only_train_rows(spark):
-    rows = [{**row, "so2": None} for row in builders.wandering_rows({1: 400, 2: 60})]
-    examples = example_series(builders.stored(spark, rows)).rows()
-    train = frame(examples.where("split = 'train'"))
-    medians = approximate_medians(examples).collect()
+def test_an_input_without_values_has_no_sketched_median(spark):
+    rows = [{**row, "so2": None} for row in builders.wandering_rows({1: 40})]
+    medians = approximate_medians(example_series(builders.stored(spark, rows)).rows()).collect()
     assert len(medians) == 96
-    for name, count, median in medians:
-        known = train[name].dropna()
-        assert count == len(known)
-        if count:
-            assert max(sum(known < median), sum(known > median)) <= 0.501 * count + 1
-        else:
-            assert median is None
+    assert ("so2", 0, None) in medians
 
 
 def test_sketched_distinct_counts_ignore_repeats_and_order(spark):

@@ -27,6 +27,15 @@ def test_sub_index_edges_ties_and_gaps(spark):
     check(spark, air_index.sub_index("PM25", "x"), edges | ties | undefined)
 
 
+@pytest.mark.parametrize("pollutant", air_index.CONCENTRATION_BANDS)
+def test_cut_values_climb_from_0_to_500_without_a_gap(spark, pollutant):
+    levels = spark.range(210_000).selectExpr("id", "id / 100 AS x")
+    index = air_index.sub_index(pollutant, air_index.cut_to_band_precision(pollutant, "x"))
+    found = builders.frame(levels.selectExpr("id", f"{index} AS y"), "id").y
+    assert found.is_monotonic_increasing
+    assert {0, 50, 51, 100, 101, 150, 151, 200, 201, 300, 301, 500} <= set(found)
+
+
 def test_cutting_follows_the_printed_decimals(spark):
     cases = {12.05: 12.0, 35.4: 35.4, 0.3: 0.3, 55.49999999999999: 55.4, 1e300: 1e300, None: None}
     check(spark, air_index.cut_to_band_precision("pm25", "x"), cases)
