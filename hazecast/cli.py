@@ -236,7 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     quality = command(_quality, ["store", "readings"])
     overfitting = command(_overfitting, ["store"])
     query = command(_query, ["data"])
-    query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
     for sub in (quality, overfitting, query):
         sub.add_argument("--save", help="write the whole result as Parquet to this new folder")
     return parser
