@@ -86,9 +86,7 @@ def without_float_noise(value: str) -> str:
 
 def epoch_micros(ts: str) -> str:
     """Microseconds from 1970 to a zone-less time, whatever the session's time zone."""
-    seconds = (
-        f"unix_date(CAST({ts} AS DATE)) * 86400L + hour({ts}) * 3600L + minute({ts}) * 60L"
-    )
+    seconds = f"unix_date(CAST({ts} AS DATE)) * 86400L + hour({ts}) * 3600L + minute({ts}) * 60L"
     return f"(({seconds}) * 1000000L + CAST(extract(SECOND FROM {ts}) * 1000000 AS BIGINT))"
 
 

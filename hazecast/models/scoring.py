@@ -1,14 +1,14 @@
 """Scoring feature rows with each station's own saved linear model.
 
-A model lists the inputs that it uses by name. Those lists are aligned once per model with the
-table's columns, after which a row's score is plain arithmetic in generated code.
+A model lists the inputs that it uses by name. The names are resolved once per model to positions
+in an array of the rows' inputs, so a row costs only as many steps as its model has terms.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.sql import is_finite, text_array, total, with_columns
+from hazecast.functions.sql import double_array, is_finite, text_array, with_columns
 from hazecast.models.dataset import input_names
 from hazecast.models.regressor import PREDICTION
 from hazecast.operators.hot_keys import look_up
@@ -21,61 +21,50 @@ IS_SOUND = (
     "AND size(weights) = size(feature_names) AND size(medians) = size(feature_names), false)"
 )
 
-_ALIGNED = ("_intercept", "_weights", "_fallbacks")
 
-
-def align_models(models: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Per model and input, its weight and what it adds when the input is missing.
+def align_models(models: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each model's terms, as positions in ``inputs`` with their weights and medians.
 
     A name that is not in ``inputs`` adds nothing. A broken model gets a null intercept, which
-    makes all its scores null.
+    makes all its scores null. ``keep`` names the models' columns to carry along.
     """
-    terms = "arrays_zip(feature_names, weights, medians)"
-    uses = f"transform({text_array(inputs)}, n -> filter(_terms, t -> t.feature_names = n))"
+    term = (
+        f"struct(int(array_position({text_array(inputs)}, name)) - 1 AS slot, "
+        "get(weights, i) AS weight, get(medians, i) AS median)"
+    )
+    return models.selectExpr(
+        STATION,
+        *keep,
+        f"IF({IS_SOUND}, intercept, NULL) AS _intercept",
+        f"filter(transform(feature_names, (name, i) -> {term}), t -> t.slot >= 0) AS _terms",
+    )
 
-    def summed(term: str) -> str:
-        return f"aggregate(used, 0D, (so_far, t) -> so_far + {term})"
 
-    weight = f"IF(size(used) > 0, {summed('t.weights')}, NULL)"
-    return (
-        # Exploding one element makes Spark compute a value once rather than in every lambda call.
-        models.selectExpr("*", f"explode(array({terms})) AS _terms")
-        .selectExpr("*", f"{uses} AS _uses")
-        .selectExpr(
-            STATION,
-            *keep,
-            f"IF({IS_SOUND}, intercept, NULL) AS _intercept",
-            f"transform(_uses, used -> {weight}) AS _weights",
-            f"transform(_uses, used -> {summed('t.weights * t.medians')}) AS _fallbacks",
-        )
-    )
+def with_input_array(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Prepare rows for models that were aligned with the same ``inputs``."""
+    return with_columns(rows, {"_inputs": double_array(inputs)})
 
 
-def add_terms(rows: DataFrame, inputs: Sequence[str], start: str, output: str) -> DataFrame:
-    """For rows joined to aligned models, add ``start`` plus the inputs' terms as ``output``."""
-    terms = [
-        f"coalesce({name} * get(_weights, {slot}), get(_fallbacks, {slot}))"
-        for slot, name in enumerate(inputs)
-    ]
-    return with_columns(rows, {output: total([start, *terms])}).drop(*_ALIGNED)
+def add_score(rows: DataFrame, output: str = PREDICTION, start: str = "_intercept") -> DataFrame:
+    """For prepared rows joined to aligned models, add ``start`` plus the terms as ``output``."""
+    value = "coalesce(get(_inputs, t.slot), t.median)"
+    score = f"aggregate(_terms, {start}, (so_far, t) -> so_far + t.weight * {value})"
+    return with_columns(rows, {output: score}).drop("_inputs", "_intercept", "_terms")
 
 
 def score_series(features: Series, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per feature row and model of its station, with the model's ``prediction``.
-
-    ``keep`` names the models' columns to carry along.
-    """
+    """One row per feature row and model of its station, with the model's ``prediction``."""
     inputs = input_names(features.short)
-    joined = features.join(align_models(models, inputs, keep))
-    return add_terms(joined, inputs, "_intercept", PREDICTION)
+    prepared = features.transform(lambda rows: with_input_array(rows, inputs))
+    return add_score(prepared.join(align_models(models, inputs, keep)))
 
 
 def score_table(features: DataFrame, models: DataFrame) -> DataFrame:
     """Score a stored table with one model per station; stations without one give no rows."""
     inputs = input_names(features)
     aligned = align_models(models, inputs, keep=["true AS _has_model"])
-    joined = look_up(features, aligned, [STATION]).where("_has_model").drop("_has_model")
-    return add_terms(joined, inputs, "_intercept", PREDICTION)
+    joined = look_up(with_input_array(features, inputs), aligned, [STATION])
+    return add_score(joined.where("_has_model").drop("_has_model"))
 
 
 def unserved_stations(rows: DataFrame, models: DataFrame) -> DataFrame:

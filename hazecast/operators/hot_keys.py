@@ -32,8 +32,10 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 def task_count(spark: SparkSession, total_rows: int, least_rows: int) -> int:
-    """How many tasks should share some rows: one per core, if each then gets ``least_rows``, and
-    as many more as keep the tasks small."""
+    """How many tasks should share some rows.
+
+    One per core, as far as each gets ``least_rows``, and as many more as keep the tasks small.
+    """
     busy_cores = min(parallelism(spark), math.ceil(total_rows / least_rows))
     return min(max(busy_cores, math.ceil(total_rows / MAX_TASK_ROWS), 2), MAX_PIECES)
 

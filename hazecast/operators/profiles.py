@@ -26,8 +26,10 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 
 def station_quality(features: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per station: the span, completeness, repeats and sparse columns of its stored features,
-    and how their number compares with its raw readings."""
+    """Per station: the span, completeness, repeats and sparse columns of its stored features.
+
+    Their number is also compared with that of its raw readings.
+    """
     numeric = present(features, (*MEASURES, "aqi"))
     per_time = aggregate(
         features,
