@@ -4,7 +4,8 @@ A sentence is toxic with a logistic probability of the cues it holds, and a docu
 any sentence is (noisy-or). Cues are words and word beginnings, which cover inflected forms.
 Spark counts all of them in the labelled sample and keeps those that lean towards toxic documents.
 Their weights maximise the noisy-or likelihood of the document labels, so that a sentence which
-explains a label takes the blame from its neighbours.
+explains a label takes the blame from its neighbours. A sentence without a cue is harmless, so no
+length makes a clean text toxic; while fitting, a leak term takes the labels that no cue explains.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,7 +37,9 @@ _RESULT = (
 )
 # The G statistic of a 2 x 2 table exceeds this by chance once in a hundred times.
 _MIN_EVIDENCE = 6.6
-_FITTING_STEPS = 400
+# The log-odds of a sentence before its cues' weights are added.
+_BIAS = -6.0
+_FITTING_STEPS = 300
 _SPACE, _STOP, _BREAK = 1, 2, 3
 
 
@@ -79,11 +82,10 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The cues, the weight of each, and the log-odds of a sentence without any."""
+    """The cues, and what each adds to the log-odds of a sentence."""
 
     cues: HashLookup
     weights: np.ndarray
-    bias: float
 
     def predict(self, text: Column) -> Column:
         """A struct of ``score``, ``n_sentences`` and the ``offending`` sentences of a whole text.
@@ -98,7 +100,8 @@ class ToxicityModel:
         sentences = Sentences(texts)
         owners, count = sentences.texts, len(texts)
         sentence, cue = sentences.cue_hits(self.cues)
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[cue], len(owners)))
+        evidence = np.bincount(sentence, self.weights[cue], len(owners))
+        hazards = np.where(evidence > 0, np.logaddexp(0, _BIAS + evidence), 0)
         scores = 1 - np.exp(-np.bincount(owners, hazards, count))
 
         chances, strongest = -np.expm1(-hazards), np.zeros(count)
@@ -121,7 +124,7 @@ def train_toxicity_model(
     max_training_rows: int = 16_000,
     max_cues: int = 4096,
     max_cue_hits: int = 2_000_000,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from at most ``max_training_rows`` whole documents that ``labels`` marks.
 
@@ -140,7 +143,7 @@ def train_toxicity_model(
         examples = stored(examples, "examples")
         sizes = dict(examples.groupBy("label").count().collect())
         if len(sizes) < 2:
-            return ToxicityModel(HashLookup(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
+            return ToxicityModel(HashLookup(np.zeros(0, np.uint64)), np.zeros(0))
         examples = examples.repartition(min(parallelism(spark), 32))
         cues, evidence = _screen_cues(examples, sizes, max_cues, max_cue_hits)
         bags = _collect_bags(examples, cues)
@@ -149,8 +152,9 @@ def train_toxicity_model(
     scale = sum(sizes.values()) / sum(sample.totals.values())
     label_weights = np.array([scale * sample.totals[label] / sizes[label] for label in (0, 1)])
     # A cue that barely passed the screening may have done so by chance, so it costs more.
-    costs = penalty * (1 + (3 * _MIN_EVIDENCE / evidence) ** 2)
-    return ToxicityModel(cues, *_fit_noisy_or(bags, label_weights, costs))
+    costs = penalty * (1 + (4 * _MIN_EVIDENCE / evidence) ** 2)
+    weights = _fit_noisy_or(bags, label_weights, costs)
+    return ToxicityModel(HashLookup(cues.hashes[weights > 0]), weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -217,7 +221,7 @@ def _screen_cues(
 
 
 def _collect_bags(examples: DataFrame, cues: HashLookup) -> pa.Table:
-    """Each example's label, its number of sentences, and which sentences hold which cues."""
+    """Each example's label, and its cues with a mark where another sentence ``opens``."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -228,44 +232,39 @@ def _collect_bags(examples: DataFrame, cues: HashLookup) -> pa.Table:
                 {
                     "doc_id": rows["doc_id"],
                     "label": rows["label"],
-                    "size": np.bincount(sentences.texts, minlength=len(rows)),
                     "opens": lists_by_row(owners, pa.array(run_starts(sentence)), len(rows)),
                     "cues": lists_by_row(owners, pa.array(cue, pa.int32()), len(rows)),
                 }
             )
 
-    schema = "doc_id long, label int, size long, opens array<boolean>, cues array<int>"
-    bags = examples.mapInArrow(describe, schema).where("size > 0").toArrow()
+    schema = "doc_id long, label int, opens array<boolean>, cues array<int>"
+    bags = examples.mapInArrow(describe, schema).toArrow()
     return bags.sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
 
-def _fit_noisy_or(
-    bags: pa.Table, label_weights: np.ndarray, costs: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the bias, by projected Adam steps on the penalised likelihood.
+def _fit_noisy_or(bags: pa.Table, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Non-negative cue weights, by projected Adam steps on the penalised likelihood.
 
     A sentence's hazard is -log(1 - its probability), so a document's hazard is their sum.
     """
     labels, cue = bags["label"].to_numpy(), pc.list_flatten(bags["cues"]).to_numpy().astype(np.intp)
     opens = pc.list_flatten(bags["opens"]).to_numpy().astype(bool)
     sentence, bag = np.cumsum(opens) - 1, pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
-    # The sentences without cues are alike, and stand as one entry per document with a count.
-    plain = bags["size"].to_numpy() - np.bincount(bag, minlength=len(bags))
-    repeats, bag = np.r_[np.ones(len(bag)), plain], np.r_[bag, np.arange(len(bags))]
 
-    values = np.r_[np.zeros(len(costs)), -6.0]
-    lowest = np.r_[np.zeros(len(costs)), -20.0]
+    # The last value is the logarithm of the leak's hazard.
+    values, lowest = np.r_[np.full(len(costs), 2.0), -3.0], np.r_[np.zeros(len(costs)), -12.0]
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _FITTING_STEPS + 1):
-        logits = values[-1] + np.bincount(sentence, values[cue], len(bag))
+        logits, leak = _BIAS + np.bincount(sentence, values[cue], len(bag)), np.exp(values[-1])
         hazards = np.logaddexp(0, logits)
-        totals = np.minimum(np.bincount(bag, repeats * hazards, len(bags)), 50)
+        totals = np.minimum(leak + np.bincount(bag, hazards, len(bags)), 50)
         by_total = label_weights[labels] * np.where(labels, -1 / np.expm1(totals), 1)
-        by_logit = by_total[bag] * repeats * np.exp(logits - hazards)
-        gradient = np.r_[np.bincount(cue, by_logit[sentence], len(costs)) + costs, by_logit.sum()]
+        by_logit = by_total[bag] * np.exp(logits - hazards)
+        by_weight = np.bincount(cue, by_logit[sentence], len(costs)) + costs
+        gradient = np.r_[by_weight, leak * by_total.sum()]
 
         momentum += 0.2 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1e-3)
         values = np.maximum(values - 0.3 * (1 - step / _FITTING_STEPS) * direction, lowest)
-    return values[:-1], float(values[-1])
+    return values[:-1]
