@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = leaders.join(labels.toDF("leader", "later"), "leader", "left")
         labels = joined.select("id", F.coalesce("later", "leader").alias("leader"))
     labels = stored(labels, "labels")
-    least = labels.groupBy("leader").agg(F.min("id").alias("component"))
+    least = stored(labels.groupBy("leader").agg(F.min("id").alias("component")), "least-ids")
     return labels.join(least, "leader").select("id", "component")
 
 

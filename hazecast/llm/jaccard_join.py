@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.batches import chunks, groups, raw_bytes, text_slices
 from hazecast.llm.components import LINK_SUMMARY, local_roots, merge_link_summaries
 from hazecast.llm.minhash import ShingleSets
-from hazecast.llm.tables import corpus, keep_rows, row_key, shuffle_partitions, stored
+from hazecast.llm.tables import corpus, keep_rows, row_key, shuffle_partitions, split_by_ids, stored
 from hazecast.scratch import materialize_result
 
 _SKETCH = (
@@ -158,13 +158,14 @@ def _blocks(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataF
     shipped once rather than once for each tree.
     """
     nodes = leaves.groupBy("node").agg(F.min("id").alias("home"), F.count("*").alias("leaves"))
-    members = leaves.join(nodes.where("leaves > 1"), "node")
+    # Spark splits a crowded key of a join only if no aggregation shares the join's stage.
+    members = leaves.join(stored(nodes.where("leaves > 1"), "nodes"), "node")
     homes = members.groupBy("id").agg(
         F.min("home").alias("home"), F.collect_list("node").alias("nodes")
     )
     homes = stored(homes.join(sets.select("id", "key", "copies", "n_shingles"), "id"), "homes")
     share = F.greatest(homes.n_shingles / settings.block_shingles, F.lit(1 / settings.block_rows))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts"))
+    parts = stored(homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts")), "parts")
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     return homes.join(parts, "home").select("key", "copies", "nodes", block.alias("block"))
 
@@ -183,8 +184,8 @@ def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Da
         summaries = (_compare_tile(tile, settings) for tile in groups(batches, ["low", "high"]))
         yield from chunks(summaries, 2**12)
 
-    wanted = texts.join(visits, "key", "semi").dropDuplicates(["key"])
-    tiles = wanted.join(visits, "key").select(
+    wanted, _ = split_by_ids(texts, "key.doc_id", visits.select("key.doc_id"))
+    tiles = wanted.dropDuplicates(["key"]).join(visits, "key").select(
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         F.col("key.doc_id").alias("id"),

@@ -10,6 +10,11 @@ from hazecast.scratch import materialize
 
 MAX_LABELS = 1000
 
+# The bitmap of ids has blocks of the size that Spark's bitmap functions use, 64 MiB in all at most.
+_BLOCK_BITS = 2**15
+_MAX_BLOCKS = 2**14
+_BITS_PER_ID = 64
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +35,28 @@ def row_key() -> Column:
     )
 
 
+def split_by_ids(rows: DataFrame, own_id: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``own_id`` may be in the one column of ``ids``, and those where it is not.
+
+    This keeps texts out of a join that concerns few of them. The ids travel as a hashed bitmap of
+    bounded size; as billions of ids fill it, more rows are passed on to the join.
+    """
+    blocks = min(ids.count() * _BITS_PER_ID // _BLOCK_BITS + 1, _MAX_BLOCKS)
+
+    def place(name: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(F.col(name).cast("long"))
+        block = F.shiftrightunsigned(hashed, 32) % blocks
+        return block.alias("block"), F.pmod(hashed, F.lit(_BLOCK_BITS)).alias("bit")
+
+    by_block = ids.select(*place(ids.columns[0])).groupBy("block")
+    bitmap = by_block.agg(F.bitmap_construct_agg("bit").alias("bits"))
+    placed = rows.select(F.struct("*").alias("row"), *place(own_id))
+    joined = placed.join(F.broadcast(bitmap), "block", "left")
+    byte = "int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10))"
+    is_set = F.expr(f"coalesce(bit_get({byte}, int(bit % 8)) = 1, false)")
+    return joined.where(is_set).select("row.*"), joined.where(~is_set).select("row.*")
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each :func:`row_key` in ``keys.key``."""
     keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
