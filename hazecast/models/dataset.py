@@ -1,15 +1,16 @@
 """The labelled table that models learn from."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
-from hazecast.functions.sql import double_array, with_columns
+from hazecast.functions.sql import column_list, double_array, is_finite, with_columns
 from hazecast.operators.cleaning import station_series
 from hazecast.operators.features import NUMERIC_FEATURES, add_features
-from hazecast.operators.hot_keys import task_count
-from hazecast.operators.profiles import aggregate
 from hazecast.operators.series import Series
 from hazecast.operators.splits import (
     IS_LABELLED,
@@ -27,15 +28,30 @@ EXAMPLE_COLUMNS = (*READING_KEY, "split", LABEL)
 # A packed example's inputs, followed by its label.
 VALUES_AND_LABEL = f"concat(values, array({LABEL}))"
 
+# Numeric columns that are never inputs: ids, serial numbers, the index itself and its targets.
+_NO_INPUT = re.compile(rf".*_(id|seq)|aqi|aqi_target_.*|{LABEL}")
+
 
 def input_names(rows: DataFrame) -> tuple[str, ...]:
-    """The columns that models may use: measures and numeric features, never the index itself."""
+    """The usual inputs of models: measures and numeric features, never the index itself."""
     return present(rows, (*MEASURES, *NUMERIC_FEATURES))
 
 
-def stored_series(store: DataFrame) -> Series:
+def other_numeric_columns(store: DataFrame) -> tuple[str, ...]:
+    """The columns that could be inputs besides the usual ones, such as sub-indices."""
+    usual = input_names(store)
+    numeric = (column.name for column in store.schema if isinstance(column.dataType, NumericType))
+    return tuple(name for name in numeric if name not in usual and not _NO_INPUT.fullmatch(name))
+
+
+def stored_columns(store: DataFrame, extra_inputs: Sequence[str] = ()) -> tuple[str, ...]:
+    """The store's columns that inputs are taken or derived from."""
+    return present(store, (*MEASURES, "aqi", *extra_inputs))
+
+
+def stored_series(store: DataFrame, extra_inputs: Sequence[str] = ()) -> Series:
     """Each station's measures and index, from the latest stored row for every time."""
-    return station_series(store, present(store, (*MEASURES, "aqi")))
+    return station_series(store, stored_columns(store, extra_inputs))
 
 
 def split_labels(store: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
@@ -45,11 +61,22 @@ def split_labels(store: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
     return split_each_station(labelled, test_share).where(IS_LABELLED).rows()
 
 
-def example_series(store: DataFrame, test_share: float = TEST_SHARE) -> Series:
-    """Every row that has a next-day index, with its inputs and its station's split by time."""
+def example_series(
+    store: DataFrame,
+    test_share: float = TEST_SHARE,
+    extra_inputs: Sequence[str] = (),
+    stored_features: bool = False,
+) -> Series:
+    """Every row that has a next-day index, with its inputs and its station's split by time.
+
+    With ``stored_features`` the store's feature columns are used as they are, not derived anew.
+    """
     require_columns(store, ["aqi"], "the feature store")
-    series = split_each_station(add_label(stored_series(store)), test_share)
-    return add_features(series, target_days=0).where(IS_LABELLED).drop("aqi_category")
+    taken = (*extra_inputs, *NUMERIC_FEATURES) if stored_features else extra_inputs
+    series = split_each_station(add_label(stored_series(store, taken)), test_share)
+    if not stored_features:
+        series = add_features(series, target_days=0).drop("aqi_category")
+    return series.where(IS_LABELLED)
 
 
 @dataclass(frozen=True)
@@ -63,17 +90,23 @@ class StoredExamples:
     names: tuple[str, ...]
 
     @classmethod
-    def of(cls, store: DataFrame, test_share: float = TEST_SHARE) -> Self:
-        """Compute and store the examples of a feature store."""
+    def of(
+        cls,
+        store: DataFrame,
+        test_share: float = TEST_SHARE,
+        extra_inputs: Sequence[str] = (),
+        stored_features: bool = False,
+    ) -> Self:
+        """Compute and store the ``example_series`` of a feature store."""
         with scratch_scope(store.sparkSession):
-            examples = example_series(store, test_share).rows()
-            names = input_names(examples)
-            values = f"{double_array(names)} AS values"
+            examples = example_series(store, test_share, extra_inputs, stored_features).rows()
+            names = (*input_names(examples), *present(examples, extra_inputs))
+            values = f"{double_array(column_list([name]) for name in names)} AS values"
             return cls(checkpoint(examples.selectExpr(*EXAMPLE_COLUMNS, "aqi", values)), names)
 
     def rows(self) -> DataFrame:
         """The examples with a column for each input."""
-        inputs = (f"values[{slot}] AS {name}" for slot, name in enumerate(self.names))
+        inputs = (f"values[{n}] AS {column_list([name])}" for n, name in enumerate(self.names))
         return self.packed.selectExpr(*EXAMPLE_COLUMNS, "aqi", *inputs)
 
 
@@ -91,31 +124,37 @@ class TrainingSet:
     train_rows: int
     test_rows: int
 
-    def spread_train_rows(self, least_task_rows: int) -> DataFrame:
+    def spread_train_rows(self, tasks: int) -> DataFrame:
         """The train rows dealt evenly to tasks, whatever the stations' sizes."""
-        tasks = task_count(self.rows.sparkSession, self.train_rows, least_task_rows)
         return self.train.repartition(tasks, *READING_KEY)
 
 
-def build_training_set(store: DataFrame, test_share: float = TEST_SHARE) -> TrainingSet:
-    """Build and store the examples; raise ``UnusableData`` if nothing can be learned from them."""
-    examples = StoredExamples.of(store, test_share)
-    per_input = aggregate(
-        examples.packed.selectExpr(f"{IS_TRAIN} AS is_train", LABEL, "values").selectExpr(
-            "is_train", LABEL, "posexplode(values)"
-        ),
-        ["pos"],
-        "count_if(is_train AND col IS NOT NULL) AS train_values",
+def build_training_set(
+    store: DataFrame,
+    test_share: float = TEST_SHARE,
+    all_numeric: bool = False,
+    stored_features: bool = False,
+) -> TrainingSet:
+    """Build and store the examples; raise ``UnusableData`` if nothing can be learned from them.
+
+    With ``all_numeric`` the store's ``other_numeric_columns`` are inputs too.
+    """
+    extra_inputs = other_numeric_columns(store) if all_numeric else ()
+    examples = StoredExamples.of(store, test_share, extra_inputs, stored_features)
+    slots = range(len(examples.names))
+    has_values = ", ".join(f"max(is_train AND {is_finite(f'values[{n}]')})" for n in slots)
+    marked = examples.packed.selectExpr(f"{IS_TRAIN} AS is_train", LABEL, "values")
+    totals = marked.selectExpr(
+        f"array({has_values}) AS has_values",
         "count_if(is_train) AS train_rows",
         "count_if(NOT is_train) AS test_rows",
         f"min({LABEL}) < max({LABEL}) AS label_varies",
-    ).collect()
-    if not per_input:
+    ).first()
+    if not totals.train_rows + totals.test_rows:
         raise UnusableData("no stored row has an index one day later to learn from")
-    usable = sorted(each.pos for each in per_input if each.train_values)
+    usable = [slot for slot in slots if totals.has_values[slot]]
     if not usable:
         raise UnusableData("no input has a value on any train row")
-    totals = per_input[0]
     if not totals.label_varies:
         raise UnusableData("the label is constant")
 

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.functions.sql import NULL_DOUBLE, double, finite, with_columns
+from hazecast.functions.sql import NULL_DOUBLE, column_list, double, finite, with_columns
 from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, input_names
 from hazecast.models.least_squares import NEGLIGIBLE, SELECTED_INPUTS, Moments, summed_products
 from hazecast.operators.quantiles import exact_quantiles, rough_quantiles
@@ -14,10 +14,15 @@ from hazecast.session import small_table
 from hazecast.sources import files
 
 
+def train_medians(training: TrainingSet) -> list[float]:
+    """The exact median of every input and then of the label, over all train rows."""
+    found = dict(exact_quantiles(training.train, [], VALUES_AND_LABEL, [0.5]).collect())
+    return [found[slot][0] for slot in range(len(training.inputs) + 1)]
+
+
 def pooled_moments(training: TrainingSet) -> Moments:
     """Exact medians, means and covariances over all train rows."""
-    found = dict(exact_quantiles(training.train, [], VALUES_AND_LABEL, [0.5]).collect())
-    medians = [found.get(slot, [float("nan")])[0] for slot in range(len(training.inputs) + 1)]
+    medians = train_medians(training)
     rows = training.train.selectExpr(
         "0L AS group_id",
         f"{VALUES_AND_LABEL} AS values",
@@ -36,7 +41,7 @@ def input_quantiles(training: TrainingSet, quantiles: Sequence[float]) -> list[l
 def aligned(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
     """SQL for a model's inputs in its own order; one that ``rows`` lacks counts as missing."""
     columns = set(rows.columns)
-    return [name if name in columns else NULL_DOUBLE for name in inputs]
+    return [column_list([name]) if name in columns else NULL_DOUBLE for name in inputs]
 
 
 def filled(rows: DataFrame, inputs: Sequence[str], medians: Sequence[float]) -> list[str]:

@@ -1,7 +1,8 @@
 """The sums that tasks compute over their rows for gradient boosting, and what follows from them.
 
 Trees are complete and stored level by level: node ``i`` has the children ``2i + 1`` and
-``2i + 2``. A row goes right if its bin of the node's input exceeds the node's cut.
+``2i + 2``. A row goes right if its bin of the node's input exceeds the node's cut. Bin 0 holds
+missing values, and a cut at the last bin sends every row left: such a node is really a leaf.
 
 Residuals are summed as whole numbers on a fine grid, and rows are sampled by a hash of their
 key. The sums, and so the trees, are then the same however the rows are partitioned and
@@ -19,13 +20,9 @@ from pyspark import cloudpickle
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Bin 0 holds missing values. A cut at the last bin sends every row left: the node is a leaf.
-BINS = 32
-NO_CUT = BINS - 1
-
 
 class Block(NamedTuple):
-    """Some rows: the bin of each input, the residual, a hash of the key, and if held out."""
+    """Some rows: the bin of each input, the residual in each fit, a key hash, and if held out."""
 
     bins: np.ndarray
     residuals: np.ndarray
@@ -34,21 +31,30 @@ class Block(NamedTuple):
 
 
 @dataclass
-class TreeGroup:
-    """The trees of some consecutive rounds; the first axis of every array is the tree."""
+class Round:
+    """One round's sample of rows and inputs, and its growing tree in each of one or two fits.
+
+    The first fit leaves out the held-out rows, and a second one uses all. The fit is the first
+    axis of ``inputs``, ``cuts``, ``gains`` and ``right_is_smaller``.
+    """
 
-    seeds: np.ndarray
+    seed: np.uint64
     row_share: float
+    bins: int
     candidates: np.ndarray
     inputs: np.ndarray
     cuts: np.ndarray
     gains: np.ndarray
     right_is_smaller: np.ndarray
 
-    @property
-    def depth(self) -> int:
-        """How many levels have been split so far."""
-        return self.inputs.shape[1].bit_length()
+
+class Sums(NamedTuple):
+    """Row counts and residual sums by fit, node, candidate input and bin; and the first fit's
+    squared error on the held-out rows."""
+
+    counts: np.ndarray
+    residuals: np.ndarray
+    holdout_error: float
 
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -67,125 +73,92 @@ def descend(values: np.ndarray, rows: np.ndarray, inputs: np.ndarray, cuts: np.n
     return node - len(inputs)
 
 
-def _sample(block: Block, group: TreeGroup, tree: int) -> np.ndarray:
-    """The rows that a tree learns from."""
-    mixed = (block.row_hashes ^ group.seeds[tree]) * np.uint64(0x9E3779B97F4A7C15)
+def is_sampled(row_hashes: np.ndarray, seed: np.uint64, share: float) -> np.ndarray:
+    """Which rows a round learns from."""
+    mixed = (row_hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.flatnonzero((mixed >> np.uint64(32) < group.row_share * 2**32) & ~block.held_out)
+    return mixed >> np.uint64(32) < share * 2**32
 
 
-def _narrowed(*sums: np.ndarray) -> list[np.ndarray]:
+def _narrowed(sums: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest type that holds them, since they cross the network."""
-    return [each.astype(np.min_scalar_type(-int(np.abs(each).max()) - 1)) for each in sums]
+    return sums.astype(np.min_scalar_type(-int(np.abs(sums).max()) - 1))
 
 
-def add_sums(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+def add_sums(left: Sums, right: Sums) -> Sums:
     """Combine two tasks' sums."""
-    return [np.add(one, other, dtype=np.int64) for one, other in zip(left, right)]
+    return Sums(
+        np.add(left.counts, right.counts, dtype=np.int64),
+        np.add(left.residuals, right.residuals, dtype=np.int64),
+        left.holdout_error + right.holdout_error,
+    )
 
 
-def histograms(blocks: Iterable[Block], group: TreeGroup) -> Iterator[list[np.ndarray]]:
-    """Row counts and residual sums by tree, node, candidate input and bin, on the open level.
+def histograms(blocks: Iterable[Block], trees: Round) -> Iterator[Sums]:
+    """A task's sums for the trees' open level.
 
     Of two siblings only the smaller is counted; the other is their parent minus it.
     """
-    trees, width = group.candidates.shape
-    nodes = max(2**group.depth // 2, 1)
-    counts, sums = np.zeros((2, trees, nodes * width * BINS))
-    offsets = np.arange(width) * BINS
+    (fits, nodes), width = trees.right_is_smaller.shape, len(trees.candidates)
+    counts, sums = np.zeros((2, fits, nodes * width * trees.bins))
+    offsets, holdout_error = np.arange(width) * trees.bins, 0.0
     for block in blocks:
-        residuals = np.rint(block.residuals)
-        for tree in range(trees):
-            rows = _sample(block, group, tree)
-            parent, side = np.divmod(
-                descend(block.bins, rows, group.inputs[tree], group.cuts[tree]), 2
-            )
-            is_counted = side == group.right_is_smaller[tree, parent]
+        holdout_error += float((block.residuals[0, block.held_out] ** 2).sum())
+        sampled = is_sampled(block.row_hashes, trees.seed, trees.row_share)
+        for fit, residuals in enumerate(np.rint(block.residuals)):
+            rows = np.flatnonzero(sampled if fit else sampled & ~block.held_out)
+            places = descend(block.bins, rows, trees.inputs[fit], trees.cuts[fit])
+            parent, side = np.divmod(places, 2)
+            is_counted = side == trees.right_is_smaller[fit, parent]
             rows, parent = rows[is_counted], parent[is_counted]
-            cells = np.add.outer(parent * width * BINS, offsets)
-            cells += block.bins[rows].take(group.candidates[tree], axis=1)
+            cells = np.add.outer(parent * width * trees.bins, offsets)
+            cells += block.bins[rows].take(trees.candidates, axis=1)
             cells = cells.ravel()
-            counts[tree] += np.bincount(cells, minlength=counts.shape[1])
-            sums[tree] += np.bincount(cells, residuals[rows].repeat(width), counts.shape[1])
-    yield _narrowed(*(each.reshape(trees, nodes, width, BINS) for each in (counts, sums)))
+            counts[fit] += np.bincount(cells, minlength=counts.shape[1])
+            sums[fit] += np.bincount(cells, residuals[rows].repeat(width), counts.shape[1])
+    shape = (fits, nodes, width, trees.bins)
+    yield Sums(_narrowed(counts.reshape(shape)), _narrowed(sums.reshape(shape)), holdout_error)
 
 
 def add_level(
-    group: TreeGroup,
-    counted: list[np.ndarray],
-    parents: np.ndarray | None,
-    min_leaf_rows: int,
-    penalty: float,
-) -> np.ndarray:
+    trees: Round, counted: Sums, parents: np.ndarray | None, min_leaf_rows: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Split every node of the open level where that lowers the squared error most.
 
-    Returns the level's cumulative histograms, which are the next call's ``parents``.
+    Returns the level's cumulative histograms, which are the next call's ``parents``, and the
+    penalised mean residual of each new child, which is its value if it stays a leaf.
     """
-    level = np.cumsum(counted, axis=-1, dtype=float)
+    level = np.cumsum([counted.counts, counted.residuals], axis=-1, dtype=np.int64)
     if parents is not None:
         siblings = np.stack([level, parents - level], axis=3)
-        siblings[:, group.right_is_smaller] = siblings[:, group.right_is_smaller][:, :, ::-1]
-        level = siblings.reshape(2, len(group.seeds), -1, *level.shape[-2:])
+        siblings[:, trees.right_is_smaller] = siblings[:, trees.right_is_smaller][:, :, ::-1]
+        level = siblings.reshape(*level.shape[:2], -1, *level.shape[-2:])
 
-    splits = [_best_splits(*tree, min_leaf_rows, penalty) for tree in zip(*level)]
-    slots, cuts, gains, group.right_is_smaller = map(np.array, zip(*splits))
-    group.inputs = np.hstack([group.inputs, np.take_along_axis(group.candidates, slots, axis=1)])
-    group.cuts = np.hstack([group.cuts, cuts])
-    group.gains = np.hstack([group.gains, gains])
-    return level
+    splits = [_best_splits(*fit, min_leaf_rows, penalty) for fit in zip(*level.astype(float))]
+    slots, cuts, gains, trees.right_is_smaller, means = map(np.array, zip(*splits))
+    trees.inputs = np.hstack([trees.inputs, trees.candidates[slots]])
+    trees.cuts = np.hstack([trees.cuts, cuts])
+    trees.gains = np.hstack([trees.gains, gains])
+    return level, means
 
 
 def _best_splits(left_rows: np.ndarray, left_sum: np.ndarray, min_leaf_rows: int, penalty: float):
-    nodes = np.arange(len(left_rows))
+    nodes, bins = np.arange(len(left_rows)), left_rows.shape[-1]
     left_rows, left_sum = left_rows.reshape(len(nodes), -1), left_sum.reshape(len(nodes), -1)
     rows, total = left_rows[:, -1:], left_sum[:, -1:]
-    right_rows = rows - left_rows
-    fit = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
+    right_rows, right_sum = rows - left_rows, total - left_sum
+    left_mean, right_mean = left_sum / (left_rows + penalty), right_sum / (right_rows + penalty)
+    fit = left_sum * left_mean + right_sum * right_mean
     fit *= (left_rows >= min_leaf_rows) & (right_rows >= min_leaf_rows)
-    best = fit.argmax(axis=1)
-    gains = np.maximum(fit[nodes, best] - (total**2 / (rows + penalty))[:, 0], 0)
-    best = np.where(gains > 0, best, NO_CUT)
-    return best // BINS, best % BINS, gains, right_rows[nodes, best] < left_rows[nodes, best]
+    gains = np.maximum(fit.max(axis=1) - (total**2 / (rows + penalty))[:, 0], 0)
+    best = (nodes, np.where(gains > 0, fit.argmax(axis=1), bins - 1))
+    means = np.column_stack([left_mean[best], right_mean[best]]).ravel()
+    return *np.divmod(best[1], bins), gains, right_rows[best] < left_rows[best], means
 
 
-def _leaves(block: Block, group: TreeGroup) -> np.ndarray:
+def subtract(block: Block, trees: Round, leaves: np.ndarray) -> Block:
+    """The block with the residuals that a finished round leaves."""
     rows = np.arange(len(block.bins))
-    return np.array([descend(block.bins, rows, *tree) for tree in zip(group.inputs, group.cuts)])
-
-
-def leaf_sums(blocks: Iterable[Block], group: TreeGroup) -> Iterator[list[np.ndarray]]:
-    """Each leaf's residual sum, then per tree how many of a leaf's rows lie in each leaf of the
-    trees up to and including it."""
-    trees, width = len(group.seeds), 2**group.depth
-    sums = np.zeros((trees, width))
-    overlaps = [np.zeros((tree + 1) * width * width, np.int64) for tree in range(trees)]
-    for block in blocks:
-        residuals, leaves = np.rint(block.residuals), _leaves(block, group)
-        any_leaf = (leaves + np.arange(trees)[:, None] * width) * width
-        for tree, overlap in enumerate(overlaps):
-            rows = _sample(block, group, tree)
-            sums[tree] += np.bincount(leaves[tree, rows], residuals[rows], width)
-            pairs = any_leaf[: tree + 1].take(rows, axis=1) + leaves[tree, rows]
-            overlap += np.bincount(pairs.ravel(), minlength=len(overlap))
-    yield _narrowed(sums, *overlaps)
-
-
-def leaf_values(totals: list[np.ndarray], learning_rate: float, penalty: float) -> np.ndarray:
-    """Fit the trees' leaves one round after another, each to what the earlier ones left over."""
-    sums, *overlaps = totals
-    values = np.zeros(sums.shape)
-    width = sums.shape[1]
-    for tree, overlap in enumerate(overlaps):
-        shared = overlap.reshape(-1, width).astype(float)
-        explained = (values[: tree + 1].reshape(-1, 1) * shared).sum(axis=0)
-        rows = shared[-width:].diagonal()
-        values[tree] = learning_rate * (sums[tree] - explained) / (rows + penalty)
-    return values
-
-
-def subtract(block: Block, group: TreeGroup, values: np.ndarray) -> tuple[Block, np.ndarray]:
-    """The block after the group's rounds, and its held-out rows' squared error after each."""
-    steps = np.take_along_axis(values, _leaves(block, group), axis=1)
-    residuals = block.residuals - np.cumsum(steps, axis=0)
-    errors = (residuals[:, block.held_out] ** 2).sum(axis=1)
-    return block._replace(residuals=residuals[-1].copy()), errors
+    places = [descend(block.bins, rows, *tree) for tree in zip(trees.inputs, trees.cuts)]
+    steps = np.take_along_axis(leaves, np.array(places), axis=1)
+    return block._replace(residuals=block.residuals - steps)

@@ -38,14 +38,6 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def task_memory_mb(spark: SparkSession) -> int:
-    """The heap that falls to each running task."""
-    context = spark.sparkContext
-    if context.master.split("[")[0] == "local":
-        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // parallelism(spark)
-    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: str) -> DataFrame:
     """A few rows of results as a table, sent to Spark directly rather than through a task."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
