@@ -1,24 +1,24 @@
-"""Changing stored tables: merging, appending, compacting, deleting and exporting rows.
+"""Changing stored tables: merging, appending, compacting and deleting rows.
 
-Each function changes its table in one step, so a failure midway leaves the table as it was.
+Each function changes its table in one step, so a failure midway leaves the table as it was. If
+another writer commits first, the step is worked out again on top of that writer's rows.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, StringType
 
-from hazecast.functions.sql import column_list, day, finite, timestamp, with_columns
+from hazecast.functions.sql import day, text, timestamp, with_columns
 from hazecast.operators.cleaning import INSERTION_ORDER, blank_non_finite, latest_per_time
 from hazecast.operators.dedupe import keep_last, shared_keys, unseen_rows
 from hazecast.operators.profiles import duplicate_groups
 from hazecast.schema import RAW_COLUMNS, READING_KEY, TS, present
 from hazecast.sources.rejects import report_rejects
-from hazecast.sources.table import ROW_ID, StreamPosition, Table
+from hazecast.sources.table import ROW_ID, Snapshot, StreamPosition, Table
 from hazecast.sources.text_readings import LINE_ORDER, screen_lines
 from hazecast.workspace import Workspace
 
@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 # The index that a broken feed writes in place of a measured one.
 IS_PLACEHOLDER = "aqi = 150"
 
-_MAX_INT = 2**31 - 1
-
 
 def import_readings(readings: DataFrame, workspace: Workspace) -> None:
     """Start the raw history from logged readings, keeping the last arrival for each time."""
@@ -45,19 +43,23 @@ def upsert(
     """Merge a batch into a table, both with one row per key, adding columns as needed.
 
     A batch row replaces the whole stored row; with ``newer_by``, only if it is greater in those
-    columns. Only the periods that the batch touches are rewritten. Returns the batch's keys with
-    their ``action``, ``inserted`` or ``updated``.
+    columns. Only folders whose times meet the batch's are rewritten, so new hours rewrite nothing.
+    Returns the batch's keys with their ``action``, ``inserted`` or ``updated``.
     """
     keys = list(keys)
-    periods = table.periods_of(batch)
-    stored = table.read_like(batch, periods)
-    both = stored.selectExpr("*", "false AS _is_new").unionByName(
-        batch.selectExpr("*", "true AS _is_new"), allowMissingColumns=True
-    )
-    # Ranges of keys serve the choice of winners and also keep the files in key order.
-    merged = keep_last(both.repartitionByRange(*keys), keys, newer_by or ["_is_new"])
-    table.replace(merged.drop("_is_new"), periods, position, order=keys)
-    updated = shared_keys(batch, stored, keys).selectExpr("*", "'updated' AS action")
+
+    def merge(now: Snapshot) -> DataFrame:
+        folders = now.folders_near(batch)
+        stored = now.read(folders, like=batch)
+        both = stored.selectExpr("*", "false AS _is_new").unionByName(
+            batch.selectExpr("*", "true AS _is_new"), allowMissingColumns=True
+        )
+        # Ranges of keys serve the choice of winners and also keep the files in key order.
+        merged = keep_last(both.repartitionByRange(*keys), keys, newer_by or ["_is_new"])
+        now.commit(merged.drop("_is_new"), folders, position, order=keys)
+        return stored
+
+    updated = shared_keys(batch, table.change(merge), keys).selectExpr("*", "'updated' AS action")
     return batch.select(keys).join(updated, keys, "left").fillna("inserted", "action")
 
 
@@ -69,21 +71,22 @@ def upsert_text_readings(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return upsert(workspace.raw_history, batch)
 
 
-def insertion_stamps(store: Table, run_time: datetime) -> dict[str, str]:
+def insertion_stamps(store: Snapshot, run_time: datetime) -> dict[str, str]:
     """SQL for a new row's unused id and its time of insertion."""
     return {
-        ROW_ID: f"{store.last_row_id() + 1}L + monotonically_increasing_id()",
+        ROW_ID: f"{store.version.last_row_id + 1}L + monotonically_increasing_id()",
         "inserted_at": timestamp(run_time),
     }
 
 
 @dataclass(frozen=True)
 class AppendReport:
-    """What became of a batch's rows."""
+    """What became of a batch's rows. ``rows`` are the inserted ones, read back from the store."""
 
     inserted: int
     skipped: int
     refused: int
+    rows: DataFrame = field(repr=False)
 
 
 def append_new(
@@ -93,28 +96,45 @@ def append_new(
     order: str | None = None,
     backfill: bool = False,
     position: StreamPosition | None = None,
+    labels: Mapping[str, str] | None = None,
 ) -> AppendReport:
     """Append the rows whose station and time the store lacks; a stored row always wins.
 
     If the batch repeats keys, give the SQL ``order`` in which the first row of each counts.
-    Rows without a time are refused. New rows get an id, ``inserted_at`` and notes on the run.
+    Rows without a time are refused, but a batch that has no time column is appended whole.
+    New rows get an id, ``inserted_at``, notes on the run, and any ``labels`` as a map.
     """
+    is_timed = TS in batch.columns
+    time = TS if is_timed else "CAST(NULL AS TIMESTAMP_NTZ)"
     offered, timed, start, end = batch.selectExpr(
-        "count(*)", f"count({TS})", f"date(min({TS}))", f"date(max({TS}))"
+        "count(*)", f"count({time})", f"date(min({time}))", f"date(max({time}))"
     ).first()
-    rows = batch.where(f"{TS} IS NOT NULL")
-    rows = unseen_rows(rows, store.read_like(rows, store.periods_of(rows)), READING_KEY, order)
-    notes = (
-        f"struct({backfill} AS backfill, {day(start)} AS batch_start, {day(end)} AS batch_end, "
-        f"{min(timed, _MAX_INT)} AS num_records)"
-    )
-    stamped = with_columns(blank_non_finite(rows), insertion_stamps(store, run_time))
-    inserted = store.append(with_columns(stamped, {"metadata": notes}), position).count()
-    report = AppendReport(inserted, timed - inserted, offered - timed)
+    rows, accepted = (batch.where(f"{TS} IS NOT NULL"), timed) if is_timed else (batch, offered)
+    if labels:
+        entries = ", ".join(text(part) for entry in labels.items() for part in entry)
+        rows = with_columns(rows, {"labels": f"map({entries})"})
+
+    def append(now: Snapshot) -> AppendReport:
+        new = unseen_rows(rows, now.read_near(rows), READING_KEY, order) if is_timed else rows
+        notes = (
+            f"struct({backfill} AS backfill, {day(start)} AS batch_start, {day(end)} AS batch_end, "
+            f"{record_count(now.read((), like=rows), accepted)} AS num_records)"
+        )
+        stamps = {**insertion_stamps(now, run_time), "metadata": notes}
+        written, count = now.commit(with_columns(blank_non_finite(new), stamps), position=position)
+        return AppendReport(count, accepted - count, offered - accepted, written)
+
+    report = store.change(append)
     log.info("%s: %s", store.path, report)
     return report
 
 
+def record_count(stored: DataFrame, count: int) -> str:
+    """SQL for a run's row count as a bigint; null where an older store's int cannot hold it."""
+    is_narrow = "num_records:int" in dict(stored.dtypes).get("metadata", "")
+    return f"try_cast({count}L AS INT)" if is_narrow else f"{count}L"
+
+
 @dataclass(frozen=True)
 class RemovalReport:
     """A table's row counts around a deletion."""
@@ -139,61 +159,63 @@ class RemovalReport:
         )
 
 
-def _shrink(store: Table, survivors: DataFrame, periods: Sequence[str] | None) -> RemovalReport:
-    rows_before = rows_after = store.read().count()
-    if periods is None or periods:
-        store.replace(survivors, periods)
-        rows_after = store.read().count()
-    report = RemovalReport(rows_before, rows_after)
+def _rewrite(
+    store: Table,
+    choose: Callable[[Snapshot], list[str]],
+    survivors: Callable[[DataFrame], DataFrame],
+) -> RemovalReport:
+    """Put the surviving rows of the chosen folders in those folders' place."""
+
+    def apply(now: Snapshot) -> RemovalReport:
+        rows_before, folders = now.read().count(), choose(now)
+        if not folders:
+            return RemovalReport(rows_before, rows_before)
+        old = now.read(folders)
+        removed = old.count() - now.commit(survivors(old), folders).row_count
+        return RemovalReport(rows_before, rows_before - removed)
+
+    report = store.change(apply)
     log.info("%s: %s", store.path, report)
     return report
 
 
 def compact(store: Table) -> RemovalReport:
     """Keep only the most recently inserted row of each station and time."""
-    periods = store.periods_of(duplicate_groups(store.read(), list_ids=False))
-    return _shrink(store, keep_last(store.read(periods), READING_KEY, INSERTION_ORDER), periods)
+    return _rewrite(
+        store,
+        lambda now: now.folders_near(duplicate_groups(now.read(), list_ids=False)),
+        lambda rows: keep_last(rows, READING_KEY, INSERTION_ORDER),
+    )
 
 
 def delete_where(store: Table, condition: str = IS_PLACEHOLDER) -> RemovalReport:
     """Delete the rows for which a SQL condition is true; where it is null they stay."""
-    periods = store.periods_of(store.read().where(condition))
-    return _shrink(store, store.read(periods).where(f"({condition}) IS NOT TRUE"), periods)
+    return _rewrite(
+        store,
+        lambda now: now.folders_near(now.read().where(condition)),
+        lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
+    )
 
 
 def truncate(store: Table, confirmed: bool = False) -> RemovalReport:
     """Delete every row but keep the columns. Refuses unless ``confirmed``."""
     if not confirmed:
         raise PermissionError(f"emptying {store.path} needs explicit confirmation")
-    return _shrink(store, store.read(periods=()), None)
+    return _rewrite(store, lambda now: now.folders, lambda rows: rows.limit(0))
 
 
-def export_csv(rows: DataFrame, path: str) -> Table | None:
-    """Export rows as CSV files that run from newest to oldest in name order, without ids.
+def merge_small_folders(table: Table) -> RemovalReport:
+    """Join each period's small folders, of which every hourly run or micro-batch adds one."""
 
-    Nested values become JSON. The export replaces any earlier one at ``path``; its files are in
-    the returned table's one folder. Without rows nothing is written and None is returned.
-    """
-    if rows.isEmpty():
-        log.warning("there is nothing to export to %s", path)
-        return None
-    export = Table(rows.sparkSession, path, "csv", period="all")
-    # The id breaks ties, so that a time shared by very many rows still spreads over many files.
-    newest_first = rows.orderBy(*map(F.desc_nulls_last, present(rows, (TS, ROW_ID))))
-    export.replace(as_csv_cells(newest_first), order=())
-    log.info("exported the rows to %s", export.folders()[0])
-    return export
-
-
-def as_csv_cells(rows: DataFrame) -> DataFrame:
-    """Rows as an export holds them: flat, without ids, and with null for every missing value."""
-    cells = {}
-    for column in rows.drop(ROW_ID).schema:
-        name = column_list([column.name])
-        if isinstance(column.dataType, DoubleType):
-            cells[column.name] = finite(name)
-        elif isinstance(column.dataType, StringType):
-            cells[column.name] = f"nullif({name}, '')"
-        elif not isinstance(column.dataType, AtomicType):
-            cells[column.name] = f"to_json({name})"
-    return with_columns(rows.drop(ROW_ID), cells)
+    def small_folders(now: Snapshot) -> list[str]:
+        by_period = defaultdict(list)
+        for name, facts in now.version.folders.items():
+            if facts["bytes"] < table.folder_bytes / 4:
+                by_period[name.rpartition("/")[2]].append(name)
+        return [name for names in by_period.values() if len(names) > 1 for name in names]
+
+    def regrouped(rows: DataFrame) -> DataFrame:
+        keys = present(rows, READING_KEY)
+        return rows.repartitionByRange(*keys) if keys == READING_KEY else rows.hint("rebalance")
+
+    return _rewrite(table, small_folders, regrouped)

@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.functions.sql import column_list
 from hazecast.jobs import store
 from hazecast.jobs.audit import record_run
+from hazecast.jobs.export import export_csv
 from hazecast.operators.cleaning import INSERTION_ORDER, latest_per_time
 from hazecast.operators.dedupe import first_rows
 from hazecast.operators.profiles import duplicate_groups
@@ -21,9 +23,7 @@ def _with_actions(table: Table, changes: DataFrame) -> DataFrame:
 
 def export_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store, exported as CSV from newest to oldest and read back."""
-    rows = load(spark, data_dir, "feature_store")
-    export = store.export_csv(rows, scratch_path(spark, "export"))
-    return export.read() if export else store.as_csv_cells(rows)
+    return export_csv(load(spark, data_dir, "feature_store"), scratch_path(spark, "export"))
 
 
 def compact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def append_new_features(
     """The batch rows that the store did not hold yet, as read back after appending them."""
     copy = copied_workspace(spark, data_dir, store=True).feature_store
     batch = load(spark, data_dir, "feature_batch")
-    store.append_new(copy, batch, run_time, order="batch_seq DESC")
-    appended = copy.read_last_change()
+    appended = store.append_new(copy, batch, run_time, order="batch_seq DESC").rows
     return appended.select(*present(batch, RAW_COLUMNS), "aqi", "city", "inserted_at")
 
 
@@ -99,10 +98,12 @@ def scan_features(
     return rows.drop("doc_id", "metadata")
 
 
-def latest_rows(spark: SparkSession, data_dir: str, count: int = 24) -> DataFrame:
-    """The newest ``count`` stored rows of every station."""
-    rows = load(spark, data_dir, "feature_store")
-    newest = first_rows(rows, [STATION], f"{TS} DESC NULLS LAST, doc_id DESC", count, "row_rank")
+def latest_rows(
+    spark: SparkSession, data_dir: str, count: int = 24, sort_by: str = TS
+) -> DataFrame:
+    """The newest ``count`` stored rows of every station, or the greatest in another column."""
+    order = column_list([sort_by, "doc_id"], "DESC NULLS LAST")
+    newest = first_rows(load(spark, data_dir, "feature_store"), [STATION], order, count, "row_rank")
     return newest.select(STATION, "row_rank", "doc_id", TS, "aqi", "pm25")
 
 

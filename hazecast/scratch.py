@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.sources.files import locate
+from hazecast.sources.files import locate, remove_own
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,8 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, location = locate(spark, own_folder)
-        file_system.delete(location, True)
+        remove_own(spark, own_folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

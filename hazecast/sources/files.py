@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import os
+import re
 import uuid
 from typing import Any
 
@@ -20,10 +22,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries, sorted."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern, relative to it and sorted."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    paths = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
     file_system, location = locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that this process created under a new name of its own."""
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final name, as the new content of any file of that name."""
+    file_system, location = locate(spark, path)
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        file_system.getUri(), spark._jsc.hadoopConfiguration()
+    )
+    choices = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(choices, 1)
+    options[0] = choices.OVERWRITE
+    context.rename(locate(spark, draft)[1], location, options)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file."""
+    file_system, location = locate(spark, path)
+    io = spark._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(file_system.open(location), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -39,11 +88,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft_path = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft_path, json.dumps(content))
+    _, draft = locate(spark, draft_path)
     try:
-        stream.write(json.dumps(content).encode())
+        if file_system.getUri().getScheme() == "file":
+            # A local rename would replace a rival's file, whereas a link fails.
+            os.link(draft.toUri().getPath(), location.toUri().getPath())
+        elif file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(f"{path} was written by someone else")
     finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by someone else")
+        remove_own(spark, draft_path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.sql import timestamp
 from hazecast.session import parallelism
-from hazecast.sources.table import StreamPosition, Table
+from hazecast.sources.table import Snapshot, StreamPosition, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +22,26 @@ class Screened(NamedTuple):
     rejects: DataFrame
 
 
-def report_rejects(rejects: DataFrame, table: Table, position: StreamPosition | None = None) -> int:
-    """Append rejects to a table where people can look into them; log and return their number."""
-    stamped = rejects.selectExpr("*", f"{timestamp(datetime.now())} AS {REPORTED_AT}")
-    count = table.append(stamped, position).count()
+def report_rejects(
+    rejects: DataFrame,
+    table: Table,
+    position: StreamPosition | None = None,
+    run_time: datetime | None = None,
+) -> int:
+    """Append rejects to a table where people can look into them; log and return their number.
+
+    A repeated micro-batch adds nothing, nor do the rejects of a rerun with the same ``run_time``.
+    """
+    at = run_time or datetime.now()
+    stamped = rejects.selectExpr("*", f"{timestamp(at)} AS {REPORTED_AT}")
+
+    def append(now: Snapshot) -> int:
+        if not (earlier := now.folders_between(at, at)):
+            return now.commit(stamped, position=position).row_count
+        now.commit(stamped.exceptAll(now.read(earlier).to(stamped.schema.toNullable())), (), position)
+        return stamped.count()
+
+    count = table.change(append)
     if count:
         log.warning("%d inputs were set aside; their reasons are in %s", count, table.path)
     return count

@@ -1,39 +1,45 @@
 """Folders of Parquet or CSV files that jobs can update safely.
 
 Overwriting a Parquet folder in place loses it if the job fails midway. A ``Table`` has Spark
-write every change to a new subfolder, and then records in a small numbered file which
-subfolders now make up the table::
+write every change to new subfolders, one per period of time, and then records in a small
+numbered file which subfolders now make up the table and which times each one holds::
 
     data/<change>/period=202403/part-*.parquet
     versions/7.json
 
-Readers follow the highest number, so they see a change whole or not at all. Rows are grouped
-into periods of time; an update rewrites only the periods that it touches. Nothing is ever
-deleted, and a table has one writer at a time.
+Readers follow the highest number, so they see a change whole or not at all. A change takes the
+number after the one that it read; if another writer was quicker, it is worked out again. It
+opens and rewrites only the folders whose times meet its own, so a new hour is a plain append.
+
+A process removes superseded folders only if it wrote them itself. ``expired_folders`` names
+those that earlier runs left.
 """
 
+import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.functions.sql import timestamp
+from hazecast.functions.sql import epoch_micros, timestamp
 from hazecast.schema import READING_KEY, TS, present
 from hazecast.sources import files
 
 # A period is named by this many leading digits of a time written as yyyyMMddHH.
 PERIOD_LENGTHS = {"all": 0, "year": 4, "month": 6, "day": 8, "hour": 10}
+_PERIOD_HOURS = {"year": 8784, "month": 744, "day": 24, "hour": 1}
 
-# Set this Spark option to choose the period of new tables; large ones want a day or an hour.
+# Spark options: the first period of new tables; the folder size at which a table moves on to a
+# shorter period; and how long a superseded folder stays for readers that are still at work.
 PERIOD_SETTING = "spark.hazecast.tablePeriod"
-
-# The one period of a table that is not divided by time.
-_WHOLE = "all"
+FOLDER_BYTES_SETTING = "spark.hazecast.folderBytes"
+RETENTION_SETTING = "spark.hazecast.retentionSeconds"
 
 # A table remembers the greatest value of this column, so new rows are numbered without a scan.
 ROW_ID = "doc_id"
@@ -50,6 +56,16 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_ATTEMPTS = 8
+_MAX_FILTER_SPANS = 16
+_EPOCH = datetime(1970, 1, 1)
+
+# The folders that this process wrote; once superseded, with the version and time of that.
+_own_folders: dict[str, tuple[int, float] | None] = {}
+
+# The first and last time of some rows in microseconds, or two Nones for rows without a time.
+Span = tuple[int | None, int | None]
+
 
 class StreamPosition(NamedTuple):
     """A streaming query's id and the number of one of its micro-batches."""
@@ -58,37 +74,39 @@ class StreamPosition(NamedTuple):
     batch_id: int
 
 
-@dataclass
+class Written(NamedTuple):
+    """The rows that a change wrote, as read back."""
+
+    rows: DataFrame
+    row_count: int
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer changed the table after it was read. Nothing was lost or written."""
+
+
+@dataclass(frozen=True)
 class _Version:
-    """The content of a version file."""
+    """The content of a version file. ``folders`` gives each folder's ``span`` and ``bytes``."""
 
     file_format: str
     period: str
     time_column: str
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, dict] = field(default_factory=dict)
     stream_positions: dict[str, int] = field(default_factory=dict)
     last_row_id: int = 0
+    written_at: float = 0.0
 
     @property
     def options(self) -> dict:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
-    def period_of(self, rows: DataFrame) -> str | None:
-        """SQL for each row's period, 0 without a time; None if the table is not divided."""
-        if self.time_column not in rows.columns or self.period == _WHOLE:
-            return None
-        length = PERIOD_LENGTHS[self.period]
-        digits = " + ".join(
-            f"{part}({self.time_column}) * {10 ** (length - end)}L"
-            for part, end in PERIOD_LENGTHS.items()
-            if 0 < end <= length
-        )
-        return f"coalesce({digits}, 0)"
-
-    def period_at(self, time: datetime) -> str:
-        return f"{time.year:04d}{time:%m%d%H}"[: PERIOD_LENGTHS[self.period]].lstrip("0") or _WHOLE
+    def time_of(self, rows: DataFrame) -> str | None:
+        """The column by which these rows are divided, if they are."""
+        is_divided = self.time_column in rows.columns and self.period != "all"
+        return self.time_column if is_divided else None
 
 
 class Table:
@@ -104,160 +122,261 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._file_format = file_format
-        self._time_column = time_column
-        self._period = period or spark.conf.get(PERIOD_SETTING, "month")
-        if self._period not in PERIOD_LENGTHS:
+        self.folder_bytes = int(spark.conf.get(FOLDER_BYTES_SETTING, str(2**28)))
+        self.retention = float(spark.conf.get(RETENTION_SETTING, str(6 * 3600)))
+        period = period or spark.conf.get(PERIOD_SETTING, "month")
+        if period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {', '.join(PERIOD_LENGTHS)}")
+        self._unwritten = _Version(file_format, period, time_column)
 
-    def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        return files.exists(self.spark, self._version_file(1))
+    def snapshot(self) -> "Snapshot":
+        """The table as it is now, found by bisection since hourly runs leave many versions."""
+
+        def is_unwritten(number: int) -> bool:
+            return not files.exists(self.spark, _version_file(self, number))
+
+        ceiling = 1
+        while not is_unwritten(ceiling):
+            ceiling *= 2
+        number = bisect_left(range(ceiling), True, lo=ceiling // 2 + 1, key=is_unwritten) - 1
+        return Snapshot(self, self._version(number))
+
+    def change[T](self, apply: Callable[["Snapshot"], T]) -> T:
+        """Let ``apply`` read a snapshot and commit to it; again if another writer came between."""
+        for _ in range(_ATTEMPTS - 1):
+            try:
+                return apply(self.snapshot())
+            except ConcurrentChange:
+                continue
+        return apply(self.snapshot())
 
-    def folders(self, periods: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows. Any other data folder is superseded."""
-        return self._folders(self._current(), periods)
+    def append(self, rows: DataFrame, position: StreamPosition | None = None) -> Written:
+        """Add rows, and any new columns."""
+        return self.change(lambda now: now.commit(rows, position=position))
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some periods. Later changes do not affect the result."""
-        version = self._current()
-        return self._read(version, self._folders(version, periods))
+    def replace(self, rows: DataFrame, position: StreamPosition | None = None) -> Written:
+        """Put rows from elsewhere in place of everything. To rewrite its own, use ``change``."""
+        return self.change(lambda now: now.commit(rows, None, position))
 
-    def read_last_change(self) -> DataFrame:
-        """The rows that the latest change wrote."""
-        version = self._current()
-        change = f"{self.path}/{_change_prefix(version.number)}"
-        folders = self._folders(version, None)
-        return self._read(version, [folder for folder in folders if folder.startswith(change)])
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return files.exists(self.spark, _version_file(self, 1))
+
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current rows; see ``Snapshot.read``."""
+        return self.snapshot().read(like=like)
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows of an inclusive time range, without opening the other periods' files."""
-        version = self._current()
-        first, last = map(version.period_at, (start or datetime.min, end or datetime.max))
-        periods = [p for p in version.folders if p == _WHOLE or int(first) <= int(p) <= int(last)]
-        rows = self.read(periods if start or end else None)
-        return between(rows, start, end, version.time_column)
-
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods into which ``rows`` can fall; the calendar bounds their number."""
-        period = self._current().period_of(rows)
-        if period is None:
-            return [_WHOLE]
-        return [str(name) for (name,) in rows.selectExpr(period).distinct().collect()]
-
-    def period_at(self, time: datetime) -> str:
-        """The period that holds a time."""
-        return self._current().period_at(time)
-
-    def read_like(self, rows: DataFrame, periods: Collection[str] | None = None) -> DataFrame:
-        """As ``read``, but a table that does not exist yet reads as no rows of that shape."""
-        return self.read(periods) if self.exists() else self._no_rows(rows.schema)
-
-    def last_row_id(self) -> int:
-        """The greatest ``doc_id`` ever written, or 0."""
-        return self._current().last_row_id
+        """The rows of an inclusive time range, without opening the other times' folders."""
+        now = self.snapshot()
+        rows = now.read(now.folders_between(start, end) if start or end else None)
+        return between(rows, start, end, now.version.time_column)
+
+    def expired_folders(self) -> list[str]:
+        """Folders that neither the previous version nor one within the retention time names."""
+        newest = version = self.snapshot().version
+        needed, cutoff = set(version.folders), time.time() - self.retention
+        while version.number and (version is newest or version.written_at > cutoff):
+            version = self._version(version.number - 1)
+            needed.update(version.folders)
+        written = files.matching(self.spark, self.path, "data/*/period=*")
+        finished = (name for name in written if name < _change_prefix(newest.number + 1))
+        return [f"{self.path}/{name}" for name in finished if name not in needed]
+
+    def _version(self, number: int) -> _Version:
+        if not number:
+            return self._unwritten
+        return _Version(**files.read_json(self.spark, _version_file(self, number)))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table. Later changes do not affect what is read from it."""
+
+    table: Table
+    version: _Version
+
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold the rows, relative to the table."""
+        return sorted(self.version.folders)
 
     def has_applied(self, position: StreamPosition | None) -> bool:
         """Whether the table already holds the effect of a micro-batch."""
         if position is None:
             return False
-        return self._current().stream_positions.get(position.query_id, -1) >= position.batch_id
-
-    def append(self, rows: DataFrame, position: StreamPosition | None = None) -> DataFrame:
-        """Add rows, and any new columns; return the rows as written."""
-        return self.replace(rows, periods=(), position=position)
+        return self.version.stream_positions.get(position.query_id, -1) >= position.batch_id
 
-    def replace(
+    def read(
+        self, folders: Collection[str] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of all or some folders. An unwritten table reads as no rows ``like`` those."""
+        if self.version.schema is None and like is None:
+            raise FileNotFoundError(f"there is no table at {self.table.path}")
+        spark, version = self.table.spark, self.version
+        schema = StructType.fromJson(version.schema) if version.schema else like.schema
+        names = self.folders if folders is None else folders
+        paths = [f"{self.table.path}/{name}" for name in names]
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.load(paths, version.file_format, schema, **version.options)
+
+    def folders_between(self, start: datetime | None, end: datetime | None) -> list[str]:
+        """The folders whose times meet an inclusive range."""
+        bounds = (start or datetime.min, end or datetime.max)
+        return self._meeting([tuple((at - _EPOCH) // timedelta.resolution for at in bounds)])
+
+    def folders_near(self, rows: DataFrame) -> list[str]:
+        """The folders that could hold a row with the time of one of ``rows``."""
+        return self._meeting(self._daily_spans(rows))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows that have the time of one of ``rows``, and few others."""
+        spans = self._daily_spans(rows)
+        stored, column = self.read(self._meeting(spans), like=rows), self.version.time_column
+        timed = sorted(span for span in spans or () if span[0] is not None)
+        if not timed:
+            return stored
+        if len(timed) > _MAX_FILTER_SPANS:
+            timed = [(timed[0][0], timed[-1][1])]
+        at = f"timestampadd(MICROSECOND, {{}}L, {timestamp(_EPOCH)})".format
+        ranges = (f"{column} >= {at(first)} AND {column} <= {at(last)}" for first, last in timed)
+        return stored.where(" OR ".join([f"{column} IS NULL", *ranges]))
+
+    def commit(
         self,
         rows: DataFrame,
-        periods: Collection[str] | None = None,
+        replacing: Collection[str] | None = (),
         position: StreamPosition | None = None,
         order: Sequence[str] = READING_KEY,
-    ) -> DataFrame:
-        """Put ``rows`` in place of some periods, or of everything; return the rows as written.
+    ) -> Written:
+        """Write the next version: ``rows`` in place of some folders, or with None of everything.
 
         Each file is sorted by ``order``. A micro-batch that was applied before writes nothing.
+        Raises ``ConcurrentChange`` if this snapshot is no longer the newest.
         """
         if self.has_applied(position):
-            return self.read(periods=())
-        version = self._current()
-        if periods is None:
-            version.folders = {}
-        elif version.schema is not None:
-            version.folders = {k: v for k, v in version.folders.items() if k not in periods}
-            rows = _extending(rows, StructType.fromJson(version.schema))
-        version.number += 1
-        version.schema = rows.schema.toNullable().jsonValue()
-
-        new_folders = self._write(rows, version, present(rows, order))
-        written = self._read(version, [f"{self.path}/{folder}" for folder in new_folders.values()])
-        for period, folder in new_folders.items():
-            version.folders.setdefault(period, []).append(folder)
-        if ROW_ID in rows.columns:
-            (greatest,) = written.selectExpr(f"max({ROW_ID})").first()
-            version.last_row_id = max(version.last_row_id, greatest or 0)
-        if position is not None:
-            version.stream_positions[position.query_id] = position.batch_id
-        files.write_json(self.spark, self._version_file(version.number), asdict(version))
-        return written
-
-    def _write(self, rows: DataFrame, version: _Version, order: Sequence[str]) -> dict[str, str]:
-        """Write the rows to one new folder per period, and return those folders by period."""
-        change = _change_prefix(version.number) + uuid.uuid4().hex[:8]
-        target, by_period = f"{self.path}/{change}/period={_WHOLE}", []
-        if period := version.period_of(rows):
-            target, by_period = f"{self.path}/{change}", ["period"]
-            rows = rows.selectExpr("*", f"{period} AS period")
-        if by_period or order:
-            rows = rows.sortWithinPartitions(*by_period, *order)
-        rows.write.partitionBy(by_period).save(target, version.file_format, **version.options)
-        return {
-            name.removeprefix("period="): f"{change}/{name}"
-            for name in files.list_names(self.spark, f"{self.path}/{change}")
-            if name.startswith("period=")
-        }
-
-    def _read(self, version: _Version, folders: list[str]) -> DataFrame:
-        if version.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not folders:
-            return self._no_rows(schema)
-        return self.spark.read.load(folders, version.file_format, schema, **version.options)
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema).limit(0)
-
-    def _folders(self, version: _Version, periods: Collection[str] | None) -> list[str]:
-        return [
-            f"{self.path}/{folder}"
-            for period, folders in sorted(version.folders.items())
-            if periods is None or period in periods
-            for folder in folders
-        ]
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number}.json"
-
-    def _current(self) -> _Version:
-        """The highest version, found by bisection since years of hourly runs leave many."""
+            return Written(self.read(()), 0)
+        table, old = self.table, self.version
+        if replacing is not None and old.schema is not None:
+            rows = _extending(rows, StructType.fromJson(old.schema))
+        superseded = set(old.folders if replacing is None else replacing)
+        draft = replace(old, number=old.number + 1, schema=rows.schema.toNullable().jsonValue())
+        new, row_count = Snapshot(table, draft)._write(rows, present(rows, order))
+
+        kept = {name: facts for name, facts in old.folders.items() if name not in superseded}
+        version = replace(
+            new.version,
+            folders=kept | new.version.folders,
+            stream_positions=old.stream_positions | dict([position] if position else []),
+            written_at=time.time(),
+        )
+        try:
+            files.write_json(table.spark, _version_file(table, version.number), asdict(version))
+        except FileExistsError as error:
+            for name in new.folders:
+                files.remove_own(table.spark, f"{table.path}/{name}")
+            raise ConcurrentChange(f"{table.path} changed while it was being updated") from error
+        _expire_own_folders(table, version, new.folders, superseded)
+        return Written(new.read(), row_count)
+
+    def _write(self, rows: DataFrame, order: Sequence[str]) -> tuple["Snapshot", int]:
+        """Write a new folder for each period; return a snapshot of just those, and their rows."""
+        spark, version = self.table.spark, self.version
+        change, column = _change_prefix(version.number) + uuid.uuid4().hex[:8], version.time_of(rows)
+        own_folder, period = f"{self.table.path}/{change}", _period_of(column, version.period)
+        try:
+            arranged = rows.selectExpr("*", f"{period} AS period")
+            writer = arranged.sortWithinPartitions("period", *order).write.partitionBy("period")
+            writer.save(own_folder, version.file_format, **version.options)
+        except BaseException:
+            files.remove_own(spark, own_folder)
+            raise
+        names = [f"{change}/{name}" for name in files.matching(spark, own_folder, "period=*")]
+        sizes = {name: files.size(spark, f"{self.table.path}/{name}") for name in names}
+        written = self.read(names)
+
+        excess = max(sizes.values(), default=0) / self.table.folder_bytes
+        if column and excess > 1 and version.period != "hour":
+            most_hours = max(_PERIOD_HOURS[version.period] / excess, 1)
+            shorter = next(name for name, hours in _PERIOD_HOURS.items() if hours <= most_hours)
+            result = Snapshot(self.table, replace(version, period=shorter))._write(written, order)
+            files.remove_own(spark, own_folder)
+            return result
+
+        greatest_id = F.max(ROW_ID if ROW_ID in rows.columns else F.lit(0))
+        by_period = written.selectExpr("*", f"{period} AS period").groupBy("period")
+        facts = by_period.agg(F.count("*"), greatest_id, _span(column)).collect() if names else []
+        folders, row_count, last_row_id = {}, 0, version.last_row_id
+        for number, count, row_id, span in facts:
+            name = f"{change}/period={number}"
+            folders[name] = {"span": list(span), "bytes": sizes[name]}
+            row_count, last_row_id = row_count + count, max(last_row_id, row_id or 0)
+        described = replace(version, folders=folders, last_row_id=last_row_id)
+        return Snapshot(self.table, described), row_count
+
+    def _daily_spans(self, rows: DataFrame) -> list[Span] | None:
+        """The rows' span on each day, which the calendar bounds; None if times tell nothing."""
+        column = self.version.time_of(rows)
+        if column is None or not self.version.folders:
+            return None
+        days = rows.groupBy(F.expr(f"CAST({column} AS DATE)")).agg(_span(column))
+        return [tuple(span) for _, span in days.collect()]
 
-        def is_unwritten(number: int) -> bool:
-            return not files.exists(self.spark, self._version_file(number))
+    def _meeting(self, spans: list[Span] | None) -> list[str]:
+        def meet(one: Span, other: Span) -> bool:
+            if one[0] is None or other[0] is None:
+                return one[0] is other[0]
+            return one[0] <= other[1] and other[0] <= one[1]
+
+        if spans is None or self.version.period == "all":
+            return self.folders
+        held = self.version.folders
+        return [name for name in self.folders if any(meet(held[name]["span"], s) for s in spans)]
+
+
+def _expire_own_folders(
+    table: Table, version: _Version, written: Collection[str], superseded: Collection[str]
+) -> None:
+    """Remove what this process wrote and no reader needs. The previous version stays readable."""
+    _own_folders.update(dict.fromkeys(f"{table.path}/{name}" for name in written))
+    for path in (f"{table.path}/{name}" for name in superseded):
+        if path in _own_folders:
+            _own_folders[path] = (version.number, version.written_at)
+    for path, ended in _own_folders.copy().items():
+        if ended and path.startswith(f"{table.path}/data/"):
+            number, at = ended
+            if number < version.number and at <= version.written_at - table.retention:
+                _own_folders.pop(path, None)
+                files.remove_own(table.spark, path)
 
-        ceiling = 1
-        while not is_unwritten(ceiling):
-            ceiling *= 2
-        number = bisect_left(range(ceiling), True, lo=ceiling // 2 + 1, key=is_unwritten) - 1
-        if number == 0:
-            return _Version(self._file_format, self._period, self._time_column)
-        return _Version(**files.read_json(self.spark, self._version_file(number)))
+
+def _version_file(table: Table, number: int) -> str:
+    return f"{table.path}/versions/{number}.json"
 
 
 def _change_prefix(number: int) -> str:
     return f"data/{number:08d}-"
 
 
+def _period_of(column: str | None, period: str) -> str:
+    """SQL for the number of a row's period; 0 without a time."""
+    if column is None:
+        return "0L"
+    length = PERIOD_LENGTHS[period]
+    digits = " + ".join(
+        f"{part}({column}) * {10 ** (length - end)}L"
+        for part, end in PERIOD_LENGTHS.items()
+        if 0 < end <= length
+    )
+    return f"coalesce({digits}, 0)"
+
+
+def _span(column: str | None) -> Column:
+    times = column or "CAST(NULL AS TIMESTAMP_NTZ)"
+    return F.array(*(F.expr(epoch_micros(f"{end}({times})")) for end in ("min", "max")))
+
+
 def _extending(rows: DataFrame, stored: StructType) -> DataFrame:
     """``rows`` with the stored columns first and in their types, so that old files stay valid."""
     added = [column for column in rows.schema if column.name not in stored.names]

@@ -1,8 +1,8 @@
 """Streams that land readings, feature rows and provider responses in tables.
 
 No arrival is ever too late for these streams, so a watermark could never expire their state.
-The table that they write is their memory instead, and each micro-batch reads only the periods
-of it that the batch touches.
+The table that they write is their memory instead, and each micro-batch reads only the part
+of it that has the batch's own times.
 """
 
 from collections.abc import Callable
@@ -20,7 +20,7 @@ from hazecast.schema import READING_KEY, STATION, TS
 from hazecast.session import concurrently
 from hazecast.sources.payloads import as_partial_readings, decode_snapshots, merge_sides
 from hazecast.sources.rejects import report_rejects
-from hazecast.sources.table import StreamPosition
+from hazecast.sources.table import Snapshot, StreamPosition
 from hazecast.sources.text_readings import LINE_ORDER, screen_lines
 from hazecast.streaming.feed import start_stream
 from hazecast.workspace import Workspace
@@ -30,20 +30,18 @@ def ingest_readings(
     feed: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Check and index arriving readings, and store the first for each station and time."""
-    table = workspace.indexed_readings
 
-    def store(batch: DataFrame, position: StreamPosition) -> None:
+    def store(now: Snapshot, batch: DataFrame, position: StreamPosition) -> None:
         timed = batch.where(f"{TS} IS NOT NULL")
-        stored = table.read_like(timed, table.periods_of(timed))
-        new = unseen_rows(timed, stored, READING_KEY, order="ingest_seq")
-        table.append(add_index(with_columns(new, range_checks(new.columns))), position)
+        new = unseen_rows(timed, now.read_near(timed), READING_KEY, order="ingest_seq")
+        now.commit(add_index(with_columns(new, range_checks(new.columns))), position=position)
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
         untimed = batch.where(f"{TS} IS NULL")
         rejects = untimed.selectExpr(*ARRIVAL_ORDER, STATION, "'no time' AS reason")
         concurrently(
             workspace.spark,
-            lambda: store(batch, position),
+            lambda: workspace.indexed_readings.change(lambda now: store(now, batch, position)),
             lambda: report_rejects(rejects, workspace.rejects("readings"), position),
         )
 
@@ -68,19 +66,17 @@ def combine_payloads(
     feed: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Pair air-quality and weather responses into one reading, however far apart they arrive."""
-    table = workspace.combined_readings
 
-    def merge(snapshots: DataFrame, position: StreamPosition) -> None:
+    def merge(now: Snapshot, snapshots: DataFrame, position: StreamPosition) -> None:
         sides = as_partial_readings(snapshots)
-        periods = table.periods_of(sides)
-        merged = merge_sides(table.read_like(sides, periods).unionByName(sides))
-        table.replace(merged, periods, position)
+        folders = now.folders_near(sides)
+        now.commit(merge_sides(now.read(folders, like=sides).unionByName(sides)), folders, position)
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
         snapshots, rejects = decode_snapshots(batch)
         concurrently(
             workspace.spark,
-            lambda: merge(snapshots, position),
+            lambda: workspace.combined_readings.change(lambda now: merge(now, snapshots, position)),
             lambda: report_rejects(rejects, workspace.rejects("live_payloads"), position),
         )
 

@@ -37,7 +37,7 @@ class Workspace:
     @property
     def run_log(self) -> Table:
         """What each run handled for each station."""
-        return self.table("run_log")
+        return self.table("run_log", time_column="executed_at")
 
     @property
     def model_registry(self) -> Table:
@@ -49,6 +49,11 @@ class Workspace:
         """The current linear model of each station and name."""
         return self.table("station_models")
 
+    @property
+    def model_saves(self) -> Table:
+        """Every streamed save of a station's model, also those replaced since."""
+        return self.table("model_saves", time_column="trained_at")
+
     @property
     def forecasts(self) -> Table:
         """The forecasts of every run."""

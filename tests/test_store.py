@@ -4,12 +4,22 @@ import csv
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazecast.jobs import store
+from hazecast.jobs.export import export_csv
 from hazecast.jobs.reports import check_quality
 from hazecast.scratch import checkpoint_folder, materialize, scratch_scope
-from hazecast.sources.table import StreamPosition, Table, read_rows
+from hazecast.sources import files
+from hazecast.sources.table import (
+    FOLDER_BYTES_SETTING,
+    RETENTION_SETTING,
+    ConcurrentChange,
+    StreamPosition,
+    Table,
+    read_rows,
+)
 from tests import builders
 from tests.builders import NAN, RUN_TIME, column, hour
 from tests.comparison import assert_same_rows
@@ -40,15 +50,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="lost an executor"):
         table.replace(failing)
     assert_same_rows(table.read().drop("metadata"), before.drop("metadata"))
-    assert table.replace(table.read().limit(1)).count() == 1
+    assert table.replace(table.read().limit(1)).row_count == 1
+    assert not table.expired_folders()
 
 
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, table):
-    untouched = table.folders(["202401", "202403", "0"])
+    untouched = {name for name in table.snapshot().folders if not name.endswith("202402")}
     batch = builders.readings(spark, [{"ts": FEBRUARY, "co": 2}, {"ts": RUN_TIME, "co": 4}])
     changes = store.upsert(table, batch)
     assert column(changes, "action") == ["updated", "inserted"]
-    assert table.folders(["202401", "202403", "0"]) == untouched
+    assert len(untouched) == 3 and untouched < set(table.snapshot().folders)
     merged = table.read().where("ts IS NOT NULL")
     assert column(merged, "co") == [None, 2, None, None, 4]
     assert column(merged, "aqi")[:2] == [1, None]
@@ -113,10 +124,83 @@ def test_a_time_range_opens_only_its_own_periods(table):
     assert {Path(file).parent.name for file in opened} == {"period=202402"}
 
 
+def rows_on_disk(table: Table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
+
+
+def test_new_hours_rewrite_nothing_and_their_folders_can_be_merged(spark, table):
+    for n in range(4):
+        store.upsert(table, builders.stored(spark, [{"doc_id": 6 + n, "ts": hour(n)}]))
+    assert rows_on_disk(table) == 9
+    near = table.snapshot().read_near(builders.stored(spark, [{"ts": hour(2)}]))
+    assert len(near.inputFiles()) == 1 and ids(near) == [8]
+
+    assert store.merge_small_folders(table).rows_removed == 0
+    assert len(table.snapshot().folders) == 4
+    assert ids(table.read()) == list(range(1, 10))
+
+
+def test_disk_use_stays_bounded_under_many_corrections(spark, table):
+    with builders.settings(spark, {RETENTION_SETTING: "0"}):
+        table = Table(spark, table.path)
+    for n in range(6):
+        changes = store.upsert(table, builders.stored(spark, [{"ts": JANUARY, "aqi": n}]))
+        assert column(changes, "action") == ["updated"]
+    assert rows_on_disk(table) == 6
+
+
+def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, table, monkeypatch):
+    (january,) = table.snapshot().folders_between(JANUARY, JANUARY)
+    monkeypatch.setattr("hazecast.sources.table._own_folders", {})
+    with builders.settings(spark, {RETENTION_SETTING: "0"}):
+        impatient = Table(spark, table.path)
+    for _ in range(2):
+        store.upsert(impatient, builders.stored(spark, [{"ts": JANUARY}]))
+    assert table.expired_folders() == []
+    assert impatient.expired_folders() == [f"{table.path}/{january}"]
+
+
+def test_a_table_moves_to_shorter_periods_as_it_grows(spark, tmp_path):
+    rows = builders.readings(spark, builders.wandering_rows(dict.fromkeys(range(30), 100)))
+    with builders.settings(spark, {FOLDER_BYTES_SETTING: "40000"}):
+        table = Table(spark, str(tmp_path / "growing"))
+    assert table.replace(rows.coalesce(1)).row_count == rows_on_disk(table) == 3000
+    assert (table.snapshot().version.period, len(table.snapshot().folders)) == ("day", 5)
+
+
+def test_an_append_during_compaction_is_not_lost(spark, table, monkeypatch):
+    write_json = files.write_json
+
+    def let_a_rival_in_first(*arguments) -> None:
+        monkeypatch.undo()
+        store.append_new(table, builders.readings(spark, [{"ts": MARCH, "station_id": 2}]), RUN_TIME)
+        write_json(*arguments)
+
+    stale = table.snapshot()
+    monkeypatch.setattr(files, "write_json", let_a_rival_in_first)
+    assert store.compact(table).rows_removed == 1
+    assert column(table.read_between(MARCH, MARCH), "station_id", "doc_id") == [1, 2]
+    with pytest.raises(ConcurrentChange):
+        stale.commit(stale.read(), replacing=None)
+
+
+def test_a_huge_row_count_is_recorded_truly_or_not_at_all(spark, table):
+    def recorded(stored) -> int | None:
+        return spark.sql(f"SELECT {store.record_count(stored, 2**40)}").first()[0]
+
+    assert (recorded(table.read().drop("metadata")), recorded(table.read())) == (2**40, None)
+
+
+def test_a_batch_without_times_is_appended_whole_with_its_labels(spark, table):
+    batch = builders.readings(spark, [{}, {}]).drop("ts")
+    report = store.append_new(table, batch, RUN_TIME, labels={"origin": "it's by hand"})
+    assert column(report.rows, "labels", "doc_id") == [{"origin": "it's by hand"}] * 2
+
+
 def test_a_micro_batch_is_applied_once(spark, workspace):
     row, log = builders.readings(spark, [{}]), workspace.table("log")
     positions = [("a", 0), ("a", 0), ("a", 1), ("b", 0), ("a", 1), ("a", 2), ("b", 1)]
-    written = [log.append(row, StreamPosition(*position)).count() for position in positions]
+    written = [log.append(row, StreamPosition(*position)).row_count for position in positions]
     assert written == [1, 0, 1, 1, 0, 1, 1]
     assert log.read().count() == 5
 
@@ -126,22 +210,29 @@ def test_an_export_reads_back_without_loss_newest_first(spark, tmp_path):
     names = [' a, "b" ', "x\r\ny", "x\ny", "x\ry", "\r", '"', '""', "\\", '\\"', "#", "霧 ø", "null"]
     rows = [{"city": name, "ts": hour(n + 1e-6), "aqi": n / 3} for n, name in enumerate(names)]
     source = builders.stored(spark, [*rows, {"ts": None}]).repartition(3)
-    store.export_csv(source.limit(2), str(tmp_path))
+    (tmp_path / "notes.csv").write_text("ts\n")
+
+    def exported_times() -> list[str]:
+        times = []
+        for file in sorted(tmp_path.rglob("*.csv")):
+            with file.open(newline="", encoding="utf-8") as lines:
+                times += [line["ts"] for line in csv.DictReader(lines)]
+        return times
+
+    export_csv(source.limit(2), str(tmp_path))
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export = store.export_csv(source, str(tmp_path))
-    assert_same_rows(export.read().drop("metadata"), source.drop("doc_id", "metadata"), tolerance=0)
+        export = export_csv(source, str(tmp_path))
+    assert_same_rows(export.drop("metadata"), source.drop("doc_id", "metadata"), tolerance=0)
+    times = exported_times()
+    assert len(times) == source.count() and times == sorted(times, reverse=True)
 
-    times = []
-    (folder,) = export.folders()
-    for file in sorted(Path(folder).glob("*.csv")):
-        with file.open(newline="", encoding="utf-8") as lines:
-            times += [line["ts"] for line in csv.DictReader(lines)]
-    assert len(times) == source.count()
-    assert times == sorted(times, reverse=True)
+    export_csv(source.where("doc_id = 12"), str(tmp_path))
+    assert exported_times() == times[:1]
+    assert (tmp_path / "notes.csv").read_text() == "ts\n"
 
 
 def test_an_empty_store_exports_nothing(spark, tmp_path):
-    assert store.export_csv(builders.stored(spark, []), str(tmp_path / "export")) is None
+    assert export_csv(builders.stored(spark, []), str(tmp_path / "export")).isEmpty()
     assert not (tmp_path / "export").exists()
 
 
