@@ -26,7 +26,7 @@ def live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_air_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw reading per station and hour from its latest air and weather responses."""
-    decoded = payloads.decode_snapshots(load(spark, data_dir, "live_payloads"))
+    decoded = payloads.decode_snapshots(load(spark, data_dir, "live_payloads"), store=False)
     return payloads.combine_snapshots(decoded.rows)
 
 
@@ -42,14 +42,16 @@ def estimate_from_weather(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Archived hours as raw readings, with pollutants estimated from the weather."""
-    decoded = payloads.decode_archives(load(spark, data_dir, "archive_payloads"), run_time.date())
+    archives = load(spark, data_dir, "archive_payloads")
+    decoded = payloads.decode_archives(archives, run_time.date(), store=False)
     return payloads.estimate_readings(decoded.rows)
 
 
 def unusable_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live or archived response that cannot be used, with the reason."""
-    live = payloads.decode_snapshots(load(spark, data_dir, "live_payloads")).rejects
-    archived = payloads.decode_archives(load(spark, data_dir, "archive_payloads"), date.max).rejects
+    calls, archives = (load(spark, data_dir, f"{kind}_payloads") for kind in ("live", "archive"))
+    live = payloads.decode_snapshots(calls, store=False).rejects
+    archived = payloads.decode_archives(archives, date.max, store=False).rejects
     return live.union(archived.selectExpr("archive_id", STATION, "'archive'", "reason"))
 
 
@@ -76,8 +78,8 @@ def load_features_with_fallback(
     end: datetime | None = datetime(2024, 4, 10),
 ) -> DataFrame:
     """Training rows from the store, and from the backups for stations that it cannot serve."""
-    backup = backups.load_backups(load(spark, data_dir, "backup_files")).rows
-    return load_with_fallback(table_path(data_dir, "feature_store"), backup, start, end)
+    backup_files = load(spark, data_dir, "backup_files")
+    return load_with_fallback(table_path(data_dir, "feature_store"), backup_files, start, end)
 
 
 def check_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

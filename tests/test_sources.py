@@ -24,6 +24,7 @@ def test_unusable_live_responses_get_a_reason(spark):
         good[:-1]: "not JSON",
         good + "]": "not JSON",
         good + ',"end"': "not JSON",
+        good + ',"end"] junk': "not JSON",
         good.replace('"', "'"): "not JSON",
         '{"Hourly": {"time": ["2024-01-01T00:00"]}}': "no readable first hour",
         '{"hourly": {"time": "2024-01-01T00:00"}}': "no readable first hour",
@@ -37,6 +38,12 @@ def test_unusable_live_responses_get_a_reason(spark):
     assert (row.ts, row.pm25, row.pm10, row.o3, row.no2) == (START, 7.5, None, None, None)
 
 
+def test_a_repeated_member_does_not_spoil_a_response(spark):
+    body = '{"x": 1, "x": 2, "hourly": null, ' + payload([START], pm25=[7.5])[1:]
+    calls = small_table(spark, [(1, 1, "air_quality", START, body)], LIVE_PAYLOADS_SCHEMA)
+    assert column(decode_snapshots(calls, store=False).rows, "pm25") == [7.5]
+
+
 def test_an_archived_response_is_used_whole_or_not_at_all(spark):
     good = payload([START, RUN_TIME], **dict.fromkeys(WEATHER, [1, 2]))
     bodies = {
@@ -89,7 +96,8 @@ def test_a_backup_folder_is_read_as_csv_or_else_as_parquet(spark, tmp_path):
 def test_backups_serve_all_stations_when_the_store_is_unreadable(spark, tmp_path):
     corrupt = tmp_path / "store.parquet"
     corrupt.write_text("this is not Parquet")
-    backup = builders.stored(spark, [{"aqi": 1}, {"aqi": 2}])
+    file = (1, 1, "features.csv", f"timestamp,aqi\n{hour(0)},1\n{hour(1)},2")
+    backup = small_table(spark, [file], builders.BACKUPS_SCHEMA)
     for path in (corrupt, tmp_path / "absent"):
         assert column(load_with_fallback(str(path), backup, end=hour(0)), "origin") == ["files"]
     with pytest.raises(UnusableData, match="has no rows"):
