@@ -27,6 +27,9 @@ RIDGE_PENALTY = 1.0
 # Squared correlations this close are a tie; a spread this small for its level is rounding error.
 NEGLIGIBLE = 1e-12
 
+# Values count as all equal if they span this share of their magnitude, or of 1 if that is more.
+EQUAL_SPAN = 1e-9
+
 
 def _products(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
     centred = np.where(np.isfinite(values), values - medians, 0.0)
@@ -71,8 +74,11 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def from_products(cls, inputs: Sequence[str], medians, products) -> Self:
-        """From summed products. Inputs that have no median, and so no values, are left out."""
+    def from_products(cls, inputs: Sequence[str], medians, products, extremes=None) -> Self:
+        """From summed products. Inputs that have no median, and so no values, are left out.
+
+        ``extremes``, the least and the greatest values, tell exactly which inputs are constant.
+        """
         medians = np.array(medians, dtype=float)
         products = np.reshape(products, (len(medians) + 1, -1))
         usable = np.flatnonzero(~np.isnan(medians))
@@ -80,7 +86,11 @@ class Moments:
         shifts = products[0, usable + 1] / count
         covariance = products[np.ix_(usable + 1, usable + 1)] / count - np.outer(shifts, shifts)
         variances = np.diag(covariance)
-        varies = np.isfinite(variances) & (variances > (NEGLIGIBLE * medians[usable]) ** 2)
+        varies = variances > (NEGLIGIBLE * medians[usable]) ** 2
+        if extremes is not None:
+            lows, highs = np.asarray(extremes)[:, usable[:-1]]
+            varies[:-1] = highs - lows > EQUAL_SPAN * np.maximum(np.maximum(highs, -lows), 1)
+        varies &= np.isfinite(variances)
         return cls(
             inputs=tuple(inputs[position] for position in usable[:-1]),
             count=round(count),
@@ -94,9 +104,10 @@ class Moments:
         """From rows that one task holds."""
         ordered = np.sort(np.where(np.isfinite(values), values, np.nan), axis=0)
         known = np.isfinite(values).sum(axis=0)
-        middle = np.take_along_axis(ordered, np.array([(known - 1) // 2, known // 2]), axis=0)
+        ranks = np.array([(known - 1) // 2, known // 2, np.zeros_like(known), known - 1])
+        middle, extremes = np.split(np.take_along_axis(ordered, ranks, axis=0), 2)
         medians = middle.mean(axis=0)
-        return cls.from_products(inputs, medians, _products(values, medians))
+        return cls.from_products(inputs, medians, _products(values, medians), extremes)
 
     @property
     def deviations(self) -> np.ndarray:

@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-
-from hazecast.functions.sql import NULL_DOUBLE, double, finite, is_finite, text, with_columns
+from pyspark.sql import functions as F
+
+from hazecast.functions.sql import (
+    NULL_DOUBLE,
+    column_list,
+    double,
+    finite,
+    is_finite,
+    text,
+    with_columns,
+)
 from hazecast.operators.dedupe import keep_last
 from hazecast.operators.gaps import GAP_STRATEGIES
+from hazecast.operators.hot_keys import Census, census_of
 from hazecast.operators.outliers import CAP_QUANTILES, winsorize
 from hazecast.operators.series import Series
 from hazecast.schema import MEASURES, READING_KEY, STATION, TS, present
-from hazecast.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +56,18 @@ def latest_per_time(rows: DataFrame, by: Sequence[str] = ARRIVAL_ORDER) -> DataF
     return blank_non_finite(keep_last(rows.where(f"{TS} IS NOT NULL"), READING_KEY, by))
 
 
-def station_series(rows: DataFrame, columns: Sequence[str]) -> Series:
+def station_series(
+    rows: DataFrame, columns: Sequence[str], key: str = STATION, census: Census | None = None
+) -> Series:
     """Each station's series of ``columns``, from its latest row for every time.
 
     Works on raw readings and on stored features; a table that has neither's order columns is
     taken to have one row per time already.
     """
     by = present(rows, INSERTION_ORDER + ARRIVAL_ORDER)
-    timed = rows.where(f"{TS} IS NOT NULL").select(*dict.fromkeys([*READING_KEY, *columns, *by]))
-    series = Series.of(blank_non_finite(timed), keep_last_by=by)
+    needed = (column_list([name]) for name in dict.fromkeys([key, TS, *columns, *by]))
+    timed = rows.where(f"{TS} IS NOT NULL").select(*needed)
+    series = Series.of(blank_non_finite(timed), [key], keep_last_by=by, census=census)
     return series.drop(*(name for name in by if name not in columns))
 
 
@@ -108,15 +120,10 @@ def sparseness(rows: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
     )
 
 
-def sparse_measures(rows: DataFrame, threshold: float = SPARSE_SHARE) -> tuple[str, ...]:
-    """The measures that are missing in more than ``threshold`` of all rows."""
-    verdicts = sparseness(rows, threshold).collect()
-    return tuple(verdict.column_name for verdict in verdicts if verdict.is_dropped)
-
-
-def drop_sparse_measures(rows: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
-    """All rows, without the measures that are mostly missing."""
-    return rows.drop(*sparse_measures(rows, threshold))
+def drop_sparse_measures(rows: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+    """All rows, without the measures that are mostly missing; pass ``sparseness`` if it is known."""
+    verdicts = sparseness(rows) if verdicts is None else verdicts
+    return rows.drop(*(each.column_name for each in verdicts.collect() if each.is_dropped))
 
 
 @dataclass(frozen=True)
@@ -145,19 +152,29 @@ class CleaningReport:
 class Cleaned:
     """Cleaned series. Measures in ``dropped`` remain as null columns, so schemas stay stable."""
 
-    source: DataFrame
     series: Series
     dropped: tuple[str, ...]
+    rows_before: int
 
-    def report(self) -> CleaningReport:
-        """Count and log what cleaning removed."""
-        width = len(self.source.columns)
-        counts = concurrently(self.source.sparkSession, self.source.count, self.series.rows().count)
-        report = CleaningReport(*counts, width, width - len(self.dropped), self.dropped)
+    def report(self, rows_after: int) -> CleaningReport:
+        """Log what cleaning removed, given the number of rows that came out."""
+        width = len(self.series.columns)
+        sizes = (self.rows_before, rows_after, width, width - len(self.dropped))
+        report = CleaningReport(*sizes, self.dropped)
         log.info("%s", report)
         return report
 
 
+def _count_readings(readings: DataFrame, stations: DataFrame | None) -> Census:
+    """From one pass: the wanted stations' census, and all stations' counts of rows and values."""
+    values = (F.expr(f"count({finite(name)}) AS {name}") for name in present(readings, MEASURES))
+    sizes = readings.groupBy(STATION).agg(F.expr("count(*) AS rows"), *values)
+    if stations is None:
+        return census_of(sizes.selectExpr("*", "rows AS count"), [STATION])
+    marked = sizes.join(stations.selectExpr("*", "1 AS count"), STATION, "left")
+    return census_of(with_columns(marked, {"count": "coalesce(count, 0) * rows"}), [STATION])
+
+
 def clean(
     readings: DataFrame, steps: CleaningSteps = CleaningSteps(), stations: DataFrame | None = None
 ) -> Cleaned:
@@ -165,19 +182,27 @@ def clean(
 
     With ``stations`` only their series are cleaned; sparseness is still decided over all rows.
     """
-    dropped = sparse_measures(readings) if steps.drop_sparse else ()
+    stations = None if stations is None else stations.select(STATION).distinct()
+    census = _count_readings(readings, stations)
+    row_count = census.totals["rows"]
+    dropped = tuple(
+        name
+        for name in present(readings, MEASURES)
+        if steps.drop_sparse and row_count - census.totals[name] > SPARSE_SHARE * row_count
+    )
     rows = readings.drop(*dropped)
+    if stations is not None:
+        rows = rows.join(stations, STATION, "left_semi")
     measures = present(rows, MEASURES)
     if steps.dedupe:
-        series = station_series(rows, rows.columns)
+        series = station_series(rows, rows.columns, census=census)
     else:
-        series = Series.of(blank_non_finite(rows), order=(TS, *present(rows, ARRIVAL_ORDER)))
-    if stations is not None:
-        series = series.look_up(stations.select(STATION).distinct(), "left_semi")
+        order = (TS, *present(rows, ARRIVAL_ORDER))
+        series = Series.of(blank_non_finite(rows), order=order, census=census)
     if steps.check_ranges:
         series = series.with_columns(range_checks(measures))
     if steps.fill_gaps:
         series = GAP_STRATEGIES[steps.fill_gaps](series, measures)
     if steps.cap_extremes:
         series = winsorize(series, measures, steps.cap_extremes)
-    return Cleaned(readings, series.with_columns(dict.fromkeys(dropped, NULL_DOUBLE)), dropped)
+    return Cleaned(series.with_columns(dict.fromkeys(dropped, NULL_DOUBLE)), dropped, row_count)

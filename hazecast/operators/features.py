@@ -7,13 +7,17 @@ Names end in ``h`` because stations report hourly, but the windows count rows. S
 from collections.abc import Collection, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from hazecast.functions import air_index, row_features
-from hazecast.functions.sql import double_array
+from hazecast.functions.sql import column_list, double_array
+from hazecast.operators.cleaning import station_series
 from hazecast.operators.ema import Averages
+from hazecast.operators.hot_keys import take_census
 from hazecast.operators.moving import with_moving_statistics
 from hazecast.operators.series import Nearby, Series
 from hazecast.operators.trailing import Trailing
-from hazecast.schema import MEASURES, TS
+from hazecast.schema import MEASURES, READING_KEY, STATION, TS
 
 ROWS_PER_DAY = 24
 FORECAST_DAYS = 3
@@ -29,8 +33,7 @@ TRENDED_WEATHER = ("pressure", "temperature", "humidity", "wind_speed")
 # How many earlier rows any lag or trailing statistic can see.
 HISTORY_ROWS = max(*AQI_LAGS, max(AQI_WINDOWS + WEATHER_WINDOWS) - 1)
 
-# When a station's next row takes over from this one; null for its newest row.
-SUPERSEDED_AT = "superseded_at"
+_IS_WANTED = "_is_wanted"
 
 
 def _trended(columns: Collection[str]) -> list[str]:
@@ -86,6 +89,12 @@ NUMERIC_FEATURES = tuple(sorted([*HISTORY_FEATURES, *_of_the_row(MEASURES)]))
 TARGETS = tuple(_targets(FORECAST_DAYS, ""))
 
 
+def feature_names(columns: Collection[str]) -> tuple[str, ...]:
+    """Those numeric features that can be derived from the given columns."""
+    names = {*_lags(columns, ""), *_trailing(columns), *_of_the_row(columns)}
+    return tuple(sorted(names.union(AQI_AVERAGES.spans if "aqi" in columns else ())))
+
+
 def packed(names: Sequence[str] = NUMERIC_FEATURES) -> str:
     """The select item that packs feature columns into the array ``feature_values``."""
     return f"{double_array(names)} AS feature_values"
@@ -133,12 +142,6 @@ def add_targets(series: Series, days: int = FORECAST_DAYS) -> Series:
     return series.with_nearby(Nearby(partial(_targets, days), ["aqi"], after=days * ROWS_PER_DAY))
 
 
-def add_superseded_at(series: Series) -> Series:
-    """Add the time of the next row, up to which a row describes the current conditions."""
-    next_time = Nearby(lambda window: {SUPERSEDED_AT: f"lead({TS}) OVER ({window})"}, [TS], after=1)
-    return series.with_nearby(next_time)
-
-
 def add_history(series: Series, target_days: int = 0, resume_at: str | None = None) -> Series:
     """Add all features that look back in the series; see ``with_moving_statistics`` to resume."""
     columns = series.columns
@@ -154,7 +157,71 @@ def add_features(
 
     ``target_days=0`` leaves the targets out. Set ``computed_values`` for cleaned measures.
     """
+    return _add_row_features(add_history(series, target_days), computed_values)
+
+
+def _add_row_features(series: Series, computed_values: bool = False) -> Series:
     of_the_row = _of_the_row(series.columns, computed_values)
     if "aqi" in series.columns:
         of_the_row["aqi_category"] = air_index.feature_band("aqi")
-    return add_history(series, target_days).with_columns(of_the_row)
+    return series.with_columns(of_the_row)
+
+
+def _features_from_context(context: Series, computed_values: bool = False) -> DataFrame:
+    """All features but the averages for the wanted rows, from series of them and those before."""
+    columns = context.columns
+    wanted = with_moving_statistics(
+        context, _trailing(columns), nearby=_lags_and_targets(columns), emit=_IS_WANTED
+    )
+    return _add_row_features(wanted.drop(_IS_WANTED), computed_values).rows()
+
+
+def features_where(series: Series, condition: str, computed_values: bool = False) -> DataFrame:
+    """The rows of ``add_features``, without targets, that meet a SQL condition.
+
+    The averages run over the whole history, but of most rows they see only key, time and index.
+    Lags and trailing statistics see only the wanted rows and the ``HISTORY_ROWS`` before each.
+    """
+    marked = series.with_columns({_IS_WANTED: f"coalesce({condition}, false)"})
+    narrow = {*series.layout.keys, *series.layout.order, "aqi"}
+    others = [name for name in marked.columns if name not in narrow]
+
+    def luggage(window: str) -> dict[str, str]:
+        ahead = f"{window} ROWS BETWEEN CURRENT ROW AND {HISTORY_ROWS} FOLLOWING"
+        content = f"array(struct({column_list(others)}))"
+        return {"_luggage": f"IF(max({_IS_WANTED}) OVER ({ahead}), {content}, NULL)"}
+
+    context = marked.with_nearby(Nearby(luggage, [_IS_WANTED], after=HISTORY_ROWS)).drop(*others)
+    if "aqi" in series.columns:
+        context = with_moving_statistics(context, {}, AQI_AVERAGES, emit="_luggage IS NOT NULL")
+    context = context.transform(lambda rows: rows.selectExpr("*", "inline(_luggage)"))
+    return _features_from_context(context.drop("_luggage"), computed_values)
+
+
+def features_at(series: Series, keys: DataFrame) -> DataFrame:
+    """As ``features_where``, for the stations and times that occur in ``keys``."""
+    chosen = keys.select(*READING_KEY).distinct().selectExpr("*", "true AS _is_chosen")
+    marked = series.transform(lambda rows: rows.join(chosen, list(READING_KEY), "left"))
+    return features_where(marked, "_is_chosen").drop("_is_chosen")
+
+
+def latest_features(store: DataFrame, columns: Sequence[str], key: str = STATION) -> DataFrame:
+    """``columns`` and their features for the newest row of each ``key``.
+
+    Only the newest times are shuffled with all their columns, since Spark applies that limit
+    before the shuffle as well. The averages read the whole history, but only its index.
+    """
+    timed = store.where(f"{TS} IS NOT NULL")
+    census = take_census(timed, [key])
+    age = f"dense_rank() OVER (PARTITION BY {key} ORDER BY {TS} DESC) AS _age"
+    recent = timed.selectExpr("*", age).where(f"_age <= {HISTORY_ROWS + 1}")
+    marked = recent.selectExpr("*", f"_age = 1 AS {_IS_WANTED}")
+    context = station_series(marked, [*columns, _IS_WANTED], key, census._replace(hot=None))
+    features = _features_from_context(context)
+    if "aqi" not in columns:
+        return features
+
+    following = Nearby(lambda window: {"_next": f"lead({TS}) OVER ({window})"}, [TS], after=1)
+    history = station_series(timed, ["aqi"], key, census)
+    averages = with_moving_statistics(history, {}, AQI_AVERAGES, following, emit="_next IS NULL")
+    return features.join(averages.rows().select(key, *AQI_AVERAGES.spans), key)

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from hazecast.functions.sql import column_list
 from hazecast.session import parallelism
 
 # Set this Spark option to fix how many rows of one key a task may hold.
@@ -23,10 +26,12 @@ MAX_PIECES = 200_000
 # Up to this many hot keys are named in a filter, which lets a scan skip the others' row groups.
 MAX_LISTED_KEYS = 100
 
+MAX_BROADCAST_BYTES = 2**26
 
-def task_rows(spark: SparkSession, total_rows: int) -> int:
+
+def task_rows(spark: SparkSession, total_rows: int, most: int = MAX_TASK_ROWS) -> int:
     """The most rows of one key that a task should hold: a core's fair share, within limits."""
-    fair_share = min(max(total_rows // parallelism(spark), MIN_TASK_ROWS), MAX_TASK_ROWS)
+    fair_share = min(max(total_rows // parallelism(spark), MIN_TASK_ROWS), most)
     wanted = int(spark.conf.get(TASK_ROWS_SETTING, None) or fair_share)
     return max(wanted, math.ceil(total_rows / MAX_PIECES))
 
@@ -66,32 +71,73 @@ class HotKeys:
 
 
 class Census(NamedTuple):
-    """A table's row count, and its hot keys unless every key fits in a task."""
+    """A table's row count, its hot keys unless every key fits in a task, and any other totals."""
 
     row_count: int
     hot: HotKeys | None
+    totals: dict[str, int]
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], most: int = MAX_TASK_ROWS) -> Census:
+    """Count rows per key, which reads only the key columns. Wide rows want a lower ``most``."""
+    return census_of(rows.groupBy(*keys).count(), keys, most)
 
 
-def take_census(rows: DataFrame, keys: Sequence[str]) -> Census:
-    """Count rows per key, which reads only the key columns."""
-    sizes = rows.groupBy(*keys).count()
-    total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
-    limit = task_rows(rows.sparkSession, total or 0)
-    if not total or largest <= limit:
-        return Census(total or 0, None)
-    hot = sizes.where(f"count > {limit}").dropna().toArrow()
-    hot_rows = sum(hot["count"].to_pylist())
-    return Census(total, HotKeys(hot.select(keys), hot_rows, limit) if hot_rows else None)
+def census_of(sizes: DataFrame, keys: Sequence[str], most: int = MAX_TASK_ROWS) -> Census:
+    """The census from a row per key with its ``count``; all other columns are totalled too.
+
+    One pass gives the totals and the keys that could be hot in a table of any size. Only if those
+    are too many to collect does it take a second one.
+    """
+    spark, counted = sizes.sparkSession, sizes.drop(*keys).columns
+    sums = [F.sum(name).alias(name) for name in counted]
+
+    def above(limit: int) -> DataFrame:
+        """The keys above the limit, and one row with null keys for all others."""
+        named = (F.when(F.col("count") > limit, F.col(key)).alias(key) for key in keys)
+        return sizes.groupBy(*named).agg(*sums)
+
+    found = above(task_rows(spark, 0, most)).limit(MAX_PIECES + 1).toArrow()
+    if found.num_rows > MAX_PIECES:
+        found = above(task_rows(spark, sizes.agg(F.sum("count")).first()[0], most)).toArrow()
+    totals = {name: pc.sum(found[name]).as_py() or 0 for name in counted}
+    limit = task_rows(spark, totals["count"], most)
+    hot = found.select([*keys, "count"]).filter(pc.greater(found["count"], limit)).drop_null()
+    hot_rows = pc.sum(hot["count"]).as_py()
+    hot_keys = HotKeys(hot.select(keys), hot_rows, limit) if hot_rows else None
+    return Census(totals.pop("count"), hot_keys, totals)
+
+
+def fits_broadcast(facts: DataFrame, most_rows: int) -> bool:
+    """Whether a table of at most ``most_rows`` rows is within ``MAX_BROADCAST_BYTES``.
+
+    That follows from the schema if all columns have a fixed width. Otherwise it is measured.
+    """
+    fixed = (NumericType, BooleanType, DateType, TimestampNTZType)
+    varying = [column.name for column in facts.schema if not isinstance(column.dataType, fixed)]
+    size = 8 * (len(facts.columns) + 2) * most_rows
+    if varying and size <= MAX_BROADCAST_BYTES:
+        as_text = f"octet_length(to_json(struct({column_list(varying)})))"
+        size += 2 * (facts.selectExpr(f"sum({as_text})").first()[0] or 0)
+    return size <= MAX_BROADCAST_BYTES
 
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``facts``, which has one row per key, without sending a hot key to one task.
 
-    The few facts of hot keys are broadcast; Spark picks the join for all the others.
+    The few facts of hot keys are broadcast or, if they are too large, copied to every slice of
+    their key's rows. Spark picks the join for all the others.
     """
     keys = list(keys)
     hot = take_census(rows, keys).hot
     if hot is None:
         return rows.join(facts, keys, "left")
-    crowded = hot.only(rows).join(F.broadcast(hot.only(facts)), keys, "left")
+    crowded, needed = hot.only(rows), hot.only(facts)
+    if fits_broadcast(needed, hot.values.num_rows):
+        crowded = crowded.join(F.broadcast(needed), keys, "left")
+    else:
+        slices = math.ceil(hot.row_count / hot.limit)
+        copies = needed.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _slice")
+        sliced = crowded.selectExpr("*", f"pmod(hash(*), {slices}) AS _slice")
+        crowded = sliced.join(copies, [*keys, "_slice"], "left").drop("_slice")
     return hot.without(rows).join(facts, keys, "left").unionByName(crowded)

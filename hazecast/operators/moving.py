@@ -4,7 +4,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.functions.sql import NULL_DOUBLE, with_columns
 from hazecast.operators.ema import MISSING_RUN, Averages, average_batches, segment_starts
@@ -12,6 +11,7 @@ from hazecast.operators.series import Nearby, Series
 from hazecast.operators.trailing import Trailing, trailing_batches
 
 _IS_OUTPUT = "_is_output"
+_IS_EMITTED = "_is_emitted"
 _NO_FUNCTIONS = Nearby(lambda window: {}, inputs=())
 
 
@@ -21,6 +21,7 @@ def with_moving_statistics(
     averages: Averages | None = None,
     nearby: Nearby = _NO_FUNCTIONS,
     resume_at: str | None = None,
+    emit: str | None = None,
 ) -> Series:
     """Add trailing statistics by column name and any exponential moving averages.
 
@@ -29,6 +30,8 @@ def with_moving_statistics(
     ``resume_at`` continues series that were begun earlier. It is the SQL condition that marks
     the new rows; the rows before them only fill the windows and are not returned. The columns
     of the averages and ``MISSING_RUN`` must then exist and hold the state to resume from.
+
+    With the SQL condition ``emit`` all rows count, but only those that meet it come back.
     """
     layout = series.layout
     starts_afresh = averages is not None and resume_at is None
@@ -42,9 +45,12 @@ def with_moving_statistics(
                 batches = trailing_batches(batches, groups, trailing)
             kept = (batch.filter(batch[_IS_OUTPUT]) for batch in batches)
             batches = (batch for batch in kept if batch.num_rows)
-            return average_batches(batches, groups, averages) if averages else batches
+            if averages:
+                batches = average_batches(batches, groups, averages)
+            return (batch.filter(batch[_IS_EMITTED]) for batch in batches) if emit else batches
 
         rows = with_columns(grouped, nearby.over(groups, layout.order))
+        rows = with_columns(rows, {_IS_EMITTED: emit} if emit else {})
         schema = with_columns(rows, dict.fromkeys(trailing, NULL_DOUBLE)).schema.toNullable()
         return rows.sortWithinPartitions(*groups, *layout.order).mapInArrow(kernel, schema)
 
@@ -54,7 +60,7 @@ def with_moving_statistics(
     def on_long(long: DataFrame) -> DataFrame:
         rows = long
         if averages:
-            starts = F.broadcast(segment_starts(layout, long.where(_IS_OUTPUT), averages))
+            starts = layout.per_piece(segment_starts(layout, long.where(_IS_OUTPUT), averages))
             rows = long.drop(*averages.spans, MISSING_RUN).join(starts, layout.segment_keys, "left")
         reach = nearby._replace(
             inputs=[*nearby.inputs, *(each.column for each in trailing.values())],
@@ -62,5 +68,5 @@ def with_moving_statistics(
         )
         return scan(layout.padded(rows, long, reach), layout.segment_keys)
 
-    result = series.with_columns(inputs).step(on_short, on_long).drop(_IS_OUTPUT)
+    result = series.with_columns(inputs).step(on_short, on_long).drop(_IS_OUTPUT, _IS_EMITTED)
     return result.drop(MISSING_RUN) if starts_afresh else result

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.sql import column_list, double, double_array, with_columns
 from hazecast.operators.dedupe import first_rows, keep_last
-from hazecast.operators.hot_keys import MAX_PIECES, HotKeys, take_census, task_count
+from hazecast.operators.hot_keys import (
+    MAX_BROADCAST_BYTES,
+    MAX_PIECES,
+    Census,
+    HotKeys,
+    fits_broadcast,
+    take_census,
+    task_count,
+)
 from hazecast.operators.quantiles import exact_quantiles
 from hazecast.schema import STATION, TS
 from hazecast.scratch import materialize
@@ -93,8 +101,7 @@ class Layout:
     """How a table's series are dealt to tasks.
 
     The ``hot`` keys are cut into ``segments`` ranges, numbered in rising order. ``pieces`` lists
-    the pairs of key and segment. There are at most ``2 * MAX_PIECES`` of them, so a table with a
-    row for each may be broadcast.
+    the pairs of key and segment. There are at most ``2 * MAX_PIECES`` of them.
     """
 
     keys: tuple[str, ...]
@@ -117,6 +124,11 @@ class Layout:
         """Long series, with exactly one task for each segment."""
         return long.repartitionById(self.segments, SEGMENT)
 
+    def per_piece(self, summaries: DataFrame) -> DataFrame:
+        """A table of a few numbers per piece, marked for broadcast if all of them are small enough."""
+        size = 32 * len(summaries.columns) * (self.segments + self.hot.values.num_rows)
+        return F.broadcast(summaries) if size <= MAX_BROADCAST_BYTES else summaries
+
     def padded(self, rows: DataFrame, long: DataFrame, reach: Nearby) -> DataFrame:
         """``rows`` by segment, plus copies of the rows of ``long`` that lie within reach of each.
 
@@ -179,8 +191,9 @@ class Series:
         keys: Sequence[str] = (STATION,),
         order: Sequence[str] = (TS,),
         keep_last_by: Sequence[str] = (),
+        census: Census | None = None,
     ) -> Self:
-        """Arrange ``rows`` as series.
+        """Arrange ``rows`` as series; pass their ``census`` if it has been taken already.
 
         With ``keep_last_by``, rows equal in key and order are reduced to the one that is
         greatest in those columns; short series need no extra shuffle for that.
@@ -190,7 +203,7 @@ class Series:
             return keep_last(part, [*keys, *order], keep_last_by) if keep_last_by else part
 
         spark = rows.sparkSession
-        row_count, hot = take_census(rows, keys)
+        row_count, hot, _ = census or take_census(rows, keys)
         layout = Layout(tuple(keys), tuple(order), task_count(spark, row_count, _LEAST_TASK_ROWS))
         if hot is None:
             return cls(layout, unique(layout.by_key(rows)))
@@ -273,7 +286,7 @@ class Series:
                 combined[name] = _COMBINE[each.function].format(own=own, carried=carried)
             per_segment = long.groupBy(layout.segment_keys).agg(*totals)
             carries = with_columns(per_segment, of_other_segments)
-            joined = layout.by_segment(long).join(F.broadcast(carries), layout.segment_keys)
+            joined = layout.by_segment(long).join(layout.per_piece(carries), layout.segment_keys)
             return with_columns(joined, combined).drop(*of_other_segments)
 
         if not aggregates:
@@ -306,19 +319,23 @@ class Series:
         return self._with_series_facts(aggregates, per_key)
 
     def look_up(self, facts: DataFrame, how: str = "left") -> Self:
-        """Join a table with one row per key. Those of the few long series are broadcast."""
-        keys, long = list(self.layout.keys), self.long
-        if long is not None:
-            long = long.join(F.broadcast(self.layout.hot.only(facts)), keys, how)
+        """Join a table with one row per key. Those of the long series are broadcast if small."""
+        keys, long, hot = list(self.layout.keys), self.long, self.layout.hot
+        if long is not None and fits_broadcast(hot.only(facts), hot.values.num_rows):
+            long = long.join(F.broadcast(hot.only(facts)), keys, how)
+        elif long is not None:
+            long = self._long_joined(facts, how)
         return replace(self, short=self.short.join(facts, keys, how), long=long)
 
     def join(self, facts: DataFrame) -> DataFrame:
-        """Join a table with any number of rows per key; each segment gets its own copy of them."""
-        keys, long = list(self.layout.keys), self.long
-        if long is not None:
-            copies = facts.join(F.broadcast(self.layout.pieces), keys)
-            long = long.join(copies, self.layout.segment_keys)
-        return replace(self, short=self.short.join(facts, keys), long=long).rows()
+        """Join a table with any number of rows per key."""
+        long = None if self.long is None else self._long_joined(facts, "inner")
+        return replace(self, short=self.short.join(facts, list(self.layout.keys)), long=long).rows()
+
+    def _long_joined(self, facts: DataFrame, how: str) -> DataFrame:
+        """The long series joined with ``facts``, of which each segment gets its own copy."""
+        copies = facts.join(self.layout.per_piece(self.layout.pieces), list(self.layout.keys))
+        return self.long.join(copies, self.layout.segment_keys, how)
 
     def _with_series_facts(
         self, aggregates: Mapping[str, str], per_key: Callable[[DataFrame], DataFrame]
@@ -329,6 +346,6 @@ class Series:
         if self.long is None or not aggregates:
             return replace(self, short=short)
         stored = self.settled()
-        facts = F.broadcast(materialize(per_key(stored.long), "series-facts"))
+        facts = self.layout.per_piece(materialize(per_key(stored.long), "series-facts"))
         long = stored.long.join(facts, list(self.layout.keys), "left")
         return replace(stored, short=short, long=long)

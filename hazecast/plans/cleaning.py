@@ -9,6 +9,7 @@ from hazecast.operators import cleaning, gaps, outliers
 from hazecast.operators.series import Series
 from hazecast.plans.tables import empty_workspace, load
 from hazecast.schema import MEASURES, RAW_COLUMNS, READING_KEY
+from hazecast.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +29,18 @@ def clean_readings(
 ) -> DataFrame:
     """Readings cleaned of sparse measures, repeats, impossible values, gaps and extremes."""
     cleaned = cleaning.clean(load(spark, data_dir, "readings"), steps)
-    cleaned.report()
-    return cleaned.series.rows().select(*RAW_COLUMNS)
+    rows = materialize(cleaned.series.rows().select(*RAW_COLUMNS), "cleaned")
+    cleaned.report(rows.count())
+    return rows
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each measure is missing; the readings are stored without the sparse ones."""
     readings = load(spark, data_dir, "readings")
-    empty_workspace(spark).table("readings").replace(cleaning.drop_sparse_measures(readings))
-    return cleaning.sparseness(readings)
+    verdicts = materialize(cleaning.sparseness(readings), "sparseness")
+    remaining = cleaning.drop_sparse_measures(readings, verdicts)
+    empty_workspace(spark).table("readings").replace(remaining)
+    return verdicts
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from hazecast.jobs import features
 from hazecast.jobs.store import import_readings
+from hazecast.operators.cleaning import clean
 from hazecast.schema import LIVE_PAYLOADS_SCHEMA, WEATHER, UnusableData
 from hazecast.session import small_table
 from tests import builders
@@ -53,13 +54,23 @@ def test_the_hourly_run_stores_new_rows_in_their_context(spark, workspace, histo
     rerun = features.run_hourly(*inputs)
     assert column(rerun.features, "inserted") == [False, False]
     assert sizes(workspace) == [6, 2, 2]
+    assert workspace.run_log.read().count() == 1
+    assert workspace.rejects("live_payloads").read().count() == rerun.rejected_payloads == 1
+
+
+def test_stations_outside_the_batch_count_for_sparseness_but_are_never_segmented(spark, segmented):
+    rows = [{"station_id": 2, "pm25": 5}] * 100 + [{"pm25": 12, "co": 1}] * 5
+    readings = builders.readings(spark, rows)
+    cleaned = clean(readings, stations=readings.where("station_id = 1"))
+    assert cleaned.series.long is None
+    assert column(cleaned.series.rows(), "co") == [None] * 5
 
 
 def test_an_empty_batch_changes_nothing(spark, workspace, history):
-    folders = workspace.raw_history.folders()
+    folders = workspace.raw_history.snapshot().folders
     result = features.run_hourly(live(spark, []), builders.stations(spark), workspace, RUN_TIME)
     assert result.features.isEmpty()
-    assert workspace.raw_history.folders() == folders
+    assert workspace.raw_history.snapshot().folders == folders
     assert not workspace.feature_store.exists()
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from hazecast.operators.cleaning import clean
 from hazecast.plans import cleaning, features, forecasting, indexing, storage
+from hazecast.plans.tables import load
 
 
 @pytest.fixture
@@ -22,13 +24,16 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def cleaned_series(spark, data_dir: str) -> DataFrame:
+    return clean(load(spark, data_dir, "readings")).series.rows()
+
+
 @pytest.mark.parametrize(
     "query",
     [
-        cleaning.clean_readings,
+        cleaned_series,
         indexing.hourly_aqi_trend,
         features.engineer_features,
-        forecasting.forecast_frame,
     ],
 )
 def test_a_whole_chain_of_series_steps_takes_one_shuffle(plan, query):
@@ -38,6 +43,13 @@ def test_a_whole_chain_of_series_steps_takes_one_shuffle(plan, query):
     assert "BatchEvalPython" not in found
 
 
+def test_a_forecast_shuffles_whole_rows_only_for_the_newest_times(plan):
+    text = plan(forecasting.forecast_frame)
+    assert re.search(r"dense_rank\(ts#\d+\), 48, Partial", text)
+    narrow = min(re.findall(r"ReadSchema: struct<(.*)>", text), key=len)
+    assert set(re.findall(r"(\w+):", narrow)) == {"doc_id", "station_id", "ts", "aqi", "inserted_at"}
+
+
 def test_segmented_series_need_no_cross_join_and_no_single_partition(plan, segmented):
     text = plan(features.engineer_features)
     assert "_segment" in text

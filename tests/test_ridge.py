@@ -7,6 +7,7 @@ from hazecast.jobs.forecasting import run_forecast
 from hazecast.jobs.training import train_station_models
 from hazecast.models import Regressor
 from hazecast.models.dataset import build_training_set, example_series, input_names
+from hazecast.models.least_squares import Moments
 from hazecast.models.ridge import fit_ridge
 from hazecast.schema import UnusableData
 from tests import builders
@@ -75,3 +76,11 @@ def test_station_models_serve_forecasts_and_a_rerun_replaces_its_rows(spark, sto
     assert workspace.forecasts.read().count() == 6
     unserved = dict(workspace.rejects("forecasts").read().drop("reported_at").collect())
     assert unserved == dict.fromkeys([3, 4, 5], "no model")
+
+
+def test_inputs_that_differ_only_by_rounding_count_as_constant():
+    label = np.arange(10.0)
+    values = np.column_stack([0.5 + label * 1e-11, 1e6 + label * 1e-5, label * 1e-8, label])
+    moments = Moments.from_values(["small", "large", "real"], values)
+    assert_close(moments.r2, [0, 0, 1])
+    assert list(moments.deviations[:2]) == [1, 1]

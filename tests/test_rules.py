@@ -133,7 +133,7 @@ def test_each_cleaning_step_can_be_switched_off(spark, steps, pm25):
     found = builders.frame(cleaned.series.rows(), "ingest_seq")
     assert_close(found.pm25, pm25)
     assert found.co.isna().all() == steps.drop_sparse
-    report = cleaned.report()
+    report = cleaned.report(len(found))
     assert (report.rows_before, report.rows_after) == (4, len(pm25))
     assert (report.columns_before, report.columns_after) == (15, 5 if steps.drop_sparse else 15)
 
