@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schema
 from hazecast.jobs import features, forecasting, reports, store, training
+from hazecast.jobs.backtest import run_backtest
+from hazecast.jobs.export import export_csv
 from hazecast.models.ensemble import ALGORITHMS, TrainingSettings
 from hazecast.models.evaluation import evaluate
 from hazecast.models.forecast import alerts
 from hazecast.models.requests import RequestDesk
+from hazecast.models.trained import TrainedModel, list_trained
 from hazecast.operators.features import FORECAST_DAYS
 from hazecast.operators.splits import SEED, TEST_SHARE
 from hazecast.plans.catalog import named_queries
@@ -34,6 +37,7 @@ LOCATIONS = {
     "store": "the feature store",
     "saves": "the table of the stations' saved models",
     "requests": "the table of forecast requests",
+    "batch": "the table of new feature rows",
     "feed": "the folder in which Parquet files arrive",
     "output": "where to write the result",
     "data": "the folder of input tables",
@@ -84,30 +88,58 @@ def _backfill(spark: SparkSession, args: Namespace) -> object:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> object:
-    """Rebuild the whole feature table from raw history."""
-    inputs = _read(spark, args, "readings", "stations")
-    return f"{features.rebuild_features(*inputs, Table(spark, args.output), args.run_time)} rows"
+    """Rebuild the whole feature table from raw history, and with a workspace train on it too."""
+    inputs = (*_read(spark, args, "readings", "stations"), Table(spark, args.output))
+    if not args.workspace:
+        return f"{features.rebuild_features(*inputs, args.run_time)} rows"
+    options = (args.run_time, args.start, args.end, _training_settings(args))
+    return training.rebuild_and_train(*inputs, Workspace(spark, args.workspace), *options).leaderboard
 
 
-def _stored_rows(workspace: Workspace, args: Namespace) -> DataFrame:
+def _training_settings(args: Namespace) -> TrainingSettings:
+    inputs = {name: getattr(args, name, False) for name in ("all_numeric", "stored_features")}
+    return TrainingSettings(args.algorithms, args.test_share, args.seed, **inputs)
+
+
+def _stored_rows(workspace: Workspace, args: Namespace, *period: datetime | None) -> DataFrame:
     def read_backup() -> DataFrame:
         if args.backups:
             return load_backup_folder(workspace.spark, args.backups).rows
         return workspace.feature_backup.read()
 
     path = args.store or workspace.feature_store.path
-    return training.load_training_rows(workspace.spark, path, read_backup)
+    return training.load_training_rows(workspace.spark, path, read_backup, *period)
 
 
 def _train(spark: SparkSession, args: Namespace) -> object:
     """Train, compare and register models."""
     workspace = Workspace(spark, args.workspace)
-    rows = _stored_rows(workspace, args)
+    rows = _stored_rows(workspace, args, args.start, args.end)
     if args.per_station:
+        if args.all_numeric or args.stored_features:
+            raise ValueError("the stations' own models always use the usual inputs")
         predictions = training.train_station_models(rows, workspace, args.run_time, args.test_share)
         return evaluate(predictions, [schema.STATION])
-    settings = TrainingSettings(args.algorithms, args.test_share, args.seed)
-    return training.run_training(rows, workspace, args.run_time, settings)
+    return training.run_training(rows, workspace, args.run_time, _training_settings(args)).leaderboard
+
+
+def _models(spark: SparkSession, args: Namespace) -> object:
+    """List the trained models, newest first, with their errors."""
+    return list_trained(Workspace(spark, args.workspace).model_registry.read())
+
+
+def _score(spark: SparkSession, args: Namespace) -> object:
+    """Score a batch of new rows with a trained model."""
+    workspace, batch = Workspace(spark, args.workspace), read_rows(spark, args.batch)
+    trained = TrainedModel.load(workspace.model_registry, args.model)
+    return forecasting.score_batch(batch, workspace.feature_store.read(like=batch), trained)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> object:
+    """Replay a trained model's forecasts over the test period, beside the naive forecasts."""
+    workspace = Workspace(spark, args.workspace)
+    trained = TrainedModel.load(workspace.model_registry, args.model)
+    return run_backtest(workspace.feature_store.read(), trained, args.days)
 
 
 def _forecast(spark: SparkSession, args: Namespace) -> object:
@@ -126,20 +158,31 @@ def _forecast(spark: SparkSession, args: Namespace) -> object:
 
 
 def _answer(spark: SparkSession, args: Namespace) -> object:
-    """Answer logged or arriving forecast requests with the stations' own models."""
+    """Answer logged or arriving forecast requests with the best registered model."""
     workspace = Workspace(spark, args.workspace)
-    stations = read_rows(spark, args.stations)
-    desk = RequestDesk.open(
-        stations, workspace.feature_store.read(), workspace.station_models.read()
-    )
+
+    def open_desk() -> RequestDesk:
+        return forecasting.open_desk(read_rows(spark, args.stations), workspace, args.per_station)
+
     if args.feed:
         feed = read_feed(spark, args.feed, schema.REQUESTS_SCHEMA, args.max_files)
-        serving.serve_requests(feed, desk, workspace, args.every).awaitTermination()
+        serving.serve_requests(feed, open_desk, workspace, args.every).awaitTermination()
     else:
-        forecasting.answer_requests(desk, read_rows(spark, args.requests), workspace)
+        forecasting.answer_requests(open_desk(), read_rows(spark, args.requests), workspace)
     return f"the answers are in {workspace.answers.path}"
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Take in folders of arriving requests, rows and models, and answer from what came before."""
+    feeds = (
+        read_feed(spark, args.requests, schema.REQUESTS_SCHEMA),
+        read_feed(spark, args.store, schema.STORED_ROWS_SCHEMA),
+        read_feed(spark, args.saves, schema.SAVES_SCHEMA),
+    )
+    stations, workspace = read_rows(spark, args.stations), Workspace(spark, args.workspace)
+    serving.serve_live(*feeds, stations, workspace, args.every).awaitTermination()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over a folder of arriving files."""
     start, feed_schema = STREAMS[args.name]
@@ -148,8 +191,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> object:
-    """Remove repeated, placeholder or all rows from the feature store."""
-    table = Workspace(spark, args.workspace).feature_store
+    """Remove repeated, placeholder or all rows from the feature store, or tidy a table's folders."""
+    table = Workspace(spark, args.workspace).table(args.table)
+    if args.merge_folders:
+        return store.merge_small_folders(table)
+    if args.list_expired:
+        return "\n".join(table.expired_folders()) or None
     if args.deduplicate:
         return store.compact(table)
     if args.truncate:
@@ -157,10 +204,9 @@ def _maintain(spark: SparkSession, args: Namespace) -> object:
     return store.delete_where(table, args.delete_where)
 
 
-def _export(spark: SparkSession, args: Namespace) -> object:
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the feature store as CSV, newest first."""
-    export = store.export_csv(read_rows(spark, args.store), args.output)
-    return export.folders()[0] if export else "the store is empty"
+    export_csv(read_rows(spark, args.store), args.output)
 
 
 def _quality(spark: SparkSession, args: Namespace) -> object:
@@ -202,27 +248,42 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--start", type=date.fromisoformat)
     backfill.add_argument("--end", type=date.fromisoformat)
     backfill.add_argument("--resume", action="store_true", help="start after each last reading")
-    command(_rebuild, ["readings", "stations", "output"], timed=True)
+    rebuild = command(_rebuild, ["readings", "stations", "output"], ["workspace"], timed=True)
 
     train = command(_train, ["workspace"], ["store"], timed=True)
     forecast = command(_forecast, ["workspace"], ["store"], timed=True)
-    forecast.add_argument("--days", type=int, default=FORECAST_DAYS)
     forecast.add_argument("--train", action="store_true", help="train the models first")
-    for sub in (train, forecast):
-        sub.add_argument("--backups", help="a folder of backups, used if the store cannot be")
-        sub.add_argument("--per-station", action="store_true", help="one model for each station")
+    for sub in (train, forecast, rebuild):
+        sub.add_argument("--start", type=datetime.fromisoformat, help="first time to train on")
+        sub.add_argument("--end", type=datetime.fromisoformat, help="last time to train on")
         sub.add_argument("--algorithms", nargs="+", choices=ALGORITHMS, default=ALGORITHMS)
         sub.add_argument("--test-share", type=float, default=TEST_SHARE)
         sub.add_argument("--seed", type=int, default=SEED)
+    for sub in (train, forecast):
+        sub.add_argument("--backups", help="a folder of backups, used if the store cannot be")
+        sub.add_argument("--all-numeric", action="store_true", help="use every numeric column")
+        sub.add_argument("--stored-features", action="store_true", help="do not derive them anew")
+
+    models = command(_models, ["workspace"])
+    score = command(_score, ["batch", "workspace"])
+    backtest = command(_backtest, ["workspace"])
+    for sub in (score, backtest):
+        sub.add_argument("--model", help="a trained model's name; by default the best one")
+    for sub in (forecast, backtest):
+        sub.add_argument("--days", type=int, default=FORECAST_DAYS)
 
     answer = command(_answer, ["stations", "workspace"])
+    for sub in (train, forecast, answer):
+        sub.add_argument("--per-station", action="store_true", help="one model for each station")
     source = answer.add_mutually_exclusive_group(required=True)
     for name in ("requests", "feed"):
         source.add_argument(f"--{name}", help=LOCATIONS[name])
     stream = command(_stream, ["feed", "workspace"])
     stream.add_argument("name", choices=STREAMS)
-    for sub in (answer, stream):
+    serve = command(_serve, ["requests", "store", "saves", "stations", "workspace"])
+    for sub in (answer, stream, serve):
         sub.add_argument("--every", help="keep running at this interval, such as '1 hour'")
+    for sub in (answer, stream):
         sub.add_argument("--max-files", type=int, help="the most files in one micro-batch")
 
     maintain = command(_maintain, ["workspace"])
@@ -230,6 +291,9 @@ def _parser() -> argparse.ArgumentParser:
     action.add_argument("--deduplicate", action="store_true")
     action.add_argument("--delete-where", nargs="?", const=store.IS_PLACEHOLDER, metavar="SQL")
     action.add_argument("--truncate", action="store_true")
+    action.add_argument("--merge-folders", action="store_true", help="join small folders")
+    action.add_argument("--list-expired", action="store_true", help="folders that no reader needs")
+    maintain.add_argument("--table", default="feature_store", help="a table of the workspace")
     maintain.add_argument("--confirm", action="store_true", help="required with --truncate")
 
     command(_export, ["store", "output"])
@@ -239,7 +303,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
-    for sub in (quality, overfitting, query):
+    for sub in (quality, overfitting, query, models, score, backtest):
         sub.add_argument("--save", help="write the whole result as Parquet to this new folder")
     return parser
 

@@ -1,8 +1,11 @@
 """The stations' saved models: one current entry per name, and choosing the one to serve."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from hazecast.functions.sql import finite, with_columns
+from hazecast.functions.sql import finite, timestamp, with_columns
 from hazecast.operators.dedupe import first_row, keep_last
 from hazecast.operators.series import Running, Series
 from hazecast.schema import STATION
@@ -18,6 +21,17 @@ def current_models(saves: DataFrame) -> DataFrame:
     return keep_last(saves, STATION_MODEL_KEY, ["save_id"])
 
 
+def tenures(saves: DataFrame) -> DataFrame:
+    """Each save once, with ``replaced_at``: when a later save of its name was first there.
+
+    Saves count as there from ``trained_at``. One that was never replaced has the last possible time.
+    """
+    successor = Running("min", "trained_at", from_end=True, include_current=False)
+    ordered = Series.of(saves, STATION_MODEL_KEY, ["save_id"], keep_last_by=["trained_at"])
+    ended = ordered.with_running({"replaced_at": successor}).rows()
+    return with_columns(ended, {"replaced_at": f"coalesce(replaced_at, {timestamp(datetime.max)})"})
+
+
 def list_models(registry: DataFrame) -> DataFrame:
     """Each station's valid models, newest first, or all its models if none is valid."""
     ages = {"is_valid": IS_VALID, "_age": "TIMESTAMP_NTZ'9999-12-31' - trained_at"}
@@ -32,9 +46,9 @@ def list_models(registry: DataFrame) -> DataFrame:
     )
 
 
-def best_models(registry: DataFrame) -> DataFrame:
-    """Per station, the valid model with the lowest recorded error or, failing that, the newest."""
+def best_models(registry: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
+    """Per key, the valid model with the lowest recorded error or, failing that, the newest."""
     error = finite("metrics.rmse")
     order = f"{error} NULLS LAST, IF({error} IS NULL, trained_at, NULL) DESC, model_name"
-    best = first_row(registry.where(IS_VALID), [STATION], order)
+    best = first_row(registry.where(IS_VALID), keys, order)
     return best.selectExpr("*", f"IF({error} IS NULL, 'latest', 'rmse') AS chosen_by")

@@ -5,14 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.sql import text
-from hazecast.jobs.forecasting import answer_requests, run_forecast, run_pooled_forecast
+from hazecast.jobs.backtest import run_backtest
+from hazecast.jobs.forecasting import (
+    answer_requests,
+    run_forecast,
+    run_pooled_forecast,
+    score_batch,
+)
 from hazecast.jobs.training import register_saves, run_training, train_station_models
 from hazecast.models import forecast, registry, scoring
 from hazecast.models.dataset import example_series, stored_series
-from hazecast.models.ensemble import TrainingSettings
+from hazecast.models.ensemble import ALGORITHMS, ENSEMBLE, TrainingSettings
 from hazecast.models.evaluation import TEST_METRICS, evaluate
 from hazecast.models.regressor import PREDICTION
-from hazecast.models.requests import ANSWER_COLUMNS, RequestDesk
+from hazecast.models.requests import ANSWER_COLUMNS, RequestDesk, StationDesk, TrainedDesk
+from hazecast.models.trained import TrainedModel
 from hazecast.operators.features import FORECAST_DAYS, add_features, packed
 from hazecast.plans.tables import RUN_TIME, empty_workspace, load
 from hazecast.schema import MEASURES, READING_KEY, STATION, present
@@ -115,21 +122,23 @@ def stations_without_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.unserved_stations(store, forecast.serving_models(saves))
 
 
-def _after_answering(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = empty_workspace(spark)
-    desk = RequestDesk.open(load(spark, data_dir, "stations"), *_store_and_saves(spark, data_dir))
-    answer_requests(desk, load(spark, data_dir, "forecast_requests"), workspace)
-    return workspace
+def _station_desk(spark: SparkSession, data_dir: str) -> RequestDesk:
+    return StationDesk(load(spark, data_dir, "stations"), *_store_and_saves(spark, data_dir))
+
+
+def _answers(desk: RequestDesk, data_dir: str, workspace: Workspace) -> DataFrame:
+    answer_requests(desk, load(workspace.spark, data_dir, "forecast_requests"), workspace)
+    return workspace.answers.read().select(*ANSWER_COLUMNS)
 
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request, from the conditions at its place and time."""
-    return _after_answering(spark, data_dir).answers.read().select(*ANSWER_COLUMNS)
+    return _answers(_station_desk(spark, data_dir), data_dir, empty_workspace(spark))
 
 
 def refused_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged requests that cannot be answered, with the reason."""
-    return _after_answering(spark, data_dir).refusals.read()
+    return _station_desk(spark, data_dir).refusals(load(spark, data_dir, "forecast_requests"))
 
 
 def train_and_forecast_per_station(
@@ -152,3 +161,45 @@ def train_and_forecast_job(
     store, workspace = load(spark, data_dir, "feature_store"), empty_workspace(spark)
     run_training(store, workspace, run_time, settings)
     return run_pooled_forecast(store, workspace, run_time, days).drop("generated_at")
+
+
+def train_and_answer_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """From training to serving: every logged request, answered by the best of the new models."""
+    store, workspace = load(spark, data_dir, "feature_store"), empty_workspace(spark)
+    run_training(store, workspace, run_time, settings)
+    best = TrainedModel.load(workspace.model_registry)
+    return _answers(TrainedDesk(load(spark, data_dir, "stations"), store, best), data_dir, workspace)
+
+
+def _trained(store: DataFrame, model_name: str) -> tuple[TrainedModel, DataFrame]:
+    """A model that was trained, registered and loaded again by its name, and its examples."""
+    workspace = empty_workspace(store.sparkSession)
+    settings = TrainingSettings(ALGORITHMS if model_name == ENSEMBLE else [model_name])
+    _, examples = run_training(store, workspace, RUN_TIME, settings)
+    return TrainedModel.load(workspace.model_registry, model_name), examples.rows
+
+
+def score_with_trained_model(
+    spark: SparkSession, data_dir: str, model_name: str = "ridge_regression"
+) -> DataFrame:
+    """A new batch with changed columns, scored by the trained model of that name."""
+    store = load(spark, data_dir, "feature_store")
+    trained, _ = _trained(store, model_name)
+    return score_batch(load(spark, data_dir, "feature_batch"), store, trained)
+
+
+def forecast_backtest_job(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "ridge_regression",
+    days: int = FORECAST_DAYS,
+) -> DataFrame:
+    """Per station and day ahead, a model's errors over the test period beside the naive ones."""
+    store = load(spark, data_dir, "feature_store")
+    trained, examples = _trained(store, model_name)
+    return run_backtest(store, trained, days, examples)

@@ -1,25 +1,55 @@
 """The registry and forecast queries in DuckDB's SQL."""
 
-from hazecast.plans.features_sql import FEATURE_VALUES, STORED_FEATURES, calendar, named
+from hazecast.plans.features_sql import (
+    FEATURE_VALUES,
+    STORED_FEATURES,
+    calendar,
+    named,
+    with_features,
+)
 from hazecast.plans.indexing_sql import category
-from hazecast.plans.shared_sql import LATEST_STORED, RUN_DATE, RUN_TIME, STORED_MEASURES, each
+from hazecast.plans.shared_sql import (
+    LATEST_STORED,
+    RUN_DATE,
+    RUN_TIME,
+    STORE,
+    STORED_MEASURES,
+    each,
+    one_per_time,
+)
 from hazecast.plans.training_sql import EXAMPLES, INPUT_NAMES, INPUT_VALUES, TEST_ERRORS, r2
 
-REGISTER_MODEL = """
-    SELECT station_id, model_name, save_id, trained_at, model_version,
-           metrics.rmse, metrics.mae, metrics.r2, metrics.mape,
-           feature_names, intercept, weights, medians
-    FROM model_saves
-    QUALIFY row_number() OVER (PARTITION BY station_id, model_name ORDER BY save_id DESC) = 1"""
-
-_REGISTRY = f"""
-    SELECT *, rmse IS NULL OR (rmse > 0 AND NOT isnan(rmse)) AS is_valid,
-           [list_position({INPUT_NAMES}, name) FOR name IN feature_names] AS slots,
-           coalesce(isfinite(intercept) AND list_count(feature_names) = len(feature_names)
-                    AND len(weights) = len(feature_names) AND len(medians) = len(feature_names)
-                    AND len([x FOR x IN weights || medians IF isfinite(x)]) = 2 * len(weights),
-                    false) AS is_sound
-    FROM ({REGISTER_MODEL})"""
+
+def _current(saves: str) -> str:
+    return f"""
+        SELECT station_id, model_name, save_id, trained_at, model_version,
+               metrics.rmse, metrics.mae, metrics.r2, metrics.mape,
+               feature_names, intercept, weights, medians
+        FROM ({saves})
+        QUALIFY row_number() OVER (PARTITION BY station_id, model_name ORDER BY save_id DESC) = 1"""
+
+
+def _checked(models: str) -> str:
+    return f"""
+        SELECT *, rmse IS NULL OR (rmse > 0 AND NOT isnan(rmse)) AS is_valid,
+               [list_position({INPUT_NAMES}, name) FOR name IN feature_names] AS slots,
+               coalesce(isfinite(intercept) AND list_count(feature_names) = len(feature_names)
+                        AND len(weights) = len(feature_names) AND len(medians) = len(feature_names)
+                        AND len([x FOR x IN weights || medians IF isfinite(x)]) = 2 * len(weights),
+                        false) AS is_sound
+        FROM ({models})"""
+
+
+def _best(registry: str) -> str:
+    return f"""
+        SELECT *, IF(isfinite(rmse), 'rmse', 'latest') AS chosen_by FROM ({registry}) WHERE is_valid
+        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY
+            chosen_by DESC, IF(isfinite(rmse), rmse, -epoch_us(trained_at)), model_name) = 1"""
+
+
+REGISTER_MODEL = _current("FROM model_saves")
+
+_REGISTRY = _checked(REGISTER_MODEL)
 
 LIST_MODELS = f"""
     SELECT station_id, model_name,
@@ -28,10 +58,7 @@ LIST_MODELS = f"""
            trained_at, rmse, mae, r2, mape, is_valid, is_valid AND list_position = 1 AS is_latest
     FROM (FROM ({_REGISTRY}) QUALIFY is_valid = max(is_valid) OVER (PARTITION BY station_id))"""
 
-_SERVING = f"""
-    SELECT *, IF(isfinite(rmse), 'rmse', 'latest') AS chosen_by FROM ({_REGISTRY}) WHERE is_valid
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY
-        chosen_by DESC, IF(isfinite(rmse), rmse, -epoch_us(trained_at)), model_name) = 1"""
+_SERVING = _best(_REGISTRY)
 
 BEST_MODEL = f"""
     SELECT station_id, model_name, save_id, trained_at, rmse, chosen_by FROM ({_SERVING})"""
@@ -122,3 +149,29 @@ _REQUEST_DAYS = _at_noon(f"""
 ANSWER_FORECAST_REQUESTS = f"""
     SELECT request_id, station_id, ts AS current_ts, {_FORECAST}
     FROM ({_scored(_REQUEST_DAYS, _SERVING)})"""
+
+
+def _known_to_each_request(rows: str, condition: str) -> str:
+    """The rows that each request may see, with the request standing in for a station."""
+    return f"""
+        SELECT s.* REPLACE (request_id AS station_id)
+        FROM ({rows}) s JOIN placed r ON s.station_id = r.station_id AND {condition}"""
+
+
+_KNOWN_ROWS = one_per_time(
+    _known_to_each_request(STORE, "ts <= requested_at AND inserted_at <= requested_at"),
+    "inserted_at DESC, doc_id DESC",
+)
+_KNOWN_SAVES = _known_to_each_request("FROM model_saves", "trained_at <= requested_at")
+_KNOWN_DAYS = _at_noon(f"""
+    SELECT *, requested_at::DATE + day AS forecast_date
+    FROM (SELECT f.*, requested_at, unnest(range(1, coalesce(forecast_days, 3) + 1))::INT AS day
+          FROM ({_newest(with_features(_KNOWN_ROWS))}) f JOIN placed ON f.station_id = request_id)""")
+
+ANSWERS_FROM_EARLIER_ARRIVALS = f"""
+    WITH placed AS MATERIALIZED ({_PLACED_REQUESTS})
+    SELECT request_id, placed.station_id, ts AS current_ts, day, forecast_date,
+           IF(prediction < 0, 0, prediction) AS predicted_aqi, {category("prediction")} AS category,
+           aqi AS current_aqi, model_name, save_id, model_rmse
+    FROM ({_scored(_KNOWN_DAYS, _best(_checked(_current(_KNOWN_SAVES))))}) scored
+    JOIN placed ON scored.station_id = request_id"""

@@ -2,7 +2,7 @@
 
 from hazecast.plans.cleaning_sql import carried_forward, in_range
 from hazecast.plans.features_sql import HISTORY_FEATURES, packed, with_features
-from hazecast.plans.forecasting_sql import ANSWER_FORECAST_REQUESTS
+from hazecast.plans.forecasting_sql import ANSWER_FORECAST_REQUESTS, ANSWERS_FROM_EARLIER_ARRIVALS
 from hazecast.plans.indexing_sql import INDEX_COLUMNS, category, indexed
 from hazecast.plans.ingest_sql import COMBINE_AIR_WEATHER
 from hazecast.plans.shared_sql import (
@@ -51,3 +51,5 @@ STREAM_CURRENT_AQI = f"""
     QUALIFY ts = max(ts) OVER (PARTITION BY station_id)"""
 
 STREAM_FORECAST_REQUESTS = ANSWER_FORECAST_REQUESTS
+
+STREAM_LIVE_SERVING = ANSWERS_FROM_EARLIER_ARRIVALS

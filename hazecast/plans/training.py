@@ -1,10 +1,17 @@
 """Queries that prepare examples, train models on them and compare the models."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs.training import load_training_rows, run_training, train_station_models
+from hazecast.functions.sql import with_columns
+from hazecast.jobs.training import (
+    load_training_rows,
+    rebuild_and_train,
+    run_training,
+    train_station_models,
+)
 from hazecast.models import dataset, evaluation, preprocessing
 from hazecast.models.boosting import HOLDOUT_SETTINGS, REFIT_SETTINGS, BoostingSettings, fit_boosted
 from hazecast.models.dataset import EXAMPLE_COLUMNS, TrainingSet
@@ -12,6 +19,7 @@ from hazecast.models.ensemble import EnsembleModel, TrainingSettings, fit_member
 from hazecast.models.forest import ForestSettings, fit_forest
 from hazecast.models.regressor import PREDICTION, Regressor
 from hazecast.models.ridge import fit_ridge
+from hazecast.models.trained import TrainedModel, list_trained
 from hazecast.operators import splits
 from hazecast.operators.cleaning import station_series
 from hazecast.operators.features import packed
@@ -174,4 +182,41 @@ def training_job(
         table_path(data_dir, "feature_store"),
         lambda: load_backups(load(spark, data_dir, "backup_files")).rows,
     )
-    return run_training(store, empty_workspace(spark), run_time, settings)
+    return run_training(store, empty_workspace(spark), run_time, settings).leaderboard
+
+
+def list_trained_models(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The registry after a full training and, a day later, one of only the forest and ridge."""
+    store, workspace = load(spark, data_dir, "feature_store"), empty_workspace(spark)
+    run_training(store, workspace, run_time - timedelta(days=1), settings)
+    quick = replace(settings, algorithms=("random_forest", "ridge_regression"))
+    run_training(store, workspace, run_time, quick)
+    return list_trained(workspace.model_registry.read())
+
+
+def rebuild_and_train_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+    start: datetime | None = datetime(2024, 1, 1),
+    end: datetime | None = datetime(2024, 4, 10),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The ridge and the best model's predictions after training on a period of rebuilt features."""
+    workspace = empty_workspace(spark)
+    sources = (load(spark, data_dir, name) for name in ("readings", "stations"))
+    _, examples = rebuild_and_train(
+        *sources, workspace.feature_store, workspace, run_time, start, end, settings
+    )
+    ridge = TrainedModel.load(workspace.model_registry, "ridge_regression")
+    best = TrainedModel.load(workspace.model_registry)
+    scored = best.model.predict(ridge.model.predict(examples.rows, "ridge_prediction"))
+    described = with_columns(scored, {"n_features": str(len(examples.inputs)), **best.details()})
+    return described.select(
+        *EXAMPLE_COLUMNS, "n_features", "ridge_prediction", PREDICTION, *best.details()
+    )

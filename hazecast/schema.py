@@ -34,6 +34,18 @@ LIVE_PAYLOADS_SCHEMA = (
     "payload_id bigint, station_id bigint, endpoint string, fetched_at timestamp_ntz, "
     "payload string"
 )
+STORED_ROWS_SCHEMA = (
+    "doc_id bigint, station_id bigint, ts timestamp_ntz, source string, "
+    f"{_typed((name for name in MEASURES if name != 'co'), 'double')}, aqi double, city string, "
+    "inserted_at timestamp_ntz, "
+    "metadata struct<backfill boolean, batch_start date, batch_end date, num_records int>"
+)
+SAVES_SCHEMA = (
+    "save_id bigint, station_id bigint, model_name string, trained_at timestamp_ntz, "
+    "model_version string, metrics struct<rmse double, mae double, r2 double, mape double, "
+    "train_r2 double, overfitting_gap double>, feature_names array<string>, intercept double, "
+    "weights array<double>, medians array<double>"
+)
 REQUESTS_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, city string, latitude double, "
     "longitude double, forecast_days int"

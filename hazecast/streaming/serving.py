@@ -1,5 +1,8 @@
 """Streams that serve people: each station's current air, and answers to forecast requests."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,11 +11,12 @@ from hazecast.functions import air_index
 from hazecast.functions.sql import with_columns
 from hazecast.jobs.forecasting import answer_requests
 from hazecast.jobs.store import upsert
-from hazecast.models.requests import RequestDesk
+from hazecast.models.requests import LiveDesk, RequestDesk
 from hazecast.operators.cleaning import range_checks
 from hazecast.operators.indexing import add_index
 from hazecast.schema import POLLUTANTS, STATION, TS
 from hazecast.scratch import materialize
+from hazecast.session import concurrently
 from hazecast.sources.table import StreamPosition
 from hazecast.streaming.feed import start_stream
 from hazecast.workspace import Workspace
@@ -48,11 +52,51 @@ def track_current_air(
 
 
 def serve_requests(
-    feed: DataFrame, desk: RequestDesk, workspace: Workspace, every: str | None = None
+    feed: DataFrame,
+    open_desk: Callable[[], RequestDesk],
+    workspace: Workspace,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Answer each arriving forecast request once, from the conditions at the time it was made."""
+    """Answer each arriving forecast request once, from the conditions at the time it was made.
+
+    The desk is opened anew for every micro-batch, so new rows and models serve without a restart.
+    """
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
-        answer_requests(desk, batch, workspace, position)
+        answer_requests(open_desk(), batch, workspace, position)
 
     return start_stream(feed, workspace.stream_checkpoint("serve_requests"), apply, every)
+
+
+def serve_live(
+    requests: DataFrame,
+    rows: DataFrame,
+    saves: DataFrame,
+    stations: DataFrame,
+    workspace: Workspace,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Store arriving feature rows and models, and answer each request from what came before it.
+
+    The three feeds must land in one common time order. A request sees the rows inserted and the
+    models trained by its own time, whichever micro-batch brought them, so no later arrival
+    changes an answer. Redelivered rows and saves are harmless, as the desk counts them once.
+    """
+    feeds = {"request": requests, "row": rows, "save": saves}
+    tagged = (feed.select(F.struct("*").alias(kind)) for kind, feed in feeds.items())
+    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    store, registry = workspace.feature_store, workspace.model_saves
+
+    def apply(batch: DataFrame, position: StreamPosition) -> None:
+        asked, new_rows, new_saves = (
+            batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in feeds
+        )
+        concurrently(
+            workspace.spark,
+            lambda: store.append(new_rows, position),
+            lambda: registry.append(new_saves, position),
+        )
+        desk = LiveDesk(stations, store.read(), registry.read())
+        answer_requests(desk, asked, workspace, position)
+
+    return start_stream(arrivals, workspace.stream_checkpoint("serve_live"), apply, every)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.schema import MEASURES, READINGS_SCHEMA
+from hazecast.schema import MEASURES, READINGS_SCHEMA, SAVES_SCHEMA, STORED_ROWS_SCHEMA
 from hazecast.session import small_table
 from hazecast.sources import files
 from hazecast.sources.payloads import PAYLOAD_FIELDS
@@ -24,12 +24,6 @@ START = datetime(2024, 2, 29, 12)
 RUN_TIME = datetime(2024, 4, 10, 12)
 
 STORED_MEASURES = tuple(name for name in MEASURES if name != "co")
-STORE_SCHEMA = (
-    "doc_id bigint, station_id bigint, ts timestamp_ntz, source string, "
-    + "".join(f"{name} double, " for name in STORED_MEASURES)
-    + "aqi double, city string, inserted_at timestamp_ntz, "
-    "metadata struct<backfill boolean, batch_start date, batch_end date, num_records int>"
-)
 STATIONS_SCHEMA = (
     "station_id bigint, city string, latitude double, longitude double, timezone string, "
     "is_default boolean"
@@ -38,12 +32,6 @@ ARCHIVE_SCHEMA = (
     "archive_id bigint, station_id bigint, start_date date, end_date date, "
     "fetched_at timestamp_ntz, payload string"
 )
-SAVES_SCHEMA = (
-    "save_id bigint, station_id bigint, model_name string, trained_at timestamp_ntz, "
-    "model_version string, metrics struct<rmse double, mae double, r2 double, mape double, "
-    "train_r2 double, overfitting_gap double>, feature_names array<string>, intercept double, "
-    "weights array<double>, medians array<double>"
-)
 BACKUPS_SCHEMA = "file_id bigint, station_id bigint, file_name string, content string"
 
 
@@ -90,7 +78,7 @@ def stored(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
         {"doc_id": n + 1, "station_id": 1, "ts": hour(n), "inserted_at": START}
         for n in range(len(rows))
     )
-    return small_table(spark, [base | row for base, row in zip(defaults, rows)], STORE_SCHEMA)
+    return small_table(spark, [base | row for base, row in zip(defaults, rows)], STORED_ROWS_SCHEMA)
 
 
 def stations(spark: SparkSession, count: int = 3) -> DataFrame:

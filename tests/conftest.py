@@ -37,7 +37,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    """The smallest of the shared data folders."""
+    """The smallest of the shared data folders. Tests that need it are skipped without them."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the shared tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -1,5 +1,7 @@
 """The named queries that SQL cannot state: against exact figures, brute force or held-out rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,8 +9,12 @@ import pytest
 from hazecast.models.ensemble import TrainingSettings
 from hazecast.plans import cleaning, forecasting, quality, training
 from hazecast.plans.catalog import named_queries, sql_statement
-from hazecast.plans.features_sql import NUMERIC_FEATURES
+from hazecast.plans.feature_jobs_sql import REBUILD_FEATURES_JOB
+from hazecast.plans.features_sql import NUMERIC_FEATURES, calendar, named, with_features
+from hazecast.plans.shared_sql import LATEST_STORED
+from hazecast.plans.storage_sql import UPSERT_FEATURES
 from hazecast.plans.training_sql import EXAMPLES
+from hazecast.schema import FEATURE_BATCH_SCHEMA, MEASURES, REQUESTS_SCHEMA
 from hazecast.session import small_table
 from tests import builders
 from tests.builders import INF, NAN, assert_close, frame, hour
@@ -24,9 +30,15 @@ def data_dir(spark, tmp_path_factory) -> str:
     rows = builders.wandering_rows({1: 600, 2: 300}, missing=0.03)
     rows += [{**row, "pm25": NAN, "o3": INF} for row in rows[::40]]
     rows += [{"station_id": 1, "ts": None, "aqi": 5}, {"station_id": 3, "ts": hour(0)}]
+    arriving = builders.wandering_rows({1: 610, 4: 3}, seed=1)[595:]
+    batch = [{"batch_seq": n, **row} for n, row in enumerate(arriving)]
+    requests = [(n, hour(90 * n - 1), None, n % 3, n % 3, 2) for n in range(6)]
     tables = {
         "feature_store": builders.stored(spark, rows),
         "readings": builders.readings(spark, rows),
+        "stations": builders.stations(spark),
+        "feature_batch": small_table(spark, batch * 2, FEATURE_BATCH_SCHEMA).drop("so2"),
+        "forecast_requests": small_table(spark, requests, REQUESTS_SCHEMA),
     }
     return builders.data_folder(tmp_path_factory.mktemp("learnable"), **tables)
 
@@ -95,9 +107,10 @@ def test_train_random_forest(spark, data_dir, examples):
     assert found.prediction.between(labels.min(), labels.max()).all()
 
 
-def test_train_boosted_holdout(spark, data_dir, examples):
+def test_train_boosted_holdout(spark, data_dir, examples, curve):
     found = frame(training.train_boosted_holdout(spark, data_dir, SMALL_BOOSTER))
     assert_beats_the_mean(found, examples)
+    assert set(found.n_rounds) == set(curve.boost_round[curve.is_best])
 
 
 @pytest.fixture(scope="module")
@@ -163,6 +176,90 @@ def test_train_and_forecast_per_station(spark, data_dir):
     assert_follows_the_last_temperature(forecasts, data_dir)
 
 
+def ridge_scores(examples: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    """The direct ridge solution's predictions for other rows than the examples."""
+    both = pd.concat([examples, rows[INPUTS].astype(float)], ignore_index=True)
+    return direct_ridge(both, INPUTS)[len(examples) :]
+
+
+def at_noon(rows: str) -> str:
+    return f"SELECT * REPLACE ({named(calendar('(forecast_date + INTERVAL 12 HOURS)'))}) FROM ({rows})"
+
+
+def test_train_and_answer_job(spark, data_dir, examples):
+    only_ridge = TrainingSettings(["ridge_regression"])
+    found = frame(forecasting.train_and_answer_job(spark, data_dir, only_ridge), "request_id", "day")
+    current = f"""
+        SELECT f.*, request_id, requested_at::DATE + unnest([1, 2]) AS forecast_date
+        FROM forecast_requests r ASOF JOIN ({with_features(LATEST_STORED)}) f
+          ON greatest(latitude, 1) = station_id AND requested_at >= ts"""
+    days = run_sql(f"{at_noon(current)} ORDER BY request_id, forecast_date", data_dir).to_pandas()
+    assert list(found.request_id) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+    assert found.current_ts.equals(days.ts)
+    assert_close(found.predicted_aqi, ridge_scores(examples, days).clip(0), 1e-7)
+
+
+def test_score_with_trained_model(spark, data_dir, examples):
+    found = frame(forecasting.score_with_trained_model(spark, data_dir))
+    merged = f"FROM ({with_features(UPSERT_FEATURES)}) WHERE action != 'kept' ORDER BY station_id, ts"
+    batch = run_sql(merged, data_dir).to_pandas()
+    assert found[["station_id", "ts", "aqi"]].equals(batch[["station_id", "ts", "aqi"]])
+    assert_close(found.prediction, ridge_scores(examples, batch), 1e-7)
+
+
+def test_forecast_backtest_job(spark, data_dir, examples):
+    issued = f"""
+        SELECT *, ts::DATE + day AS forecast_date
+        FROM (SELECT *, unnest([1, 2, 3]) AS day FROM ({EXAMPLES}))
+        WHERE split = 'test' AND aqi IS NOT NULL"""
+    outcomes = f"""
+        SELECT station_id, ts::DATE AS forecast_date, avg(aqi) AS outcome FROM ({LATEST_STORED})
+        WHERE hour(ts) = 12 AND aqi IS NOT NULL GROUP BY ALL"""
+    days = run_sql(f"FROM ({at_noon(issued)}) NATURAL JOIN ({outcomes})", data_dir).to_pandas()
+    forecasts = {
+        "rmse": ridge_scores(examples, days).clip(0),
+        "same_as_now_rmse": days.aqi,
+        "train_mean_rmse": examples.target_aqi[examples.split == "train"].mean(),
+    }
+    found = frame(forecasting.forecast_backtest_job(spark, data_dir), "station_id", "day")
+    for name, forecast in forecasts.items():
+        squares = ((days.outcome - forecast) ** 2).groupby([days.station_id, days.day])
+        assert_close(found[name], np.sqrt(squares.mean()), 1e-7)
+        assert list(found.n_forecasts) == list(squares.size())
+
+
+def test_rebuild_and_train_job(spark, data_dir):
+    start, end = hour(50), hour(500)
+    two_models = replace(SMALL_MODELS, algorithms=["ridge_regression", "boosted_holdout"])
+    found = frame(training.rebuild_and_train_job(spark, data_dir, two_models, start, end))
+
+    rows = run_sql(f"{REBUILD_FEATURES_JOB} ORDER BY station_id, ts", data_dir).to_pandas()
+    rows = rows.join(pd.DataFrame(list(rows.feature_values), columns=NUMERIC_FEATURES))
+    rows = rows[rows.ts.between(start, end)]
+    rows = rows.assign(target_aqi=rows.groupby("station_id").aqi.shift(-24)).dropna(subset="target_aqi")
+    stations = rows.groupby("station_id").ts
+    is_train = 5 * (stations.cumcount() + 1) <= 4 * stations.transform("size")
+    rows = rows.assign(split=np.where(is_train, "train", "test"))
+    sub_indices = [f"{name}_aqi" for name in MEASURES[:6]]
+    inputs = [*MEASURES, *sub_indices, "aqi_calculated", *NUMERIC_FEATURES]
+
+    assert list(found.split) == list(rows.split) and set(found.n_features) == {104}
+    assert_close(found.ridge_prediction, direct_ridge(rows, inputs), 1e-6)
+    test = found[found.split == "test"]
+    best, ridge = (test[["prediction", "ridge_prediction"]].sub(test.target_aqi, axis=0) ** 2).mean()
+    assert found.model_rmse[0] == pytest.approx(np.sqrt(best)) and best <= ridge
+
+
+def test_list_trained_models(spark, data_dir):
+    found = frame(training.list_trained_models(spark, data_dir, SMALL_MODELS), "list_position")
+    names = ["ensemble", "random_forest", "ridge_regression", "boosted_holdout", "boosted_refit"]
+    assert list(found.model_name) == names
+    assert list(found.trained_at.dt.day) == [10, 10, 10, 9, 9]
+    assert list(found.feature_names[0]) == sorted(INPUTS)
+    assert list(found.index[found.is_latest]) == [0]
+    assert list(found.index[found.is_best]) == [found.rmse.idxmin()]
+
+
 def test_training_falls_back_to_the_backups(spark, tmp_path):
     lines = "".join(f"{hour(n)},{n % 24},{n % 7}\n" for n in range(74))
     backups = small_table(
