@@ -57,7 +57,8 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that :func:`find_exact_duplicates` keeps, with all their columns."""
-    return keep_rows(docs, find_exact_duplicates(docs).where("kept"))
+    groups = find_exact_duplicates(docs)
+    return keep_rows(docs, groups.where("kept"), groups.where("NOT kept").select("doc_id"))
 
 
 def grow_directory(cell_loads: list[int], capacity: int) -> list[int]:

@@ -82,7 +82,10 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One document of each class of :func:`jaccard_join`, with all its columns."""
-    return keep_rows(docs, jaccard_join(docs, settings).where("kept"))
+    classes = jaccard_join(docs, settings)
+    odd_ids = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
+    doubted = stored(classes.where("NOT kept").select("doc_id").union(odd_ids), "doubted-ids")
+    return keep_rows(docs, classes.where("kept"), doubted)
 
 
 def choose_depth(probe_depths: Mapping[int, int], settings: JoinSettings) -> int:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.tables import corpus, sample_by_label, stored, uniform
+from hazecast.llm.tables import corpus, sample_by_label, split_by_ids, stored, uniform
 
 WORD_SLOTS = 2**16
 MAX_DOMAINS = 100
@@ -167,11 +167,17 @@ def fit_mixture(
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Every row of ``docs``, with all its columns, as many times as the mixture drew it."""
-    drawn = mixture.rates.where("copies > 0").select(F.col("doc_id").alias("drawn_id"), "copies")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Every row of the mixture's own ``docs``, with all its columns, as often as it was drawn.
+
+    Nearly all rows that are drawn once or not at all are decided without a shuffle.
+    """
+    rates = mixture.rates.select(F.col("doc_id").alias("drawn_id"), "copies")
+    drawn, _ = split_by_ids(docs, "doc_id", rates.where("copies > 0").select("drawn_id"))
+    unsure, once = split_by_ids(drawn, "doc_id", rates.where("copies != 1").select("drawn_id"))
+    rows = unsure.select("doc_id", F.struct("*").alias("row"))
+    joined = rows.join(rates.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("drawn_id")))
+    repeated = joined.select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return once.union(repeated.select("row.*"))
 
 
 def _word_slots(docs: DataFrame, carried: str) -> DataFrame:

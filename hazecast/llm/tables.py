@@ -57,10 +57,14 @@ def split_by_ids(rows: DataFrame, own_id: str, ids: DataFrame) -> tuple[DataFram
     return joined.where(is_set).select("row.*"), joined.where(~is_set).select("row.*")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :func:`row_key` in ``keys.key``."""
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(keys.select("key"), "key", "semi").dropDuplicates(["key"]).select("row.*")
+def keep_rows(docs: DataFrame, kept: DataFrame, doubted_ids: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each :func:`row_key` in ``kept.key``.
+
+    ``doubted_ids`` must hold the id of every row that goes. The other rows need no shuffle.
+    """
+    doubted, clear = split_by_ids(docs, "doc_id", doubted_ids)
+    keyed = doubted.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return clear.union(keyed.dropDuplicates(["key"]).join(kept, "key", "semi").select("row.*"))
 
 
 def lower_ascii(text: Column) -> Column:
