@@ -92,8 +92,9 @@ def _rebuild(spark: SparkSession, args: Namespace) -> object:
     inputs = (*_read(spark, args, "readings", "stations"), Table(spark, args.output))
     if not args.workspace:
         return f"{features.rebuild_features(*inputs, args.run_time)} rows"
+    workspace = Workspace(spark, args.workspace)
     options = (args.run_time, args.start, args.end, _training_settings(args))
-    return training.rebuild_and_train(*inputs, Workspace(spark, args.workspace), *options).leaderboard
+    return training.rebuild_and_train(*inputs, workspace, *options).leaderboard
 
 
 def _training_settings(args: Namespace) -> TrainingSettings:
@@ -120,7 +121,8 @@ def _train(spark: SparkSession, args: Namespace) -> object:
             raise ValueError("the stations' own models always use the usual inputs")
         predictions = training.train_station_models(rows, workspace, args.run_time, args.test_share)
         return evaluate(predictions, [schema.STATION])
-    return training.run_training(rows, workspace, args.run_time, _training_settings(args)).leaderboard
+    settings = _training_settings(args)
+    return training.run_training(rows, workspace, args.run_time, settings).leaderboard
 
 
 def _models(spark: SparkSession, args: Namespace) -> object:
@@ -191,7 +193,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> object:
-    """Remove repeated, placeholder or all rows from the feature store, or tidy a table's folders."""
+    """Remove repeated, placeholder or all rows from the store, or tidy a table's folders."""
     table = Workspace(spark, args.workspace).table(args.table)
     if args.merge_folders:
         return store.merge_small_folders(table)

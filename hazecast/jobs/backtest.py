@@ -22,14 +22,15 @@ def run_backtest(
     """Per station and day ahead, the model's errors beside those of the two naive forecasts.
 
     Every test row with an index issues a forecast for each day. Its outcome is the station's mean
-    index from 12:00 to before 13:00 on that date. Pass the store's ``examples`` if they are at hand.
+    index from 12:00 to before 13:00 on that date. Pass the ``examples`` if they are at hand.
     """
     if examples is None:
         examples = StoredExamples.of(store, extra_inputs=trained.extra_inputs).rows()
     (mean,) = examples.where(IS_TRAIN).selectExpr(f"avg({LABEL})").first()
     issued = expand_days(examples.where(f"{IS_TEST} AND aqi IS NOT NULL"), f"date({TS})", str(days))
 
-    noons = latest_per_time(store.where(f"hour({TS}) = 12"), present(store, INSERTION_ORDER) or [TS])
+    order = present(store, INSERTION_ORDER) or [TS]
+    noons = latest_per_time(store.where(f"hour({TS}) = 12"), order)
     dated = noons.where("aqi IS NOT NULL").selectExpr("*", f"date({TS}) AS forecast_date")
     outcomes = aggregate(dated, [STATION, "forecast_date"], "avg(aqi) AS outcome")
 

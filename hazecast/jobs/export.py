@@ -47,7 +47,8 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     finally:
         files.remove_own(spark, staging)
     log.info("exported %d files to %s", len(names), folder)
-    return spark.read.load([f"{folder}/{name}" for name in names], "csv", cells.schema, **CSV_OPTIONS)
+    paths = [f"{folder}/{name}" for name in names]
+    return spark.read.load(paths, "csv", cells.schema, **CSV_OPTIONS)
 
 
 def _as_cells(rows: DataFrame) -> DataFrame:

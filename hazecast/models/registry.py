@@ -24,7 +24,7 @@ def current_models(saves: DataFrame) -> DataFrame:
 def tenures(saves: DataFrame) -> DataFrame:
     """Each save once, with ``replaced_at``: when a later save of its name was first there.
 
-    Saves count as there from ``trained_at``. One that was never replaced has the last possible time.
+    Saves count as there from ``trained_at``. One never replaced has the last possible time.
     """
     successor = Running("min", "trained_at", from_end=True, include_current=False)
     ordered = Series.of(saves, STATION_MODEL_KEY, ["save_id"], keep_last_by=["trained_at"])

@@ -121,7 +121,7 @@ def sparseness(rows: DataFrame, threshold: float = SPARSE_SHARE) -> DataFrame:
 
 
 def drop_sparse_measures(rows: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
-    """All rows, without the measures that are mostly missing; pass ``sparseness`` if it is known."""
+    """All rows, without the measures that are mostly missing; pass ``sparseness`` if known."""
     verdicts = sparseness(rows) if verdicts is None else verdicts
     return rows.drop(*(each.column_name for each in verdicts.collect() if each.is_dropped))
 

@@ -125,7 +125,7 @@ class Layout:
         return long.repartitionById(self.segments, SEGMENT)
 
     def per_piece(self, summaries: DataFrame) -> DataFrame:
-        """A table of a few numbers per piece, marked for broadcast if all of them are small enough."""
+        """A table of a few numbers per piece, marked for broadcast if it is small enough."""
         size = 32 * len(summaries.columns) * (self.segments + self.hot.values.num_rows)
         return F.broadcast(summaries) if size <= MAX_BROADCAST_BYTES else summaries
 

@@ -173,7 +173,8 @@ def train_and_answer_job(
     store, workspace = load(spark, data_dir, "feature_store"), empty_workspace(spark)
     run_training(store, workspace, run_time, settings)
     best = TrainedModel.load(workspace.model_registry)
-    return _answers(TrainedDesk(load(spark, data_dir, "stations"), store, best), data_dir, workspace)
+    desk = TrainedDesk(load(spark, data_dir, "stations"), store, best)
+    return _answers(desk, data_dir, workspace)
 
 
 def _trained(store: DataFrame, model_name: str) -> tuple[TrainedModel, DataFrame]:

@@ -166,7 +166,8 @@ _KNOWN_SAVES = _known_to_each_request("FROM model_saves", "trained_at <= request
 _KNOWN_DAYS = _at_noon(f"""
     SELECT *, requested_at::DATE + day AS forecast_date
     FROM (SELECT f.*, requested_at, unnest(range(1, coalesce(forecast_days, 3) + 1))::INT AS day
-          FROM ({_newest(with_features(_KNOWN_ROWS))}) f JOIN placed ON f.station_id = request_id)""")
+          FROM ({_newest(with_features(_KNOWN_ROWS))}) f
+          JOIN placed ON f.station_id = request_id)""")
 
 ANSWERS_FROM_EARLIER_ARRIVALS = f"""
     WITH placed AS MATERIALIZED ({_PLACED_REQUESTS})

@@ -38,7 +38,8 @@ def report_rejects(
     def append(now: Snapshot) -> int:
         if not (earlier := now.folders_between(at, at)):
             return now.commit(stamped, position=position).row_count
-        now.commit(stamped.exceptAll(now.read(earlier).to(stamped.schema.toNullable())), (), position)
+        reported = now.read(earlier).to(stamped.schema.toNullable())
+        now.commit(stamped.exceptAll(reported), position=position)
         return stamped.count()
 
     count = table.change(append)

@@ -283,7 +283,8 @@ class Snapshot:
     def _write(self, rows: DataFrame, order: Sequence[str]) -> tuple["Snapshot", int]:
         """Write a new folder for each period; return a snapshot of just those, and their rows."""
         spark, version = self.table.spark, self.version
-        change, column = _change_prefix(version.number) + uuid.uuid4().hex[:8], version.time_of(rows)
+        change = _change_prefix(version.number) + uuid.uuid4().hex[:8]
+        column = version.time_of(rows)
         own_folder, period = f"{self.table.path}/{change}", _period_of(column, version.period)
         try:
             arranged = rows.selectExpr("*", f"{period} AS period")

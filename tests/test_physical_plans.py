@@ -47,7 +47,9 @@ def test_a_forecast_shuffles_whole_rows_only_for_the_newest_times(plan):
     text = plan(forecasting.forecast_frame)
     assert re.search(r"dense_rank\(ts#\d+\), 48, Partial", text)
     narrow = min(re.findall(r"ReadSchema: struct<(.*)>", text), key=len)
-    assert set(re.findall(r"(\w+):", narrow)) == {"doc_id", "station_id", "ts", "aqi", "inserted_at"}
+    assert set(re.findall(r"(\w+):", narrow)) == {
+        "doc_id", "station_id", "ts", "aqi", "inserted_at"
+    }
 
 
 def test_segmented_series_need_no_cross_join_and_no_single_partition(plan, segmented):

@@ -183,12 +183,15 @@ def ridge_scores(examples: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
 
 
 def at_noon(rows: str) -> str:
-    return f"SELECT * REPLACE ({named(calendar('(forecast_date + INTERVAL 12 HOURS)'))}) FROM ({rows})"
+    noon = named(calendar("(forecast_date + INTERVAL 12 HOURS)"))
+    return f"SELECT * REPLACE ({noon}) FROM ({rows})"
 
 
 def test_train_and_answer_job(spark, data_dir, examples):
     only_ridge = TrainingSettings(["ridge_regression"])
-    found = frame(forecasting.train_and_answer_job(spark, data_dir, only_ridge), "request_id", "day")
+    found = frame(
+        forecasting.train_and_answer_job(spark, data_dir, only_ridge), "request_id", "day"
+    )
     current = f"""
         SELECT f.*, request_id, requested_at::DATE + unnest([1, 2]) AS forecast_date
         FROM forecast_requests r ASOF JOIN ({with_features(LATEST_STORED)}) f
@@ -201,8 +204,8 @@ def test_train_and_answer_job(spark, data_dir, examples):
 
 def test_score_with_trained_model(spark, data_dir, examples):
     found = frame(forecasting.score_with_trained_model(spark, data_dir))
-    merged = f"FROM ({with_features(UPSERT_FEATURES)}) WHERE action != 'kept' ORDER BY station_id, ts"
-    batch = run_sql(merged, data_dir).to_pandas()
+    merged = f"FROM ({with_features(UPSERT_FEATURES)}) WHERE action != 'kept'"
+    batch = run_sql(f"{merged} ORDER BY station_id, ts", data_dir).to_pandas()
     assert found[["station_id", "ts", "aqi"]].equals(batch[["station_id", "ts", "aqi"]])
     assert_close(found.prediction, ridge_scores(examples, batch), 1e-7)
 
@@ -236,7 +239,9 @@ def test_rebuild_and_train_job(spark, data_dir):
     rows = run_sql(f"{REBUILD_FEATURES_JOB} ORDER BY station_id, ts", data_dir).to_pandas()
     rows = rows.join(pd.DataFrame(list(rows.feature_values), columns=NUMERIC_FEATURES))
     rows = rows[rows.ts.between(start, end)]
-    rows = rows.assign(target_aqi=rows.groupby("station_id").aqi.shift(-24)).dropna(subset="target_aqi")
+    rows = rows.assign(
+        target_aqi=rows.groupby("station_id").aqi.shift(-24)
+    ).dropna(subset="target_aqi")
     stations = rows.groupby("station_id").ts
     is_train = 5 * (stations.cumcount() + 1) <= 4 * stations.transform("size")
     rows = rows.assign(split=np.where(is_train, "train", "test"))
@@ -246,7 +251,9 @@ def test_rebuild_and_train_job(spark, data_dir):
     assert list(found.split) == list(rows.split) and set(found.n_features) == {104}
     assert_close(found.ridge_prediction, direct_ridge(rows, inputs), 1e-6)
     test = found[found.split == "test"]
-    best, ridge = (test[["prediction", "ridge_prediction"]].sub(test.target_aqi, axis=0) ** 2).mean()
+    best, ridge = (
+        test[["prediction", "ridge_prediction"]].sub(test.target_aqi, axis=0) ** 2
+    ).mean()
     assert found.model_rmse[0] == pytest.approx(np.sqrt(best)) and best <= ridge
 
 

@@ -88,7 +88,9 @@ def arrivals(spark, tmp_path_factory) -> str:
         arrival = row["ts"] + timedelta(hours=int(delay))
         row["inserted_at"] = hour(2300) if 300 <= number < 1500 else arrival
         row["aqi"] = None if 1550 <= number < 2450 else row.get("aqi")
-    rows += [{**row, "aqi": 400.0, "inserted_at": row["ts"] + timedelta(hours=9)} for row in rows[:300:7]]
+    rows += [
+        {**row, "aqi": 400.0, "inserted_at": row["ts"] + timedelta(hours=9)} for row in rows[:300:7]
+    ]
 
     terms = {"feature_names": ["aqi_ema_24h", "aqi_rolling_mean_48h", "pressure_change"]}
     terms |= {"weights": [1.0, 0.5, 2.0], "medians": [1.0, 2.0, 3.0]}

@@ -173,7 +173,9 @@ def test_an_append_during_compaction_is_not_lost(spark, table, monkeypatch):
 
     def let_a_rival_in_first(*arguments) -> None:
         monkeypatch.undo()
-        store.append_new(table, builders.readings(spark, [{"ts": MARCH, "station_id": 2}]), RUN_TIME)
+        store.append_new(
+            table, builders.readings(spark, [{"ts": MARCH, "station_id": 2}]), RUN_TIME
+        )
         write_json(*arguments)
 
     stale = table.snapshot()
