@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(steps))
         steps.append(leaders)
-        ends = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+        ends = edges.join(leaders.toDF("a", "leader_a"), "a")
+        ends = ends.join(leaders.toDF("b", "leader_b"), "b")
         edges = _simple_edges(ends.select("leader_a", "leader_b"))
     if len(steps) < 2:
         return (steps[0] if steps else edges).toDF("id", "component")

@@ -32,7 +32,9 @@ from hazecast.llm.text import (
 GRAM_WORDS = 3
 MAX_TEMPLATE_CHARACTERS = 2**24
 
-_MATCHES = "array<struct<license: string, template: string, coverage: double, start: long, stop: long>>"
+_MATCHES = (
+    "array<struct<license: string, template: string, coverage: double, start: long, stop: long>>"
+)
 _MATCH = pa.struct(
     {
         "license": pa.string(),

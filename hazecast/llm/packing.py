@@ -98,6 +98,8 @@ def _placed(items: DataFrame, settings: PackingSettings) -> DataFrame:
 
     The first item of a bin that goes on to the next level holds the bin's size as ``residual``.
     """
+    placement = StructType.fromDDL("bin long, offset long, residual long")
+    schema = StructType([*items.schema, *placement])
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, settings.chunk_rows, _CHUNK_BYTES):
@@ -113,7 +115,6 @@ def _placed(items: DataFrame, settings: PackingSettings) -> DataFrame:
                 added = [rows["id"].take(openers), offsets, pa.array(fills, mask=is_final)]
                 yield pa.record_batch([*rows.columns, *added], schema.names)
 
-    schema = StructType([*items.schema, *StructType.fromDDL("bin long, offset long, residual long")])
     return stored(items.mapInArrow(place, schema), "bins")
 
 

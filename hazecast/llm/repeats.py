@@ -35,6 +35,7 @@ _KEY = "key struct<doc_id: long, text_hash: long>"
 # Bytes start to stop of a document. With data it is a fragment, whose suffix begins lead_in bytes
 # into it. Without, it is a finding: all of these bytes are repeated.
 _STRETCH = f"{_KEY}, start int, stop int, lead_in int, data binary"
+_SPANS = "spans array<struct<start: int, stop: int>>"
 _BLOCK_WINDOWS = 2**16
 _REMEMBERED_FRAGMENTS = 2**15
 _MAX_PARTITIONS = 2**17
@@ -68,8 +69,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     marked = texts.join(spans, "key", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("key.doc_id", "text", "spans").mapInArrow(
-        _cut_spans,
-        "doc_id long, n_bytes long, spans array<struct<start: int, stop: int>>, kept binary",
+        _cut_spans, f"doc_id long, n_bytes long, {_SPANS}, kept binary"
     )
 
 
@@ -84,7 +84,7 @@ def _find_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     findings = reduce(DataFrame.union, passes).where("lead_in IS NULL")
     ordered = F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")
     by_document = findings.groupBy("key").agg(ordered)
-    return by_document.mapInArrow(_merge_spans, f"{_KEY}, spans array<struct<start: int, stop: int>>")
+    return by_document.mapInArrow(_merge_spans, f"{_KEY}, {_SPANS}")
 
 
 def _shorter(reach: int) -> int:
@@ -228,7 +228,7 @@ def _merge_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each document's sorted spans where they touch or overlap."""
     for rows in filter(len, batches):
         owners = np.asarray(rows["spans"].value_parent_indices())
-        starts, stops = (owners << 32 | np.asarray(edge) for edge in rows["spans"].flatten().flatten())
+        starts, stops = owners << 32 | np.array(rows["spans"].flatten().flatten())
         reached = np.maximum.accumulate(stops)
         opens = np.r_[True, starts[1:] > reached[:-1]]
         edges = [starts[opens].astype(np.int32), reached[np.roll(opens, -1)].astype(np.int32)]

@@ -34,7 +34,7 @@ def multikey_quicksort(keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """Strings in sorted ``order``, and how many bytes each shares with the one before (-1 first)."""
+    """Strings in sorted ``order``, and the bytes that each shares with the one before, or -1."""
 
     order: np.ndarray
     common: np.ndarray

@@ -71,7 +71,7 @@ class SubstringHashes:
         return mix((self._sums[stops] - self._sums[starts]) * self._shifts[starts])
 
     def sliding(self, width: int) -> np.ndarray:
-        """The hash of every ``width`` consecutive symbols. Its high bits are the well-mixed ones."""
+        """The hash of every ``width`` consecutive symbols. Only its high bits are well mixed."""
         return (self._sums[width:] - self._sums[:-width]) * self._shifts[:-width]
 
 

@@ -33,7 +33,8 @@ from hazecast.session import parallelism
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _RESULT = (
-    "score double, n_sentences long, offending array<struct<start: long, stop: long, score: double>>"
+    "score double, n_sentences long, "
+    "offending array<struct<start: long, stop: long, score: double>>"
 )
 # The G statistic of a 2 x 2 table exceeds this by chance once in a hundred times.
 _MIN_EVIDENCE = 6.6
@@ -112,8 +113,9 @@ class ToxicityModel:
         stops = sentences.words.stops[sentences.last_words[found]]
         edges = [sentences.characters.offsets(edge, owners[found]) for edge in (starts, stops)]
         spans = pa.StructArray.from_arrays([*edges, chances[found]], ["start", "stop", "score"])
+        offending = lists_by_row(owners[found], spans, count)
         return pa.StructArray.from_arrays(
-            [scores, np.bincount(owners, minlength=count), lists_by_row(owners[found], spans, count)],
+            [scores, np.bincount(owners, minlength=count), offending],
             ["score", "n_sentences", "offending"],
         )
 
@@ -162,7 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Repeated rows and null ids are scored like any other, and an empty table gives no rows.
     """
-    return docs.select("doc_id", model.predict(docs.text).alias("found")).select("doc_id", "found.*")
+    scored = docs.select("doc_id", model.predict(docs.text).alias("toxicity"))
+    return scored.select("doc_id", "toxicity.*")
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

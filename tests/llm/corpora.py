@@ -14,7 +14,7 @@ SYLLABLES = {
 }
 
 # Columns named like those that the operators use inside or return.
-CLASHING = "key row hash bucket id label score size group offset bin copies rate kept spans language"
+CLASHING = "key row hash bucket id label score size group offset bin copies rate spans language"
 
 
 def words(count: int, seed: int, language: str = "north") -> list[str]:

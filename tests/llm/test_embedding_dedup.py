@@ -45,16 +45,22 @@ def test_links_and_components_equal_brute_force(spark, vectors, shards):
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
-    usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0], [1.0, 1.0, 0.0], [2.0], [5.0]]
+    usable = [
+        [1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0], [1.0, 1.0, 0.0], [2.0], [5.0]
+    ]
     rows = [*enumerate(usable + unusable), (0, [1.0, 1.0]), (1, None), (None, [1.0, 1.0])]
     found = sorted(map(tuple, find_embedding_duplicates(table(spark, rows)).collect()))
-    linked = [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (5, 1, 5, True), (6, 1, 5, False)]
+    linked = [
+        (0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False), (5, 1, 5, True), (6, 1, 5, False)
+    ]
     assert found == sorted(linked + [(n, 0, n, True) for n in (3, 4, *range(7, 19))])
 
 
 def test_the_graph_finds_nearest_neighbours():
     random = np.random.default_rng(1)
-    points, queries = (units(random.standard_normal((n, 16))).astype(np.float32) for n in (5000, 300))
+    points, queries = (
+        units(random.standard_normal((n, 16))).astype(np.float32) for n in (5000, 300)
+    )
     graph = Graph.build(points, degree=8, beam=32)
     assert [len(layer) for layer in graph.layers] == [5000, 625, 78, 9]
     nodes, _ = graph.search(queries, beam=32)

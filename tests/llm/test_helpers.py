@@ -26,7 +26,9 @@ def test_words_are_those_of_a_plain_split_and_hash_alike_only_if_equal(texts):
 
 
 def test_batches_are_regrouped_without_loss():
-    batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3])]
+    batches = [
+        pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1], [], [1, 2, 3], [3])
+    ]
     assert [rows["k"].to_pylist() for rows in groups(batches, ["k"])] == [[1, 1, 1], [2], [3, 3]]
     assert [rows["k"].to_pylist() for rows in chunks(batches, 4)] == [[1, 1, 1, 2], [3, 3]]
 
@@ -47,10 +49,14 @@ def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
 
 
 def test_a_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
-    rows = spark.range(3000).selectExpr("id", "IF(id < 7, 'rare', IF(id < 99, NULL, 'usual')) label")
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id < 7, 'rare', IF(id < 99, NULL, 'usual')) label"
+    )
     sample = sample_by_label(rows, 100)
     sizes = dict(sample.rows.groupBy("label").count().collect())
     assert sample.totals == {"rare": 7, "usual": 2901}
     assert sizes["rare"] == 7 and 30 < sizes["usual"] < 93
-    assert set(sample_by_label(rows.repartition(5), 100).rows.collect()) == set(sample.rows.collect())
+    assert set(
+        sample_by_label(rows.repartition(5), 100).rows.collect()
+    ) == set(sample.rows.collect())
     assert all(sample_by_label(rows.where("id > 99"), n).rows.count() <= n for n in (20, 300))

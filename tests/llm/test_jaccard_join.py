@@ -44,7 +44,9 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, block_rows):
     ]
     repeated = [*rows, *rows[4:20], (None, rows[12][1])]
     found = by_id(jaccard_join(documents(spark, repeated), JoinSettings(block_rows=block_rows)))
-    assert {k: (row.n_links, row.class_id) for k, row in found.items()} == graph_summary(sets, links)
+    assert {
+        k: (row.n_links, row.class_id) for k, row in found.items()
+    } == graph_summary(sets, links)
     assert all(row.kept == (row.doc_id == row.class_id) for row in found.values())
 
 
@@ -58,7 +60,9 @@ def test_prefixes_shorten_until_the_measured_recall_is_enough():
 
 
 def test_a_probe_agrees_with_its_text_in_the_share_of_labels_that_the_threshold_says():
-    labels, probes = ShingleSets.of(pa.array([prose(104, n) for n in range(300)]), 5).labels(160, 0.8)
+    labels, probes = ShingleSets.of(
+        pa.array([prose(104, n) for n in range(300)]), 5
+    ).labels(160, 0.8)
     assert (labels == probes).mean() == pytest.approx(0.8, abs=0.01)
     assert (labels == probes).reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.8**5, abs=0.02)
     assert (labels[1:] == labels[:-1]).mean() < 0.001

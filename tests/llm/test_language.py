@@ -48,7 +48,9 @@ def test_unseen_texts_get_their_language_however_rare_it_was(spark, model):
 
 def test_odd_texts(spark, model):
     ending = "123 " * 200_000 + prose(30, 1, "east")
-    docs = documents(spark, [(1, None), (2, ""), (3, "42 € —"), (4, ending), (None, "Laño"), (4, ending)])
+    docs = documents(
+        spark, [(1, None), (2, ""), (3, "42 € —"), (4, ending), (None, "Laño"), (4, ending)]
+    )
     found = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "east", "south", "east"]
     assert [row.score for row in found[:3]] == [0, 0, 0]

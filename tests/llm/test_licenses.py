@@ -24,25 +24,41 @@ def notice(license: str) -> str:
 def scan(*texts: str) -> list[list[tuple]]:
     found = INDEX.scan(pa.array(texts)).to_pylist()
     return [
-        [(match["license"], match["coverage"], text[match["start"] : match["stop"]]) for match in own]
+        [
+            (match["license"], match["coverage"], text[match["start"] : match["stop"]])
+            for match in own
+        ]
         for text, own in zip(texts, found)
     ]
 
 
 def test_every_template_is_found_as_itself_and_nothing_else():
-    texts = [f"{prose(30, n, 'east')}\n{plain(each)}\n{prose(9, n)}" for n, each in enumerate(COMMON_LICENSES)]
-    assert scan(*texts) == [[(each.license, 1, plain(each).rstrip("."))] for each in COMMON_LICENSES]
+    texts = [
+        f"{prose(30, n, 'east')}\n{plain(each)}\n{prose(9, n)}"
+        for n, each in enumerate(COMMON_LICENSES)
+    ]
+    assert scan(*texts) == [
+        [(each.license, 1, plain(each).rstrip("."))] for each in COMMON_LICENSES
+    ]
 
 
 def test_an_edited_notice_is_found_with_its_coverage():
     words = notice("MIT").upper().replace("/", " ").split()
-    edited = [*words[:10], "kindly", "and", "gladly", *words[10:40], *words[44:60], "zzz", *words[61:]]
+    edited = [
+        *words[:10], "kindly", "and", "gladly", *words[10:40], *words[44:60], "zzz", *words[61:]
+    ]
     text = "\n * ".join(edited)
     assert scan(f"/* {text} */") == [[("MIT", (len(words) - 5) / len(words), text.rstrip("."))]]
 
 
 def test_look_alikes_and_fragments_are_not_matches():
-    texts = ("Released under the XYZ License.", "All rights", "reserved", notice("MIT")[:200], prose(999, 1))
+    texts = (
+        "Released under the XYZ License.",
+        "All rights",
+        "reserved",
+        notice("MIT")[:200],
+        prose(999, 1),
+    )
     assert scan(*texts) == [[]] * 5
 
 
@@ -69,7 +85,9 @@ def test_winnowing_keeps_few_hashes_but_one_in_every_window():
 def test_odd_rows_and_a_caller_s_own_template(spark):
     long = f"{prose(200_000, 1)} For our eyes only"
     rows = [(1, None), (2, ""), (3, long), (None, "FOR our eyes, only"), (2, "")]
-    found = scan_licenses(documents(spark, rows), [Template("Own", "mark", "for our eyes only")]).collect()
+    found = scan_licenses(
+        documents(spark, rows), [Template("Own", "mark", "for our eyes only")]
+    ).collect()
     assert [row.licenses for row in found] == [[], [], ["Own"], ["Own"], []]
     assert found[2].matches[0].stop == len(long)
     with pytest.raises(ValueError, match="needs 3 words"):

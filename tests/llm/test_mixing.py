@@ -33,10 +33,19 @@ def test_posteriors_follow_the_text_and_are_soft_where_it_is_mixed(spark):
     docs = documents(spark, [*labelled, (300, None, "east"), (301, "x", None)], "domain string")
     classifier = train_domain_classifier(docs, docs, max_training_rows=240)
     mixed = f"{prose(300, 1000, 'north')} {prose(300, 1001, 'south')}"
-    unseen = [(1, prose(100_000, 999, "east")), (2, mixed), (3, None), (4, " la  mi "), (4, "ra"), (None, "")]
+    unseen = [
+        (1, prose(100_000, 999, "east")),
+        (2, mixed),
+        (3, None),
+        (4, " la  mi "),
+        (4, "ra"),
+        (None, ""),
+    ]
     found = by_id(domain_posteriors(documents(spark, unseen), classifier))
 
-    assert {key: row.n_tokens for key, row in found.items()} == {1: 100_000, 2: 600, 3: 0, 4: 3, None: 0}
+    assert {
+        key: row.n_tokens for key, row in found.items()
+    } == {1: 100_000, 2: 600, 3: 0, 4: 3, None: 0}
     assert found[1].posteriors[0] > 0.999 and found[4].posteriors[2] > 0.99
     assert min(found[2].posteriors[1:]) > 0.01 and sum(found[2].posteriors) == pytest.approx(1)
     assert found[3].posteriors == pytest.approx([101 / 301, 100 / 301, 100 / 301])
@@ -63,7 +72,9 @@ def test_unreachable_targets_give_the_least_squares_compromise(memberships):
     sizes, targets = tokens.sum(axis=0), np.array([tokens.sum() / 2, 0, 0])
     best = np.full(len(rates), 0.5)
     for _ in range(5000):
-        best = np.clip(best - tokens @ ((best @ tokens - targets) / sizes) / tokens.sum(axis=1), 0, 1)
+        best = np.clip(
+            best - tokens @ ((best @ tokens - targets) / sizes) / tokens.sum(axis=1), 0, 1
+        )
     errors = [((each @ tokens - targets) ** 2 / sizes).sum() for each in (rates, best)]
     assert errors[0] == pytest.approx(errors[1], rel=0.01)
 

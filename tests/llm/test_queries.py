@@ -64,7 +64,9 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, tmp_path)
 def test_no_model_learns_from_held_out_documents(spark, tmp_path):
     # Only held-out documents carry the made-up insult, its label and the second language's name.
     ids = spark.range(300).selectExpr("id AS doc_id").select("doc_id", queries.held_out()).collect()
-    rows = [(n, prose(30, n) + " zorgle" * out, "secret" if out else "north", "", 0) for n, out in ids]
+    rows = [
+        (n, prose(30, n) + " zorgle" * out, "secret" if out else "north", "", 0) for n, out in ids
+    ]
     folder = data_folder(
         tmp_path,
         documents=documents(spark, rows, DOCUMENT_FIELDS),
@@ -101,5 +103,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert dropped[:3] == [{300, 301}, {0, 1}, {303, None}]
     mixed = inputs[-1]
     assert max(mixed.values()) == 1 and 130 < len(mixed) < 170
-    assert sum(240 <= doc_id < 300 for doc_id in mixed) / len(mixed) == pytest.approx(1 / 3, abs=0.06)
+    assert sum(
+        240 <= doc_id < 300 for doc_id in mixed
+    ) / len(mixed) == pytest.approx(1 / 3, abs=0.06)
     assert Counter(row.doc_id for row in packed.collect()) == mixed

@@ -39,7 +39,9 @@ def test_passages_of_400_bytes_go_and_shorter_ones_stay(spark):
     passage = prose(150, 4, "east")
     texts = [None, "", "x", f"<{exact}>", f"[{exact}]", f"<{short[1:]}>", f"[{short[1:]}]"]
     texts += [halved, halved[:200], halved[200:], "a" * 400, "b" * 401, "xy" * 3000, "\0" * 500]
-    texts += [f"{prose(25_000, 5)} {passage} {prose(9, 6)}", f"{passage}|{prose(90, 7)}|{prose(90, 7)}"]
+    texts += [
+        f"{prose(25_000, 5)} {passage} {prose(9, 6)}", f"{passage}|{prose(90, 7)}|{prose(90, 7)}"
+    ]
     rows = [*enumerate(texts), (50, prose(99, 8)), (50, prose(99, 8)), (50, prose(99, 9))]
     rows += [(None, passage), (None, prose(99, 10))]
     assert found(spark, rows, RepeatSettings()) == brute_force(rows, 400)

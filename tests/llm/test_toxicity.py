@@ -25,16 +25,24 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [*((n, text(n)) for n in range(600)), (600, None), (601, ""), (5, text(5))])
-    marks = [(n, int(n % 5 == 0)) for n in range(600)] + [(600, 1), (601, None), (None, 1), (999, 0)]
+    docs = documents(
+        spark, [*((n, text(n)) for n in range(600)), (600, None), (601, ""), (5, text(5))]
+    )
+    marks = [(n, int(n % 5 == 0)) for n in range(600)] + [
+        (600, 1), (601, None), (None, 1), (999, 0)
+    ]
     return train_toxicity_model(docs, labels(spark, marks), max_training_rows=500)
 
 
 def test_unseen_documents_are_judged_rightly_and_their_sentences_located(spark, model):
-    found = by_id(score_toxicity(documents(spark, [(n, text(n)) for n in range(1000, 1300)]), model))
+    found = by_id(
+        score_toxicity(documents(spark, [(n, text(n)) for n in range(1000, 1300)]), model)
+    )
     for seed, row in found.items():
         quoted = [text(seed)[span.start : span.stop] for span in row.offending]
-        assert (row.score >= 0.5, quoted) == ((True, [offending(seed)]) if seed % 5 == 0 else (False, []))
+        assert (row.score >= 0.5, quoted) == (
+            (True, [offending(seed)]) if seed % 5 == 0 else (False, [])
+        )
 
 
 def test_a_document_is_the_noisy_or_of_its_sentences(spark, model):

@@ -22,7 +22,9 @@ def judged(spark, pages: list[tuple], rules: list[tuple], **options) -> dict:
 def test_hosts_paths_and_verdicts_worked_by_hand(spark):
     long_path = "/en/" + "x" * 100_000
     cases = {
-        "https://A.Example.NET/en/X?q=/de/#f": ("a.example.net", "/en/X", "example.net/en/", "allow"),
+        "https://A.Example.NET/en/X?q=/de/#f": (
+            "a.example.net", "/en/X", "example.net/en/", "allow"
+        ),
         f"http://example.net{long_path}": ("example.net", long_path, "example.net/en/", "allow"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -30,7 +32,9 @@ def test_hosts_paths_and_verdicts_worked_by_hand(spark):
         "http://example.net?x=/en/": ("example.net", "", None, "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
         "http://internet/": ("internet", "/", None, "allow"),
-        "a://É.example.com/de/\nb://org/fr/": ("É.example.com", "/de/\nb://org/fr/", "example.com/de/", "block"),
+        "a://É.example.com/de/\nb://org/fr/": (
+            "É.example.com", "/de/\nb://org/fr/", "example.com/de/", "block"
+        ),
         "://org/fr/": ("org", "/fr/", "org/fr/", "allow"),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -49,7 +53,9 @@ def test_many_nested_rules_and_a_crowded_host_equal_trying_every_rule(spark):
     def path(longest: int) -> str:
         return "/" + "".join(draw.choices("ab/", k=draw.randint(0, longest)))
 
-    rules = [(host(), draw.choice(["", path(3)]), draw.choice(["allow", "block"])) for _ in range(150)]
+    rules = [
+        (host(), draw.choice(["", path(3)]), draw.choice(["allow", "block"])) for _ in range(150)
+    ]
     urls = [f"http://{host()}{path(5)}" for _ in range(1500)] + ["http://a.a/ab"] * 1000
 
     def expected(url: str) -> tuple:
@@ -62,7 +68,9 @@ def test_many_nested_rules_and_a_crowded_host_equal_trying_every_rule(spark):
         *_, verdict, rule = max(fitting, default=("block", None))
         return own_host, own_path, rule, verdict
 
-    unusable = [(None, "/", "allow"), ("a", "/abababab", None), ("", "", "allow"), ("a", "/ab", "maybe")]
+    unusable = [
+        (None, "/", "allow"), ("a", "/abababab", None), ("", "", "allow"), ("a", "/ab", "maybe")
+    ]
     found = judged(spark, list(enumerate(urls)), rules + unusable, default="block")
     assert found == dict(enumerate(map(expected, urls)))
 
