@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.tables import lower_ascii, shuffle_partitions
+from hazecast.llm.tables import lower_ascii, shuffle_partitions, stored
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A match's fields are in order of precedence; "block" sorts after "allow".
@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     if default not in ("allow", "block"):
         raise ValueError("the default verdict must be allow or block")
-    intervals = _intervals(rules)
+    intervals = stored(_intervals(rules).distinct(), "url-rules")
     depths = [row.depth for row in intervals.select("depth").distinct().collect()]
     probes = _probes(pages, depths or [1])
     splitters = _splitters(probes, intervals)
@@ -99,6 +99,7 @@ def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
         lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
+    parsed = stored(parsed.distinct(), "urls")
     keys = [_key(F.slice(_labels(parsed.host), 1, depth), parsed.path) for depth in depths]
     probes = parsed.select(
         F.struct("*").cast(_PAGE).alias("page"),
@@ -112,7 +113,9 @@ def _splitters(probes: DataFrame, intervals: DataFrame) -> list[tuple[bytes, int
     count = min(shuffle_partitions(probes), _MAX_RANGES)
     keys = probes.select("key", "tie").union(intervals.select("key", F.xxhash64("match")))
     keys = keys.select(_short(keys.key).alias("key"), "tie")
-    drawn = keys.orderBy(F.xxhash64("key", "tie")).limit(count * _SAMPLES_PER_RANGE).collect()
+    wanted = count * _SAMPLES_PER_RANGE
+    share = min(wanted / (keys.count() or 1), 1.0)
+    drawn = keys.sample(fraction=share, seed=0).limit(2 * wanted).collect()
     ordered = sorted((bytes(key), tie) for key, tie in drawn)
     return ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
