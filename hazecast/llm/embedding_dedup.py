@@ -159,17 +159,22 @@ class Shard:
     def _hits(
         self, queries: np.ndarray, names: np.ndarray, beam: int, threshold: float
     ) -> np.ndarray:
-        """Query names with the clusters they reach. A beam as wide as the shard scans it all."""
-        hits, step = [], max(_MATRIX_CELLS // min(beam, len(self.ids)), 1)
+        """Query names with the clusters they reach.
+
+        A beam as wide as the shard scans all of it. So does a query whose beam is full of links,
+        since more may lie beyond them.
+        """
+        hits, step = [np.zeros(0, np.int64)], max(_MATRIX_CELLS // min(beam, len(self.ids)), 1)
         for first in range(0, len(queries), step):
-            block = queries[first : first + step]
+            block, own = queries[first : first + step], names[first : first + step]
             if beam >= len(self.ids):
                 query, node = np.nonzero(block @ self.graph.vectors.T >= threshold - _ROUNDING)
             else:
                 nodes, cosines = self.graph.search(block, beam)
-                query, rank = np.nonzero(cosines >= threshold - _ROUNDING)
-                node = nodes[query, rank]
-            hits.append(distinct(names[first + query] << 32 | self.clusters[node]))
+                is_near = cosines >= threshold - _ROUNDING
+                query, node, full = np.nonzero(is_near)[0], nodes[is_near], is_near[:, -1]
+                hits.append(self._hits(block[full], own[full], len(self.ids), threshold))
+            hits.append(distinct(own[query] << 32 | self.clusters[node]))
         return distinct(np.concatenate(hits))
 
 
