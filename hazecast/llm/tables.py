@@ -88,12 +88,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and release the shuffle files that produced them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return materialize(rows, label)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 @dataclass(frozen=True)
