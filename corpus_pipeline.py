@@ -6,6 +6,8 @@ letterless texts go in the first stage, repeated rows in the second, and rows wi
 third. Long texts are used whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm.exact_dedup import drop_exact_duplicates
@@ -15,6 +17,7 @@ from hazecast.llm.mixing import resample
 from hazecast.llm.queries import domain_mixture, held_out, packing_plan
 from hazecast.plans.tables import load
 from hazecast.scratch import materialize_result
+from hazecast.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_result(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
 
     return after(len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into a plan of packed sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
