@@ -92,10 +92,18 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, draft_path, json.dumps(content))
     _, draft = locate(spark, draft_path)
     try:
-        if file_system.getUri().getScheme() == "file":
-            # A local rename would replace a rival's file, whereas a link fails.
-            os.link(draft.toUri().getPath(), location.toUri().getPath())
-        elif file_system.exists(location) or not file_system.rename(draft, location):
+        if file_system.getUri().getScheme() == "file" and _linked(draft, location):
+            return
+        if file_system.exists(location) or not file_system.rename(draft, location):
             raise FileExistsError(f"{path} was written by someone else")
     finally:
         remove_own(spark, draft_path)
+
+
+def _linked(draft: JavaObject, location: JavaObject) -> bool:
+    """Try a hard link, which unlike a local rename cannot replace a rival writer's file."""
+    try:
+        os.link(draft.toUri().getPath(), location.toUri().getPath())
+    except OSError:
+        return False
+    return True
