@@ -2,8 +2,11 @@
 
 import pytest
 
+from hazecast.operators.hot_keys import fits_broadcast, look_up
+from hazecast.operators.series import Series
 from hazecast.plans import feature_jobs, forecasting, indexing
 from hazecast.plans.catalog import sql_statement
+from tests import builders
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_odd_tables
 
@@ -26,3 +29,13 @@ def data_dir(spark, tmp_path_factory) -> str:
 )
 def test_a_job_over_segments_equals_its_sql(spark, data_dir, segmented, query):
     assert_same_rows(query(spark, data_dir), run_sql(sql_statement(query), data_dir))
+
+
+def test_facts_too_large_to_broadcast_still_reach_a_hot_station(spark, segmented, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.hot_keys.MAX_BROADCAST_BYTES", 1000)
+    rows = builders.readings(spark, [{}] * 90 + [{"station_id": 2}, {"station_id": 3}])
+    facts = spark.range(1, 3).selectExpr("id AS station_id", "sequence(1, 500 * id) AS weights")
+    assert not fits_broadcast(facts, most_rows=2) and fits_broadcast(facts.drop("weights"), 2)
+    expected = rows.join(facts, "station_id", "left")
+    assert_same_rows(look_up(rows, facts, ["station_id"]), expected)
+    assert_same_rows(Series.of(rows).look_up(facts).rows(), expected)
