@@ -1,20 +1,36 @@
-"""Turning documents into pieces of token ids that fit a training sequence."""
+"""Turning documents into pieces of token ids that fit a training sequence.
+
+The ids are those of the ``tokenizers`` library. A plain byte-level BPE never joins two words, so
+for such a tokenizer a task encodes each different word once, and ordinary Latin words in bulk.
+"""
 
 import json
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hazecast.llm.batches import raw_bytes, slice_bounds, text_slices
+from hazecast.llm.batches import raw_bytes, text_slices
 from hazecast.llm.tables import corpus
 from hazecast.llm.text import ranges
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 2**23
+_REMEMBERED_BYTES = 2**24
+
+# A word ends where a visible character meets a blank, or a letter meets one of these signs.
+_BLANKS, _SIGNS = " \n", "!\"#$%&'()*+,-./:;=?@"
+_VISIBLE, _LETTER, _BLANK, _SIGN = 1, 2, 4, 8
+
+# Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_LATIN_WORD = r"\A[ \n]?([A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,100}\z"
 
 
 def tokenize_pieces(
@@ -30,12 +46,12 @@ def tokenize_pieces(
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, needed on this machine only.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(json.loads(definition))
+    ranks = _plain_bpe_ranks(definition)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for rows in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or _Encoder(definition, by_word)
+            encoder = encoder or _Encoder(definition, ranks)
             ids, bounds = encoder.encode(rows["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, max_length)
@@ -43,37 +59,69 @@ def tokenize_pieces(
     return corpus(docs).mapInArrow(cut, _PIECES)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether no token can span a visible character and the space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in t["content"] or t["rstrip"] for t in definition.get("added_tokens", ()))
-    )
+def _plain_bpe_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of every token's bytes, if this is a plain byte-level BPE; otherwise None.
+
+    Its ids must follow the order of its merges, and every token must encode to itself. Merging by
+    the ids of the results, as ``tiktoken`` does, then gives the same tokens as the merge list.
+    """
+    parts = json.loads(definition)
+    splitter, model, added = parts["pre_tokenizer"] or {}, parts["model"], parts["added_tokens"]
+    if (
+        (splitter.get("type"), model["type"]) != ("ByteLevel", "BPE")
+        or not splitter["use_regex"]
+        or parts["normalizer"]
+        or splitter["add_prefix_space"]
+        or model.get("dropout")
+        or model.get("ignore_merges")
+        or any(token["content"].isalpha() or token["rstrip"] for token in added)
+        or any(set(token["content"]) & set(_BLANKS + _SIGNS) for token in added)
+    ):
+        return None
+
+    encode = Tokenizer.from_str(definition).model.tokenize
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token) for token in merged]
+    if [encode(token)[0].id for token in merged] != ids or ids != sorted(set(ids)):
+        return None
+    spelling = {0x100 + number: byte for number, byte in enumerate(_UNPRINTABLE)}
+    singles = [token for token in model["vocab"] if len(token) == 1]
+    if len(singles) != 256:
+        return None
+    return {t.translate(spelling).encode("latin-1"): model["vocab"][t] for t in singles + merged}
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For every byte but the last, whether a word surely ends with it."""
+    table = np.zeros(256, np.uint8)
+    table[0x21:0x7F] = _VISIBLE
+    for characters, kind in ((ascii_letters, _LETTER), (_BLANKS, _BLANK), (_SIGNS, _SIGN)):
+        table[list(characters.encode())] |= kind
+    kinds = np.frombuffer(bytearray(data).translate(table.tobytes()), np.uint8)
+    # The characters from U+00C0 to U+00FF are letters, but for the signs of times and division.
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    kinds[accented[data[accented] | 0x20 != 0xB7]] = _VISIBLE | _LETTER
+    return kinds[:-1] & (kinds[1:] // _BLANK) != 0
 
 
 class _Encoder:
-    """Encodes texts. Where the tokenizer allows it, each different word is encoded only once."""
+    """Encodes texts: word by word if there are ``ranks``, and otherwise each text as one word."""
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._bulk = ranks and tiktoken.Encoding(
+            "latin words", pat_str=r"[\t\n]|[^\t\n]+", mergeable_ranks=ranks, special_tokens={}
+        )
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids start and end."""
         data, bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            visible = (data > 0x20) & (data < 0x7F)
-            # No two-byte character from U+00C0 on is white space.
-            visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+        if self._bulk:
+            is_cut[1:-1] = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -86,20 +134,30 @@ class _Encoder:
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes > 2 * _SLICE_BYTES:
+        if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, new = numbered.dictionary, numbered.dictionary[known:]
-        encoded = [self._encode_each(new[part]) for part in slice_bounds(new)]
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+
+        in_bulk = np.asarray(pc.match_substring_regex(new, _LATIN_WORD)) & bool(self._bulk)
+        encoded = [self._encode_singly(new.filter(~in_bulk))]
+        if in_bulk.any():
+            encoded.append(self._encode_in_bulk(new.filter(in_bulk)))
+        places = np.argsort(np.argsort(in_bulk, kind="stable"), kind="stable")
+        self._ids = pa.concat_arrays([self._ids, pa.concat_arrays(encoded).take(places)])
         return self._ids.take(numbered.indices[known:])
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        decoded = [word.decode(errors="replace") for word in words.to_pylist()]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+    def _encode_singly(self, words: pa.Array) -> pa.Array:
+        decoded = (word.decode(errors="replace") for word in words.to_pylist())
+        encodings = (self._tokenizer.encode(word, add_special_tokens=False) for word in decoded)
+        return pa.array([np.array(each.ids, np.uint32) for each in encodings], self._ids.type)
+
+    def _encode_in_bulk(self, words: pa.Array) -> pa.Array:
+        ids = self._bulk.encode_to_numpy(b"\t".join([*words.to_pylist(), b""]).decode())
+        is_tab = ids == self._bulk.encode_single_token("\t")
+        bounds = np.r_[0, np.flatnonzero(is_tab) - np.arange(len(words))]
+        return pa.LargeListArray.from_arrays(bounds, ids[~is_tab])
 
 
 def _pieces(

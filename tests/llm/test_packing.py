@@ -25,7 +25,9 @@ def sequence_lengths(packed: list) -> list[int]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_sequences_hold_exactly_the_tokens_of_every_text(spark, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    bits = [" ", "  ", "\n", "a", "é", "'s", "'", "1", "!", "\u00a0", "\u2003", "霧", "<|endoftext|>"]
+    bits = [
+        " ", "  ", "\n", "a", "é", "'s", "'", "1", "!", "\u00a0", "\u2003", "霧", "<|endoftext|>"
+    ]
     bits += ["×", "ß", "The", "ll", "\t", ".", "-", "\0"]
     awkward = ["".join(random.Random(n).choices(bits, k=40)) for n in range(200)]
     texts = [None, "", " a" * 2047, " a" * 2048, prose(30_000, 1), prose(900, 2, "east"), *awkward]
@@ -40,9 +42,16 @@ def test_sequences_hold_exactly_the_tokens_of_every_text(spark, name):
         for piece, stop in enumerate(reversed(range(len(ids), 0, -2048))):
             start = max(stop - 2048, 0)
             expected[doc_id, piece, start, tuple(ids[start:stop])] += 1
-    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row[0]: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
+    }
     assert expected == Counter(
-        (row.doc_id, row.piece, row.start, tuple(sequences[row.sequence_id][row.offset :][: row.length]))
+        (
+            row.doc_id,
+            row.piece,
+            row.start,
+            tuple(sequences[row.sequence_id][row.offset :][: row.length]),
+        )
         for row in pieces
     )
 
