@@ -188,9 +188,12 @@ def _choose_landmarks(sample: DataFrame, count: int, max_length: int) -> Landmar
         spectra = Spectra.of(texts, max_length)
         return pa.ListArray.from_arrays(spectra.bounds, spectra.slots.astype(np.int32))
 
-    first = sample.orderBy("position").limit(count)
-    found = first.select(map_texts(first.text, slots, "array<int>")).toArrow().column(0)
-    return Landmarks([np.asarray(own.values) for own in found]) if len(found) else None
+    positions = sample.select("position").orderBy("position").limit(count).collect()
+    if not positions:
+        return None
+    first = sample.where(sample.position <= positions[-1].position)
+    found = first.select("position", map_texts(first.text, slots, "array<int>").alias("slots"))
+    return Landmarks([np.asarray(own.values) for own in found.toArrow().sort_by("position")[1]])
 
 
 def _normal_equations(

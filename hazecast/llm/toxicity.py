@@ -214,8 +214,8 @@ def _screen_cues(
     terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0) for seen, due in cells)
     leaning = counts.where((toxic > 1) & (toxic > having * base_rate))
     leaning = leaning.select("feature", "hits", (2 * sum(terms)).alias("evidence"))
-    ranked = leaning.where(leaning.evidence >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    best = ranked.where(ranked.hits <= max_hits).limit(max_cues).toArrow()
+    clear = leaning.where((leaning.evidence >= _MIN_EVIDENCE) & (leaning.hits <= max_hits))
+    best = clear.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()
 
     affordable = np.cumsum(best["hits"].to_numpy()) <= max_hits
     hashes = best["feature"].to_numpy().view(np.uint64)[affordable]
