@@ -44,8 +44,8 @@ class JoinSettings:
     target_recall: float = 0.9995
     trees: int = 20
     max_depth: int = 8
-    block_rows: int = 512
-    block_shingles: int = 500_000
+    block_rows: int = 1024
+    block_shingles: int = 1_000_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.expected_recall(1) < self.target_recall:
@@ -168,16 +168,20 @@ def _blocks(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataF
     )
     homes = stored(homes.join(sets.select("id", "key", "copies", "n_shingles"), "id"), "homes")
     share = F.greatest(homes.n_shingles / settings.block_shingles, F.lit(1 / settings.block_rows))
-    parts = stored(homes.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts")), "parts")
+    # A group of only a few blocks is cut finer, so that it too keeps many tasks busy.
+    needed = F.ceil(F.greatest(F.sum(share), F.least(4 * F.sum(share), F.lit(16))))
+    parts = stored(homes.groupBy("home").agg(needed.alias("parts")), "parts")
     block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
     return homes.join(parts, "home").select("key", "copies", "nodes", block.alias("block"))
 
 
 def _visits(blocks: DataFrame) -> DataFrame:
     """Each candidate with every block (``other``) that has a leaf under one of its nodes."""
-    leaves = blocks.select("key", "copies", "block", F.explode("nodes").alias("node"))
-    present = leaves.select("node", leaves.block.alias("other")).distinct()
-    return stored(leaves.join(present, "node").drop("node").distinct(), "visits")
+    present = blocks.select(F.explode("nodes").alias("node"), "block").distinct()
+    meetings = present.join(present.toDF("node", "other"), "node").groupBy("block", "other")
+    meetings = meetings.agg(F.collect_list("node").alias("shared"))
+    visits = blocks.join(meetings, "block").where(F.arrays_overlap("nodes", "shared"))
+    return stored(visits.select("key", "copies", "block", "other"), "visits")
 
 
 def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -196,7 +200,7 @@ def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Da
         "copies",
         "text",
     )
-    tiles = tiles.repartition(shuffle_partitions(tiles), "low", "high")
+    tiles = tiles.repartitionByRange(shuffle_partitions(tiles), "low", "high")
     return tiles.sortWithinPartitions("low", "high", "id").mapInArrow(compare, LINK_SUMMARY)
 
 
