@@ -19,7 +19,7 @@ from hazecast.session import small_table
 from tests import builders
 from tests.builders import INF, NAN, assert_close, frame, hour
 from tests.comparison import run_sql
-from tests.modelling import SMALL_BOOSTER, SMALL_MODELS, direct_ridge
+from tests.modelling import GRADUAL_BOOSTER, SMALL_BOOSTER, SMALL_MODELS, direct_ridge
 
 INPUTS = [*builders.STORED_MEASURES, *NUMERIC_FEATURES]
 
@@ -131,7 +131,7 @@ def test_train_boosted_refit(spark, data_dir, examples, curve):
 
 
 def test_feature_importance(spark, data_dir):
-    found = frame(training.feature_importance(spark, data_dir, SMALL_BOOSTER), "feature_rank")
+    found = frame(training.feature_importance(spark, data_dir, GRADUAL_BOOSTER), "feature_rank")
     assert len(found) == 10 and found.feature[0] == "temperature"
     assert found.importance.is_monotonic_decreasing and found.importance.sum() <= 1
 
