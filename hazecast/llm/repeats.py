@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import chunks, lists_by_row, raw_bytes, text_slices
 from hazecast.llm.suffix_sort import repeated_extents
-from hazecast.llm.tables import row_key, shuffle_partitions, stored, whole_text
+from hazecast.llm.tables import row_key, shuffle_partitions, split_by_ids, stored, whole_text
 from hazecast.llm.text import SubstringHashes, distinct, run_starts, sliding_minimum
 from hazecast.scratch import materialize_result
 
@@ -66,7 +66,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     spans = materialize_result(docs.sparkSession, "repeats", lambda: _find_spans(texts, settings))
-    marked = texts.join(spans, "key", "left")
+    affected, untouched = split_by_ids(texts, "key.doc_id", spans.select("key.doc_id"))
+    marked = affected.join(spans.hint("merge"), "key", "left")
+    marked = marked.unionByName(untouched, allowMissingColumns=True)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.select("key.doc_id", "text", "spans").mapInArrow(
         _cut_spans, f"doc_id long, n_bytes long, {_SPANS}, kept binary"
@@ -161,7 +163,8 @@ def _fragments(texts: DataFrame, suspects: DataFrame) -> DataFrame:
                 records.append((owner, start, stop, *payload))
             yield _stretches(rows["key"], records)
 
-    return texts.join(suspects, "key").mapInArrow(cut_fragments, _STRETCH)
+    wanted, _ = split_by_ids(texts, "key.doc_id", suspects.select("key.doc_id"))
+    return wanted.join(suspects.hint("merge"), "key").mapInArrow(cut_fragments, _STRETCH)
 
 
 def _compare(fragments: DataFrame, count: int, reach: int, settings: RepeatSettings) -> DataFrame:
