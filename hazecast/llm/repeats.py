@@ -178,7 +178,7 @@ def _compare(fragments: DataFrame, count: int, reach: int, settings: RepeatSetti
                 yield _boundary_fragments(bucket, length, reach)
 
     if alone:
-        return fragments.coalesce(1).mapInArrow(sort_buckets, _STRETCH)
+        return stored(fragments, "last-bucket").coalesce(1).mapInArrow(sort_buckets, _STRETCH)
     token = F.substring("data", F.col("lead_in") + 1, F.lit(length - reach + 1))
     spread = min(shuffle_partitions(fragments), math.ceil(count / 256))
     partitions = min(max(math.ceil(count / settings.bucket_rows / 4), spread), _MAX_PARTITIONS)
