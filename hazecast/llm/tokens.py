@@ -21,7 +21,7 @@ from hazecast.llm.tables import corpus
 from hazecast.llm.text import ranges
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _REMEMBERED_BYTES = 2**24
 
 # A word ends where a visible character meets a blank, or a letter meets one of these signs.
@@ -55,6 +55,7 @@ def tokenize_pieces(
             ids, bounds = encoder.encode(rows["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, max_length)
+            pa.default_memory_pool().release_unused()
 
     return corpus(docs).mapInArrow(cut, _PIECES)
 
