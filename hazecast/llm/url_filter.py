@@ -19,7 +19,7 @@ from hazecast.llm.tables import lower_ascii, shuffle_partitions, stored
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # A match's fields are in order of precedence; "block" sorts after "allow".
 _MATCH = "struct<length: int, host_length: int, verdict: string, rule: string>"
-_PAGE = "struct<page_id: long, host: string, path: string>"
+_PAGE = "struct<page_id: long, host: string, path: string, serial: long>"
 _SAMPLES_PER_RANGE = 32
 _MAX_RANGES = 2**14
 _SPLITTER_BYTES = 200
@@ -35,8 +35,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     then the longer host, then block. Without a fitting rule, ``rule`` is null and the verdict is
     ``default``. Rules without a host or with another verdict are ignored; a null path is empty.
 
-    Rows equal in id, host and path give one row, and a null id is like any other. Empty tables
-    give no rows or no matches.
+    Every input row gives one row, also if it is repeated or its id is null. Empty tables give no
+    rows or no matches.
     """
     if default not in ("allow", "block"):
         raise ValueError("the default verdict must be allow or block")
@@ -64,7 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     swept = merged.mapInArrow(_sweep, f"page {_PAGE}, match {_MATCH}")
     best = swept.groupBy("page").agg(F.max("match").alias("match"))
     verdict = F.coalesce("match.verdict", F.lit(default))
-    return best.select("page.*", "match.rule", verdict.alias("verdict"))
+    return best.select("page.*", "match.rule", verdict.alias("verdict")).drop("serial")
 
 
 def _labels(host: Column) -> Column:
@@ -98,8 +98,10 @@ def _probes(pages: DataFrame, depths: list[int]) -> DataFrame:
         "page_id",
         lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    parsed = stored(parsed.distinct(), "urls")
+    # The serials are written before any use, so a repeated task cannot number its rows anew.
+    parsed = stored(parsed, "urls")
     keys = [_key(F.slice(_labels(parsed.host), 1, depth), parsed.path) for depth in depths]
     probes = parsed.select(
         F.struct("*").cast(_PAGE).alias("page"),
