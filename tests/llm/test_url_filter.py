@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 from hazecast.llm.queries import URL_RULES
 from hazecast.llm.url_filter import judge_urls
@@ -15,7 +16,8 @@ def judged(spark, pages: list[tuple], rules: list[tuple], **options) -> dict:
         small_table(spark, rules, "host string, path string, verdict string"),
     )
     found = judge_urls(*map(with_clashing_columns, tables), **options).collect()
-    assert len(found) == len(set(pages))
+    assert Counter(row.page_id for row in found) == Counter(page_id for page_id, _ in pages)
+    assert len(set(found)) == len(set(pages))
     return {row.page_id: row[1:] for row in found}
 
 
