@@ -17,7 +17,7 @@ WITH rules(host, path, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ), parsed AS (
-    SELECT page_id,
+    SELECT page_id, row_number() OVER () AS serial,
            {_LOWER_ASCII.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
@@ -25,5 +25,5 @@ WITH rules(host, path, verdict) AS (
 SELECT p.page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
 FROM parsed p
 LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY p.page_id ORDER BY length(r.host || r.path) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY p.serial ORDER BY length(r.host || r.path) DESC) = 1
 """
