@@ -4,11 +4,14 @@
 2. Each tree of the forest is a prefix trie of MinHash labels, laid out as its sorted paths.
 3. The prefix that two paths must share starts at full length and is shortened until the recall
    is high enough, as measured on a probe for every text: a partner right at the threshold.
-4. Texts under a common trie node are candidates. They gather in bounded blocks, and two blocks
-   that meet under a node are compared exactly, as a matrix, in one task.
-
-Tasks report link counts and a spanning forest, never pairs. A huge group of near copies is
-spread over many tasks, but counting its links exactly still takes quadratic work.
+4. Texts under a common trie node are candidates. A crowd of them, too large for one block, is
+   first compared with its most central text. Those close to that pivot form the crowd's core.
+   Jaccard distance obeys the triangle inequality, so a core's links are known without its pairs.
+5. Candidates gather in bounded blocks. Two blocks that meet under a node are compared exactly,
+   as a matrix, in one task, unless both belong to the same core.
+
+Tasks report link counts and a spanning forest, never pairs. The work for a huge group of near
+copies is spread over many tasks, and grows with its size times the number outside its core.
 """
 
 import logging
@@ -25,11 +28,14 @@ from hazecast.llm.components import LINK_SUMMARY, local_roots, merge_link_summar
 from hazecast.llm.minhash import ShingleSets
 from hazecast.llm.tables import corpus, keep_rows, row_key, shuffle_partitions, split_by_ids, stored
 from hazecast.scratch import materialize_result
+from hazecast.session import small_table
 
 _SKETCH = (
     "key struct<doc_id: long, text_hash: long>, fingerprint binary, n_shingles long, "
     "probe_depth int, paths binary"
 )
+_CORE_MEMBER = "id long, copies long, core long"
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -66,23 +72,21 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     nothing. Rows without an id are left out. Rows that share an id are one document, and if their
     texts differ the one with the greatest hash stands for it. An empty table gives no rows.
     """
-    texts = corpus(docs).where("doc_id IS NOT NULL").select(row_key().alias("key"), "text")
+    # Two texts within half the allowed distance of a pivot are within all of it from each other.
+    return _classify(docs, settings, core_similarity=(1 + settings.threshold) / 2 + _ROUNDING)
 
-    def build() -> DataFrame:
-        sketches = stored(_sketches(texts, settings), "sketches")
-        sets = stored(_distinct_sets(sketches), "shingle-sets")
-        depth = choose_depth(dict(sets.groupBy("probe_depth").count().collect()), settings)
-        leaves = stored(_accompanied_leaves(sets, depth, settings), "leaves")
-        blocks = stored(_blocks(leaves, sets, settings), "blocks")
-        summaries = stored(_verified(texts, _visits(blocks), settings), "links")
-        return _classes(sketches, sets, merge_link_summaries(summaries))
 
-    return materialize_result(docs.sparkSession, "jaccard-classes", build)
+def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The rows of :func:`jaccard_join` without ``n_links``, which is cheaper for loose crowds.
+
+    Texts that link with a pivot are in its class whether or not they link with each other.
+    """
+    return _classify(docs, settings, core_similarity=settings.threshold).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One document of each class of :func:`jaccard_join`, with all its columns."""
-    classes = jaccard_join(docs, settings)
+    classes = jaccard_classes(docs, settings)
     odd_ids = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id")
     doubted = stored(classes.where("NOT kept").select("doc_id").union(odd_ids), "doubted-ids")
     return keep_rows(docs, classes.where("kept"), doubted)
@@ -102,6 +106,24 @@ def choose_depth(probe_depths: Mapping[int, int], settings: JoinSettings) -> int
     return depth
 
 
+def _classify(docs: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """The join, taking all texts with ``core_similarity`` to one pivot as linked to each other."""
+    texts = corpus(docs).where("doc_id IS NOT NULL").select(row_key().alias("key"), "text")
+
+    def build() -> DataFrame:
+        sketches = stored(_sketches(texts, settings), "sketches")
+        sets = stored(_distinct_sets(sketches), "shingle-sets")
+        depth = choose_depth(dict(sets.groupBy("probe_depth").count().collect()), settings)
+        leaves = stored(_accompanied_leaves(sets, depth, settings), "leaves")
+        candidates = stored(_candidates(leaves, sets, settings), "candidates")
+        cores = _cores(texts, candidates, settings, core_similarity)
+        blocks = stored(_blocks(candidates, cores), "blocks")
+        summaries = _verified(texts, _visits(blocks), settings).union(_core_summaries(cores))
+        return _classes(sketches, sets, merge_link_summaries(stored(summaries, "links")))
+
+    return materialize_result(docs.sparkSession, "jaccard-classes", build)
+
+
 def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """One row per id. ``paths`` holds, for each tree, its number and then its labels."""
 
@@ -154,31 +176,83 @@ def _accompanied_leaves(sets: DataFrame, depth: int, settings: JoinSettings) ->
     return swept.select("id", F.xxhash64(F.substring("path", 1, prefix)).alias("node"))
 
 
-def _blocks(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate with its ``nodes`` and its ``block``.
+def _candidates(leaves: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each text that has neighbours, their common ``nodes``, and its ``share`` of a block.
 
-    Candidates whose least neighbour is the same share blocks, so a group of near copies is
-    shipped once rather than once for each tree.
+    ``home`` is its least neighbour, and ``company`` the number of leaves under those nodes.
     """
     nodes = leaves.groupBy("node").agg(F.min("id").alias("home"), F.count("*").alias("leaves"))
     # Spark splits a crowded key of a join only if no aggregation shares the join's stage.
     members = leaves.join(stored(nodes.where("leaves > 1"), "nodes"), "node")
     homes = members.groupBy("id").agg(
-        F.min("home").alias("home"), F.collect_list("node").alias("nodes")
+        F.min("home").alias("home"),
+        F.collect_list("node").alias("nodes"),
+        F.sum("leaves").alias("company"),
+    )
+    share = F.greatest(sets.n_shingles / settings.block_shingles, F.lit(1 / settings.block_rows))
+    return homes.join(sets.select("id", "key", "copies", share.alias("share")), "id")
+
+
+def _cores(
+    texts: DataFrame, candidates: DataFrame, settings: JoinSettings, similarity: float
+) -> DataFrame:
+    """The members of crowds that have ``similarity`` to their pivot, whose id names the ``core``.
+
+    The pivot is the member with the most company, so its labels are the most typical ones.
+    """
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in groups(batches, ["core", "part"]):
+            is_pivot = np.asarray(tile["id"]) == np.asarray(tile["core"])
+            sets = ShingleSets.of(tile["text"], settings.shingle_words)
+            reached = sets.similarities(np.arange(len(tile)), np.flatnonzero(is_pivot))[:, 0]
+            # Every part has a copy of the pivot, and only the first reports it.
+            is_member = np.where(is_pivot, np.asarray(tile["part"]) == 0, reached >= similarity)
+            yield tile.select(["id", "copies", "core"]).filter(is_member)
+
+    crowds = candidates.groupBy("home").agg(
+        F.ceil(F.sum("share")).alias("parts"),
+        F.max_by("id", F.struct("company", "id")).alias("core"),
     )
-    homes = stored(homes.join(sets.select("id", "key", "copies", "n_shingles"), "id"), "homes")
-    share = F.greatest(homes.n_shingles / settings.block_shingles, F.lit(1 / settings.block_rows))
+    crowds = stored(crowds.where("parts > 1"), "crowds")
+    if crowds.isEmpty():
+        return small_table(texts.sparkSession, [], _CORE_MEMBER)
+    parts = F.expr("IF(id = core, sequence(0, parts - 1), array(pmod(xxhash64(id), parts)))")
+    members = candidates.join(crowds, "home").withColumn("part", F.explode(parts))
+    members = stored(members.select("key", "id", "copies", "core", "part"), "crowd-members")
+    return stored(_tiles(texts, members, "core", "part").mapInArrow(measure, _CORE_MEMBER), "cores")
+
+
+def _core_summaries(cores: DataFrame) -> DataFrame:
+    """The link summary of every core: each member links with all the others."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    members = cores.join(stored(totals, "core-totals"), "core")
+    return members.selectExpr("id", "total - copies AS n_links", "root")
+
+
+def _blocks(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each candidate with its ``nodes``, its ``block`` and, if it is in one, its ``core``.
+
+    Candidates with the same home share blocks, so a group of near copies is shipped once rather
+    than once for each tree. A core has blocks of its own.
+    """
+    rows = candidates.join(cores.select("id", "core"), "id", "left")
+    rows = rows.withColumn("group", F.xxhash64("home", F.isnull("core")))
     # A group of only a few blocks is cut finer, so that it too keeps many tasks busy.
-    needed = F.ceil(F.greatest(F.sum(share), F.least(4 * F.sum(share), F.lit(16))))
-    parts = stored(homes.groupBy("home").agg(needed.alias("parts")), "parts")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts")))
-    return homes.join(parts, "home").select("key", "copies", "nodes", block.alias("block"))
+    needed = F.ceil(F.greatest(F.sum("share"), F.least(4 * F.sum("share"), F.lit(16))))
+    parts = stored(rows.groupBy("group").agg(needed.alias("parts")), "parts")
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("block")
+    return rows.join(parts, "group").select("key", "copies", "nodes", "group", "core", block)
 
 
 def _visits(blocks: DataFrame) -> DataFrame:
-    """Each candidate with every block (``other``) that has a leaf under one of its nodes."""
-    present = blocks.select(F.explode("nodes").alias("node"), "block").distinct()
-    meetings = present.join(present.toDF("node", "other"), "node").groupBy("block", "other")
+    """Each candidate with every block (``other``) outside its core that shares one of its nodes."""
+    present = blocks.select(F.explode("nodes").alias("node"), "group", "core", "block").distinct()
+    others = present.selectExpr("node", "`group` AS other_group", "block AS other")
+    # Blocks meet whole groups first, so the pairs of one core's blocks are never formed.
+    meetings = present.join(others.drop("other").distinct(), "node")
+    meetings = meetings.where("core IS NULL OR `group` != other_group")
+    meetings = meetings.join(others, ["node", "other_group"]).groupBy("block", "other")
     meetings = meetings.agg(F.collect_list("node").alias("shared"))
     visits = blocks.join(meetings, "block").where(F.arrays_overlap("nodes", "shared"))
     return stored(visits.select("key", "copies", "block", "other"), "visits")
@@ -191,17 +265,23 @@ def _verified(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> Da
         summaries = (_compare_tile(tile, settings) for tile in groups(batches, ["low", "high"]))
         yield from chunks(summaries, 2**12)
 
-    wanted, _ = split_by_ids(texts, "key.doc_id", visits.select("key.doc_id"))
-    tiles = wanted.dropDuplicates(["key"]).join(visits, "key").select(
+    places = visits.select(
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
         F.col("key.doc_id").alias("id"),
+        "key",
         "block",
         "copies",
-        "text",
     )
-    tiles = tiles.repartitionByRange(shuffle_partitions(tiles), "low", "high")
-    return tiles.sortWithinPartitions("low", "high", "id").mapInArrow(compare, LINK_SUMMARY)
+    return _tiles(texts, places, "low", "high").mapInArrow(compare, LINK_SUMMARY)
+
+
+def _tiles(texts: DataFrame, places: DataFrame, *tile: str) -> DataFrame:
+    """``places`` with the text of each ``key``, a tile's rows together and in order of ``id``."""
+    wanted, _ = split_by_ids(texts, "key.doc_id", places.select("id"))
+    tiles = wanted.dropDuplicates(["key"]).join(places, "key").drop("key")
+    tiles = tiles.repartitionByRange(shuffle_partitions(tiles), *tile)
+    return tiles.sortWithinPartitions(*tile, "id")
 
 
 def _compare_tile(tile: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatch:

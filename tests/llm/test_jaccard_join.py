@@ -5,7 +5,8 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from hazecast.llm.jaccard_join import JoinSettings, choose_depth, jaccard_join
+from hazecast.llm import jaccard_join as join_module
+from hazecast.llm.jaccard_join import JoinSettings, choose_depth, jaccard_classes, jaccard_join
 from hazecast.llm.minhash import ShingleSets
 from tests.llm.corpora import by_id, documents, graph_summary, prose, words
 
@@ -33,23 +34,60 @@ def corpus() -> list[str | None]:
     ]
 
 
-@pytest.mark.parametrize("block_rows", [512, 16], ids=["whole groups", "split groups"])
-def test_links_and_classes_equal_those_of_all_pairs(spark, block_rows):
-    rows = [(1000 - 7 * n, text) for n, text in enumerate(corpus())]
+def by_all_pairs(rows: list[tuple]) -> dict:
+    """Each id's number of links and its class."""
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     links = [
         (first, second)
         for (first, a), (second, b) in combinations(sets.items(), 2)
         if (common := len(a & b)) and 5 * common >= 4 * (len(a) + len(b) - common)
     ]
+    return graph_summary(sets, links)
+
+
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each join sends to be compared pair by pair."""
+    counts, verified = [], join_module._verified
+
+    def counted(texts, visits, settings):
+        counts.append(visits.count())
+        return verified(texts, visits, settings)
+
+    monkeypatch.setattr(join_module, "_verified", counted)
+    return counts
+
+
+@pytest.mark.parametrize("block_rows", [512, 16], ids=["whole groups", "split groups"])
+def test_links_and_classes_equal_those_of_all_pairs(spark, block_rows):
+    rows = [(1000 - 7 * n, text) for n, text in enumerate(corpus())]
     repeated = [*rows, *rows[4:20], (None, rows[12][1])]
     found = by_id(jaccard_join(documents(spark, repeated), JoinSettings(block_rows=block_rows)))
-    assert {
-        k: (row.n_links, row.class_id) for k, row in found.items()
-    } == graph_summary(sets, links)
+    assert {k: (row.n_links, row.class_id) for k, row in found.items()} == by_all_pairs(rows)
     assert all(row.kept == (row.doc_id == row.class_id) for row in found.values())
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, shipped):
+    page = words(100, 1)
+    stranger, fringe = edited(page, 20, 50, 80), edited(page, 20, 50)
+    crowd = [f"{' '.join(page)} serial{n % 380}" for n in range(400)]
+    rows = list(enumerate([stranger, fringe, *crowd]))
+    found = by_id(jaccard_join(documents(spark, rows), JoinSettings(block_rows=16)))
+    assert {k: (row.n_links, row.class_id) for k, row in found.items()} == by_all_pairs(rows)
+    assert shipped[0] < 3 * len(rows)
+
+
+def test_a_loose_crowd_is_classed_without_comparing_its_pairs(spark, shipped):
+    page = words(100, 1)
+    crowd = [edited(page, n % 100, n * 37 // 100) for n in range(250)]
+    chain = [edited(page, 50, 18, 70), edited(page, 50, 18, 70, 90)]
+    rows = list(enumerate([*crowd, " ".join(page), *chain, edited(page, *range(9, 99, 15))]))
+    found = by_id(jaccard_classes(documents(spark, rows), JoinSettings(block_rows=16)))
+    expected = {doc_id: class_id for doc_id, (_, class_id) in by_all_pairs(rows).items()}
+    assert {doc_id: row.class_id for doc_id, row in found.items()} == expected
+    assert len(set(expected.values())) == 2 and shipped[0] < 3 * len(rows)
+
+
 def test_prefixes_shorten_until_the_measured_recall_is_enough():
     settings = JoinSettings()
     assert choose_depth({}, settings) == choose_depth({8: 900, 5: 100}, settings) == 5
