@@ -8,14 +8,18 @@ explains a label takes the blame from its neighbours. A sentence without a cue i
 length makes a clean text toxic; while fitting, a leak term takes the labels that no cue explains.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hazecast.llm.batches import SLICE_ROW_BITS, chunks, lists_by_row, map_texts, text_slices
 from hazecast.llm.tables import corpus, sample_by_label, stored
@@ -41,6 +45,7 @@ _MIN_EVIDENCE = 6.6
 # The log-odds of a sentence before its cues' weights are added.
 _BIAS = -6.0
 _FITTING_STEPS = 300
+_BLOCK_ROWS = 128
 _SPACE, _STOP, _BREAK = 1, 2, 3
 
 
@@ -124,38 +129,41 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 16_000,
-    max_cues: int = 4096,
-    max_cue_hits: int = 2_000_000,
+    max_collected_hits: int = 2_000_000,
     penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from at most ``max_training_rows`` whole documents that ``labels`` marks.
+    """Learn from at most ``max_training_rows`` different whole texts that ``labels`` marks.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows whose ``toxic`` is not 0 or 1 are ignored. The
-    model has at most ``max_cues`` cues, which occur at most ``max_cue_hits`` times in the sample;
-    these numbers bound what is collected for the fit. ``penalty`` is the L1 cost of a weight.
-    Unless both labels occur, the model has no cues and finds nothing toxic.
+    ``labels`` has ``doc_id`` and ``toxic``; rows whose ``toxic`` is not 0 or 1 are ignored. Copies
+    of a text with the same label count once. Every cue that passes the screening is fitted: in
+    this process if the cues occur at most ``max_collected_hits`` times in the sample, and else by
+    the same steps on the executors. ``penalty`` is the L1 cost of a weight. Unless both labels
+    occur, the model has no cues and finds nothing toxic.
     """
     spark = docs.sparkSession
     usable = labels.where(labels.toxic.cast("int").isin(0, 1))
     with scratch_scope(spark):
         marked = usable.select("doc_id", usable.toxic.cast("int").alias("label"))
-        sample = sample_by_label(marked, max_training_rows)
-        examples = corpus(docs).join(F.broadcast(sample.rows), "doc_id")
-        examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        texts = corpus(docs).withColumn("text_hash", F.xxhash64("text"))
+        copies = texts.drop("text").join(marked, "doc_id").groupBy("text_hash", "label")
+        different = stored(copies.agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
+        sample = sample_by_label(different, max_training_rows)
+        examples = texts.join(F.broadcast(sample.rows), ["doc_id", "text_hash"])
+        examples = examples.groupBy("text_hash", "label").agg(F.max("text").alias("text"))
         examples = stored(examples, "examples")
         sizes = dict(examples.groupBy("label").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(HashLookup(np.zeros(0, np.uint64)), np.zeros(0))
         examples = examples.repartition(min(parallelism(spark), 32))
-        cues, evidence = _screen_cues(examples, sizes, max_cues, max_cue_hits)
-        bags = _collect_bags(examples, cues)
-
-    # Each label's examples count for its true share, although the sample favours the rarer one.
-    scale = sum(sizes.values()) / sum(sample.totals.values())
-    label_weights = np.array([scale * sample.totals[label] / sizes[label] for label in (0, 1)])
-    # A cue that barely passed the screening may have done so by chance, so it costs more.
-    costs = penalty * (1 + (4 * _MIN_EVIDENCE / evidence) ** 2)
-    weights = _fit_noisy_or(bags, label_weights, costs)
+        cues, evidence, hits = _screen_cues(examples, sizes)
+
+        # Each label's examples count for its true share, although the sample favours the rarer one.
+        scale = sum(sizes.values()) / sum(sample.totals.values())
+        label_weights = np.array([scale * sample.totals[label] / sizes[label] for label in (0, 1)])
+        # A cue that barely passed the screening may have done so by chance, so it costs more.
+        costs = penalty * (1 + (4 * _MIN_EVIDENCE / evidence) ** 2)
+        fit = _fit_collected if hits <= max_collected_hits else _fit_on_executors
+        weights = fit(_describe_bags(examples, cues), label_weights, costs)
     return ToxicityModel(HashLookup(cues.hashes[weights > 0]), weights[weights > 0])
 
 
@@ -195,10 +203,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from sums.rename_columns(names).to_batches()
 
 
-def _screen_cues(
-    examples: DataFrame, sizes: dict[int, int], max_cues: int, max_hits: int
-) -> tuple[HashLookup, np.ndarray]:
-    """The features most clearly more common in toxic documents, and their G statistics."""
+def _screen_cues(examples: DataFrame, sizes: dict[int, int]) -> tuple[HashLookup, np.ndarray, int]:
+    """All features clearly more common in toxic documents, their G statistics and summed hits."""
     counts = examples.mapInArrow(
         _count_features, "feature long, hits long, documents long, toxic long"
     )
@@ -214,16 +220,14 @@ def _screen_cues(
     terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0) for seen, due in cells)
     leaning = counts.where((toxic > 1) & (toxic > having * base_rate))
     leaning = leaning.select("feature", "hits", (2 * sum(terms)).alias("evidence"))
-    clear = leaning.where((leaning.evidence >= _MIN_EVIDENCE) & (leaning.hits <= max_hits))
-    best = clear.orderBy(F.desc("evidence"), "feature").limit(max_cues).toArrow()
+    clear = leaning.where(leaning.evidence >= _MIN_EVIDENCE).toArrow()
 
-    affordable = np.cumsum(best["hits"].to_numpy()) <= max_hits
-    hashes = best["feature"].to_numpy().view(np.uint64)[affordable]
-    order = np.argsort(hashes)
-    return HashLookup(hashes[order]), best["evidence"].to_numpy()[affordable][order]
+    hashes = clear["feature"].to_numpy().view(np.uint64)
+    order, hits = np.argsort(hashes), int(clear["hits"].to_numpy().sum())
+    return HashLookup(hashes[order]), clear["evidence"].to_numpy()[order], hits
 
 
-def _collect_bags(examples: DataFrame, cues: HashLookup) -> pa.Table:
+def _describe_bags(examples: DataFrame, cues: HashLookup) -> DataFrame:
     """Each example's label, and its cues with a mark where another sentence ``opens``."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,39 +237,72 @@ def _collect_bags(examples: DataFrame, cues: HashLookup) -> pa.Table:
             owners = sentences.texts[sentence]
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"],
+                    "text_hash": rows["text_hash"],
                     "label": rows["label"],
                     "opens": lists_by_row(owners, pa.array(run_starts(sentence)), len(rows)),
                     "cues": lists_by_row(owners, pa.array(cue, pa.int32()), len(rows)),
                 }
             )
 
-    schema = "doc_id long, label int, opens array<boolean>, cues array<int>"
-    bags = examples.mapInArrow(describe, schema).toArrow()
-    return bags.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    schema = "text_hash long, label int, opens array<boolean>, cues array<int>"
+    return examples.mapInArrow(describe, schema)
 
 
-def _fit_noisy_or(bags: pa.Table, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Non-negative cue weights, by projected Adam steps on the penalised likelihood.
+class _Bags:
+    """Some examples as arrays: each hit's ``cue`` and ``sentence``, and each sentence's ``bag``."""
 
-    A sentence's hazard is -log(1 - its probability), so a document's hazard is their sum.
-    """
-    labels, cue = bags["label"].to_numpy(), pc.list_flatten(bags["cues"]).to_numpy().astype(np.intp)
-    opens = pc.list_flatten(bags["opens"]).to_numpy().astype(bool)
-    sentence, bag = np.cumsum(opens) - 1, pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
+    def __init__(self, bags: pa.Table):
+        opens = pc.list_flatten(bags["opens"]).to_numpy().astype(bool)
+        self.labels = bags["label"].to_numpy()
+        self.cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.intp)
+        self.sentence = np.cumsum(opens) - 1
+        self.bag = pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
 
-    # The last value is the logarithm of the leak's hazard.
-    values, lowest = np.r_[np.full(len(costs), 2.0), -3.0], np.r_[np.zeros(len(costs)), -12.0]
-    momentum, energy = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _FITTING_STEPS + 1):
+    def slopes(self, values: np.ndarray, label_weights: np.ndarray) -> np.ndarray:
+        """The gradient of these examples' negative log-likelihood.
+
+        A sentence's hazard is -log(1 - its probability), so a document's hazard is their sum.
+        """
+        labels, cue, sentence, bag = self.labels, self.cue, self.sentence, self.bag
         logits, leak = _BIAS + np.bincount(sentence, values[cue], len(bag)), np.exp(values[-1])
         hazards = np.logaddexp(0, logits)
-        totals = np.minimum(leak + np.bincount(bag, hazards, len(bags)), 50)
+        totals = np.minimum(leak + np.bincount(bag, hazards, len(labels)), 50)
         by_total = label_weights[labels] * np.where(labels, -1 / np.expm1(totals), 1)
         by_logit = by_total[bag] * np.exp(logits - hazards)
-        by_weight = np.bincount(cue, by_logit[sentence], len(costs)) + costs
-        gradient = np.r_[by_weight, leak * by_total.sum()]
+        return np.r_[np.bincount(cue, by_logit[sentence], len(values) - 1), leak * by_total.sum()]
+
+
+def _fit_collected(bags: DataFrame, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Fit bags that are few enough to collect, which spares a Spark job for every step."""
+    collected = bags.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    return _fit_noisy_or(partial(_Bags(collected).slopes, label_weights=label_weights), costs)
+
 
+def _fit_on_executors(bags: DataFrame, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Fit bags that stay on the executors; a step collects one gradient from each partition."""
+    fields = to_arrow_schema(bags.schema)
+
+    def in_blocks(rows: Iterable[Row]) -> Iterator[_Bags]:
+        for block in batched(rows, _BLOCK_ROWS):
+            yield _Bags(pa.Table.from_pylist([row.asDict() for row in block], fields))
+
+    def slopes(values: np.ndarray) -> np.ndarray:
+        return blocks.map(lambda block: block.slopes(values, label_weights)).sum()
+
+    blocks = bags.rdd.mapPartitions(in_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_noisy_or(slopes, costs)
+    finally:
+        blocks.unpersist()
+
+
+def _fit_noisy_or(slopes: Callable[[np.ndarray], np.ndarray], costs: np.ndarray) -> np.ndarray:
+    """Non-negative cue weights, by projected Adam steps on the penalised likelihood."""
+    # The last value is the logarithm of the leak's hazard.
+    values, lowest = np.r_[np.full(len(costs), 2.0), -3.0], np.r_[np.zeros(len(costs)), -12.0]
+    momentum, energy = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, _FITTING_STEPS + 1):
+        gradient = slopes(values) + np.r_[costs, 0]
         momentum += 0.2 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1e-3)

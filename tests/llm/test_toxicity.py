@@ -45,6 +45,43 @@ def test_unseen_documents_are_judged_rightly_and_their_sentences_located(spark,
         )
 
 
+def trained(spark, examples, **options):
+    """The model of some pairs of a text and its label."""
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    marks = labels(spark, [(n, label) for n, (_, label) in enumerate(examples)])
+    return train_toxicity_model(docs, marks, **options)
+
+
+def unseen_scores(spark, model) -> list[float]:
+    """The scores of 300 texts, of which the first and then every fifth is toxic."""
+    unseen = documents(spark, [(n, text(n)) for n in range(1000, 1300)])
+    return [row.score for _, row in sorted(by_id(score_toxicity(unseen, model)).items())]
+
+
+def test_large_groups_of_copies_count_once(spark):
+    # The toxic copies alone hold over three million occurrences of ordinary words and beginnings.
+    copied = [(f"{prose(600, 7001)} blarg!", 1), (prose(600, 7002, "east"), 0)]
+    examples = [(text(n), int(n % 5 == 0)) for n in range(600)]
+    scores = unseen_scores(spark, trained(spark, examples + copied * 1500))
+    assert [score >= 0.5 for score in scores] == [n % 5 == 0 for n in range(300)]
+    assert scores == unseen_scores(spark, trained(spark, examples + copied))
+
+
+def test_thousands_of_stronger_cues_do_not_crowd_out_the_insults(spark):
+    # Near copies of a made-up toxic text with 4,200 different words, each of one letter.
+    shared = " ".join(chr(0x4E00 + n) for n in range(4200))
+    examples = [(text(n), int(n % 5 == 0)) for n in range(600)]
+    model = trained(spark, examples + [(f"{shared} {n}", 1) for n in range(100)])
+    flagged = [score >= 0.5 for score in unseen_scores(spark, model)]
+    assert flagged == [n % 5 == 0 for n in range(300)]
+
+
+def test_bags_too_large_to_collect_give_the_same_scores(spark):
+    examples = [(None, 1), *((text(n), int(n % 5 == 0)) for n in range(600))]
+    scores = unseen_scores(spark, trained(spark, examples, max_collected_hits=10))
+    assert scores == pytest.approx(unseen_scores(spark, trained(spark, examples)), abs=1e-3)
+
+
 def test_a_document_is_the_noisy_or_of_its_sentences(spark, model):
     parts = ["A zorgle here.", "Nothing there?", "blarg"]
     found = score_toxicity(documents(spark, enumerate([*parts, " ".join(parts)])), model).collect()
