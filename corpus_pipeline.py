@@ -36,9 +36,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens in the target proportions, without bringing copies back."""
+    """Draw as many tokens as the target proportions allow, without bringing copies back."""
     labels = load(spark, sf_dir, "labels")
-    return resample(docs, domain_mixture(docs, labels, token_share=0.5, max_rate=1.0))
+    return resample(docs, domain_mixture(docs, labels, token_share=None, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ meet the targets; every step is one aggregation, and only a few numbers per doma
 Tokens are the words between white space.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.tables import corpus, sample_by_label, split_by_ids, stored, uniform
 
+log = logging.getLogger(__name__)
+
 WORD_SLOTS = 2**16
 MAX_DOMAINS = 100
 
@@ -41,11 +44,13 @@ class Mixture:
 
     ``rates`` has ``doc_id``, ``n_tokens``, ``posteriors`` (a map by domain), ``rate`` and
     ``copies``: the rate rounded up or down by a draw that depends only on the id and the seed.
+    ``missed`` has the expected less the target tokens of each domain that is out of tolerance.
     """
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
+    missed: dict[str, float]
 
 
 def train_domain_classifier(
@@ -106,7 +111,7 @@ def fit_mixture(
     memberships: DataFrame,
     domains: Sequence[str],
     weights: Mapping[str, float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
     max_steps: int = 60,
@@ -114,22 +119,30 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` to the rows of :func:`domain_posteriors`.
 
-    The targets divide ``token_share`` of all tokens by ``weights``. A domain without a weight
-    gets none, weights of unknown domains are ignored, and if none is left the corpus keeps its
-    proportions. The squared errors are divided by their domain's size, which makes 1 a safe step.
-    Fitting ends when every domain is within ``tolerance`` of the budget, when the error stops
-    falling, or after ``max_steps``; compare the result's tokens to see whether the targets were
-    within reach. Documents without tokens get rate 0, and an empty table gives no rows.
+    The targets divide ``token_share`` of all tokens by ``weights``; with None, as many tokens as
+    the scarcest domain allows at ``max_rate``. A domain without a weight gets none, the weights of
+    domains without tokens go to the others, and if none is left the corpus keeps its proportions.
+    The squared errors are divided by their domain's size, which makes 1 a safe step. Fitting ends
+    when every domain is within ``tolerance`` of the budget, when the error stops falling, or after
+    ``max_steps``. Missed targets and wanted domains without tokens are logged as warnings.
+    Documents without tokens get rate 0, and an empty table gives no rows.
     """
-    if min(token_share, max_rate) <= 0 or any(weight < 0 for weight in weights.values()):
+    if token_share is None and math.isinf(max_rate):
+        raise ValueError("without a token_share, max_rate must be finite")
+    limits = [max_rate] if token_share is None else [token_share, max_rate]
+    if min(limits) <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("token_share and max_rate must be positive and weights not negative")
-    start = float(min(token_share, max_rate))
-    rows = stored(memberships, "memberships").withColumn("rate", F.lit(start))
+    rows = stored(memberships, "memberships")
     [sizes] = _domain_tokens(rows, [F.lit(1.0)], len(domains))
-    budget = token_share * sum(sizes)
     wanted = [weights.get(domain, 0.0) if size else 0.0 for domain, size in zip(domains, sizes)]
     wanted = wanted if any(wanted) else sizes
-    targets = [budget * weight / (sum(wanted) or 1) for weight in wanted]
+    shares = [weight / (sum(wanted) or 1) for weight in wanted]
+    if token_share is None:
+        supplies = (size / sum(sizes) / share for size, share in zip(sizes, shares) if share)
+        token_share = max_rate * min(supplies, default=1.0)
+    budget, start = token_share * sum(sizes), float(min(token_share, max_rate))
+    targets = [budget * share for share in shares]
+    rows = rows.withColumn("rate", F.lit(start))
 
     def residuals(totals: list[float]) -> list[float]:
         return [(total - goal) / (size or 1) for total, goal, size in zip(totals, targets, sizes)]
@@ -163,7 +176,15 @@ def fit_mixture(
         rate.alias("rate"),
         F.floor(rate + uniform(F.lit(seed), "doc_id")).cast("int").alias("copies"),
     )
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, totals)))
+    present = {domain for domain, size in zip(domains, sizes) if size}
+    if absent := [domain for domain, weight in weights.items() if weight and domain not in present]:
+        log.warning("the mixture lacks %s: no tokens were found", ", ".join(absent))
+    missed = {}
+    for domain, total, goal in zip(domains, totals, targets):
+        if abs(total - goal) > tolerance * budget:
+            missed[domain] = total - goal
+            log.warning("%s misses its target: %.0f tokens instead of %.0f", domain, total, goal)
+    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, totals)), missed)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:

@@ -1,5 +1,6 @@
 """Named queries that apply each corpus operator to a whole table of a data folder."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,7 +75,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, and its rate in a mixture as large as the corpus."""
     docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
-    return domain_mixture(docs, labels, token_share=1.0, max_rate=4.0).rates
+    return domain_mixture(docs, labels, token_share=1.0, max_rate=math.inf).rates
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixture(
-    docs: DataFrame, labels: DataFrame, token_share: float, max_rate: float
+    docs: DataFrame, labels: DataFrame, token_share: float | None, max_rate: float
 ) -> Mixture:
     """Mix ``docs`` to ``DOMAIN_WEIGHTS``, learning the domains from those rated in ``labels``."""
     rated = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")

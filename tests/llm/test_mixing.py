@@ -79,6 +79,18 @@ def test_unreachable_targets_give_the_least_squares_compromise(memberships):
     assert errors[0] == pytest.approx(errors[1], rel=0.01)
 
 
+def test_missed_targets_and_absent_domains_are_reported(spark, caplog):
+    rows = small_table(spark, [(1, 10, [1.0, 0.0, 0.0]), (2, 90, [0.0, 1.0, 0.0])], MEMBERSHIPS)
+    assert fit_mixture(rows, DOMAINS, {"east": 1, "north": 1}, max_rate=np.inf).missed == {}
+    assert caplog.messages == []
+    mixture = fit_mixture(rows, DOMAINS, dict.fromkeys(DOMAINS, 1), max_rate=2)
+    assert mixture.missed == pytest.approx({"east": -30})
+    assert caplog.messages == [
+        "the mixture lacks south: no tokens were found",
+        "east misses its target: 20 tokens instead of 50",
+    ]
+
+
 def test_without_labels_the_corpus_keeps_its_proportions(spark):
     docs = documents(spark, [(1, "a b", None), (2, None, None)], "domain string")
     classifier = train_domain_classifier(docs, docs)

@@ -77,6 +77,28 @@ def test_no_model_learns_from_held_out_documents(spark, tmp_path):
     assert queries.document_languages(spark, folder).where("lang_pred != 'north'").isEmpty()
 
 
+def two_languages(spark, tmp_path, english: int, german: int):
+    """Equally long, well rated documents, the English ones first, and their data folder."""
+    kinds = [("north", "en")] * english + [("east", "de")] * german
+    rows = [(n, prose(100, n, kind), lang, None, None) for n, (kind, lang) in enumerate(kinds)]
+    docs = documents(spark, rows, DOCUMENT_FIELDS)
+    labels = small_table(spark, [(n, 1, 0) for n in range(len(rows))], LABELS)
+    return docs, data_folder(tmp_path, documents=docs, labels=labels)
+
+
+@pytest.mark.parametrize("german, spread", [(100, 0), (20, 12)])
+def test_the_pipeline_draws_all_that_the_weights_allow(spark, tmp_path, german, spread):
+    docs, folder = two_languages(spark, tmp_path, 200, german)
+    drawn = Counter(row.lang for row in corpus_pipeline.mix_sources(spark, docs, folder).collect())
+    assert drawn == {"de": german, "en": pytest.approx(2 * german, abs=spread)}
+
+
+def test_a_scarce_domain_s_rate_rises_until_it_has_its_weight(spark, tmp_path):
+    _, folder = two_languages(spark, tmp_path, 290, 10)
+    rates = [row.rate for row in queries.mixing_rates(spark, folder).orderBy("doc_id").collect()]
+    assert rates == pytest.approx([200 / 290] * 290 + [10] * 10, rel=0.01)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     languages = {"en": "north", "de": "south"}
     names = ["en"] * 240 + ["de"] * 60
@@ -102,7 +124,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     dropped = [set(before - after) for before, after in zip(inputs, inputs[1:])]
     assert dropped[:3] == [{300, 301}, {0, 1}, {303, None}]
     mixed = inputs[-1]
-    assert max(mixed.values()) == 1 and 130 < len(mixed) < 170
+    assert max(mixed.values()) == 1 and 160 < len(mixed) < 200
+    assert set(range(240, 300)) <= set(mixed)
     assert sum(
         240 <= doc_id < 300 for doc_id in mixed
     ) / len(mixed) == pytest.approx(1 / 3, abs=0.06)
