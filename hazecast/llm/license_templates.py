@@ -1,11 +1,17 @@
 """The wordings by which common licences are recognised."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. Words in [brackets] tell it from its kin and must all match."""
+    """One wording of a licence. Words in [brackets] tell it from its kin and must all match.
+
+    In a wording so long that it is aligned in passages, they must also stand side by side.
+    """
 
     license: str
     name: str
@@ -112,6 +118,75 @@ _NOTICES = {
     **{spdx: _GNU_NOTICE.format(*title) for spdx, title in _GNU_TITLES.items()},
 }
 
+# What follows the notice in the licences that are short.
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_ENDINGS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": (
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ),
+    "MIT": _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS"),
+    "Unlicense": (
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law. "
+        f"{_NO_WARRANTY.format('AUTHORS')}"
+    ),
+}
+
+# The long licences in license_texts/, each with a phrase that tells it from its kin.
+_MARKS = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC-BY-SA-4.0": "are Attribution and ShareAlike",
+    "CC0-1.0": "associating CC0 with a Work",
+    "GPL-2.0": "under the terms of this General Public License",
+    "GPL-3.0": "refers to version 3 of the GNU General Public License",
+    "LGPL-2.1": "under the terms of this Lesser General Public License",
+    "LGPL-3.0": "refers to version 3 of the GNU Lesser General Public License",
+    "MPL-2.0": "Mozilla Foundation is the license steward",
+}
+# The part of a published text that is often copied without the advice around it.
+_TERMS = re.compile(
+    r"\A.*END OF TERMS AND CONDITIONS|Creative Commons Attribution.*jurisdiction or authority",
+    re.DOTALL,
+)
+
+
+def _long_templates(spdx: str, mark: str) -> Iterator[Template]:
+    """A long licence as published, and its terms alone if they come with advice on using them."""
+    text = files("hazecast.llm").joinpath("license_texts", f"{spdx}.txt").read_text("utf-8")
+    text = text.replace("[", "(").replace("]", ")").strip().rstrip(">.!")
+    text = re.sub(r"\s+".join(map(re.escape, mark.split())), r"[\g<0>]", text, count=1)
+    yield Template(spdx, "text", text)
+    if terms := _TERMS.search(text):
+        yield Template(spdx, "terms", terms[0])
+
+
 COMMON_LICENSES = (
     *(Template(spdx, "notice", text) for spdx, text in _NOTICES.items()),
     *(
@@ -121,4 +196,6 @@ COMMON_LICENSES = (
         for opening in _OPENINGS
     ),
     *(Template(spdx, "tag", f"[SPDX-License-Identifier: {spdx}]") for spdx in _NAMES),
+    *(Template(spdx, "text", f"{_NOTICES[spdx]} {ending}") for spdx, ending in _ENDINGS.items()),
+    *(template for spdx, mark in _MARKS.items() for template in _long_templates(spdx, mark)),
 )

@@ -4,13 +4,15 @@ Templates are reduced by winnowing to a few fingerprints of word trigrams, kept
 index that every task gets. All trigrams of a document are looked up in it. Hits that agree on
 where a template would start nominate it there, and a local alignment within a band around that
 diagonal measures how much of the template is present. Case, punctuation and layout do not matter.
+A long template is aligned in passages, which are then chained, so that a missing or added paragraph
+does not push the rest out of the band.
 """
 
 import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +48,8 @@ _MATCH = pa.struct(
 )
 # A place is aligned if it holds this share of a template's fingerprints.
 _MIN_VOTES = 0.1
+# A template of more words than the first number is cut into passages of about the second.
+_LONG_WORDS, _PASSAGE_WORDS = 256, 32
 
 
 class Alignment(NamedTuple):
@@ -112,18 +116,58 @@ def _grams(words: np.ndarray) -> np.ndarray:
 
 
 class _Pattern:
-    """A template as word hashes, with its fingerprints and the width of its band."""
+    """A template or its passage from ``offset``, with its fingerprints and its band's width."""
+
+    def __init__(self, hashes: np.ndarray, required: np.ndarray, offset: int):
+        self.words, self.required, self.offset = hashes.tolist(), required.tolist(), offset
+        self.band = int(np.clip(len(self.words) // 4, 2, 32))
+        # One changed word could break all of a short template's fingerprints, so it keeps more.
+        grams, window = _grams(hashes), int(np.clip(len(self.words) // 6, 1, 4))
+        self.fingerprints = [(int(grams[place]), int(place)) for place in winnow(grams, window)]
+
+
+class _Wording:
+    """A template as word hashes: its ``passages``, and the ``phrases`` that must be unbroken."""
 
     def __init__(self, template: Template):
         words = Words(Characters(pa.array(re.split(r"[\[\]]", template.text))), letters_and_digits)
         if len(words.hashes) < GRAM_WORDS:
             raise ValueError(f"a template needs {GRAM_WORDS} words: {template.text!r}")
-        self.template, self.words = template, words.hashes.tolist()
-        self.required = (words.texts_of(np.arange(len(self.words))) % 2 == 1).tolist()
-        self.band = int(np.clip(len(self.words) // 4, 2, 32))
-        # One changed word could break all of a short template's fingerprints, so it keeps more.
-        grams, window = _grams(words.hashes), int(np.clip(len(self.words) // 6, 1, 4))
-        self.fingerprints = [(int(grams[place]), int(place)) for place in winnow(grams, window)]
+        self.template, self.length = template, len(words.hashes)
+        required = words.texts_of(np.arange(self.length)) % 2 == 1
+        self.required = int(required.sum())
+        count = self.length // _PASSAGE_WORDS if self.length > _LONG_WORDS else 1
+        self.passages = [
+            _Pattern(words.hashes[start:stop], required[start:stop], start)
+            for start, stop in pairwise(self.length * n // count for n in range(count + 1))
+        ]
+        self.phrases = np.split(words.hashes, words.bounds[1:-1])[1::2] if count > 1 else []
+
+    def chained(self, found: list[tuple[_Pattern, Alignment]]) -> list[Alignment]:
+        """For each aligned passage, the best alignment of the template that ends with it."""
+        if len(self.passages) == 1:
+            return [alignment for _, alignment in found]
+        chains = []
+        for passage, own in sorted(found, key=lambda pair: pair[1].stop):
+            best = own
+            for end, chain in reversed(chains):
+                if own.start - chain.stop > self.length:
+                    break
+                if end <= passage.offset and chain.start < own.start:
+                    matched = own.matched - max(chain.stop - own.start, 0)
+                    gap = max(own.start - chain.stop, passage.offset - end)
+                    score = chain.score + own.score - gap - 2 * (own.matched - matched)
+                    counts = chain.matched + matched, chain.required + own.required
+                    best = max(best, Alignment(score, *counts, chain.start, own.stop))
+            chains.append((passage.offset + len(passage.words), best))
+        return [chain for _, chain in chains]
+
+    def is_marked(self, alignment: Alignment, words: Words) -> bool:
+        """Whether an alignment has the words that tell the template from its kin."""
+        if alignment.required < self.required:
+            return False
+        covered = words.hashes[alignment.start : alignment.stop].tobytes()
+        return all(phrase.tobytes() in covered for phrase in self.phrases)
 
 
 class TemplateIndex:
@@ -132,11 +176,12 @@ class TemplateIndex:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-        self._patterns, self._min_coverage = list(map(_Pattern, templates)), min_coverage
+        self._wordings, self._min_coverage = list(map(_Wording, templates)), min_coverage
         postings = defaultdict(list)
-        for number, pattern in enumerate(self._patterns):
-            for fingerprint, place in pattern.fingerprints:
-                postings[fingerprint].append((number, place))
+        for number, wording in enumerate(self._wordings):
+            for pattern in wording.passages:
+                for fingerprint, place in pattern.fingerprints:
+                    postings[fingerprint].append((number, pattern, place))
         self._lookup = HashLookup(np.array(sorted(postings), np.uint64))
         self._postings = [postings[fingerprint] for fingerprint in sorted(postings)]
 
@@ -145,12 +190,13 @@ class TemplateIndex:
         characters = Characters(texts)
         words = Words(characters, letters_and_digits)
         found = defaultdict(list)
-        for text, number, diagonal in self._candidates(words):
-            pattern = self._patterns[number]
-            alignment = _align_near(pattern, words, text, diagonal)
-            coverage = alignment.matched / len(pattern.words)
-            if coverage >= self._min_coverage and alignment.required == sum(pattern.required):
-                found[text].append((-alignment.score, -coverage, number, alignment))
+        for text, number, places in self._candidates(words):
+            wording = self._wordings[number]
+            aligned = [(pattern, _align_near(pattern, words, text, at)) for pattern, at in places]
+            for alignment in wording.chained([pair for pair in aligned if pair[1].matched]):
+                coverage = alignment.matched / wording.length
+                if coverage >= self._min_coverage and wording.is_marked(alignment, words):
+                    found[text].append((-alignment.score, -coverage, number, alignment))
 
         matches = [[] for _ in range(len(texts))]
         for text, ranked in found.items():
@@ -159,31 +205,37 @@ class TemplateIndex:
                 if taken.isdisjoint(covered := range(alignment.start, alignment.stop)):
                     taken.update(covered)
                     edges = np.array([words.starts[covered[0]], words.stops[covered[-1]]])
-                    template = self._patterns[number].template
+                    template = self._wordings[number].template
                     span = characters.offsets(edges, text).tolist()
                     matches[text].append((template.license, template.name, -coverage, *span))
             matches[text].sort(key=lambda match: match[-1])
         return pa.array(matches, pa.list_(_MATCH))
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """A text, a template, and the first of the nearby words at which hits say it starts."""
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[_Pattern, int]]]]:
+        """A text, a template, and its passages with the first words where hits say they start."""
         places, fingerprints = self._lookup.find(_grams(words.hashes))
         texts = words.texts_of(places)
         hits = np.column_stack([texts, places, fingerprints])
         votes = defaultdict(list)
         for text, place, known in hits[places + GRAM_WORDS <= words.bounds[texts + 1]].tolist():
-            for number, offset in self._postings[known]:
-                votes[text, number].append(place - offset)
+            for number, pattern, offset in self._postings[known]:
+                votes[text, number, pattern].append(place - offset)
 
-        for (text, number), diagonals in votes.items():
-            pattern, first = self._patterns[number], 0
+        nominated = defaultdict(list)
+        for (text, number, pattern), diagonals in votes.items():
+            first = 0
             diagonals.sort()
             while first < len(diagonals):
                 stop = bisect_right(diagonals, diagonals[first] + pattern.band)
                 if stop - first >= _MIN_VOTES * len(pattern.fingerprints):
-                    yield text, number, diagonals[first]
+                    nominated[text, number].append((pattern, diagonals[first]))
                 first = stop
 
+        for (text, number), starts in nominated.items():
+            within_reach = sum(len(pattern.words) for pattern in dict(starts))
+            if within_reach / self._wordings[number].length >= self._min_coverage:
+                yield text, number, starts
+
 
 def _align_near(pattern: _Pattern, words: Words, text: int, diagonal: int) -> Alignment:
     """Align a template around a diagonal, unless one of its required words is not even near."""
@@ -192,5 +244,10 @@ def _align_near(pattern: _Pattern, words: Words, text: int, diagonal: int) -> Al
     near = words.hashes[first : min(high + len(pattern.words), words.bounds[text + 1])].tolist()
     if not set(near).issuperset(compress(pattern.words, pattern.required)):
         return Alignment()
+    # A verbatim copy is the best alignment there can be, and much quicker to find.
+    length = len(pattern.words)
+    for start in range(first, high):
+        if near[start - first : start - first + length] == pattern.words:
+            return Alignment(2 * length, length, sum(pattern.required), start, start + length)
     found = align(pattern.words, pattern.required, near, range(low - first, high - first))
     return found._replace(start=found.start + first, stop=found.stop + first)

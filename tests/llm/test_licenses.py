@@ -51,6 +51,41 @@ def test_an_edited_notice_is_found_with_its_coverage():
     assert scan(f"/* {text} */") == [[("MIT", (len(words) - 5) / len(words), text.rstrip("."))]]
 
 
+def whole(license: str) -> str:
+    texts = (each for each in COMMON_LICENSES if each.name == "text")
+    return {each.license: plain(each).rstrip(".") for each in texts}[license]
+
+
+@pytest.mark.parametrize(
+    "license, ending",
+    [
+        ("MIT", "DEALINGS IN THE SOFTWARE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("LGPL-3.0", "that version for the\nLibrary"),
+        ("CC0-1.0", "this CC0 or use of the Work"),
+        ("Apache-2.0", "END OF TERMS AND CONDITIONS"),
+    ],
+)
+def test_a_whole_licence_is_matched_to_its_end(license, ending):
+    text = whole(license)[: whole(license).index(ending)] + ending
+    assert scan(f"{prose(20, 1)}\n{text}.\n{text}.") == [[(license, 1, text)] * 2]
+
+
+def test_a_long_licence_is_followed_across_missing_and_added_paragraphs():
+    words = whole("GPL-3.0").split()
+    text = " ".join([*words[:2000], *words[2500:4000], prose(300, 1), *words[4000:]])
+    assert scan(text) == [[("GPL-3.0", pytest.approx(1 - 500 / len(words), abs=0.01), text)]]
+    assert scan(" ".join(words[:2000])) == [[]]
+
+
+def test_a_long_licence_is_not_claimed_for_its_kin():
+    # Made-up variants that differ from the real texts only in the licence's name or elements.
+    affero = whole("GPL-3.0").replace("GNU General", "GNU Affero General")
+    limited = whole("CC-BY-SA-4.0").replace("Attribution and", "Attribution, NonCommercial, and")
+    found = {license for own in scan(affero, limited) for license, *_ in own}
+    assert found.isdisjoint({"GPL-3.0", "CC-BY-SA-4.0"})
+
+
 def test_look_alikes_and_fragments_are_not_matches():
     texts = (
         "Released under the XYZ License.",
