@@ -12,6 +12,7 @@ from hazecast.llm.jaccard_join import jaccard_join
 from hazecast.llm.language import identify_languages, train_language_model
 from hazecast.llm.licenses import scan_licenses
 from hazecast.llm.mixing import Mixture, domain_posteriors, fit_mixture, train_domain_classifier
+from hazecast.llm.neighbours import build_index, nearest_neighbours
 from hazecast.llm.packing import pack
 from hazecast.llm.repeats import remove_repeats
 from hazecast.llm.tables import stored
@@ -105,6 +106,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(load(spark, data_dir, "pages"), rules)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Among all vectors, the ten nearest to each one whose id is a multiple of 100."""
+    embeddings = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
 def domain_mixture(
     docs: DataFrame, labels: DataFrame, token_share: float | None, max_rate: float
 ) -> Mixture:
