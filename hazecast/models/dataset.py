@@ -123,10 +123,11 @@ class TrainingSet:
     inputs: tuple[str, ...]
     train_rows: int
     test_rows: int
+    keys: tuple[str, ...] = READING_KEY
 
     def spread_train_rows(self, tasks: int) -> DataFrame:
         """The train rows dealt evenly to tasks, whatever the stations' sizes."""
-        return self.train.repartition(tasks, *READING_KEY)
+        return self.train.repartition(tasks, *self.keys)
 
 
 def build_training_set(

@@ -1,17 +1,13 @@
-"""The sums that tasks compute over their rows for gradient boosting, and what follows from them.
+"""What tasks compute over their rows for gradient boosting: histograms, residuals and errors.
 
-Trees are complete and stored level by level: node ``i`` has the children ``2i + 1`` and
-``2i + 2``. A row goes right if its bin of the node's input exceeds the node's cut. Bin 0 holds
-missing values, and a cut at the last bin sends every row left: such a node is really a leaf.
-
-Residuals are summed as whole numbers on a fine grid, and rows are sampled by a hash of their
-key. The sums, and so the trees, are then the same however the rows are partitioned and
-whichever tasks had to be rerun.
+Inputs are cut into bins, of which bin 0 holds the missing values. Residuals are summed as whole
+numbers on a fine grid, and rows are sampled by a hash of their key. The sums, and so the trees,
+are then the same however the rows are partitioned and whichever tasks had to be rerun.
 """
 
+import gc
 import sys
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,41 +16,43 @@ from pyspark import cloudpickle
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+NOT_COUNTED = -1
+
+_COUNT_BITS = 14
+_SLICE_CELLS = 15_000
+
+MAX_BLOCK_ROWS = 2**_COUNT_BITS - 1
+
+# Some rows: the bin of each input, a hash of each key, which rows are held out, and the labels.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-class Block(NamedTuple):
-    """Some rows: the bin of each input, the residual in each fit, a key hash, and if held out."""
+# A tree as tables: ``inputs``, ``moves``, ``values`` and its depth. A row at place ``p`` goes to
+# ``moves[p, its bin of inputs[p]]``. A leaf keeps its rows, and ``values`` says what they get.
+Routes = tuple[np.ndarray, np.ndarray, np.ndarray, int]
 
-    bins: np.ndarray
-    residuals: np.ndarray
-    row_hashes: np.ndarray
-    held_out: np.ndarray
+# Per request its row counts and its residual sums, and per fit the held-out rows' squared error.
+Sums = tuple[list[np.ndarray], list[np.ndarray], list[int]]
 
 
-@dataclass
-class Round:
-    """One round's sample of rows and inputs, and its growing tree in each of one or two fits.
+class Request(NamedTuple):
+    """Asks for histograms by leaf, candidate input and bin, over one round's sample of rows.
 
-    The first fit leaves out the held-out rows, and a second one uses all. The fit is the first
-    axis of ``inputs``, ``cuts``, ``gains`` and ``right_is_smaller``.
+    ``routes`` gives each leaf the number of its histogram, or ``NOT_COUNTED``. The trees in
+    ``assumed`` are first taken from the fit's residuals.
     """
 
-    seed: np.uint64
+    fit: int
+    holds_out: bool
+    row_seed: int
     row_share: float
-    bins: int
     candidates: np.ndarray
-    inputs: np.ndarray
-    cuts: np.ndarray
-    gains: np.ndarray
-    right_is_smaller: np.ndarray
+    routes: Routes
+    assumed: Sequence[Routes]
 
-
-class Sums(NamedTuple):
-    """Row counts and residual sums by fit, node, candidate input and bin; and the first fit's
-    squared error on the held-out rows."""
-
-    counts: np.ndarray
-    residuals: np.ndarray
-    holdout_error: float
+    def zeros(self) -> np.ndarray:
+        """Empty histograms of the shape asked for."""
+        _, moves, slots, _ = self.routes
+        return np.zeros((slots.max() + 1, len(self.candidates), moves.shape[1]), np.int64)
 
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -64,101 +62,87 @@ def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(bins).astype(np.uint8)
 
 
-def descend(values: np.ndarray, rows: np.ndarray, inputs: np.ndarray, cuts: np.ndarray):
-    """For each of ``rows``, its place from the left on the last level of one tree."""
-    cells, starts = values.ravel(), rows * values.shape[1]
-    node = np.zeros(len(rows), np.intp)
-    for _ in range(len(inputs).bit_length()):
-        node = 2 * node + 1 + (cells[starts + inputs[node]] > cuts[node])
-    return node - len(inputs)
+def descend(bins: np.ndarray, rows: np.ndarray, routes: Routes) -> np.ndarray:
+    """For each of ``rows``, the value of the leaf that it reaches."""
+    inputs, moves, values, depth = routes
+    cells, starts, places = bins.ravel(), rows * bins.shape[1], np.zeros(len(rows), np.intp)
+    steps = moves.ravel().astype(np.intp)
+    for _ in range(depth):
+        places = steps.take(places * moves.shape[1] + cells.take(starts + inputs.take(places)))
+    return values.take(places)
 
 
-def is_sampled(row_hashes: np.ndarray, seed: np.uint64, share: float) -> np.ndarray:
+def is_sampled(row_hashes: np.ndarray, seed: int, share: float) -> np.ndarray:
     """Which rows a round learns from."""
-    mixed = (row_hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (row_hashes ^ np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed >> np.uint64(32) < share * 2**32
 
 
-def _narrowed(sums: np.ndarray) -> np.ndarray:
-    """Whole numbers in the smallest type that holds them, since they cross the network."""
-    return sums.astype(np.min_scalar_type(-int(np.abs(sums).max()) - 1))
+def subtract(
+    block: Block, residuals: np.ndarray, trees: Iterable[tuple[int, Routes]]
+) -> np.ndarray:
+    """A block's residuals in each fit, after some finished trees of those fits."""
+    residuals, rows = residuals.copy(), np.arange(residuals.shape[1])
+    for fit, routes in trees:
+        residuals[fit] -= descend(block[0], rows, routes)
+    return residuals
+
+
+def histograms(
+    blocks: Iterable[tuple[Block, np.ndarray]],
+    trees: Sequence[tuple[int, Routes]],
+    requests: Sequence[Request],
+    fits: int,
+) -> Iterator[Sums]:
+    """A task's answers to all requests. ``trees`` are those that its residuals still lack."""
+    # A worker collects garbage after every task, which takes longer than a small task itself
+    # unless the objects of its imported modules are set aside.
+    if len(gc.get_objects()) > 20_000:
+        gc.freeze()
+    counts, sums = ([request.zeros() for request in requests] for _ in range(2))
+    errors = [0] * fits
+    for block, stored in blocks:
+        residuals = subtract(block, stored, trees)
+        for fit, squares in enumerate((residuals[:, block[2]] ** 2).sum(axis=1)):
+            errors[fit] += int(squares)
+        for request, *totals in zip(requests, counts, sums):
+            _count(block, residuals[request.fit], request, *totals)
+    yield list(map(_narrowed, counts)), list(map(_narrowed, sums)), errors
 
 
 def add_sums(left: Sums, right: Sums) -> Sums:
     """Combine two tasks' sums."""
-    return Sums(
-        np.add(left.counts, right.counts, dtype=np.int64),
-        np.add(left.residuals, right.residuals, dtype=np.int64),
-        left.holdout_error + right.holdout_error,
+    counts, sums = (
+        [np.add(*pair, dtype=np.int64) for pair in zip(left[part], right[part])] for part in (0, 1)
     )
+    return counts, sums, list(map(sum, zip(left[2], right[2])))
+
+
+def _count(
+    block: Block, residuals: np.ndarray, request: Request, counts: np.ndarray, sums: np.ndarray
+) -> None:
+    bins, row_hashes, held_out, _ = block
+    sampled = is_sampled(row_hashes, request.row_seed, request.row_share)
+    rows = np.flatnonzero(sampled & ~held_out if request.holds_out else sampled)
+    leaves = descend(bins, rows, request.routes)
+    rows, leaves = rows[leaves != NOT_COUNTED], leaves[leaves != NOT_COUNTED]
+    residuals = residuals[rows] - sum(descend(bins, rows, tree) for tree in request.assumed)
+
+    # One addition serves both sums: the low bits count the rows, and the rest is the residual.
+    weights = np.rint(residuals).astype(np.int64) << _COUNT_BITS | 1
+    packed = np.zeros(counts.shape, np.int64)
+    _, width, bin_count = packed.shape
+    starts, offsets = leaves * width * bin_count, np.arange(width) * bin_count
+    chosen = bins.take(rows, axis=0).take(request.candidates, axis=1)
+    step = _SLICE_CELLS // width + 1
+    for own in (slice(first, first + step) for first in range(0, len(rows), step)):
+        cells = starts[own, None] + offsets + chosen[own]
+        np.add.at(packed.ravel(), cells.ravel(), weights[own].repeat(width))
+    counts += packed & 2**_COUNT_BITS - 1
+    sums += packed >> _COUNT_BITS
 
 
-def histograms(blocks: Iterable[Block], trees: Round) -> Iterator[Sums]:
-    """A task's sums for the trees' open level.
-
-    Of two siblings only the smaller is counted; the other is their parent minus it.
-    """
-    (fits, nodes), width = trees.right_is_smaller.shape, len(trees.candidates)
-    counts, sums = np.zeros((2, fits, nodes * width * trees.bins))
-    offsets, holdout_error = np.arange(width) * trees.bins, 0.0
-    for block in blocks:
-        holdout_error += float((block.residuals[0, block.held_out] ** 2).sum())
-        sampled = is_sampled(block.row_hashes, trees.seed, trees.row_share)
-        for fit, residuals in enumerate(np.rint(block.residuals)):
-            rows = np.flatnonzero(sampled if fit else sampled & ~block.held_out)
-            places = descend(block.bins, rows, trees.inputs[fit], trees.cuts[fit])
-            parent, side = np.divmod(places, 2)
-            is_counted = side == trees.right_is_smaller[fit, parent]
-            rows, parent = rows[is_counted], parent[is_counted]
-            cells = np.add.outer(parent * width * trees.bins, offsets)
-            cells += block.bins[rows].take(trees.candidates, axis=1)
-            cells = cells.ravel()
-            counts[fit] += np.bincount(cells, minlength=counts.shape[1])
-            sums[fit] += np.bincount(cells, residuals[rows].repeat(width), counts.shape[1])
-    shape = (fits, nodes, width, trees.bins)
-    yield Sums(_narrowed(counts.reshape(shape)), _narrowed(sums.reshape(shape)), holdout_error)
-
-
-def add_level(
-    trees: Round, counted: Sums, parents: np.ndarray | None, min_leaf_rows: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split every node of the open level where that lowers the squared error most.
-
-    Returns the level's cumulative histograms, which are the next call's ``parents``, and the
-    penalised mean residual of each new child, which is its value if it stays a leaf.
-    """
-    level = np.cumsum([counted.counts, counted.residuals], axis=-1, dtype=np.int64)
-    if parents is not None:
-        siblings = np.stack([level, parents - level], axis=3)
-        siblings[:, trees.right_is_smaller] = siblings[:, trees.right_is_smaller][:, :, ::-1]
-        level = siblings.reshape(*level.shape[:2], -1, *level.shape[-2:])
-
-    splits = [_best_splits(*fit, min_leaf_rows, penalty) for fit in zip(*level.astype(float))]
-    slots, cuts, gains, trees.right_is_smaller, means = map(np.array, zip(*splits))
-    trees.inputs = np.hstack([trees.inputs, trees.candidates[slots]])
-    trees.cuts = np.hstack([trees.cuts, cuts])
-    trees.gains = np.hstack([trees.gains, gains])
-    return level, means
-
-
-def _best_splits(left_rows: np.ndarray, left_sum: np.ndarray, min_leaf_rows: int, penalty: float):
-    nodes, bins = np.arange(len(left_rows)), left_rows.shape[-1]
-    left_rows, left_sum = left_rows.reshape(len(nodes), -1), left_sum.reshape(len(nodes), -1)
-    rows, total = left_rows[:, -1:], left_sum[:, -1:]
-    right_rows, right_sum = rows - left_rows, total - left_sum
-    left_mean, right_mean = left_sum / (left_rows + penalty), right_sum / (right_rows + penalty)
-    fit = left_sum * left_mean + right_sum * right_mean
-    fit *= (left_rows >= min_leaf_rows) & (right_rows >= min_leaf_rows)
-    gains = np.maximum(fit.max(axis=1) - (total**2 / (rows + penalty))[:, 0], 0)
-    best = (nodes, np.where(gains > 0, fit.argmax(axis=1), bins - 1))
-    means = np.column_stack([left_mean[best], right_mean[best]]).ravel()
-    return *np.divmod(best[1], bins), gains, right_rows[best] < left_rows[best], means
-
-
-def subtract(block: Block, trees: Round, leaves: np.ndarray) -> Block:
-    """The block with the residuals that a finished round leaves."""
-    rows = np.arange(len(block.bins))
-    places = [descend(block.bins, rows, *tree) for tree in zip(trees.inputs, trees.cuts)]
-    steps = np.take_along_axis(leaves, np.array(places), axis=1)
-    return block._replace(residuals=block.residuals - steps)
+def _narrowed(sums: np.ndarray) -> np.ndarray:
+    """Whole numbers in the smallest type that holds them, since they cross the network."""
+    return sums.astype(np.min_scalar_type(min(int(sums.min()), -int(sums.max()) - 1)))
