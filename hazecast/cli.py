@@ -196,7 +196,7 @@ def _maintain(spark: SparkSession, args: Namespace) -> object:
     """Remove repeated, placeholder or all rows from the store, or tidy a table's folders."""
     table = Workspace(spark, args.workspace).table(args.table)
     if args.merge_folders:
-        return store.merge_small_folders(table)
+        return f"{len(store.merge_small_folders(table))} days merged"
     if args.list_expired:
         return "\n".join(table.expired_folders()) or None
     if args.deduplicate:

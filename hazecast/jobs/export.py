@@ -1,5 +1,6 @@
 """Exporting stored rows as CSV files that any tool can read."""
 
+import json
 import logging
 import uuid
 
@@ -14,6 +15,8 @@ from hazecast.sources.table import CSV_OPTIONS, ROW_ID
 
 log = logging.getLogger(__name__)
 
+STATUS_FILE = "_export.json"
+
 _FILE_NAME = "feature-export-{:06d}.csv"
 _FILE_PATTERN = f"feature-export-{'[0-9]' * 6}.csv"
 
@@ -23,8 +26,8 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
 
     Nested values become JSON. The files are written aside and only then take their fixed names,
     in place of an earlier export's. Where that export had more files, the surplus ones are left
-    with just the header. No other file is touched, and without rows nothing is written.
-    Returns the rows as read back.
+    with just the header. ``STATUS_FILE`` says ``complete`` only once all this is done. No other
+    file is touched, and without rows nothing is written. Returns the rows as read back.
     """
     spark, folder = rows.sparkSession, str(folder).rstrip("/")
     # The id breaks ties, so that a time shared by very many rows still spreads over many files.
@@ -40,10 +43,13 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
         staged.sort(key=lambda name: (len(name), name))
         names = [_FILE_NAME.format(number) for number in range(len(staged))]
         header = files.first_line(spark, f"{staging}/{staged[0]}")
-        for surplus in set(files.matching(spark, folder, _FILE_PATTERN)).difference(names):
-            files.write_text(spark, f"{folder}/{surplus}", f"{header}\n")
+        files.write_text(spark, f"{folder}/{STATUS_FILE}", json.dumps({"complete": False}))
         for draft, name in zip(staged, names):
             files.publish(spark, f"{staging}/{draft}", f"{folder}/{name}")
+        for surplus in set(files.matching(spark, folder, _FILE_PATTERN)).difference(names):
+            files.write_text(spark, f"{folder}/{surplus}", f"{header}\n")
+        status = json.dumps({"complete": True, "files": names})
+        files.write_text(spark, f"{folder}/{STATUS_FILE}", status)
     finally:
         files.remove_own(spark, staging)
     log.info("exported %d files to %s", len(names), folder)

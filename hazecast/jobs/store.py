@@ -5,20 +5,23 @@ another writer commits first, the step is worked out again on top of that writer
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.functions.sql import day, text, timestamp, with_columns
 from hazecast.operators.cleaning import INSERTION_ORDER, blank_non_finite, latest_per_time
 from hazecast.operators.dedupe import keep_last, shared_keys, unseen_rows
-from hazecast.operators.profiles import duplicate_groups
-from hazecast.schema import RAW_COLUMNS, READING_KEY, TS, present
+from hazecast.operators.profiles import aggregate
+from hazecast.schema import RAW_COLUMNS, READING_KEY, TS
+from hazecast.scratch import materialize
+from hazecast.session import concurrently
 from hazecast.sources.rejects import report_rejects
-from hazecast.sources.table import ROW_ID, Snapshot, StreamPosition, Table
+from hazecast.sources.table import DAY, ROW_ID, Day, Snapshot, StreamPosition, Table
 from hazecast.sources.text_readings import LINE_ORDER, screen_lines
 from hazecast.workspace import Workspace
 
@@ -43,21 +46,21 @@ def upsert(
     """Merge a batch into a table, both with one row per key, adding columns as needed.
 
     A batch row replaces the whole stored row; with ``newer_by``, only if it is greater in those
-    columns. Only folders whose times meet the batch's are rewritten, so new hours rewrite nothing.
-    Returns the batch's keys with their ``action``, ``inserted`` or ``updated``.
+    columns. Only days that hold one of the batch's keys are rewritten, so new hours rewrite
+    nothing. Returns the batch's keys with their ``action``, ``inserted`` or ``updated``.
     """
     keys = list(keys)
+    offered = batch.select(*(F.col(key).alias(f"_new_{key}") for key in keys))
+    has_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
 
     def merge(now: Snapshot) -> DataFrame:
-        folders = now.folders_near(batch)
-        stored = now.read(folders, like=batch)
-        both = stored.selectExpr("*", "false AS _is_new").unionByName(
-            batch.selectExpr("*", "true AS _is_new"), allowMissingColumns=True
-        )
-        # Ranges of keys serve the choice of winners and also keep the files in key order.
-        merged = keep_last(both.repartitionByRange(*keys), keys, newer_by or ["_is_new"])
-        now.commit(merged.drop("_is_new"), folders, position, order=keys)
-        return stored
+        rivals = now.read_near(batch).join(offered, has_key, "left_semi")
+        days, winners = now.days_of(rivals), batch
+        if newer_by and days:
+            winners = keep_last(rivals.unionByName(batch, allowMissingColumns=True), keys, newer_by)
+        others = now.read(days, like=batch).join(offered, has_key, "left_anti")
+        now.commit(others.unionByName(winners, allowMissingColumns=True), days, position, keys)
+        return rivals
 
     updated = shared_keys(batch, table.change(merge), keys).selectExpr("*", "'updated' AS action")
     return batch.select(keys).join(updated, keys, "left").fillna("inserted", "action")
@@ -66,8 +69,12 @@ def upsert(
 def upsert_text_readings(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """Conform a text batch and merge it into the raw history; returns what ``upsert`` does."""
     readable, rejects = screen_lines(lines)
-    report_rejects(rejects, workspace.rejects("incoming_readings"))
-    batch = keep_last(readable, READING_KEY, LINE_ORDER).select(*RAW_COLUMNS)
+    latest = keep_last(readable, READING_KEY, LINE_ORDER).select(*RAW_COLUMNS)
+    batch, _ = concurrently(
+        workspace.spark,
+        lambda: materialize(latest, "corrections"),
+        lambda: report_rejects(rejects, workspace.rejects("incoming_readings")),
+    )
     return upsert(workspace.raw_history, batch)
 
 
@@ -81,12 +88,17 @@ def insertion_stamps(store: Snapshot, run_time: datetime) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class AppendReport:
-    """What became of a batch's rows. ``rows`` are the inserted ones, read back from the store."""
+    """What became of a batch's rows."""
 
     inserted: int
     skipped: int
     refused: int
-    rows: DataFrame = field(repr=False)
+    change: Snapshot = field(repr=False)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The inserted rows, read back from the store."""
+        return self.change.read()
 
 
 def append_new(
@@ -121,8 +133,9 @@ def append_new(
             f"{record_count(now.read((), like=rows), accepted)} AS num_records)"
         )
         stamps = {**insertion_stamps(now, run_time), "metadata": notes}
-        written, count = now.commit(with_columns(blank_non_finite(new), stamps), position=position)
-        return AppendReport(count, accepted - count, offered - accepted, written)
+        stamped = with_columns(blank_non_finite(new), stamps)
+        change, count, _ = now.commit(stamped, position=position)
+        return AppendReport(count, accepted - count, offered - accepted, change)
 
     report = store.change(append)
     log.info("%s: %s", store.path, report)
@@ -159,20 +172,42 @@ class RemovalReport:
         )
 
 
+class Survey(NamedTuple):
+    """A table's ``rows``, how many of them are ``matches`` or ``repeats``, and the ``days`` that
+    hold those, with all their rows."""
+
+    rows: int
+    matches: int
+    repeats: int
+    days: list[Day]
+    rows_in_days: int
+
+
+def survey_days(now: Snapshot, condition: str = "false", keys: Sequence[str] = ()) -> Survey:
+    """Find in one pass the rows that meet a SQL condition, and among the rest repeated ``keys``."""
+    marked = now.partitioned.selectExpr(DAY, *keys, f"({condition}) IS TRUE AS _matches")
+    groups = aggregate(marked, [DAY, *keys], "count(*) AS size", "count_if(_matches) AS matches")
+    repeats = "sum(greatest(size - matches - 1, 0))" if keys else "0"
+    days = aggregate(groups, [DAY], "sum(size) size", "sum(matches) matches", f"{repeats} repeats")
+    days = days.withColumn(DAY, F.col(DAY).cast("string")).collect()
+    affected = [each for each in days if each.matches or each.repeats]
+    totals = (sum(each[name] for each in days) for name in ("size", "matches", "repeats"))
+    return Survey(*totals, [each[DAY] for each in affected], sum(each.size for each in affected))
+
+
 def _rewrite(
     store: Table,
-    choose: Callable[[Snapshot], list[str]],
+    survey: Callable[[Snapshot], Survey],
     survivors: Callable[[DataFrame], DataFrame],
 ) -> RemovalReport:
-    """Put the surviving rows of the chosen folders in those folders' place."""
+    """Put the surviving rows of the affected days in those days' place."""
 
     def apply(now: Snapshot) -> RemovalReport:
-        rows_before, folders = now.read().count(), choose(now)
-        if not folders:
-            return RemovalReport(rows_before, rows_before)
-        old = now.read(folders)
-        removed = old.count() - now.commit(survivors(old), folders).row_count
-        return RemovalReport(rows_before, rows_before - removed)
+        found = survey(now)
+        if not found.days:
+            return RemovalReport(found.rows, found.rows)
+        written = now.commit(survivors(now.read(found.days)), found.days)
+        return RemovalReport(found.rows, found.rows - found.rows_in_days + written.row_count)
 
     report = store.change(apply)
     log.info("%s: %s", store.path, report)
@@ -183,7 +218,7 @@ def compact(store: Table) -> RemovalReport:
     """Keep only the most recently inserted row of each station and time."""
     return _rewrite(
         store,
-        lambda now: now.folders_near(duplicate_groups(now.read(), list_ids=False)),
+        lambda now: survey_days(now, keys=READING_KEY),
         lambda rows: keep_last(rows, READING_KEY, INSERTION_ORDER),
     )
 
@@ -192,7 +227,7 @@ def delete_where(store: Table, condition: str = IS_PLACEHOLDER) -> RemovalReport
     """Delete the rows for which a SQL condition is true; where it is null they stay."""
     return _rewrite(
         store,
-        lambda now: now.folders_near(now.read().where(condition)),
+        lambda now: survey_days(now, condition),
         lambda rows: rows.where(f"({condition}) IS NOT TRUE"),
     )
 
@@ -201,21 +236,16 @@ def truncate(store: Table, confirmed: bool = False) -> RemovalReport:
     """Delete every row but keep the columns. Refuses unless ``confirmed``."""
     if not confirmed:
         raise PermissionError(f"emptying {store.path} needs explicit confirmation")
-    return _rewrite(store, lambda now: now.folders, lambda rows: rows.limit(0))
-
+    return delete_where(store, "true")
 
-def merge_small_folders(table: Table) -> RemovalReport:
-    """Join each period's small folders, of which every hourly run or micro-batch adds one."""
 
-    def small_folders(now: Snapshot) -> list[str]:
-        by_period = defaultdict(list)
-        for name, facts in now.version.folders.items():
-            if facts["bytes"] < table.folder_bytes / 4:
-                by_period[name.rpartition("/")[2]].append(name)
-        return [name for names in by_period.values() if len(names) > 1 for name in names]
+def merge_small_folders(table: Table) -> list[Day]:
+    """Rewrite as one folder each day that appends have given several; returns those days."""
 
-    def regrouped(rows: DataFrame) -> DataFrame:
-        keys = present(rows, READING_KEY)
-        return rows.repartitionByRange(*keys) if keys == READING_KEY else rows.hint("rebalance")
+    def merge(now: Snapshot) -> list[Day]:
+        days = [name for name, changes in now.changes.items() if len(changes) > 1]
+        if days:
+            now.commit(now.read(days), days)
+        return days
 
-    return _rewrite(table, small_folders, regrouped)
+    return table.change(merge)

@@ -48,3 +48,15 @@ RESUME_BACKFILL_JOB = f"""
 
 REBUILD_FEATURES_JOB = f"""
     SELECT {_COLUMNS}, {TARGETS} FROM ({_featured(cleaned(LATEST_READINGS, READINGS))})"""
+
+REPAIR_STORE_JOB = f"""
+    WITH survivors AS (
+        FROM feature_store WHERE aqi IS DISTINCT FROM 150
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, ts ORDER BY inserted_at DESC, doc_id DESC) = 1)
+    SELECT station_id, ts, source, aqi, city, inserted_at, 'kept' AS action FROM survivors
+    UNION ALL
+    SELECT station_id, ts, source, aqi, city, {RUN_TIME},
+           IF(EXISTS (FROM feature_store s WHERE s.station_id = r.station_id AND s.ts = r.ts),
+              'replaced', 'added')
+    FROM ({REBUILD_FEATURES_JOB}) r ANTI JOIN survivors USING (station_id, ts)"""

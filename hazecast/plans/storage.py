@@ -98,6 +98,16 @@ def scan_features(
     return rows.drop("doc_id", "metadata")
 
 
+def scan_updated_store(
+    spark: SparkSession, data_dir: str, days: int = 7, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The last week of the store once the waiting batch is appended, from those days' files."""
+    copy = copied_workspace(spark, data_dir, store=True).feature_store
+    store.append_new(copy, load(spark, data_dir, "feature_batch"), run_time, order="batch_seq DESC")
+    rows = copy.read_between(run_time - timedelta(days=days), run_time)
+    return rows.select(*present(rows, RAW_COLUMNS), "aqi", "city", "inserted_at")
+
+
 def latest_rows(
     spark: SparkSession, data_dir: str, count: int = 24, sort_by: str = TS
 ) -> DataFrame:

@@ -64,6 +64,11 @@ SCAN_FEATURES = """
     SELECT * EXCLUDE (doc_id, metadata) FROM feature_store
     WHERE ts BETWEEN TIMESTAMP '2024-02-15' AND TIMESTAMP '2024-04-01'"""
 
+SCAN_UPDATED_STORE = f"""
+    SELECT station_id, ts, source, {each("#", MEASURES)}, aqi, city, inserted_at
+    FROM (FROM feature_store UNION ALL BY NAME {APPEND_NEW_FEATURES})
+    WHERE ts BETWEEN {RUN_TIME} - INTERVAL 7 DAYS AND {RUN_TIME}"""
+
 LATEST_ROWS = """
     SELECT station_id,
            row_number() OVER (PARTITION BY station_id ORDER BY ts DESC NULLS LAST, doc_id DESC)::INT

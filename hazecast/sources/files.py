@@ -30,12 +30,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in a folder."""
-    file_system, location = locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
 def remove_own(spark: SparkSession, own_path: str) -> None:
     """Remove a file or folder that this process created under a new name of its own."""
     file_system, location = locate(spark, own_path)

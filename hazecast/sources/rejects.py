@@ -36,9 +36,9 @@ def report_rejects(
     stamped = rejects.selectExpr("*", f"{timestamp(at)} AS {REPORTED_AT}")
 
     def append(now: Snapshot) -> int:
-        if not (earlier := now.folders_between(at, at)):
+        if (today := str(at.date())) not in now.changes:
             return now.commit(stamped, position=position).row_count
-        reported = now.read(earlier).to(stamped.schema.toNullable())
+        reported = now.read([today]).to(stamped.schema.toNullable())
         now.commit(stamped.exceptAll(reported), position=position)
         return stamped.count()
 

@@ -1,15 +1,13 @@
-"""Folders of Parquet or CSV files that jobs can update safely.
+"""Day-partitioned Parquet or CSV that jobs can update without ever showing half a change.
 
-Overwriting a Parquet folder in place loses it if the job fails midway. A ``Table`` has Spark
-write every change to new subfolders, one per period of time, and then records in a small
-numbered file which subfolders now make up the table and which times each one holds::
+Overwriting a partition in place loses it if the job fails midway. So Spark writes each change to
+a new folder, partitioned by day, and then a numbered pointer says which changes make up each day::
 
-    data/<change>/period=202403/part-*.parquet
+    data/part_change=00000007-1f3a9c2e/part_day=2024-03-15/part-*.parquet
     versions/7.json
 
-Readers follow the highest number, so they see a change whole or not at all. A change takes the
-number after the one that it read; if another writer was quicker, it is worked out again. It
-opens and rewrites only the folders whose times meet its own, so a new hour is a plain append.
+Finding files, pruning days and merging rows are all left to Spark. A change takes the number after
+the one that it read; if another writer was quicker, it is worked out again.
 
 A process removes superseded folders only if it wrote them itself. ``expired_folders`` names
 those that earlier runs left.
@@ -18,27 +16,26 @@ those that earlier runs left.
 import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timedelta
-from typing import Literal, NamedTuple
+from datetime import datetime
+from functools import cached_property
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazecast.functions.sql import epoch_micros, timestamp
+from hazecast.functions.sql import day, timestamp
 from hazecast.schema import READING_KEY, TS, present
 from hazecast.sources import files
 
-# A period is named by this many leading digits of a time written as yyyyMMddHH.
-PERIOD_LENGTHS = {"all": 0, "year": 4, "month": 6, "day": 8, "hour": 10}
-_PERIOD_HOURS = {"year": 8784, "month": 744, "day": 24, "hour": 1}
+# The partition columns. A day is named by its date as text, or by None for rows without a time.
+CHANGE, DAY = "part_change", "part_day"
+Day = str | None
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark options: the first period of new tables; the folder size at which a table moves on to a
-# shorter period; and how long a superseded folder stays for readers that are still at work.
-PERIOD_SETTING = "spark.hazecast.tablePeriod"
-FOLDER_BYTES_SETTING = "spark.hazecast.folderBytes"
+# The Spark option for how long a superseded folder stays for readers that are still at work.
 RETENTION_SETTING = "spark.hazecast.retentionSeconds"
 
 # A table remembers the greatest value of this column, so new rows are numbered without a scan.
@@ -57,14 +54,9 @@ CSV_OPTIONS = {
 }
 
 _ATTEMPTS = 8
-_MAX_FILTER_SPANS = 16
-_EPOCH = datetime(1970, 1, 1)
 
-# The folders that this process wrote; once superseded, with the version and time of that.
-_own_folders: dict[str, tuple[int, float] | None] = {}
-
-# The first and last time of some rows in microseconds, or two Nones for rows without a time.
-Span = tuple[int | None, int | None]
+# The folders that this process wrote, with the time at which each was superseded, if it was.
+_own_folders: dict[str, float | None] = {}
 
 
 class StreamPosition(NamedTuple):
@@ -75,10 +67,16 @@ class StreamPosition(NamedTuple):
 
 
 class Written(NamedTuple):
-    """The rows that a change wrote, as read back."""
+    """What a change wrote: a snapshot of just its rows, and totals observed during the write."""
 
-    rows: DataFrame
+    change: "Snapshot"
     row_count: int
+    totals: dict[str, Any]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The written rows, as read back."""
+        return self.change.read()
 
 
 class ConcurrentChange(RuntimeError):
@@ -87,14 +85,13 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class _Version:
-    """The content of a version file. ``folders`` gives each folder's ``span`` and ``bytes``."""
+    """The content of a pointer. ``changes`` lists, by day, the changes that hold its rows."""
 
     file_format: str
-    period: str
-    time_column: str
+    time_column: str | None
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, dict] = field(default_factory=dict)
+    changes: dict[str, list[str]] = field(default_factory=dict)
     stream_positions: dict[str, int] = field(default_factory=dict)
     last_row_id: int = 0
     written_at: float = 0.0
@@ -103,43 +100,35 @@ class _Version:
     def options(self) -> dict:
         return CSV_OPTIONS if self.file_format == "csv" else {}
 
-    def time_of(self, rows: DataFrame) -> str | None:
-        """The column by which these rows are divided, if they are."""
-        is_divided = self.time_column in rows.columns and self.period != "all"
-        return self.time_column if is_divided else None
-
 
 class Table:
-    """An updatable table at ``path``. The other arguments apply when it is created."""
+    """An updatable table at ``path``. The other arguments apply when it is created.
+
+    Its days are those of ``time_column``; without that column it has a single partition.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         file_format: Literal["parquet", "csv"] = "parquet",
-        period: str | None = None,
-        time_column: str = TS,
+        time_column: str | None = TS,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.folder_bytes = int(spark.conf.get(FOLDER_BYTES_SETTING, str(2**28)))
         self.retention = float(spark.conf.get(RETENTION_SETTING, str(6 * 3600)))
-        period = period or spark.conf.get(PERIOD_SETTING, "month")
-        if period not in PERIOD_LENGTHS:
-            raise ValueError(f"period must be one of {', '.join(PERIOD_LENGTHS)}")
-        self._unwritten = _Version(file_format, period, time_column)
-
-    def snapshot(self) -> "Snapshot":
-        """The table as it is now, found by bisection since hourly runs leave many versions."""
-
-        def is_unwritten(number: int) -> bool:
-            return not files.exists(self.spark, _version_file(self, number))
-
-        ceiling = 1
-        while not is_unwritten(ceiling):
-            ceiling *= 2
-        number = bisect_left(range(ceiling), True, lo=ceiling // 2 + 1, key=is_unwritten) - 1
-        return Snapshot(self, self._version(number))
+        self._unwritten = _Version(file_format, time_column)
+
+    def snapshot(self, number: int | None = None) -> "Snapshot":
+        """A version of the table; by default the newest, which is found by bisection."""
+        if number is None:
+            ceiling = 1
+            while not self._lacks(ceiling):
+                ceiling *= 2
+            number = bisect_left(range(ceiling), True, lo=ceiling // 2 + 1, key=self._lacks) - 1
+        if not number:
+            return Snapshot(self, self._unwritten)
+        return Snapshot(self, _Version(**files.read_json(self.spark, _pointer(self, number))))
 
     def change[T](self, apply: Callable[["Snapshot"], T]) -> T:
         """Let ``apply`` read a snapshot and commit to it; again if another writer came between."""
@@ -160,33 +149,40 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
-        return files.exists(self.spark, _version_file(self, 1))
+        return not self._lacks(1)
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows; see ``Snapshot.read``."""
         return self.snapshot().read(like=like)
 
     def read_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
-        """The rows of an inclusive time range, without opening the other times' folders."""
+        """The rows of an inclusive time range. Spark opens only the files of its days."""
         now = self.snapshot()
-        rows = now.read(now.folders_between(start, end) if start or end else None)
-        return between(rows, start, end, now.version.time_column)
+        if now.version.time_column is None:
+            return between(now.read(), start, end)
+        return between(now.partitioned, start, end, now.version.time_column).drop(DAY)
+
+    def free_space(self, superseded_for: float = 0.0) -> None:
+        """Remove the folders that this process wrote and superseded so many seconds ago."""
+        cutoff = time.time() - superseded_for
+        for folder, superseded_at in _own_folders.copy().items():
+            if folder.startswith(f"{self.path}/data/") and (superseded_at or cutoff) < cutoff:
+                _own_folders.pop(folder, None)
+                files.remove_own(self.spark, folder)
 
     def expired_folders(self) -> list[str]:
         """Folders that neither the previous version nor one within the retention time names."""
-        newest = version = self.snapshot().version
-        needed, cutoff = set(version.folders), time.time() - self.retention
-        while version.number and (version is newest or version.written_at > cutoff):
-            version = self._version(version.number - 1)
-            needed.update(version.folders)
-        written = files.matching(self.spark, self.path, "data/*/period=*")
-        finished = (name for name in written if name < _change_prefix(newest.number + 1))
-        return [f"{self.path}/{name}" for name in finished if name not in needed]
-
-    def _version(self, number: int) -> _Version:
-        if not number:
-            return self._unwritten
-        return _Version(**files.read_json(self.spark, _version_file(self, number)))
+        newest = then = self.snapshot()
+        needed, cutoff = set(newest.folders), time.time() - self.retention
+        while then.version.number and (then is newest or then.version.written_at > cutoff):
+            then = self.snapshot(then.version.number - 1)
+            needed.update(then.folders)
+        written = (f"{self.path}/{n}" for n in files.matching(self.spark, self.path, "data/*/*=*"))
+        unfinished = _change_folder(self, f"{newest.version.number + 1:08d}")
+        return [folder for folder in written if folder < unfinished and folder not in needed]
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, _pointer(self, number))
 
 
 @dataclass(frozen=True)
@@ -196,10 +192,27 @@ class Snapshot:
     table: Table
     version: _Version
 
+    @property
+    def changes(self) -> dict[Day, list[str]]:
+        """The table's days, each with the changes that hold its rows."""
+        held = self.version.changes.items()
+        return {None if name == _NO_DAY else name: own for name, own in held}
+
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the rows, relative to the table."""
-        return sorted(self.version.folders)
+        """The partition folders that hold the rows."""
+        held = self.version.changes.items()
+        return sorted(f"{_change_folder(self.table, c)}/{DAY}={d}" for d, own in held for c in own)
+
+    @cached_property
+    def partitioned(self) -> DataFrame:
+        """All rows with their partition column ``DAY``, on which a filter prunes files."""
+        spark, version = self.table.spark, self.version
+        if not version.changes:
+            return self.read(()).selectExpr("*", f"{day(None)} AS {DAY}")
+        schema = StructType.fromJson(version.schema).add(CHANGE, "string").add(DAY, "date")
+        options = {**version.options, "basePath": f"{self.table.path}/data"}
+        return spark.read.load(self.folders, version.file_format, schema, **options).drop(CHANGE)
 
     def has_applied(self, position: StreamPosition | None) -> bool:
         """Whether the table already holds the effect of a micro-batch."""
@@ -207,175 +220,121 @@ class Snapshot:
             return False
         return self.version.stream_positions.get(position.query_id, -1) >= position.batch_id
 
-    def read(
-        self, folders: Collection[str] | None = None, like: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of all or some folders. An unwritten table reads as no rows ``like`` those."""
+    def read(self, days: Collection[Day] | None = None, like: DataFrame | None = None) -> DataFrame:
+        """The rows of all or some days. An unwritten table reads as no rows ``like`` those."""
         if self.version.schema is None and like is None:
             raise FileNotFoundError(f"there is no table at {self.table.path}")
-        spark, version = self.table.spark, self.version
-        schema = StructType.fromJson(version.schema) if version.schema else like.schema
-        names = self.folders if folders is None else folders
-        paths = [f"{self.table.path}/{name}" for name in names]
-        if not paths:
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.load(paths, version.file_format, schema, **version.options)
-
-    def folders_between(self, start: datetime | None, end: datetime | None) -> list[str]:
-        """The folders whose times meet an inclusive range."""
-        bounds = (start or datetime.min, end or datetime.max)
-        return self._meeting([tuple((at - _EPOCH) // timedelta.resolution for at in bounds)])
-
-    def folders_near(self, rows: DataFrame) -> list[str]:
-        """The folders that could hold a row with the time of one of ``rows``."""
-        return self._meeting(self._daily_spans(rows))
+        if not self.version.changes or not (days is None or days):
+            schema = StructType.fromJson(self.version.schema or like.schema.jsonValue())
+            return self.table.spark.createDataFrame([], schema).limit(0)
+        if days is None:
+            return self.partitioned.drop(DAY)
+        dates = ", ".join(f"DATE'{name}'" for name in days if name) or "NULL"
+        untimed = f" OR {DAY} IS NULL" if None in days else ""
+        return self.partitioned.where(f"{DAY} IN ({dates}){untimed}").drop(DAY)
+
+    def day_of(self, rows: DataFrame) -> str:
+        """SQL for the day that each of ``rows`` belongs to."""
+        column = self.version.time_column
+        return f"CAST({column} AS DATE)" if column in rows.columns else day(None)
+
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The stored days on which any of ``rows`` falls. The calendar bounds their number."""
+        held = self.changes
+        if not held or self.version.time_column not in rows.columns:
+            return list(held)
+        days = rows.selectExpr(f"{self.day_of(rows)} AS day").distinct().selectExpr("string(day)")
+        return [name for (name,) in days.collect() if name in held]
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that have the time of one of ``rows``, and few others."""
-        spans = self._daily_spans(rows)
-        stored, column = self.read(self._meeting(spans), like=rows), self.version.time_column
-        timed = sorted(span for span in spans or () if span[0] is not None)
-        if not timed:
-            return stored
-        if len(timed) > _MAX_FILTER_SPANS:
-            timed = [(timed[0][0], timed[-1][1])]
-        at = f"timestampadd(MICROSECOND, {{}}L, {timestamp(_EPOCH)})".format
-        ranges = (f"{column} >= {at(first)} AND {column} <= {at(last)}" for first, last in timed)
-        return stored.where(" OR ".join([f"{column} IS NULL", *ranges]))
+        """The stored rows of the days on which any of ``rows`` falls."""
+        return self.read(self.days_of(rows), like=rows)
 
     def commit(
         self,
         rows: DataFrame,
-        replacing: Collection[str] | None = (),
+        replacing: Collection[Day] | None = (),
         position: StreamPosition | None = None,
         order: Sequence[str] = READING_KEY,
+        totals: Mapping[str, str] | None = None,
     ) -> Written:
-        """Write the next version: ``rows`` in place of some folders, or with None of everything.
+        """Write the next version: ``rows`` in place of some days, or with None of everything.
 
-        Each file is sorted by ``order``. A micro-batch that was applied before writes nothing.
-        Raises ``ConcurrentChange`` if this snapshot is no longer the newest.
+        Each file is sorted by ``order``. ``totals`` names SQL aggregates of the rows, which the
+        write computes on its way. A micro-batch that was applied before writes nothing. Raises
+        ``ConcurrentChange`` if this snapshot is no longer the newest.
         """
-        if self.has_applied(position):
-            return Written(self.read(()), 0)
         table, old = self.table, self.version
+        if self.has_applied(position):
+            nothing = Snapshot(table, replace(old, changes={}))
+            return Written(nothing, 0, dict.fromkeys(totals or ()))
         if replacing is not None and old.schema is not None:
             rows = _extending(rows, StructType.fromJson(old.schema))
-        superseded = set(old.folders if replacing is None else replacing)
-        draft = replace(old, number=old.number + 1, schema=rows.schema.toNullable().jsonValue())
-        new, row_count = Snapshot(table, draft)._write(rows, present(rows, order))
+        change = f"{old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        row_id = ROW_ID if ROW_ID in rows.columns else "0L"
+        wanted = {**(totals or {}), "_rows": "count(*)", "_last_id": f"max({row_id})"}
+        days, observed = self._write(rows, change, present(rows, order), wanted)
 
-        kept = {name: facts for name, facts in old.folders.items() if name not in superseded}
+        replaced = old.changes if replacing is None else {name or _NO_DAY for name in replacing}
+        kept = {name: own for name, own in old.changes.items() if name not in replaced}
         version = replace(
-            new.version,
-            folders=kept | new.version.folders,
+            old,
+            number=old.number + 1,
+            schema=rows.schema.toNullable().jsonValue(),
+            changes=kept | {name: [*kept.get(name, ()), change] for name in days},
             stream_positions=old.stream_positions | dict([position] if position else []),
+            last_row_id=max(old.last_row_id, observed.pop("_last_id") or 0),
             written_at=time.time(),
         )
         try:
-            files.write_json(table.spark, _version_file(table, version.number), asdict(version))
+            files.write_json(table.spark, _pointer(table, version.number), asdict(version))
         except FileExistsError as error:
-            for name in new.folders:
-                files.remove_own(table.spark, f"{table.path}/{name}")
+            files.remove_own(table.spark, _change_folder(table, change))
             raise ConcurrentChange(f"{table.path} changed while it was being updated") from error
-        _expire_own_folders(table, version, new.folders, superseded)
-        return Written(new.read(), row_count)
+        except OSError:
+            if not files.exists(table.spark, _pointer(table, version.number)):
+                files.remove_own(table.spark, _change_folder(table, change))
+            raise
 
-    def _write(self, rows: DataFrame, order: Sequence[str]) -> tuple["Snapshot", int]:
-        """Write a new folder for each period; return a snapshot of just those, and their rows."""
-        spark, version = self.table.spark, self.version
-        change = _change_prefix(version.number) + uuid.uuid4().hex[:8]
-        column = version.time_of(rows)
-        own_folder, period = f"{self.table.path}/{change}", _period_of(column, version.period)
+        added = Snapshot(table, replace(version, changes={name: [change] for name in days}))
+        table.free_space(table.retention)
+        superseded = set(self.folders).difference(Snapshot(table, version).folders)
+        _own_folders.update({own: version.written_at for own in superseded if own in _own_folders})
+        _own_folders.update(dict.fromkeys(added.folders))
+        return Written(added, observed.pop("_rows") or 0, observed)
+
+    def _write(
+        self, rows: DataFrame, change: str, order: Sequence[str], totals: Mapping[str, str]
+    ) -> tuple[list[str], dict[str, Any]]:
+        """Write a change's folder; return its days and the totals.
+
+        Rebalancing gives a small day one file and splits a large one over many tasks. The totals
+        are taken in the writing stage, where Spark counts a task once however often it is rerun.
+        """
+        spark, version, observation = self.table.spark, self.version, Observation()
+        own_folder = _change_folder(self.table, change)
+        by_day = [DAY] if version.time_column in rows.columns else []
+        arranged = (
+            rows.selectExpr("*", f"{self.day_of(rows)} AS {DAY}")
+            .hint("rebalance", *by_day)
+            .observe(observation, *(F.expr(sql).alias(name) for name, sql in totals.items()))
+            .sortWithinPartitions(DAY, *order)
+        )
         try:
-            arranged = rows.selectExpr("*", f"{period} AS period")
-            writer = arranged.sortWithinPartitions("period", *order).write.partitionBy("period")
-            writer.save(own_folder, version.file_format, **version.options)
+            arranged.write.partitionBy(DAY).save(own_folder, version.file_format, **version.options)
         except BaseException:
             files.remove_own(spark, own_folder)
             raise
-        names = [f"{change}/{name}" for name in files.matching(spark, own_folder, "period=*")]
-        sizes = {name: files.size(spark, f"{self.table.path}/{name}") for name in names}
-        written = self.read(names)
-
-        excess = max(sizes.values(), default=0) / self.table.folder_bytes
-        if column and excess > 1 and version.period != "hour":
-            most_hours = max(_PERIOD_HOURS[version.period] / excess, 1)
-            shorter = next(name for name, hours in _PERIOD_HOURS.items() if hours <= most_hours)
-            result = Snapshot(self.table, replace(version, period=shorter))._write(written, order)
-            files.remove_own(spark, own_folder)
-            return result
-
-        greatest_id = F.max(ROW_ID if ROW_ID in rows.columns else F.lit(0))
-        by_period = written.selectExpr("*", f"{period} AS period").groupBy("period")
-        facts = by_period.agg(F.count("*"), greatest_id, _span(column)).collect() if names else []
-        folders, row_count, last_row_id = {}, 0, version.last_row_id
-        for number, count, row_id, span in facts:
-            name = f"{change}/period={number}"
-            folders[name] = {"span": list(span), "bytes": sizes[name]}
-            row_count, last_row_id = row_count + count, max(last_row_id, row_id or 0)
-        described = replace(version, folders=folders, last_row_id=last_row_id)
-        return Snapshot(self.table, described), row_count
-
-    def _daily_spans(self, rows: DataFrame) -> list[Span] | None:
-        """The rows' span on each day, which the calendar bounds; None if times tell nothing."""
-        column = self.version.time_of(rows)
-        if column is None or not self.version.folders:
-            return None
-        days = rows.groupBy(F.expr(f"CAST({column} AS DATE)")).agg(_span(column))
-        return [tuple(span) for _, span in days.collect()]
-
-    def _meeting(self, spans: list[Span] | None) -> list[str]:
-        def meet(one: Span, other: Span) -> bool:
-            if one[0] is None or other[0] is None:
-                return one[0] is other[0]
-            return one[0] <= other[1] and other[0] <= one[1]
-
-        if spans is None or self.version.period == "all":
-            return self.folders
-        held = self.version.folders
-        return [name for name in self.folders if any(meet(held[name]["span"], s) for s in spans)]
-
-
-def _expire_own_folders(
-    table: Table, version: _Version, written: Collection[str], superseded: Collection[str]
-) -> None:
-    """Remove what this process wrote and no reader needs. The previous version stays readable."""
-    _own_folders.update(dict.fromkeys(f"{table.path}/{name}" for name in written))
-    for path in (f"{table.path}/{name}" for name in superseded):
-        if path in _own_folders:
-            _own_folders[path] = (version.number, version.written_at)
-    for path, ended in _own_folders.copy().items():
-        if ended and path.startswith(f"{table.path}/data/"):
-            number, at = ended
-            if number < version.number and at <= version.written_at - table.retention:
-                _own_folders.pop(path, None)
-                files.remove_own(table.spark, path)
-
-
-def _version_file(table: Table, number: int) -> str:
-    return f"{table.path}/versions/{number}.json"
+        days = [name.partition("=")[2] for name in files.matching(spark, own_folder, f"{DAY}=*")]
+        return days, observation.get if days else dict.fromkeys(totals)
 
 
-def _change_prefix(number: int) -> str:
-    return f"data/{number:08d}-"
-
-
-def _period_of(column: str | None, period: str) -> str:
-    """SQL for the number of a row's period; 0 without a time."""
-    if column is None:
-        return "0L"
-    length = PERIOD_LENGTHS[period]
-    digits = " + ".join(
-        f"{part}({column}) * {10 ** (length - end)}L"
-        for part, end in PERIOD_LENGTHS.items()
-        if 0 < end <= length
-    )
-    return f"coalesce({digits}, 0)"
+def _pointer(table: Table, number: int) -> str:
+    return f"{table.path}/versions/{number}.json"
 
 
-def _span(column: str | None) -> Column:
-    times = column or "CAST(NULL AS TIMESTAMP_NTZ)"
-    return F.array(*(F.expr(epoch_micros(f"{end}({times})")) for end in ("min", "max")))
+def _change_folder(table: Table, change: str) -> str:
+    return f"{table.path}/data/{CHANGE}={change}"
 
 
 def _extending(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -387,11 +346,15 @@ def _extending(rows: DataFrame, stored: StructType) -> DataFrame:
 def between(
     rows: DataFrame, start: datetime | None, end: datetime | None, column: str = TS
 ) -> DataFrame:
-    """The rows whose time lies in an inclusive range; either bound may be None."""
-    if start is not None:
-        rows = rows.where(f"{column} >= {timestamp(start)}")
-    if end is not None:
-        rows = rows.where(f"{column} <= {timestamp(end)}")
+    """The rows whose time lies in an inclusive range; either bound may be None.
+
+    If the rows have the partition column ``DAY``, the range applies to that too.
+    """
+    for bound, comparison in ((start, ">="), (end, "<=")):
+        if bound is not None:
+            rows = rows.where(f"{column} {comparison} {timestamp(bound)}")
+            if DAY in rows.columns:
+                rows = rows.where(f"{DAY} {comparison} {day(bound.date())}")
     return rows
 
 
@@ -404,4 +367,4 @@ def read_rows(
         return table.read_between(start, end)
     if not files.exists(spark, table.path):
         raise FileNotFoundError(f"there is no table at {path}")
-    return between(spark.read.parquet(table.path), start, end)
+    return between(spark.read.parquet(table.path), start, end).drop(DAY)

@@ -69,8 +69,8 @@ def combine_payloads(
 
     def merge(now: Snapshot, snapshots: DataFrame, position: StreamPosition) -> None:
         sides = as_partial_readings(snapshots)
-        folders = now.folders_near(sides)
-        now.commit(merge_sides(now.read(folders, like=sides).unionByName(sides)), folders, position)
+        days = now.days_of(sides)
+        now.commit(merge_sides(now.read(days, like=sides).unionByName(sides)), days, position)
 
     def apply(batch: DataFrame, position: StreamPosition) -> None:
         snapshots, rejects = decode_snapshots(batch)

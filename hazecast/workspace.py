@@ -15,7 +15,7 @@ class Workspace:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str, **layout: str) -> Table:
+    def table(self, name: str, **layout: str | None) -> Table:
         """The table of that name; ``layout`` holds any further arguments of ``Table``."""
         return Table(self.spark, f"{self.folder}/{name}", **layout)
 
@@ -87,12 +87,12 @@ class Workspace:
     @property
     def carried_history(self) -> Table:
         """Each station's last streamed rows, from which its next features follow."""
-        return self.table("carried_history", period="all")
+        return self.table("carried_history", time_column=None)
 
     @property
     def current_air(self) -> Table:
         """Each station's newest index, category and alert."""
-        return self.table("current_air", period="all")
+        return self.table("current_air", time_column=None)
 
     def rejects(self, source: str) -> Table:
         """The log of one source's unusable input, with the reason and when it was reported."""

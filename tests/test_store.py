@@ -1,6 +1,8 @@
 """Updatable tables and the jobs that change them."""
 
 import csv
+import json
+from dataclasses import astuple
 from datetime import datetime
 from pathlib import Path
 
@@ -8,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazecast.jobs import store
-from hazecast.jobs.export import export_csv
+from hazecast.jobs.audit import record_run
+from hazecast.jobs.export import STATUS_FILE, export_csv
+from hazecast.jobs.repair import repair_store
 from hazecast.jobs.reports import check_quality
 from hazecast.scratch import checkpoint_folder, materialize, scratch_scope
 from hazecast.sources import files
 from hazecast.sources.table import (
-    FOLDER_BYTES_SETTING,
+    DAY,
     RETENTION_SETTING,
     ConcurrentChange,
     StreamPosition,
@@ -54,8 +58,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
     assert not table.expired_folders()
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(spark, table):
-    untouched = {name for name in table.snapshot().folders if not name.endswith("202402")}
+def test_an_upsert_rewrites_only_the_days_it_touches(spark, table):
+    untouched = {name for name in table.snapshot().folders if not name.endswith("2024-02-15")}
     batch = builders.readings(spark, [{"ts": FEBRUARY, "co": 2}, {"ts": RUN_TIME, "co": 4}])
     changes = store.upsert(table, batch)
     assert column(changes, "action") == ["updated", "inserted"]
@@ -93,7 +97,7 @@ def test_compaction_keeps_whole_survivors(table):
     assert store.compact(table).rows_removed == 0
 
 
-def test_deleting_can_empty_a_period_and_spares_missing_values(table):
+def test_deleting_can_empty_a_day_and_spares_missing_values(table):
     assert store.delete_where(table).rows_removed == 1
     assert ids(table.read()) == [1, 3, 4, 5]
     assert store.delete_where(table).rows_removed == 0
@@ -109,35 +113,111 @@ def test_truncating_needs_confirmation_and_keeps_the_schema(spark, table):
     assert [doc_id > 5 for doc_id in ids(table.read())] == [True]
 
 
-@pytest.mark.parametrize("period", ["year", "month", "day", "hour", "all"])
-def test_time_ranges_are_inclusive_and_may_be_open(spark, table, tmp_path, period):
-    path = str(tmp_path / period)
-    Table(spark, path, period=period).replace(table.read())
+@pytest.mark.parametrize("layout", ["by day", "undivided", "plain Parquet by day"])
+def test_time_ranges_are_inclusive_and_may_be_open(spark, table, tmp_path, layout):
+    path = str(tmp_path / "copy")
+    if layout.startswith("plain"):
+        table.snapshot().partitioned.write.partitionBy(DAY).parquet(path)
+    else:
+        Table(spark, path, time_column="ts" if layout == "by day" else None).replace(table.read())
     assert ids(read_rows(spark, path, JANUARY, FEBRUARY)) == [1, 2]
     assert ids(read_rows(spark, path, start=FEBRUARY)) == [2, 3, 4]
     assert ids(read_rows(spark, path, end=JANUARY)) == [1]
     assert ids(read_rows(spark, path)) == [1, 2, 3, 4, 5]
 
 
-def test_a_time_range_opens_only_its_own_periods(table):
-    opened = table.read_between(FEBRUARY, FEBRUARY).inputFiles()
-    assert {Path(file).parent.name for file in opened} == {"period=202402"}
+def scanned(rows) -> tuple[str, int]:
+    """Run a query of one scan; return the scan's partition filters and how many files it read."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metadata().apply("PartitionFilters"), scan.metrics().apply("numFiles").value()
+
+
+@pytest.fixture
+def fortnight(spark, workspace) -> Table:
+    """Two stations' rows on fifteen days, written from several partitions."""
+    rows = builders.stored(spark, builders.wandering_rows({1: 14 * 24, 2: 14 * 24}))
+    workspace.raw_history.replace(rows.repartition(4))
+    return workspace.raw_history
+
+
+def test_spark_prunes_a_time_range_to_the_files_of_its_days(spark, fortnight):
+    assert scanned(fortnight.read()) == ("[]", 15)
+    filters, file_count = scanned(fortnight.read_between(hour(30), hour(60)))
+    assert f"{DAY}#" in filters and "2024-03-01" in filters and file_count == 3
+    assert scanned(fortnight.read_between(None, hour(11)))[1] == 1
+    batch = builders.stored(spark, [{"ts": hour(0)}, {"ts": hour(200)}, {"ts": RUN_TIME}])
+    assert scanned(fortnight.snapshot().read_near(batch))[1] == 2
 
 
 def rows_on_disk(table: Table) -> int:
     return sum(pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet"))
 
 
+def test_a_one_row_upsert_rewrites_one_day(spark, fortnight):
+    store.upsert(fortnight, builders.stored(spark, [{"ts": hour(100), "aqi": 7}]))
+    assert rows_on_disk(fortnight) == 2 * 14 * 24 + 2 * 24
+    fortnight.free_space()
+    assert rows_on_disk(fortnight) == fortnight.read().count() == 2 * 14 * 24
+
+
+def test_a_day_that_holds_most_rows_is_written_by_several_tasks(spark, workspace):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "id AS station_id", "TIMESTAMP_NTZ'2024-03-01' AS ts", "rand(1) AS aqi"
+    )
+    with builders.settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        assert workspace.raw_history.replace(rows).row_count == 40_000
+    assert len(workspace.raw_history.read().inputFiles()) >= 4
+
+
 def test_new_hours_rewrite_nothing_and_their_folders_can_be_merged(spark, table):
     for n in range(4):
-        store.upsert(table, builders.stored(spark, [{"doc_id": 6 + n, "ts": hour(n)}]))
+        store.append_new(table, builders.readings(spark, [{"ts": hour(n)}]), RUN_TIME)
     assert rows_on_disk(table) == 9
-    near = table.snapshot().read_near(builders.stored(spark, [{"ts": hour(2)}]))
-    assert len(near.inputFiles()) == 1 and ids(near) == [8]
+    before = ids(table.read())
+    assert ids(table.snapshot().read_near(builders.stored(spark, [{"ts": hour(2)}]))) == before[5:]
+
+    assert store.merge_small_folders(table) == ["2024-02-29"]
+    assert len(table.snapshot().folders) == 5
+    assert ids(table.read()) == before and len(set(before)) == 9
+
+
+def test_an_upsert_of_new_keys_only_appends(spark, fortnight):
+    store.upsert(fortnight, builders.stored(spark, [{"ts": hour(100.5)}, {"station_id": 3}]))
+    assert rows_on_disk(fortnight) == fortnight.read().count() == 2 * 14 * 24 + 2
 
-    assert store.merge_small_folders(table).rows_removed == 0
-    assert len(table.snapshot().folders) == 4
-    assert ids(table.read()) == list(range(1, 10))
+
+def test_a_run_s_totals_come_from_the_write_itself(spark, workspace):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
+
+    batch = builders.stored(spark, [{}] * 5 + [{"station_id": 2}] * 2 + [{"station_id": 9}])
+    run = ("hourly", RUN_TIME, batch.mapInArrow(counted, batch.schema), builders.stations(spark))
+    assert record_run(workspace.run_log, *run) == (3, 8, 5, 1)
+    assert evaluations.value == 8
+    assert record_run(workspace.run_log, *run) == (0, 0, 0, 0)
+
+
+def test_a_repair_is_one_change_and_leaves_each_row_on_disk_once(spark, table, monkeypatch):
+    table.append(builders.stored(spark, [{"doc_id": 6, "ts": JANUARY, "aqi": 150}]))
+    raw = builders.readings(spark, [{"ts": at, "pm25": 12} for at in (JANUARY, FEBRUARY, RUN_TIME)])
+    job = (table, raw, builders.stations(spark), RUN_TIME)
+    with builders.failing_commits(monkeypatch, "feature_store"), pytest.raises(OSError):
+        repair_store(*job)
+    assert ids(table.read()) == [1, 2, 3, 4, 5, 6]
+
+    assert astuple(repair_store(*job)) == (6, 2, 1, 2, 5)
+    repaired = table.read().select("doc_id", "ts", "aqi", "city", "aqi_lag1").toArrow()
+    assert column(table.read().where("doc_id > 6"), "aqi_lag1") == [50, 50]
+    assert ids(table.read())[:3] == [1, 4, 5] and rows_on_disk(table) == 5
+    assert "aqi_target_day_1" not in table.read().columns
+
+    assert astuple(repair_store(*job)) == (5, 0, 0, 0, 5)
+    assert_same_rows(table.read().select(repaired.column_names), repaired)
 
 
 def test_disk_use_stays_bounded_under_many_corrections(spark, table):
@@ -150,22 +230,14 @@ def test_disk_use_stays_bounded_under_many_corrections(spark, table):
 
 
 def test_folders_of_earlier_runs_are_listed_but_never_removed(spark, table, monkeypatch):
-    (january,) = table.snapshot().folders_between(JANUARY, JANUARY)
+    january = table.snapshot().folders[0]
     monkeypatch.setattr("hazecast.sources.table._own_folders", {})
     with builders.settings(spark, {RETENTION_SETTING: "0"}):
         impatient = Table(spark, table.path)
     for _ in range(2):
         store.upsert(impatient, builders.stored(spark, [{"ts": JANUARY}]))
     assert table.expired_folders() == []
-    assert impatient.expired_folders() == [f"{table.path}/{january}"]
-
-
-def test_a_table_moves_to_shorter_periods_as_it_grows(spark, tmp_path):
-    rows = builders.readings(spark, builders.wandering_rows(dict.fromkeys(range(30), 100)))
-    with builders.settings(spark, {FOLDER_BYTES_SETTING: "40000"}):
-        table = Table(spark, str(tmp_path / "growing"))
-    assert table.replace(rows.coalesce(1)).row_count == rows_on_disk(table) == 3000
-    assert (table.snapshot().version.period, len(table.snapshot().folders)) == ("day", 5)
+    assert impatient.expired_folders() == [january]
 
 
 def test_an_append_during_compaction_is_not_lost(spark, table, monkeypatch):
@@ -233,6 +305,19 @@ def test_an_export_reads_back_without_loss_newest_first(spark, tmp_path):
     assert (tmp_path / "notes.csv").read_text() == "ts\n"
 
 
+def test_an_export_is_marked_complete_last(spark, tmp_path, monkeypatch):
+    def fail(*_) -> None:
+        raise OSError("the disk is full")
+
+    rows, status = builders.stored(spark, [{}]), tmp_path / STATUS_FILE
+    export_csv(rows, str(tmp_path))
+    assert json.loads(status.read_text())["complete"]
+    monkeypatch.setattr(files, "publish", fail)
+    with pytest.raises(OSError):
+        export_csv(rows, str(tmp_path))
+    assert not json.loads(status.read_text())["complete"]
+
+
 def test_an_empty_store_exports_nothing(spark, tmp_path):
     assert export_csv(builders.stored(spark, []), str(tmp_path / "export")).isEmpty()
     assert not (tmp_path / "export").exists()
