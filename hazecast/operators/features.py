@@ -150,6 +150,14 @@ def add_history(series: Series, target_days: int = 0, resume_at: str | None = No
     return with_moving_statistics(series, _trailing(columns), averages, lags, resume_at)
 
 
+def add_windows(series: Series, emit: str) -> Series:
+    """The rows that meet the SQL condition ``emit``, with their lags and trailing statistics."""
+    columns = series.columns
+    return with_moving_statistics(
+        series, _trailing(columns), nearby=_lags_and_targets(columns), emit=emit
+    )
+
+
 def add_features(
     series: Series, target_days: int = FORECAST_DAYS, computed_values: bool = False
 ) -> Series:
@@ -169,13 +177,16 @@ def _add_row_features(series: Series, computed_values: bool = False) -> Series:
 
 def _features_from_context(context: Series, computed_values: bool = False) -> DataFrame:
     """All features but the averages for the wanted rows, from series of them and those before."""
-    columns = context.columns
-    wanted = with_moving_statistics(
-        context, _trailing(columns), nearby=_lags_and_targets(columns), emit=_IS_WANTED
-    )
+    wanted = add_windows(context, emit=_IS_WANTED)
     return _add_row_features(wanted.drop(_IS_WANTED), computed_values).rows()
 
 
+def last_row_features(tails: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All features but the averages for each key's newest row, from it and the rows before it."""
+    is_last = Nearby(lambda window: {_IS_WANTED: f"lead({TS}) OVER ({window}) IS NULL"}, [TS], 0, 1)
+    return _features_from_context(Series.of(tails, keys).with_nearby(is_last))
+
+
 def features_where(series: Series, condition: str, computed_values: bool = False) -> DataFrame:
     """The rows of ``add_features``, without targets, that meet a SQL condition.
 

@@ -1,108 +1,103 @@
 """Features as they could be known at a given moment, before later rows and corrections arrived.
 
-Every moment sees a series of its own, so nothing can be carried from one to the next. Instead the
-stored versions are numbered in time order, and each moment reads backwards from its own place,
-in growing steps, until older rows can no longer show in any feature.
+A version of a row is known once both its own time and its insertion have passed. The versions
+that become known between two of a station's moments form an epoch. A versioned tree of summaries
+gives each epoch's moving averages over the whole history, and names the 48 rows that its lags and
+windows need. So no moment reads more rows than those, however long or revised the history is.
 """
 
-import math
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
+from hazecast.functions.sql import NULL_DOUBLE, with_columns
 from hazecast.operators.cleaning import INSERTION_ORDER, blank_non_finite
-from hazecast.operators.features import AQI_AVERAGES, HISTORY_ROWS, latest_features
-from hazecast.operators.profiles import aggregate
+from hazecast.operators.features import AQI_AVERAGES, last_row_features
+from hazecast.operators.hot_keys import look_up
 from hazecast.operators.series import Nearby, Running, Series
+from hazecast.operators.summary_tree import EPOCH, SLOT, SUMMARY, root_summaries, summary_of_row
 from hazecast.schema import MEASURES, READING_KEY, STATION, TS, present
 from hazecast.scratch import materialize
 
-# After this many index values, all earlier ones together have a share below 2**-64 in the slowest
-# moving average. A double holds 53 bits, so adding them would not change it.
-_SLOWEST_DECAY = 1 - 2 / (max(AQI_AVERAGES.spans.values()) + 1)
-MEMORY_VALUES = math.ceil(-64 / math.log2(_SLOWEST_DECAY)) + 1
+_KNOWN_AT = f"greatest({TS}, inserted_at)"
+
 
-_BLOCK_ROWS = 128
+def daily_summaries(store: DataFrame) -> DataFrame:
+    """The ``summary`` of each station's latest rows on each day, whose ``ts`` is its midnight."""
+    keys = [STATION, "_day"]
+    rows = _versions(store, ()).selectExpr("*", f"CAST({TS} AS DATE) AS _day")
+    series = Series.of(rows, keys, keep_last_by=INSERTION_ORDER)
+    numbered = series.with_running({"_count": Running("sum", "1")}).rows()
+    summary = f"{summary_of_row('_known_at')} AS {SUMMARY}"
+    leaves = materialize(numbered.selectExpr(*keys, f"_count - 1 AS {SLOT}", summary), "leaves")
+    midnight = f"CAST(_day AS TIMESTAMP_NTZ) AS {TS}"
+    return root_summaries(leaves, keys).selectExpr(STATION, midnight, SUMMARY)
 
 
-def features_as_known(store: DataFrame, moments: DataFrame) -> DataFrame:
+def features_as_known(
+    store: DataFrame, moments: DataFrame, settled_days: DataFrame | None = None
+) -> DataFrame:
     """For each ``request_id``, the features of its station's last row up to ``requested_at``.
 
     Only versions inserted by that time count. A moment before any known row gives no row.
+    ``settled_days`` are ``daily_summaries`` that stand in for days left out of ``store``. Such a
+    day must be known in full to all its station's moments, and hold none of their last 48 rows.
     """
     columns = present(store, (*MEASURES, "aqi"))
-    numbered = materialize(_numbered(store, moments, columns), "versions")
-    versions = numbered.where("request_id IS NULL").selectExpr(
-        *READING_KEY, *columns, "inserted_at", "_replaced_at", "_place", _block("_place", "_block")
-    )
-    pending = numbered.where("request_id IS NOT NULL AND _place > 0").selectExpr(
-        "request_id",
-        STATION,
-        f"{TS} AS _moment",
-        "_first_value",
-        "_place AS _top",
-        "0L AS _rows",
-        "0L AS _values",
+    versions = _versions(store, columns)
+    if settled_days is not None:
+        settled = settled_days.selectExpr("*", f"{SUMMARY}.known_at AS _known_at")
+        versions = versions.unionByName(settled, allowMissingColumns=True)
+    timeline = materialize(_with_epochs(versions, moments), "timeline")
+    leaves = _leaves(timeline.where(f"request_id IS NULL AND {EPOCH} IS NOT NULL"))
+    roots = root_summaries(leaves, [STATION])
+
+    state = [STATION, EPOCH]
+    references = roots.selectExpr(*state, f"explode({SUMMARY}.tail) AS _version")
+    tails = look_up(references, leaves.select("_version", TS, *columns), ["_version"])
+    features = last_row_features(materialize(tails.drop("_version"), "tails"), state)
+    if "aqi" in columns:
+        averages = roots.select(*state, *(f"{SUMMARY}.{name}" for name in AQI_AVERAGES.spans))
+        features = features.join(averages, state)
+    asked = timeline.where(f"request_id IS NOT NULL AND {EPOCH} > 0").select("request_id", *state)
+    return look_up(asked, features, state).drop(*state)
+
+
+def _versions(store: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The timed rows with ``columns``, an ``aqi`` even if it is null, and when each was known."""
+    indexed = store if "aqi" in store.columns else with_columns(store, {"aqi": NULL_DOUBLE})
+    rows = indexed.where(f"{TS} IS NOT NULL").selectExpr(
+        *READING_KEY, *INSERTION_ORDER, *dict.fromkeys(("aqi", *columns)), f"{_KNOWN_AT} _known_at"
     )
-
-    seen, step = [], MEMORY_VALUES * 3 // 2
-    while True:
-        seen.append(materialize(_visible(pending, versions, step, columns), "visible-rows"))
-        pending = materialize(_unfinished(pending, seen[-1], step), "pending-moments")
-        if pending.isEmpty():
-            return latest_features(reduce(DataFrame.union, seen), columns, key="request_id")
-        step *= 4
-
-
-def _block(place: str, name: str) -> str:
-    return f"({place}) div {_BLOCK_ROWS} AS {name}"
+    return blank_non_finite(rows)
 
 
-def _numbered(store: DataFrame, moments: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Versions and moments with ``_place``: how many of the station's versions lie up to there."""
-    versions = blank_non_finite(store.select(*READING_KEY, *INSERTION_ORDER, *columns))
-    asked = moments.selectExpr("request_id", STATION, f"requested_at AS {TS}")
-    timeline = versions.unionByName(asked, allowMissingColumns=True).where(f"{TS} IS NOT NULL")
-
-    def successor(window: str) -> dict[str, str]:
-        same_time = f"lead({TS}) OVER ({window}) = {TS}"
-        return {"_replaced_at": f"IF({same_time}, lead(inserted_at) OVER ({window}), NULL)"}
-
+def _with_epochs(versions: DataFrame, moments: DataFrame) -> DataFrame:
+    """Versions and moments together. A moment's epoch is the number of versions known to it, and
+    a version's is that of the first moment that knows it."""
+    asked = moments.selectExpr("request_id", STATION, "requested_at AS _known_at")
+    both = versions.unionByName(asked, allowMissingColumns=True)
+    at_next_moment = Running("min", "IF(request_id IS NULL, NULL, _known)", from_end=True)
     return (
-        Series.of(timeline, order=[TS, "request_id", *INSERTION_ORDER])
-        .with_nearby(Nearby(successor, [TS, "inserted_at"], after=1))
-        .with_running({"_place": Running("sum", "CAST(request_id IS NULL AS INT)")})
-        .with_totals({"_first_value": "min(IF(aqi IS NULL, NULL, _place))"})
+        Series.of(both, order=["_known_at", "request_id", "doc_id"])
+        .with_running({"_known": Running("sum", "CAST(request_id IS NULL AS INT)")})
+        .with_running({EPOCH: at_next_moment})
         .rows()
+        .drop("_known")
     )
 
 
-def _visible(
-    pending: DataFrame, versions: DataFrame, step: int, columns: tuple[str, ...]
-) -> DataFrame:
-    """Of the ``step`` versions up to each moment's ``_top``, those that were current then."""
-    blocks = pending.selectExpr(
-        "*", _block(f"greatest(_top - {step}, 0)", "_lowest"), _block("_top", "_highest")
-    ).selectExpr("*", "explode(sequence(_lowest, _highest)) AS _block")
-    return (
-        blocks.join(versions, [STATION, "_block"])
-        .where(f"_place > _top - {step} AND _place <= _top")
-        .where("inserted_at <= _moment AND coalesce(_replaced_at > _moment, true)")
-        .select("request_id", TS, *columns)
-    )
+def _leaves(versions: DataFrame) -> DataFrame:
+    """Each time's last version in each epoch, with its slot, summary and number ``_version``."""
 
+    def starts_slot(window: str) -> dict[str, str]:
+        return {"_starts_slot": f"CAST({TS} IS DISTINCT FROM lag({TS}) OVER ({window}) AS INT)"}
 
-def _unfinished(pending: DataFrame, seen: DataFrame, step: int) -> DataFrame:
-    """The moments that have to read further back, with what they have found so far."""
-    found = aggregate(seen, ["request_id"], "count(*) AS _new_rows", "count(aqi) AS _new_values")
-    advanced = pending.join(found, "request_id", "left").selectExpr(
-        "request_id",
-        STATION,
-        "_moment",
-        "_first_value",
-        f"_top - {step} AS _top",
-        "_rows + coalesce(_new_rows, 0) AS _rows",
-        "_values + coalesce(_new_values, 0) AS _values",
+    numbered = (
+        Series.of(versions, order=[TS, EPOCH], keep_last_by=INSERTION_ORDER)
+        .with_nearby(Nearby(starts_slot, [TS], before=1))
+        .with_running({"_slots": Running("sum", "_starts_slot")})
+        .rows()
+        .selectExpr("*", f"_slots - 1 AS {SLOT}", "monotonically_increasing_id() AS _version")
     )
-    lacks_values = f"_values < {MEMORY_VALUES} AND _first_value <= _top"
-    return advanced.where(f"_top > 0 AND (_rows <= {HISTORY_ROWS} OR {lacks_values})")
+    own = summary_of_row("_known_at", tail="array(_version)")
+    summary = f"coalesce({SUMMARY}, {own})" if SUMMARY in versions.columns else own
+    return with_columns(materialize(numbered, "leaves"), {SUMMARY: summary})

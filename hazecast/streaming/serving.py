@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazecast.functions import air_index
 from hazecast.functions.sql import with_columns
 from hazecast.jobs.forecasting import answer_requests
+from hazecast.jobs.history import recall_features
 from hazecast.jobs.store import upsert
 from hazecast.models.requests import LiveDesk, RequestDesk
 from hazecast.operators.cleaning import range_checks
@@ -96,7 +97,9 @@ def serve_live(
             lambda: store.append(new_rows, position),
             lambda: registry.append(new_saves, position),
         )
-        desk = LiveDesk(stations, store.read(), registry.read())
+        now = store.snapshot()
+        recall = partial(recall_features, now, workspace.daily_summaries)
+        desk = LiveDesk(stations, now.read(), registry.read(), recall)
         answer_requests(desk, asked, workspace, position)
 
     return start_stream(arrivals, workspace.stream_checkpoint("serve_live"), apply, every)

@@ -29,6 +29,11 @@ class Workspace:
         """The rows that models train on and forecast from. A stored row is never replaced."""
         return self.table("feature_store")
 
+    @property
+    def daily_summaries(self) -> Table:
+        """What each station's stored rows of each day do to its moving averages."""
+        return self.table("daily_summaries")
+
     @property
     def feature_backup(self) -> Table:
         """The latest features of every station and time, as CSV."""
@@ -84,9 +89,14 @@ class Workspace:
         """The history features of every streamed reading."""
         return self.table("streamed_features")
 
+    @property
+    def dense_stations(self) -> Table:
+        """The stations whose streamed readings are too many for one task."""
+        return self.table("dense_stations")
+
     @property
     def carried_history(self) -> Table:
-        """Each station's last streamed rows, from which its next features follow."""
+        """Each dense station's last streamed rows, from which its next features follow."""
         return self.table("carried_history", time_column=None)
 
     @property
