@@ -69,13 +69,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, file_rows: int = 0) -> DataFrame:
     """Compute ``rows`` once into an intermediate table and return that table.
 
     Like ``checkpoint()`` this cuts the lineage, but later steps also read only the columns they
-    need, and Spark knows the table's size when it plans a join.
+    need, and Spark knows the table's size when it plans a join. With ``file_rows`` no file holds
+    more rows than that, so that what one task writes is read by several.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return _written(rows, scratch_path(rows.sparkSession, label), file_rows)
 
 
 def materialize_result(
@@ -87,7 +88,8 @@ def materialize_result(
         return _written(build(), path)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, file_rows: int = 0) -> DataFrame:
     # Dictionaries cost much time and save little on computed doubles.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.option("maxRecordsPerFile", file_rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,19 +1,25 @@
 """Reading stations' CSV backups, whose columns differ from file to file.
 
-Spark's CSV reader applies one column order to all files and cannot skip a file as a whole, so
-files arrive here as rows of ``file_id``, ``station_id``, ``file_name`` and ``content`` and are
-split with built-in text functions.
+Spark's CSV reader applies one column order to all files, cannot skip a file as a whole, and reads
+a file whose fields may hold line breaks in a single task. So backups are read as lines, from a
+folder or from a table of files, and parsed with built-in text functions.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.parsing import matches, parse_number, parse_time
+from hazecast.functions.parsing import parse_number, parse_time
 from hazecast.functions.sql import text, text_array, with_columns
 from hazecast.operators.cleaning import latest_per_time
 from hazecast.operators.hot_keys import look_up
-from hazecast.schema import MEASURES, READING_KEY, STATION, TS, present
+from hazecast.operators.profiles import aggregate
+from hazecast.schema import MEASURES, READING_KEY, STATION, TS, UnusableData, present
 from hazecast.scratch import materialize
+from hazecast.sources.csv_records import find_records, split_fields
 from hazecast.sources.rejects import Screened, spread_for_parsing
 
 MAIN_BACKUP = "features.csv"
@@ -25,26 +31,10 @@ REQUIRED_HEADERS = (TIME_HEADER, "aqi")
 
 BACKUP_COLUMNS = (*READING_KEY, "file_id", "source", *NUMBER_HEADERS, "city")
 
-# A CSV field may open with a quoted part, in which a doubled quote stands for one. The
-# quantifiers are possessive, so matching takes linear time and no stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_DOCUMENT = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
-
+# More different column names than this are no table that Spark could work with.
+MAX_HEADERS = 4096
 
-def _fields(record: str) -> str:
-    """A record's fields without their quoting. Most records have no quotes and split quickly."""
-    parts = text(r'(?s)\A"((?:[^"]++|"")*+)"(.*)')
-    unquoted = (
-        f"""IF(startswith(cell, '"'), replace(regexp_extract(cell, {parts}, 1), '""', '"') """
-        f"|| regexp_extract(cell, {parts}, 2), cell)"
-    )
-    cells = f"regexp_extract_all({record} || ',', {text(f'({_FIELD}),')}, 1)"
-    return (
-        f"""IF(contains({record}, '"'), transform({cells}, cell -> {unquoted}), """
-        f"split({record}, ','))"
-    )
+_FILE = ["file_id", STATION]
 
 
 def choose_backups(backups: DataFrame) -> DataFrame:
@@ -56,67 +46,112 @@ def choose_backups(backups: DataFrame) -> DataFrame:
     return chosen.drop("_has_main")
 
 
-def load_backups(backups: DataFrame) -> Screened:
-    """One typed row per station and time from the chosen files; the latest file and line win.
-
-    A file that is empty, has no time column or is not well-formed CSV is rejected whole.
-    """
-    ids = ("file_id", STATION, "file_name")
-    records = f"transform(regexp_extract_all(content, {text(_RECORD)}, 0), r -> {_fields('r')})"
-    reason = (
-        "CASE WHEN content IS NULL OR size(records) = 0 THEN 'empty file' "
-        f"""WHEN contains(content, '"') AND NOT {matches("content", _DOCUMENT)} """
-        "THEN 'unclosed quote' "
-        f"WHEN NOT array_contains(records[0], {text(TIME_HEADER)}) THEN 'no time column' "
-        "WHEN array_max(transform(records, r -> size(r))) > size(records[0]) "
-        "THEN 'a line is longer than the header' END AS reason"
-    )
-    split = choose_backups(spread_for_parsing(backups)).selectExpr("*", f"{records} AS records")
-    split = materialize(split.selectExpr(*ids, "records", reason), "backups")
-
-    slots = f"transform({text_array(EXPECTED_HEADERS)}, h -> int(array_position(records[0], h)))"
-    lines = (
-        split.where("reason IS NULL")
-        .selectExpr("file_id", STATION, "records", f"{slots} AS slots")
-        .selectExpr("file_id", STATION, "slots", "posexplode(records) AS (line, cells)")
-        .where("line > 0")
-    )
-    cells = {name: f"get(cells, slots[{slot}] - 1)" for slot, name in enumerate(EXPECTED_HEADERS)}
-    typed = {
-        TS: parse_time(f"`{TIME_HEADER}`"),
-        **{name: parse_number(name) for name in NUMBER_HEADERS},
-        **{name: f"nullif({name}, '')" for name in TEXT_HEADERS},
-    }
-    rows = _latest(with_columns(with_columns(lines, cells), typed))
-    return Screened(rows, split.where("reason IS NOT NULL").select(*ids, "reason"))
-
+@dataclass(frozen=True)
+class Backups:
+    """The chosen ``files``, each with its ``header`` or the ``reason`` to skip it, and their
+    ``records``. A file that is empty, has no time column or is not well-formed is skipped whole."""
+
+    files: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def from_table(cls, backups: DataFrame) -> Self:
+        """From rows of ``file_id``, ``station_id``, ``file_name`` and ``content``."""
+        chosen = materialize(choose_backups(backups.drop("content")), "chosen-files")
+        contents = spread_for_parsing(backups).join(chosen, _FILE, "left_semi")
+        lines = contents.selectExpr(*_FILE, r"posexplode(split(content, '\n')) AS (place, line)")
+        return cls._from_lines(chosen, lines)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Self:
+        """From the CSV files under ``<folder>/station_id=<id>/``, each read by many tasks.
+
+        A file's ``file_id`` is its name, so where files disagree the last name wins.
+        """
+        chosen = materialize(choose_backups(_csv_files(spark, folder)), "chosen-files")
+        reader = spark.read.schema(f"line string, {STATION} bigint")
+        lines = reader.text(folder, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
+            "*",
+            "_metadata.file_name AS file_id",
+            "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS place",
+        )
+        return cls._from_lines(chosen, look_up(lines, chosen, _FILE).where("file_name IS NOT NULL"))
+
+    @classmethod
+    def _from_lines(cls, chosen: DataFrame, lines: DataFrame) -> Self:
+        records = find_records(lines, _FILE)
+        shapes = aggregate(
+            records,
+            _FILE,
+            "min_by(record, place) AS first",
+            f"max(size({split_fields('record')})) AS widest",
+            "bool_or(record IS NULL) AS is_unclosed",
+        ).selectExpr("*", f"{split_fields('first')} AS header")
+        reason = (
+            "CASE WHEN is_unclosed THEN 'unclosed quote' WHEN header IS NULL THEN 'empty file' "
+            f"WHEN NOT array_contains(header, {text(TIME_HEADER)}) THEN 'no time column' "
+            "WHEN widest > size(header) THEN 'a line is longer than the header' END AS reason"
+        )
+        files = chosen.join(shapes, _FILE, "left").selectExpr(*_FILE, "file_name", "header", reason)
+        return cls(materialize(files, "backup-files"), records)
+
+    @property
+    def rejects(self) -> DataFrame:
+        """The skipped files with their ``reason``."""
+        return self.files.where("reason IS NOT NULL").drop("header")
+
+    def headers(self) -> list[str]:
+        """Every column name of the usable files, in code-point order."""
+        names = self.files.where("reason IS NULL").selectExpr("explode(header) AS name")
+        found = names.where("name != ''").distinct().limit(MAX_HEADERS + 1).collect()
+        if len(found) > MAX_HEADERS:
+            raise UnusableData(f"the backups have over {MAX_HEADERS} different column names")
+        return sorted(name for (name,) in found)
+
+    def rows(self, numbers: Mapping[str, str] | None = None) -> DataFrame:
+        """One typed row per station and time; the latest file and line win.
+
+        ``numbers`` names the numeric columns and their headers, by default the measures and index.
+        """
+        numbers = numbers or dict(zip(NUMBER_HEADERS, NUMBER_HEADERS))
+        headers = {TS: TIME_HEADER, "source": "source", **numbers, "city": "city"}
+        slots = f"transform({text_array(headers.values())}, h -> int(array_position(header, h)))"
+        usable = self.files.where("reason IS NULL").selectExpr(*_FILE, f"{slots} AS slots")
+        lines = (
+            look_up(self.records, usable, _FILE)
+            .where("slots IS NOT NULL")
+            .selectExpr(*_FILE, "place AS line", "slots", f"{split_fields('record')} AS cells")
+        )
+        cells = {name: f"get(cells, slots[{slot}] - 1)" for slot, name in enumerate(headers)}
+        typed = {
+            TS: parse_time(TS),
+            **{name: parse_number(name) for name in numbers},
+            **{name: f"nullif({name}, '')" for name in TEXT_HEADERS},
+        }
+        # A header is no row, since its time cannot be read.
+        rows = latest_per_time(with_columns(with_columns(lines, cells), typed), ["file_id", "line"])
+        return rows.select(*READING_KEY, "file_id", "source", *numbers, "city")
 
-def _latest(lines: DataFrame) -> DataFrame:
-    return latest_per_time(lines, ["file_id", "line"]).select(*BACKUP_COLUMNS)
 
+def load_backups(backups: DataFrame) -> Screened:
+    """The typed rows and the skipped files of a table of backups; see ``Backups``."""
+    parsed = Backups.from_table(backups)
+    return Screened(parsed.rows(), parsed.rejects)
 
-def read_backup_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under ``<folder>/station_id=<id>/``, one row each.
 
-    A file's ``file_id`` is its name, so where files disagree the last name wins.
-    """
-    return (
-        spark.read.schema(f"value string, {STATION} bigint")
-        .text(folder, wholetext=True, pathGlobFilter="*.csv")
-        .selectExpr(
-            "_metadata.file_name AS file_id",
-            STATION,
-            "_metadata.file_name AS file_name",
-            "value AS content",
-        )
-    )
+def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of the CSV files in a backup folder, none of which is opened for this."""
+    fields = f"path string, modificationTime timestamp, length long, content binary, {STATION} long"
+    listed = spark.read.load(folder, "binaryFile", fields, pathGlobFilter="*.csv")
+    return listed.selectExpr("_metadata.file_name AS file_id", STATION, "_metadata.file_name")
 
 
 def load_backup_folder(spark: SparkSession, folder: str) -> Screened:
     """Load the CSV backups under ``<folder>/station_id=<id>/``, or Parquet ones if it has none."""
-    csv_files = read_backup_files(spark, folder)
+    csv_files = _csv_files(spark, folder)
     if csv_files.inputFiles():
-        return load_backups(csv_files)
+        parsed = Backups.from_folder(spark, folder)
+        return Screened(parsed.rows(), parsed.rejects)
     columns = {
         STATION: "bigint",
         **dict.fromkeys((TIME_HEADER, TS), "timestamp_ntz"),
@@ -130,8 +165,9 @@ def load_backup_folder(spark: SparkSession, folder: str) -> Screened:
         "_metadata.file_name AS file_id",
         "_metadata.row_index AS line",
     )
-    rows = _latest(with_columns(lines, {TS: f"coalesce({TS}, `{TIME_HEADER}`)"}))
-    return Screened(rows, csv_files.limit(0).withColumnRenamed("content", "reason"))
+    timed = with_columns(lines, {TS: f"coalesce({TS}, `{TIME_HEADER}`)"})
+    rows = latest_per_time(timed, ["file_id", "line"]).select(*BACKUP_COLUMNS)
+    return Screened(rows, csv_files.limit(0).selectExpr("*", "'' AS reason"))
 
 
 def check_backups(backups: DataFrame) -> DataFrame:
