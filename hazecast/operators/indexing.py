@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import air_index
 from hazecast.functions.parsing import ascii_lower
-from hazecast.functions.sql import (
-    NULL_DOUBLE,
-    double,
-    finite,
-    text,
-    with_columns,
-    without_float_noise,
-)
+from hazecast.functions.sql import NULL_DOUBLE, finite, text, with_columns, without_float_noise
 from hazecast.operators.hot_keys import look_up
 from hazecast.schema import READING_KEY, STATION, TS
 
@@ -22,9 +15,6 @@ INDEXED_POLLUTANTS = tuple(air_index.CONCENTRATION_BANDS)
 SUB_INDEX_COLUMNS = tuple(f"{name}_aqi" for name in INDEXED_POLLUTANTS)
 INDEX_COLUMNS = (*SUB_INDEX_COLUMNS, "aqi_calculated", "dominant_pollutant")
 
-# A band table of at most this many rows is sent to every executor.
-MAX_BROADCAST_BANDS = 100_000
-
 
 def as_measured(pollutant: str) -> str:
     """Index a concentration as it is."""
@@ -118,37 +108,3 @@ def index_samples(samples: DataFrame) -> DataFrame:
     )
     indexed = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in SUB_INDEX_COLUMNS)
     return with_columns(add_index(readings, as_computed), {"n_pollutants": indexed})
-
-
-def look_up_bands(samples: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each sample's ``band_id`` and ``sub_index`` on a caller's own scale.
-
-    Where bands overlap the first one wins. A value above the pollutant's last band gets the top
-    index, and one in a gap gets none.
-    """
-    band = "struct(band_id, conc_low, conc_high, index_low, index_high)"
-    scales = bands.groupBy("pollutant").agg(F.expr(f"sort_array(collect_list({band})) AS scale"))
-    levels = samples.selectExpr(
-        "sample_id",
-        f"{ascii_lower('pollutant')} AS pollutant",
-        f"IF(concentration >= 0, {finite('concentration')}, NULL) AS level",
-    )
-    if bands.count() <= MAX_BROADCAST_BANDS:
-        scaled = levels.join(F.broadcast(scales), "pollutant", "left")
-    else:
-        scaled = look_up(levels, scales, ["pollutant"])
-    matched = scaled.selectExpr(
-        "sample_id",
-        "level",
-        "get(filter(scale, b -> level >= b.conc_low AND level <= b.conc_high), 0) AS b",
-        "level > element_at(scale, -1).conc_high AS is_above",
-    )
-    slope = "(CAST(b.index_high AS DOUBLE) - b.index_low) / (b.conc_high - b.conc_low)"
-    index = (
-        f"CASE WHEN b IS NULL THEN IF(is_above, {double(air_index.TOP_INDEX)}, NULL) "
-        "WHEN b.conc_low = b.conc_high THEN b.index_low "
-        f"ELSE rint({slope} * (level - b.conc_low) + b.index_low) END"
-    )
-    return matched.selectExpr(
-        "sample_id", "b.band_id AS band_id", f"try_cast({index} AS INT) AS sub_index"
-    )

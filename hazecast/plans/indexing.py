@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import air_index
 from hazecast.operators import indexing
+from hazecast.operators.band_lookup import look_up_bands
 from hazecast.operators.cleaning import range_checks, station_series
 from hazecast.operators.features import add_daily_mean
 from hazecast.operators.gaps import fill_interpolate
@@ -43,7 +44,7 @@ def breakpoint_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sample's band and sub-index on the scale in ``index_bands``."""
     samples = load(spark, data_dir, "pollutant_samples")
     distinct = samples.select("sample_id", "pollutant", "concentration").distinct()
-    return indexing.look_up_bands(distinct, load(spark, data_dir, "index_bands"))
+    return look_up_bands(distinct, load(spark, data_dir, "index_bands"))
 
 
 def ensure_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
