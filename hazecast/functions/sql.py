@@ -90,6 +90,11 @@ def epoch_micros(ts: str) -> str:
     return f"(({seconds}) * 1000000L + CAST(extract(SECOND FROM {ts}) * 1000000 AS BIGINT))"
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The inverse of ``epoch_micros``."""
+    return f"(TIMESTAMP_NTZ'1970-01-01' + INTERVAL '0.000001' SECOND * {micros})"
+
+
 def uniform_draw(columns: Iterable[str], seed: int) -> str:
     """A number in [0, 1) that depends only on the seed and the columns' values."""
     return f"(shiftrightunsigned(xxhash64({seed}L, {column_list(columns)}), 11) / {double(2**53)})"

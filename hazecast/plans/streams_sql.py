@@ -25,6 +25,8 @@ STREAM_DEDUPE = f"""
     SELECT station_id, ts, batch_seq, source, {each("#", BATCH_MEASURES)}, aqi, city
     FROM ({one_per_time(BATCH, "batch_seq")}) ANTI JOIN feature_store USING (station_id, ts)"""
 
+STREAM_DEDUPE_WITH_RECOVERY = STREAM_DEDUPE
+
 _SERIES = f"""
     SELECT *, aqi_calculated::DOUBLE AS aqi
     FROM ({indexed(carried_forward(in_range("FROM arrivals WHERE NOT is_late")))})"""

@@ -1,22 +1,24 @@
 """Streams that land readings, feature rows and provider responses in tables.
 
-No arrival is ever too late for these streams, so a watermark could never expire their state.
-The table that they write is their memory instead, and each micro-batch reads only the part
-of it that has the batch's own times.
+The table that a stream writes is its memory, and each micro-batch reads only its own days of it.
+So no arrival is ever too late, but a batch with stragglers from many days opens all those days.
+``append_recent_features`` avoids that with a watermark, and leaves stragglers to a batch job.
 """
 
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.functions.sql import with_columns
-from hazecast.jobs.store import append_new, upsert
+from hazecast.functions.sql import epoch_micros, with_columns
+from hazecast.jobs.store import AppendReport, append_new, upsert
 from hazecast.operators.cleaning import ARRIVAL_ORDER, range_checks
 from hazecast.operators.dedupe import keep_last, unseen_rows
 from hazecast.operators.indexing import add_index
 from hazecast.schema import READING_KEY, STATION, TS
+from hazecast.scratch import materialize
 from hazecast.session import concurrently
 from hazecast.sources.payloads import as_partial_readings, decode_snapshots, merge_sides
 from hazecast.sources.rejects import report_rejects
@@ -62,6 +64,50 @@ def append_features(
     return start_stream(feed, workspace.stream_checkpoint("append_features"), apply, every)
 
 
+def append_recent_features(
+    feed: DataFrame,
+    workspace: Workspace,
+    every: str | None = None,
+    clock: Callable[[], datetime] = datetime.now,
+    lateness: str = "2 days",
+) -> StreamingQuery:
+    """As ``append_features``, but only for rows within ``lateness`` of the newest time seen.
+
+    Spark's state holds the first arrival of each recent key and expires with the watermark, so
+    both the state and the days that a micro-batch opens stay bounded. A time in the future counts
+    as tomorrow's, so that one wrong clock cannot make every other station late.
+    """
+    instant = f"timestamp_micros({epoch_micros(TS)})"
+    event_time = f"least({instant}, current_timestamp() + INTERVAL 1 DAY) AS event_time"
+    firsts = (
+        feed.where(f"{TS} IS NOT NULL")
+        .selectExpr(*READING_KEY, event_time, "struct(*) AS arrival")
+        .withWatermark("event_time", lateness)
+        .groupBy(*READING_KEY, "event_time")
+        .agg(F.expr("min_by(arrival, arrival.batch_seq) AS first"))
+        .select("first.*")
+    )
+
+    def apply(changed: DataFrame, position: StreamPosition) -> None:
+        # Reading the batch once, in full, is what commits Spark's state.
+        batch = materialize(changed, "first-arrivals")
+        append_new(workspace.feature_store, batch, clock(), "batch_seq", position=position)
+
+    checkpoint = workspace.stream_checkpoint("append_recent_features")
+    return start_stream(firsts, checkpoint, apply, every, output_mode="update")
+
+
+def recover_late_features(
+    landed: DataFrame, workspace: Workspace, run_time: datetime
+) -> AppendReport:
+    """Append the landed rows that came too late for ``append_recent_features``.
+
+    The watermark only rises, so where a key's first arrival was too late all its others were as
+    well. The store thus ends up with the rows that ``append_features`` would have given it.
+    """
+    return append_new(workspace.feature_store, landed, run_time, "batch_seq", backfill=True)
+
+
 def combine_payloads(
     feed: DataFrame, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -52,12 +53,14 @@ def settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def failing_commits(monkeypatch: pytest.MonkeyPatch, table_name: str) -> Iterator[None]:
-    """Make every change to one table fail at the last moment, after its data is written."""
-    write_json = files.write_json
+def failing_commits(
+    monkeypatch: pytest.MonkeyPatch, table_name: str, spared: int = 0
+) -> Iterator[None]:
+    """Make the changes to one table fail after their data is written, but for some first ones."""
+    write_json, changes = files.write_json, count()
 
     def fail(spark: SparkSession, path: str, content: object) -> None:
-        if f"/{table_name}/versions/" in path:
+        if f"/{table_name}/versions/" in path and next(changes) >= spared:
             raise OSError("the disk is full")
         write_json(spark, path, content)
 
@@ -81,9 +84,9 @@ def stored(spark: SparkSession, rows: Sequence[dict]) -> DataFrame:
     return small_table(spark, [base | row for base, row in zip(defaults, rows)], STORED_ROWS_SCHEMA)
 
 
-def stations(spark: SparkSession, count: int = 3) -> DataFrame:
-    """Stations 1 to ``count``, each at latitude and longitude equal to its id; 1 is the default."""
-    rows = [(n, f"Town {n}", float(n), float(n), "UTC", n == 1) for n in range(1, count + 1)]
+def stations(spark: SparkSession, last: int = 3) -> DataFrame:
+    """Stations 1 to ``last``, each at latitude and longitude equal to its id; 1 is the default."""
+    rows = [(n, f"Town {n}", float(n), float(n), "UTC", n == 1) for n in range(1, last + 1)]
     return small_table(spark, rows, STATIONS_SCHEMA)
 
 
