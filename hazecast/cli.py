@@ -13,6 +13,9 @@ from hazecast import schema
 from hazecast.jobs import features, forecasting, reports, store, training
 from hazecast.jobs.backtest import run_backtest
 from hazecast.jobs.export import export_csv
+from hazecast.jobs.repair import repair_store
+from hazecast.jobs.retraining import DEGRADATION, retrain_degraded
+from hazecast.jobs.tuning import FOLDS, PENALTIES, tune_ridge
 from hazecast.models.ensemble import ALGORITHMS, TrainingSettings
 from hazecast.models.evaluation import evaluate
 from hazecast.models.forecast import alerts
@@ -22,7 +25,7 @@ from hazecast.operators.features import FORECAST_DAYS
 from hazecast.operators.splits import SEED, TEST_SHARE
 from hazecast.plans.catalog import named_queries
 from hazecast.session import build_session
-from hazecast.sources.backups import load_backup_folder
+from hazecast.sources.backups import Backups, load_backup_folder
 from hazecast.sources.table import Table, read_rows
 from hazecast.streaming import ingest, serving
 from hazecast.streaming.features import derive_features
@@ -49,6 +52,7 @@ STREAMS = {
     "features": (derive_features, schema.READINGS_SCHEMA),
     "current-air": (serving.track_current_air, schema.READINGS_SCHEMA),
     "append-features": (ingest.append_features, schema.FEATURE_BATCH_SCHEMA),
+    "append-recent": (ingest.append_recent_features, schema.FEATURE_BATCH_SCHEMA),
     "combine-payloads": (ingest.combine_payloads, schema.LIVE_PAYLOADS_SCHEMA),
     "corrections": (ingest.upsert_corrections, schema.TEXT_READINGS_SCHEMA),
 }
@@ -98,7 +102,8 @@ def _rebuild(spark: SparkSession, args: Namespace) -> object:
 
 
 def _training_settings(args: Namespace) -> TrainingSettings:
-    inputs = {name: getattr(args, name, False) for name in ("all_numeric", "stored_features")}
+    names = ("all_numeric", "numeric_text", "stored_features", "order_column")
+    inputs = {name: getattr(args, name) for name in names if name in args}
     return TrainingSettings(args.algorithms, args.test_share, args.seed, **inputs)
 
 
@@ -114,17 +119,41 @@ def _stored_rows(workspace: Workspace, args: Namespace, *period: datetime | None
 
 def _train(spark: SparkSession, args: Namespace) -> object:
     """Train, compare and register models."""
-    workspace = Workspace(spark, args.workspace)
+    workspace, settings = Workspace(spark, args.workspace), _training_settings(args)
+    if args.backup_columns:
+        if not args.backups or args.per_station or args.start or args.end:
+            raise ValueError("--backup-columns needs --backups, and pools all stations and times")
+        backups = Backups.from_folder(spark, args.backups)
+        return training.train_from_backups(backups, workspace, args.run_time, settings).leaderboard
     rows = _stored_rows(workspace, args, args.start, args.end)
     if args.per_station:
-        if args.all_numeric or args.stored_features:
+        if args.all_numeric or args.numeric_text or args.stored_features:
             raise ValueError("the stations' own models always use the usual inputs")
         predictions = training.train_station_models(rows, workspace, args.run_time, args.test_share)
         return evaluate(predictions, [schema.STATION])
-    settings = _training_settings(args)
     return training.run_training(rows, workspace, args.run_time, settings).leaderboard
 
 
+def _tune(spark: SparkSession, args: Namespace) -> object:
+    """Choose the ridge penalty by cross-validation, and register the model refitted with it."""
+    workspace = Workspace(spark, args.workspace)
+    rows = workspace.feature_store.read()
+    return tune_ridge(rows, workspace, args.run_time, args.penalties, args.folds)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> object:
+    """Retrain the stations whose own model is unusable or has decayed, and promote better ones."""
+    workspace = Workspace(spark, args.workspace)
+    rows = workspace.feature_store.read()
+    return retrain_degraded(rows, workspace.station_models, args.run_time, args.threshold)
+
+
+def _trees(spark: SparkSession, args: Namespace) -> object:
+    """List every node of a registered boosted model."""
+    registry = Workspace(spark, args.workspace).model_registry
+    return TrainedModel.load(registry, args.model).model.nodes(spark)
+
+
 def _models(spark: SparkSession, args: Namespace) -> object:
     """List the trained models, newest first, with their errors."""
     return list_trained(Workspace(spark, args.workspace).model_registry.read())
@@ -189,7 +218,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over a folder of arriving files."""
     start, feed_schema = STREAMS[args.name]
     feed = read_feed(spark, args.feed, feed_schema, args.max_files)
-    start(feed, Workspace(spark, args.workspace), args.every).awaitTermination()
+    options = {"dense": args.dense_stations} if start is derive_features else {}
+    start(feed, Workspace(spark, args.workspace), args.every, **options).awaitTermination()
+
+
+def _recover(spark: SparkSession, args: Namespace) -> object:
+    """Append the feature rows of a feed that came too late for the append-recent stream."""
+    landed = spark.read.schema(schema.FEATURE_BATCH_SCHEMA).parquet(args.feed)
+    return ingest.recover_late_features(landed, Workspace(spark, args.workspace), args.run_time)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> object:
+    """Remove the store's placeholder and repeated rows, and refill it from the raw history."""
+    workspace, stations = Workspace(spark, args.workspace), read_rows(spark, args.stations)
+    readings = read_rows(spark, args.readings or workspace.raw_history.path)
+    return repair_store(workspace.feature_store, readings, stations, args.run_time)
 
 
 def _maintain(spark: SparkSession, args: Namespace) -> object:
@@ -265,6 +308,17 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--backups", help="a folder of backups, used if the store cannot be")
         sub.add_argument("--all-numeric", action="store_true", help="use every numeric column")
         sub.add_argument("--stored-features", action="store_true", help="do not derive them anew")
+        sub.add_argument("--numeric-text", action="store_true", help="also numbers held as text")
+        sub.add_argument("--backup-columns", action="store_true", help="only the backups' columns")
+        sub.add_argument("--order-column", default="doc_id", help="orders a store without times")
+
+    tune = command(_tune, ["workspace"], timed=True)
+    tune.add_argument("--penalties", nargs="+", type=float, default=PENALTIES)
+    tune.add_argument("--folds", type=int, default=FOLDS)
+    retrain = command(_retrain, ["workspace"], timed=True)
+    retrain.add_argument("--threshold", type=float, default=DEGRADATION, help="growth of the error")
+    trees = command(_trees, ["workspace"])
+    trees.add_argument("--model", required=True, choices=TrainingSettings().boosters)
 
     models = command(_models, ["workspace"])
     score = command(_score, ["batch", "workspace"])
@@ -282,6 +336,8 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument(f"--{name}", help=LOCATIONS[name])
     stream = command(_stream, ["feed", "workspace"])
     stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--dense-stations", nargs="+", type=int, default=(), metavar="ID")
+    command(_recover, ["feed", "workspace"], timed=True)
     serve = command(_serve, ["requests", "store", "saves", "stations", "workspace"])
     for sub in (answer, stream, serve):
         sub.add_argument("--every", help="keep running at this interval, such as '1 hour'")
@@ -298,6 +354,7 @@ def _parser() -> argparse.ArgumentParser:
     maintain.add_argument("--table", default="feature_store", help="a table of the workspace")
     maintain.add_argument("--confirm", action="store_true", help="required with --truncate")
 
+    command(_repair, ["stations", "workspace"], ["readings"], timed=True)
     command(_export, ["store", "output"])
     quality = command(_quality, ["store", "readings"])
     overfitting = command(_overfitting, ["store"])
@@ -305,7 +362,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
-    for sub in (quality, overfitting, query, models, score, backtest):
+    for sub in (quality, overfitting, query, models, score, backtest, tune, retrain, trees):
         sub.add_argument("--save", help="write the whole result as Parquet to this new folder")
     return parser
 

@@ -2,25 +2,29 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
+from hazecast.functions.parsing import parse_number
 from hazecast.functions.sql import column_list, double_array, is_finite, with_columns
-from hazecast.operators.cleaning import station_series
-from hazecast.operators.features import NUMERIC_FEATURES, add_features
+from hazecast.operators.cleaning import blank_non_finite, station_series
+from hazecast.operators.features import NUMERIC_FEATURES, TARGETS, add_features
+from hazecast.operators.indexing import INDEX_COLUMNS
 from hazecast.operators.series import Series
 from hazecast.operators.splits import (
     IS_LABELLED,
     IS_TRAIN,
     LABEL,
+    SEED,
     TEST_SHARE,
     add_label,
     split_each_station,
+    split_randomly,
 )
-from hazecast.schema import MEASURES, READING_KEY, UnusableData, present, require_columns
+from hazecast.schema import MEASURES, READING_KEY, STATION, TS, UnusableData, present, require_columns
 from hazecast.scratch import checkpoint, scratch_scope
 
 EXAMPLE_COLUMNS = (*READING_KEY, "split", LABEL)
@@ -31,6 +35,21 @@ VALUES_AND_LABEL = f"concat(values, array({LABEL}))"
 # Numeric columns that are never inputs: ids, serial numbers, the index itself and its targets.
 _NO_INPUT = re.compile(rf".*_(id|seq)|aqi|aqi_target_.*|{LABEL}")
 
+# Nor are these, whatever they hold: keys, lineage, and what is derived from the label.
+NEVER_INPUTS = frozenset(
+    ("timestamp", "source", "city", STATION, "_id")
+    + ("inserted_at", "pipeline_run_date", "backfill_date")
+    + ("aqi", "aqi_category", LABEL, *TARGETS)
+)
+
+_KNOWN_INPUTS = frozenset((*MEASURES, *NUMERIC_FEATURES, *INDEX_COLUMNS))
+
+
+def input_column(name: str) -> str:
+    """The examples' column for an input. A foreign name may be any text, may differ from another
+    only in case or be that of a column like ``split``, so it is spelled out in hexadecimal."""
+    return name if name in _KNOWN_INPUTS else f"_input_{name.encode().hex()}"
+
 
 def input_names(rows: DataFrame) -> tuple[str, ...]:
     """The usual inputs of models: measures and numeric features, never the index itself."""
@@ -39,18 +58,35 @@ def input_names(rows: DataFrame) -> tuple[str, ...]:
 
 def other_numeric_columns(store: DataFrame) -> tuple[str, ...]:
     """The columns that could be inputs besides the usual ones, such as sub-indices."""
-    usual = input_names(store)
+    usual = NEVER_INPUTS.union(input_names(store))
     numeric = (column.name for column in store.schema if isinstance(column.dataType, NumericType))
     return tuple(name for name in numeric if name not in usual and not _NO_INPUT.fullmatch(name))
 
 
+def with_numeric_text(store: DataFrame) -> DataFrame:
+    """Read the text columns that could be inputs as numbers; other text in them becomes null."""
+    texts = (column.name for column in store.schema if isinstance(column.dataType, StringType))
+    names = set(texts).difference(NEVER_INPUTS - {"aqi"}, [TS])
+    return with_columns(store, {name: parse_number(column_list([name])) for name in names})
+
+
+def _plain_name(name: str) -> str:
+    return name if name.isidentifier() else input_column(name)
+
+
+def with_plain_names(store: DataFrame, extra_inputs: Sequence[str]) -> DataFrame:
+    """Rename the inputs whose names need quoting, which Spark's Arrow steps cannot carry."""
+    return store.withColumnsRenamed({name: _plain_name(name) for name in extra_inputs})
+
+
 def stored_columns(store: DataFrame, extra_inputs: Sequence[str] = ()) -> tuple[str, ...]:
     """The store's columns that inputs are taken or derived from."""
-    return present(store, (*MEASURES, "aqi", *extra_inputs))
+    return present(store, (*MEASURES, "aqi", *map(_plain_name, extra_inputs)))
 
 
 def stored_series(store: DataFrame, extra_inputs: Sequence[str] = ()) -> Series:
     """Each station's measures and index, from the latest stored row for every time."""
+    store = with_plain_names(store, extra_inputs)
     return station_series(store, stored_columns(store, extra_inputs))
 
 
@@ -79,6 +115,25 @@ def example_series(
     return series.where(IS_LABELLED)
 
 
+def untimed_examples(
+    table: DataFrame,
+    order_column: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    extra_inputs: Sequence[str] = (),
+) -> DataFrame:
+    """The examples of a table without times, whose ``order_column`` differs on every row.
+
+    Labels follow that order within each station. No features are derived, and as there is no
+    period to test on, rows are split at random.
+    """
+    require_columns(table, [STATION, order_column, "aqi"], "a table without times")
+    names = dict.fromkeys([STATION, order_column, "aqi", *input_names(table), *extra_inputs])
+    rows = blank_non_finite(table.select(*(column_list([name]) for name in names)))
+    labelled = add_label(Series.of(rows, order=[order_column])).where(IS_LABELLED)
+    return split_randomly(labelled.rows(), [order_column], test_share, seed)
+
+
 @dataclass(frozen=True)
 class StoredExamples:
     """Examples computed once, with their inputs in the array ``values``, ordered as ``names``.
@@ -88,6 +143,7 @@ class StoredExamples:
 
     packed: DataFrame
     names: tuple[str, ...]
+    keys: tuple[str, ...] = READING_KEY
 
     @classmethod
     def of(
@@ -100,14 +156,22 @@ class StoredExamples:
         """Compute and store the ``example_series`` of a feature store."""
         with scratch_scope(store.sparkSession):
             examples = example_series(store, test_share, extra_inputs, stored_features).rows()
-            names = (*input_names(examples), *present(examples, extra_inputs))
-            values = f"{double_array(column_list([name]) for name in names)} AS values"
-            return cls(checkpoint(examples.selectExpr(*EXAMPLE_COLUMNS, "aqi", values)), names)
+            names = (*input_names(examples), *present(store, extra_inputs))
+            return replace(cls.pack(examples, list(map(_plain_name, names))), names=names)
+
+    @classmethod
+    def pack(
+        cls, examples: DataFrame, columns: Sequence[str], keys: Sequence[str] = READING_KEY
+    ) -> Self:
+        """Store labelled and split rows, with those ``columns`` as their inputs."""
+        values = f"{double_array(column_list([name]) for name in columns)} AS values"
+        kept = (column_list([name]) for name in (*keys, "split", LABEL, "aqi"))
+        return cls(checkpoint(examples.selectExpr(*kept, values)), tuple(columns), tuple(keys))
 
     def rows(self) -> DataFrame:
-        """The examples with a column for each input."""
-        inputs = (f"values[{n}] AS {column_list([name])}" for n, name in enumerate(self.names))
-        return self.packed.selectExpr(*EXAMPLE_COLUMNS, "aqi", *inputs)
+        """The examples with an ``input_column`` for each input."""
+        inputs = (f"values[{n}] AS {input_column(name)}" for n, name in enumerate(self.names))
+        return self.packed.selectExpr("*", *inputs).drop("values")
 
 
 @dataclass(frozen=True)
@@ -135,13 +199,25 @@ def build_training_set(
     test_share: float = TEST_SHARE,
     all_numeric: bool = False,
     stored_features: bool = False,
+    order_column: str = "doc_id",
+    seed: int = SEED,
 ) -> TrainingSet:
     """Build and store the examples; raise ``UnusableData`` if nothing can be learned from them.
 
-    With ``all_numeric`` the store's ``other_numeric_columns`` are inputs too.
+    With ``all_numeric`` the store's ``other_numeric_columns`` are inputs too. Only a table that
+    has no time column needs the last two arguments; see ``untimed_examples``.
     """
-    extra_inputs = other_numeric_columns(store) if all_numeric else ()
-    examples = StoredExamples.of(store, test_share, extra_inputs, stored_features)
+    extra_inputs = other_numeric_columns(store.drop(order_column)) if all_numeric else ()
+    if TS in store.columns:
+        return screen_examples(StoredExamples.of(store, test_share, extra_inputs, stored_features))
+    with scratch_scope(store.sparkSession):
+        rows = untimed_examples(store, order_column, test_share, seed, extra_inputs)
+        columns = (*input_names(rows), *extra_inputs)
+        return screen_examples(StoredExamples.pack(rows, columns, (order_column, STATION)))
+
+
+def screen_examples(examples: StoredExamples) -> TrainingSet:
+    """Find the usable inputs; raise ``UnusableData`` without any, or if the label is constant."""
     slots = range(len(examples.names))
     has_values = ", ".join(f"max(is_train AND {is_finite(f'values[{n}]')})" for n in slots)
     marked = examples.packed.selectExpr(f"{IS_TRAIN} AS is_train", LABEL, "values")
@@ -163,4 +239,5 @@ def build_training_set(
     if len(usable) < len(examples.names):
         train = with_columns(train, {"values": double_array(f"values[{slot}]" for slot in usable)})
     inputs = tuple(examples.names[slot] for slot in usable)
-    return TrainingSet(examples.rows(), train, inputs, totals.train_rows, totals.test_rows)
+    sizes = (totals.train_rows, totals.test_rows)
+    return TrainingSet(examples.rows(), train, inputs, *sizes, examples.keys)

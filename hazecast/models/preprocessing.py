@@ -6,8 +6,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.functions.parsing import parse_number
 from hazecast.functions.sql import NULL_DOUBLE, column_list, double, finite, with_columns
-from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, input_names
+from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, input_column, input_names
 from hazecast.models.least_squares import NEGLIGIBLE, SELECTED_INPUTS, Moments, summed_products
 from hazecast.operators.quantiles import exact_quantiles, rough_quantiles
 from hazecast.session import small_table
@@ -39,9 +40,20 @@ def input_quantiles(training: TrainingSet, quantiles: Sequence[float]) -> list[l
 
 
 def aligned(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
-    """SQL for a model's inputs in its own order; one that ``rows`` lacks counts as missing."""
-    columns = set(rows.columns)
-    return [column_list([name]) if name in columns else NULL_DOUBLE for name in inputs]
+    """SQL for a model's inputs in its own order.
+
+    Text is read as numbers, and an input that ``rows`` lacks counts as missing.
+    """
+    types = dict(rows.dtypes)
+
+    def value(name: str) -> str:
+        column = input_column(name) if input_column(name) in types else name
+        if column not in types:
+            return NULL_DOUBLE
+        quoted = column_list([column])
+        return parse_number(quoted) if types[column] == "string" else quoted
+
+    return list(map(value, inputs))
 
 
 def filled(rows: DataFrame, inputs: Sequence[str], medians: Sequence[float]) -> list[str]:

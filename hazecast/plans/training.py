@@ -1,19 +1,32 @@
 """Queries that prepare examples, train models on them and compare the models."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.functions.sql import with_columns
+from hazecast.functions.sql import text, with_columns
+from hazecast.jobs.retraining import DEGRADATION, retrain_degraded
 from hazecast.jobs.training import (
     load_training_rows,
     rebuild_and_train,
+    register_saves,
     run_training,
+    train_from_backups,
     train_station_models,
 )
+from hazecast.jobs.tuning import FOLDS, PENALTIES, tune_ridge
 from hazecast.models import dataset, evaluation, preprocessing
-from hazecast.models.boosting import HOLDOUT_SETTINGS, REFIT_SETTINGS, BoostingSettings, fit_boosted
+from hazecast.models.boosting import (
+    HOLDOUT_SETTINGS,
+    REFIT_SETTINGS,
+    BoostingSettings,
+    fit_boosted,
+    fit_boosters,
+)
 from hazecast.models.dataset import EXAMPLE_COLUMNS, TrainingSet
 from hazecast.models.ensemble import EnsembleModel, TrainingSettings, fit_members
 from hazecast.models.forest import ForestSettings, fit_forest
@@ -24,10 +37,18 @@ from hazecast.operators import splits
 from hazecast.operators.cleaning import station_series
 from hazecast.operators.features import packed
 from hazecast.plans.tables import RUN_TIME, empty_workspace, load, table_path
-from hazecast.schema import MEASURES, READING_KEY, present
+from hazecast.schema import MEASURES, READING_KEY, TS, UnusableData, present
 from hazecast.scratch import scratch_path
 from hazecast.session import small_table
-from hazecast.sources.backups import load_backups
+from hazecast.sources.backups import Backups, load_backups
+from hazecast.workspace import Workspace
+
+log = logging.getLogger(__name__)
+
+_SCORED_EXAMPLES = (
+    "station_id bigint, ts timestamp_ntz, split string, target_aqi double, n_features int, "
+    "ridge_prediction double, prediction double, model_name string, model_rmse double"
+)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -50,6 +71,15 @@ def _boosted(training: TrainingSet, settings: BoostingSettings, refit: bool) ->
     return _predictions(training, model).selectExpr("*", f"{len(model.trees)} AS n_rounds")
 
 
+def _ridge_and_best(examples: TrainingSet, workspace: Workspace) -> DataFrame:
+    ridge = TrainedModel.load(workspace.model_registry, "ridge_regression")
+    best = TrainedModel.load(workspace.model_registry)
+    scored = best.model.predict(ridge.model.predict(examples.rows, "ridge_prediction"))
+    described = with_columns(scored, {"n_features": str(len(examples.inputs)), **best.details()})
+    results = ("n_features", "ridge_prediction", PREDICTION, *best.details())
+    return described.select(*examples.keys, "split", splits.LABEL, *results)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled examples with their inputs, split by time within each station."""
     rows = _training_set(spark, data_dir).rows
@@ -170,6 +200,19 @@ def feature_importance(
     return small_table(spark, ranked, "feature_rank int, feature string, importance double")
 
 
+def export_boosted_trees(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Every node of both saved boosted models, from which their predictions can be reproduced."""
+    results = fit_boosters(_training_set(spark, data_dir), settings.boosters, settings.seed)
+    saved = {name: _saved_and_reloaded(spark, result.model) for name, result in results.items()}
+    tables = (
+        model.nodes(spark).selectExpr(f"{text(name)} AS model_name", "*")
+        for name, model in saved.items()
+    )
+    return reduce(DataFrame.union, tables)
+
+
 def training_job(
     spark: SparkSession,
     data_dir: str,
@@ -213,10 +256,56 @@ def rebuild_and_train_job(
     _, examples = rebuild_and_train(
         *sources, workspace.feature_store, workspace, run_time, start, end, settings
     )
-    ridge = TrainedModel.load(workspace.model_registry, "ridge_regression")
-    best = TrainedModel.load(workspace.model_registry)
-    scored = best.model.predict(ridge.model.predict(examples.rows, "ridge_prediction"))
-    described = with_columns(scored, {"n_features": str(len(examples.inputs)), **best.details()})
-    return described.select(
-        *EXAMPLE_COLUMNS, "n_features", "ridge_prediction", PREDICTION, *best.details()
-    )
+    return _ridge_and_best(examples, workspace)
+
+
+def train_from_backups_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The ridge and the best model's predictions after training on the CSV backups' own columns."""
+    workspace = empty_workspace(spark)
+    backups = Backups.from_table(load(spark, data_dir, "backup_files"))
+    try:
+        _, examples = train_from_backups(backups, workspace, run_time, settings)
+    except UnusableData as reason:
+        log.warning("nothing can be trained from the backups: %s", reason)
+        return small_table(spark, [], _SCORED_EXAMPLES)
+    return _ridge_and_best(examples, workspace)
+
+
+def train_without_times_job(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainingSettings = TrainingSettings(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The ridge and the best model's predictions after training on the store without its times."""
+    table, workspace = load(spark, data_dir, "feature_store").drop(TS), empty_workspace(spark)
+    return _ridge_and_best(run_training(table, workspace, run_time, settings).examples, workspace)
+
+
+def tune_ridge_job(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = PENALTIES,
+    folds: int = FOLDS,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Each ridge penalty's error on each fold of the train rows, and the best one's test error."""
+    store = load(spark, data_dir, "feature_store")
+    return tune_ridge(store, empty_workspace(spark), run_time, penalties, folds)
+
+
+def retrain_on_degradation_job(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DEGRADATION,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Each station's serving model checked on current data, and whether a new one replaced it."""
+    workspace, store = empty_workspace(spark), load(spark, data_dir, "feature_store")
+    register_saves(load(spark, data_dir, "model_saves"), workspace)
+    return retrain_degraded(store, workspace.station_models, run_time, threshold)

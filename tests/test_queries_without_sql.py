@@ -1,7 +1,5 @@
 """The named queries that SQL cannot state: against exact figures, brute force or held-out rows."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +9,8 @@ from hazecast.plans import cleaning, forecasting, quality, training
 from hazecast.plans.catalog import named_queries, sql_statement
 from hazecast.plans.feature_jobs_sql import REBUILD_FEATURES_JOB
 from hazecast.plans.features_sql import NUMERIC_FEATURES, calendar, named, with_features
-from hazecast.plans.shared_sql import LATEST_STORED
+from hazecast.plans.forecasting_sql import EVALUATE_REGISTERED_MODELS
+from hazecast.plans.shared_sql import LATEST_STORED, STORE
 from hazecast.plans.storage_sql import UPSERT_FEATURES
 from hazecast.plans.training_sql import EXAMPLES
 from hazecast.schema import FEATURE_BATCH_SCHEMA, MEASURES, REQUESTS_SCHEMA
@@ -36,6 +35,7 @@ def data_dir(spark, tmp_path_factory) -> str:
     tables = {
         "feature_store": builders.stored(spark, rows),
         "readings": builders.readings(spark, rows),
+        "model_saves": builders.saves(spark, [{}]),
         "stations": builders.stations(spark),
         "feature_batch": small_table(spark, batch * 2, FEATURE_BATCH_SCHEMA).drop("so2"),
         "forecast_requests": small_table(spark, requests, REQUESTS_SCHEMA),
@@ -233,8 +233,7 @@ def test_forecast_backtest_job(spark, data_dir, examples):
 
 def test_rebuild_and_train_job(spark, data_dir):
     start, end = hour(50), hour(500)
-    two_models = replace(SMALL_MODELS, algorithms=["ridge_regression", "boosted_holdout"])
-    found = frame(training.rebuild_and_train_job(spark, data_dir, two_models, start, end))
+    found = frame(training.rebuild_and_train_job(spark, data_dir, SMALL_MODELS, start, end))
 
     rows = run_sql(f"{REBUILD_FEATURES_JOB} ORDER BY station_id, ts", data_dir).to_pandas()
     rows = rows.join(pd.DataFrame(list(rows.feature_values), columns=NUMERIC_FEATURES))
@@ -250,13 +249,105 @@ def test_rebuild_and_train_job(spark, data_dir):
 
     assert list(found.split) == list(rows.split) and set(found.n_features) == {104}
     assert_close(found.ridge_prediction, direct_ridge(rows, inputs), 1e-6)
+    assert_names_the_best_model(found)
+
+
+def assert_names_the_best_model(found: pd.DataFrame) -> None:
     test = found[found.split == "test"]
-    best, ridge = (
-        test[["prediction", "ridge_prediction"]].sub(test.target_aqi, axis=0) ** 2
-    ).mean()
+    errors = test[["prediction", "ridge_prediction"]].sub(test.target_aqi, axis=0)
+    best, ridge = (errors**2).mean()
     assert found.model_rmse[0] == pytest.approx(np.sqrt(best)) and best <= ridge
 
 
+def test_train_without_times_job(spark, data_dir):
+    found = frame(training.train_without_times_job(spark, data_dir, SMALL_MODELS), "doc_id")
+    labelled = f"""
+        SELECT *, lead(aqi, 24) OVER (PARTITION BY station_id ORDER BY doc_id) AS target_aqi
+        FROM ({STORE}) QUALIFY target_aqi IS NOT NULL ORDER BY doc_id"""
+    splits = training.random_split(spark, data_dir).select("doc_id", "split").toPandas()
+    rows = run_sql(labelled, data_dir).to_pandas().merge(splits)
+    assert found.iloc[:, :4].equals(rows[["doc_id", "station_id", "split", "target_aqi"]])
+    assert set(found.n_features) == {10}
+    assert_close(found.ridge_prediction, direct_ridge(rows, list(builders.STORED_MEASURES)), 1e-7)
+    assert_names_the_best_model(found)
+
+
+def test_train_from_backups_job(spark, tmp_path):
+    # Made-up backups whose column names differ in case, need quoting or are the library's own.
+    inputs = ["pm25", "PM25", "split", "ts", "values", "prediction", "a.`b`, c", "größe"]
+    rows = pd.DataFrame(np.random.default_rng(0).normal(50, 9, (124, 8)).round(2), columns=inputs)
+    rows = rows.mask(rows > 65).assign(aqi=np.roll(rows.PM25 + 2 * rows.split, 24), note="calm")
+    rows = rows.assign(timestamp=[hour(n) for n in rows.index], aqi_target_day_1=rows.PM25, _id=7)
+    files = [(1, 1, "features.csv", rows.to_csv()), (2, 2, "features.csv", "timestamp,x\n1,2,3")]
+    table = small_table(spark, files, builders.BACKUPS_SCHEMA)
+    folder = builders.data_folder(tmp_path, backup_files=table)
+    result = training.train_from_backups_job(spark, folder, SMALL_MODELS)
+
+    found, examples = frame(result), rows[inputs].add_prefix("input ")[:100]
+    examples = examples.assign(target_aqi=rows.aqi.shift(-24), split=["train"] * 80 + ["test"] * 20)
+    assert list(found.split) == list(examples.split) and set(found.n_features) == {8}
+    assert_close(found.ridge_prediction, direct_ridge(examples, list(examples)[:8]), 1e-7)
+    assert_names_the_best_model(found)
+
+    builders.data_folder(tmp_path, backup_files=table.where("file_id = 2"))
+    nothing = training.train_from_backups_job(spark, folder, SMALL_MODELS)
+    assert nothing.isEmpty() and nothing.dtypes == result.dtypes
+
+
+def test_tune_ridge_job(spark, data_dir, examples):
+    found = frame(training.tune_ridge_job(spark, data_dir, penalties=[300, 0.5]), "alpha", "fold")
+    train = examples[examples.split == "train"]
+    parts = [np.array_split(own.index, 5) for _, own in train.groupby("station_id")]
+    for row in found.itertuples():
+        is_held_out = train.index.isin(np.concatenate([own[row.fold - 1] for own in parts]))
+        rest = train.assign(split=np.where(is_held_out, "test", "train"))
+        errors = (train.target_aqi - direct_ridge(rest, INPUTS, row.alpha))[is_held_out]
+        assert_close([row.n_rows, row.mse], [len(errors), (errors**2).mean()], 1e-7)
+
+    means = found.groupby("alpha").mse.mean()
+    assert_close(found.mean_mse, means[found.alpha])
+    assert list(found.is_best) == list(found.alpha == means.idxmin()) and len(found) == 10
+    errors = examples.target_aqi - direct_ridge(examples, INPUTS, means.idxmin())
+    rmse = np.sqrt((errors[examples.split == "test"] ** 2).mean())
+    assert_close(found.test_rmse, np.where(found.is_best, rmse, NAN), 1e-7)
+
+
+def test_retrain_on_degradation_job(spark, data_dir, examples):
+    found = frame(training.retrain_on_degradation_job(spark, data_dir), "station_id")
+    (current,) = run_sql(EVALUATE_REGISTERED_MODELS, data_dir)["rmse"].to_pylist()
+    new = [
+        np.sqrt(((own.target_aqi - direct_ridge(own, INPUTS))[own.split == "test"] ** 2).mean())
+        for _, own in examples.groupby("station_id")
+    ]
+    assert list(found.status) == ["degraded", "no_model"] and found.is_promoted.all()
+    assert_close(found.filter(like="rmse").T, [[5, NAN], [current, NAN], new], 1e-7)
+
+
+def test_export_boosted_trees(spark, data_dir, examples):
+    nodes = training.export_boosted_trees(spark, data_dir, SMALL_MODELS).toPandas()
+    shrunk = np.sign(nodes.residual_sum) * (nodes.residual_sum.abs() - 0.5).clip(0)
+    means = shrunk / (nodes.n_rows + 2)
+    assert_close(nodes.leaf_value, (SMALL_BOOSTER.learning_rate * means).where(nodes.gain.isna()))
+
+    inputs = frame(training.training_set(spark, data_dir))
+    inputs = inputs.join(pd.DataFrame(list(inputs.feature_values), columns=NUMERIC_FEATURES))
+
+    def additions(tree: pd.DataFrame, number: int = 1) -> np.ndarray:
+        node = tree.loc[number]
+        if node.feature is None:
+            return node.leaf_value
+        sums = tree.loc[[2 * number, 2 * number + 1], ["n_rows", "residual_sum", "merit"]].sum()
+        assert_close(sums, [node.n_rows, node.residual_sum, node.merit + node.gain])
+        values = inputs[node.feature]
+        goes_left = np.where(values.isna(), node.missing_left, values <= node.threshold)
+        return np.where(goes_left, additions(tree, 2 * number), additions(tree, 2 * number + 1))
+
+    votes = frame(training.voting_ensemble(spark, data_dir, SMALL_MODELS))
+    for name, own in nodes.assign(merit=shrunk * means).set_index("node_id").groupby("model_name"):
+        scores = own.base_score.max() + sum(additions(t) for _, t in own.groupby("boost_round"))
+        assert_close(scores, votes[f"{name.removeprefix('boosted_')}_prediction"])
+
+
 def test_list_trained_models(spark, data_dir):
     found = frame(training.list_trained_models(spark, data_dir, SMALL_MODELS), "list_position")
     names = ["ensemble", "random_forest", "ridge_regression", "boosted_holdout", "boosted_refit"]
