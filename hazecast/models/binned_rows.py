@@ -10,7 +10,6 @@ import logging
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from hazecast.models.tree_statistics import (
 )
 from hazecast.operators.batches import as_matrix
 from hazecast.operators.hot_keys import task_count
+from hazecast.operators.passes import RepeatedSum
 from hazecast.operators.splits import LABEL
 from hazecast.scratch import checkpoint_folder
 from hazecast.sources.files import remove_own
@@ -44,8 +44,6 @@ UPDATES_PER_CHECKPOINT = 12
 # Residuals are summed in steps of about this share of the label's standard deviation.
 RESIDUAL_STEP = 2**-20
 
-# How many tasks' sums are combined in one place.
-_FAN_IN = 16
 _LEAST_TASK_ROWS = 8192
 
 
@@ -96,6 +94,8 @@ class BinnedRows:
         self._blocks.checkpoint()
         self._blocks.count()
         self._residuals = _cached(self._blocks.map(lambda block: (block[3] - bases) / unit))
+        self._paired = self._blocks.zip(self._residuals)
+        self._sum = RepeatedSum(histograms, add_sums)
         self._trees: list[tuple[int, Routes]] = []
         self._updates, self._checkpoint = 0, None
 
@@ -106,13 +106,8 @@ class BinnedRows:
     def sum_up(self, requests: Sequence[Request]) -> tuple[list[np.ndarray], list[float]]:
         """One pass over all rows: each request's histograms, and each fit's held-out RMSE."""
         outdated = self._update() if len(self._trees) >= TREES_PER_UPDATE else None
-        answer = partial(histograms, trees=self._trees, requests=requests, fits=len(self.bases))
-        partial_sums = self._blocks.zip(self._residuals).mapPartitions(answer)
-        depth = math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN))
-        if depth > 1:
-            counts, sums, errors = partial_sums.treeReduce(add_sums, depth)
-        else:
-            counts, sums, errors = reduce(add_sums, partial_sums.collect())
+        asked = (self._trees, list(map(tuple, requests)), len(self.bases))
+        counts, sums, errors = self._sum(self._paired, *asked)
         self.passes += 1
 
         if outdated is not None:
@@ -137,7 +132,8 @@ class BinnedRows:
     def _update(self) -> RDD:
         """Let the next pass store the residuals anew; returns those that it then replaces."""
         outdated, trees = self._residuals, self._trees
-        self._residuals = _cached(self._blocks.zip(outdated).map(lambda two: subtract(*two, trees)))
+        self._residuals = _cached(self._paired.map(lambda pair: subtract(*pair, trees)))
+        self._paired = self._blocks.zip(self._residuals)
         self._trees, self._updates = [], self._updates + 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._residuals.checkpoint()

@@ -5,9 +5,8 @@ numbers on a fine grid, and rows are sampled by a hash of their key. The sums, a
 are then the same however the rows are partitioned and whichever tasks had to be rerun.
 """
 
-import gc
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -49,11 +48,6 @@ class Request(NamedTuple):
     routes: Routes
     assumed: Sequence[Routes]
 
-    def zeros(self) -> np.ndarray:
-        """Empty histograms of the shape asked for."""
-        _, moves, slots, _ = self.routes
-        return np.zeros((slots.max() + 1, len(self.candidates), moves.shape[1]), np.int64)
-
 
 def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Each value's bin: the number of its input's edges that lie below it."""
@@ -92,23 +86,21 @@ def subtract(
 def histograms(
     blocks: Iterable[tuple[Block, np.ndarray]],
     trees: Sequence[tuple[int, Routes]],
-    requests: Sequence[Request],
+    requests: Sequence[tuple],
     fits: int,
-) -> Iterator[Sums]:
-    """A task's answers to all requests. ``trees`` are those that its residuals still lack."""
-    # A worker collects garbage after every task, which takes longer than a small task itself
-    # unless the objects of its imported modules are set aside.
-    if len(gc.get_objects()) > 20_000:
-        gc.freeze()
-    counts, sums = ([request.zeros() for request in requests] for _ in range(2))
-    errors = [0] * fits
+) -> Sums:
+    """A task's answers to each ``Request``. ``trees`` are those that its residuals still lack."""
+    counts, sums, errors = [], [], [0] * fits
+    for *_, candidates, (_, moves, slots, _), _ in requests:
+        counts.append(np.zeros((slots.max() + 1, len(candidates), moves.shape[1]), np.int64))
+        sums.append(np.zeros_like(counts[-1]))
     for block, stored in blocks:
         residuals = subtract(block, stored, trees)
         for fit, squares in enumerate((residuals[:, block[2]] ** 2).sum(axis=1)):
             errors[fit] += int(squares)
-        for request, *totals in zip(requests, counts, sums):
-            _count(block, residuals[request.fit], request, *totals)
-    yield list(map(_narrowed, counts)), list(map(_narrowed, sums)), errors
+        for (fit, *request), *totals in zip(requests, counts, sums):
+            _count(block, residuals[fit], request, *totals)
+    return list(map(_narrowed, counts)), list(map(_narrowed, sums)), errors
 
 
 def add_sums(left: Sums, right: Sums) -> Sums:
@@ -120,21 +112,23 @@ def add_sums(left: Sums, right: Sums) -> Sums:
 
 
 def _count(
-    block: Block, residuals: np.ndarray, request: Request, counts: np.ndarray, sums: np.ndarray
+    block: Block, residuals: np.ndarray, request: Sequence, counts: np.ndarray, sums: np.ndarray
 ) -> None:
     bins, row_hashes, held_out, _ = block
-    sampled = is_sampled(row_hashes, request.row_seed, request.row_share)
-    rows = np.flatnonzero(sampled & ~held_out if request.holds_out else sampled)
-    leaves = descend(bins, rows, request.routes)
-    rows, leaves = rows[leaves != NOT_COUNTED], leaves[leaves != NOT_COUNTED]
-    residuals = residuals[rows] - sum(descend(bins, rows, tree) for tree in request.assumed)
+    holds_out, row_seed, row_share, candidates, routes, assumed = request
+    sampled = is_sampled(row_hashes, row_seed, row_share)
+    rows = np.flatnonzero(sampled & ~held_out if holds_out else sampled)
+    leaves = descend(bins, rows, routes)
+    counted = np.flatnonzero(leaves != NOT_COUNTED)
+    rows, leaves = rows.take(counted), leaves.take(counted)
+    residuals = residuals[rows] - sum(descend(bins, rows, tree) for tree in assumed)
 
     # One addition serves both sums: the low bits count the rows, and the rest is the residual.
     weights = np.rint(residuals).astype(np.int64) << _COUNT_BITS | 1
     packed = np.zeros(counts.shape, np.int64)
     _, width, bin_count = packed.shape
     starts, offsets = leaves * width * bin_count, np.arange(width) * bin_count
-    chosen = bins.take(rows, axis=0).take(request.candidates, axis=1)
+    chosen = bins.take(rows, axis=0)[:, candidates]
     step = _SLICE_CELLS // width + 1
     for own in (slice(first, first + step) for first in range(0, len(rows), step)):
         cells = starts[own, None] + offsets + chosen[own]
