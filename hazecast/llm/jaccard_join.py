@@ -1,14 +1,14 @@
 """A self-join on the Jaccard similarity of word shingles, through a MinHash LSH forest.
 
-1. Documents with equal shingle sets collapse into one representative.
+1. Documents with the same words collapse into one representative.
 2. Each tree of the forest is a prefix trie of MinHash labels, laid out as its sorted paths.
 3. The prefix that two paths must share starts at full length and is shortened until the recall
    is high enough, as measured on a probe for every text: a partner right at the threshold.
 4. Texts under a common trie node are candidates. A crowd of them, too large for one block, is
    first compared with its most central text. Those close to that pivot form the crowd's core.
    Jaccard distance obeys the triangle inequality, so a core's links are known without its pairs.
-5. Candidates gather in bounded blocks. Two blocks that meet under a node are compared exactly,
-   as a matrix, in one task, unless both belong to the same core.
+5. Candidates gather in bounded blocks. Two blocks that meet under a node are compared on their
+   words, not on hashes, as a matrix in one task, unless both belong to the same core.
 
 Tasks report link counts and a spanning forest, never pairs. The work for a huge group of near
 copies is spread over many tasks, and grows with its size times the number outside its core.
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import chunks, groups, raw_bytes, text_slices
 from hazecast.llm.components import LINK_SUMMARY, local_roots, merge_link_summaries
-from hazecast.llm.minhash import ShingleSets
+from hazecast.llm.minhash import ShingleSets, fingerprints
+from hazecast.llm.split_words import SplitWords
 from hazecast.llm.tables import corpus, keep_rows, row_key, shuffle_partitions, split_by_ids, stored
 from hazecast.scratch import materialize_result
 from hazecast.session import small_table
@@ -70,7 +71,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     least id) and its row ``key``. Words are lower-cased and end at white space, and whole texts
     count. A text shorter than a shingle is one shingle; one without words, or null, links with
     nothing. Rows without an id are left out. Rows that share an id are one document, and if their
-    texts differ the one with the greatest hash stands for it. An empty table gives no rows.
+    texts differ the one with the greatest hash stands for it. An empty table gives no rows. A task
+    holds a text whole, with about 15 bytes of memory for each of its own.
     """
     # Two texts within half the allowed distance of a pivot are within all of it from each other.
     return _classify(docs, settings, core_similarity=(1 + settings.threshold) / 2 + _ROUNDING)
@@ -129,7 +131,8 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 2**19):
-            sets = ShingleSets.of(rows["text"], settings.shingle_words)
+            words = SplitWords(rows["text"])
+            sets = ShingleSets.hashed(words, settings.shingle_words)
             shape = (len(rows), settings.trees, settings.max_depth)
             labels, probes = sets.labels(settings.trees * settings.max_depth, settings.threshold)
             matched = np.logical_and.accumulate((labels == probes).reshape(shape), axis=2)
@@ -137,7 +140,7 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
             yield pa.record_batch(
                 {
                     "key": rows["key"],
-                    "fingerprint": sets.fingerprints(),
+                    "fingerprint": fingerprints(words),
                     "n_shingles": sets.sizes,
                     "probe_depth": matched.sum(axis=2, dtype=np.int32).max(axis=1),
                     "paths": [own.tobytes() for own in paths],
@@ -149,7 +152,7 @@ def _sketches(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """The least id's sketch of every non-empty shingle set, and its number of ``copies``."""
+    """The least id's sketch of every different text with words, and its number of ``copies``."""
     by_set = sketches.where("n_shingles > 0").groupBy("fingerprint")
     sets = by_set.agg(F.min(F.struct("*")).alias("sketch"), F.count("*").alias("copies"))
     return sets.select("sketch.*", F.col("sketch.key.doc_id").alias("id"), "copies")
@@ -204,7 +207,7 @@ def _cores(
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in groups(batches, ["core", "part"]):
             is_pivot = np.asarray(tile["id"]) == np.asarray(tile["core"])
-            sets = ShingleSets.of(tile["text"], settings.shingle_words)
+            sets = ShingleSets.exact(tile["text"], settings.shingle_words)
             reached = sets.similarities(np.arange(len(tile)), np.flatnonzero(is_pivot))[:, 0]
             # Every part has a copy of the pivot, and only the first reports it.
             is_member = np.where(is_pivot, np.asarray(tile["part"]) == 0, reached >= similarity)
@@ -288,7 +291,7 @@ def _compare_tile(tile: pa.RecordBatch, settings: JoinSettings) -> pa.RecordBatc
     ids, blocks, copies = (np.asarray(tile[name]) for name in ("id", "block", "copies"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    sets = ShingleSets.of(tile["text"], settings.shingle_words)
+    sets = ShingleSets.exact(tile["text"], settings.shingle_words)
     linked = sets.similarities(left, right) >= settings.threshold
     first, second = np.nonzero(np.triu(linked, 1) if low == high else linked)
     first, second = left[first], right[second]

@@ -1,43 +1,60 @@
 """Word shingles, their MinHash labels, and exact overlaps of small blocks of texts."""
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-
-from hazecast.llm.batches import slice_bounds
-from hazecast.llm.text import (
-    Characters,
-    SubstringHashes,
-    Words,
-    mix,
-    non_space,
-    ranges,
-    run_starts,
-)
+
+from hazecast.llm.split_words import SplitWords
+from hazecast.llm.text import mix, ranges, run_starts
 
 _MATRIX_CELLS = 2**22
 
 
+def fingerprints(words: SplitWords) -> list[bytes]:
+    """For each text, 128 bits of the SHA-256 of its words."""
+    return [hashlib.sha256(text).digest()[:16] for text in words.joined()]
+
+
 @dataclass(frozen=True)
 class ShingleSets:
-    """The different shingles of some texts as sorted 64-bit hashes, one text after the other."""
+    """The different shingles of some texts as sorted 64-bit numbers, one text after the other.
+
+    A shingle is ``length`` lower-cased words. A shorter text is one shingle, or none.
+    """
 
     hashes: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, length: int) -> "ShingleSets":
-        """Shingles of ``length`` lower-cased words. A shorter text is one shingle, or none."""
-        parts = [_shingles(texts[rows], length) for rows in slice_bounds(texts)]
-        return cls(*map(np.concatenate, zip(*parts)))
+    def hashed(cls, words: SplitWords, length: int) -> "ShingleSets":
+        """Shingles as hashes, which mean the same in every task."""
+        hashes = np.uint64(0)
+        for column in _shingle_words(words.hashes(), words.bounds, length):
+            hashes = mix(hashes + column)
+        return cls._distinct(hashes, _shingle_counts(words.bounds, length))
 
-    def fingerprints(self) -> list[bytes]:
-        """128 bits for each text that are equal for equal sets."""
-        bounds = pairwise([0, *np.cumsum(self.sizes).tolist()])
-        return [xxhash.xxh3_128_digest(self.hashes[start:stop]) for start, stop in bounds]
+    @classmethod
+    def exact(cls, texts: pa.Array, length: int) -> "ShingleSets":
+        """Shingles numbered by their very words, so that no two different ones can coincide."""
+        words = SplitWords(texts)
+        table = np.column_stack(list(_shingle_words(words.numbers + 1, words.bounds, length)))
+        kind = pa.binary(table.itemsize * length)
+        shingles = pa.Array.from_buffers(kind, len(table), [None, pa.py_buffer(table.ravel())])
+        numbers = np.asarray(shingles.dictionary_encode().indices).astype(np.uint64)
+        return cls._distinct(numbers, _shingle_counts(words.bounds, length))
+
+    @classmethod
+    def _distinct(cls, shingles: np.ndarray, counts: np.ndarray) -> "ShingleSets":
+        bounds = np.r_[0, np.cumsum(counts)]
+        for start, stop in pairwise(bounds.tolist()):
+            shingles[start:stop].sort()
+        is_new = run_starts(shingles)
+        is_new[bounds[:-1][counts > 0]] = True
+        return cls(shingles[is_new], np.diff(np.searchsorted(np.flatnonzero(is_new), bounds)))
 
     def labels(self, count: int, probe_share: float) -> tuple[np.ndarray, np.ndarray]:
         """``count`` 16-bit MinHash labels of each set, and of its probe. Empty sets get zeros.
@@ -79,17 +96,17 @@ class ShingleSets:
         return common / (self.sizes[left, None] + self.sizes[right] - common)
 
 
-def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(Characters(texts), non_space)
-    n_words = np.diff(words.bounds)
-    counts = np.maximum(n_words - length + 1, n_words > 0)
-    starts = ranges(words.bounds[:-1], counts)
-    stops = starts + np.repeat(np.minimum(n_words, length), counts)
-    hashes = SubstringHashes(words.hashes).between(starts, stops)
-
-    bounds = np.r_[0, np.cumsum(counts)]
-    for start, stop in pairwise(bounds.tolist()):
-        hashes[start:stop].sort()
-    is_new = run_starts(hashes)
-    is_new[bounds[:-1][counts > 0]] = True
-    return hashes[is_new], np.diff(np.searchsorted(np.flatnonzero(is_new), bounds))
+def _shingle_counts(bounds: np.ndarray, length: int) -> np.ndarray:
+    n_words = np.diff(bounds)
+    return np.maximum(n_words - length + 1, n_words > 0)
+
+
+def _shingle_words(words: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Every shingle's first word, then every second one, and so on; 0 where a text has ended."""
+    counts = _shingle_counts(bounds, length)
+    places, firsts = ranges(bounds[:-1], counts), np.cumsum(counts) - counts
+    for position in range(length):
+        column = words.take(places, mode="clip")
+        column[firsts[(counts > 0) & (np.diff(bounds) <= position)]] = 0
+        places += 1
+        yield column

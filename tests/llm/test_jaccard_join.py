@@ -8,6 +8,7 @@ import pytest
 from hazecast.llm import jaccard_join as join_module
 from hazecast.llm.jaccard_join import JoinSettings, choose_depth, jaccard_classes, jaccard_join
 from hazecast.llm.minhash import ShingleSets
+from hazecast.llm.split_words import SplitWords
 from tests.llm.corpora import by_id, documents, graph_summary, prose, words
 
 
@@ -88,6 +89,20 @@ def test_a_loose_crowd_is_classed_without_comparing_its_pairs(spark, shipped):
     assert len(set(expected.values())) == 2 and shipped[0] < 3 * len(rows)
 
 
+def test_words_that_defeat_polynomial_hashes_do_not_link(spark):
+    # The Thue-Morse word and its complement collide under every such hash modulo 2**64.
+    pair = ["".join(two[n.bit_count() % 2] for n in range(1024)) for two in ("ab", "ba")]
+    rows = [*pair, *(f"{prose(20, 1)} {word} {prose(21, 2)}" for word in pair)]
+    found = jaccard_join(documents(spark, enumerate(rows)))
+    assert [row.n_links for row in found.collect()] == [0] * 4
+
+
+def test_bytes_that_are_not_utf_8_count_as_one_replacement_character():
+    # A deliberately corrupted text.
+    texts = pa.array([b"Caf\xe9  au\xc2\xa0lait ", None, b" "]).view(pa.string())
+    assert list(SplitWords(texts).joined()) == ["caf\ufffd au lait".encode(), b"", b""]
+
+
 def test_prefixes_shorten_until_the_measured_recall_is_enough():
     settings = JoinSettings()
     assert choose_depth({}, settings) == choose_depth({8: 900, 5: 100}, settings) == 5
@@ -98,9 +113,8 @@ def test_prefixes_shorten_until_the_measured_recall_is_enough():
 
 
 def test_a_probe_agrees_with_its_text_in_the_share_of_labels_that_the_threshold_says():
-    labels, probes = ShingleSets.of(
-        pa.array([prose(104, n) for n in range(300)]), 5
-    ).labels(160, 0.8)
+    texts = SplitWords(pa.array([prose(104, n) for n in range(300)]))
+    labels, probes = ShingleSets.hashed(texts, 5).labels(160, 0.8)
     assert (labels == probes).mean() == pytest.approx(0.8, abs=0.01)
     assert (labels == probes).reshape(-1, 5).all(axis=1).mean() == pytest.approx(0.8**5, abs=0.02)
     assert (labels[1:] == labels[:-1]).mean() < 0.001
