@@ -2,8 +2,8 @@
 
 Each partition packs its own pieces, longest first, without a shuffle. Its nearly full bins are
 final. The underfull ones go on as single items to be best-fitted with those of a few neighbouring
-partitions, then with those of a few such groups, and so on. Only a bin's id and size travel, and
-each task passes on a bounded number of bins, the emptiest, so the tree's root is no bottleneck.
+partitions, then with those of a few such groups, and so on. Only a bin's id and size travel. Where
+a level's groups grow too large they are dealt over several tasks, so the root is no bottleneck.
 """
 
 from bisect import bisect_left, insort
@@ -107,11 +107,8 @@ def _placed(items: DataFrame, settings: PackingSettings) -> DataFrame:
                 sizes = np.asarray(rows["size"])
                 openers, offsets = best_fit(sizes, settings.capacity)
                 fills = np.bincount(openers, sizes, len(sizes)).astype(np.int64)
-                is_open = fills < settings.full_share * settings.capacity
-                underfull = np.flatnonzero(is_open & (openers == np.arange(len(sizes))))
-                emptiest = underfull[np.argsort(fills[underfull], kind="stable")]
-                is_final = np.ones(len(sizes), bool)
-                is_final[emptiest[: settings.chunk_rows // settings.fan_in]] = False
+                is_full = fills >= settings.full_share * settings.capacity
+                is_final = is_full | (openers != np.arange(len(sizes)))
                 added = [rows["id"].take(openers), offsets, pa.array(fills, mask=is_final)]
                 yield pa.record_batch([*rows.columns, *added], schema.names)
 
@@ -128,9 +125,12 @@ def _merge_tree(placed: DataFrame, settings: PackingSettings) -> DataFrame:
             "id",
             F.col("residual").alias("size"),
         )
-        placed = _placed(items.repartition("group").sortWithinPartitions("group", "id"), settings)
-        levels.append(placed.where("id != bin").select("id", "bin", "offset"))
         last_group //= settings.fan_in
+        parts = items.count() // ((last_group + 1) * settings.chunk_rows) + 1
+        part = F.pmod(F.xxhash64("id", F.lit(len(levels))), F.lit(parts))
+        dealt = items.repartition("group", part).sortWithinPartitions("group", "id")
+        placed = _placed(dealt, settings)
+        levels.append(placed.where("id != bin").select("id", "bin", "offset"))
 
     moves = levels.pop()
     for earlier in reversed(levels):

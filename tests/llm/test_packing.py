@@ -75,3 +75,22 @@ def test_many_small_chunks_pack_nearly_as_well_as_possible(spark):
     lengths = sequence_lengths(pack(pieces, PackingSettings(fan_in=3, chunk_rows=200)).collect())
     assert max(lengths) <= 2048 and sum(lengths) == pieces.groupBy().sum().first()[0]
     assert len(lengths) <= 1.01 * sum(lengths) / 2048
+
+
+def test_best_fit_fills_bins_as_a_packer_that_tries_every_bin_does():
+    sizes, fills = np.random.default_rng(0).integers(1, 101, 600), []
+    for size in sorted(sizes, reverse=True):
+        fitting = [n for n, fill in enumerate(fills) if fill + size <= 100]
+        if fitting:
+            fills[max(fitting, key=fills.__getitem__)] += size
+        else:
+            fills.append(size)
+    found = np.bincount(best_fit(sizes, capacity=100)[0], sizes)
+    assert sorted(found[found > 0]) == sorted(fills)
+
+
+def test_every_underfull_bin_goes_on_to_the_next_level(spark):
+    large = spark.range(45, numPartitions=1).selectExpr("6 AS length")
+    small = spark.range(45, numPartitions=45).selectExpr("2 AS length")
+    settings = PackingSettings(capacity=8, fan_in=50, chunk_rows=100)
+    assert sequence_lengths(pack(large.union(small), settings).collect()) == [8] * 45
