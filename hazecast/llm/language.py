@@ -7,6 +7,7 @@ The Nyström method restricts the regression to a few landmark texts. Tasks sum
 equations, and the solution has one column for each language against the rest.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.batches import map_texts, text_slices
 from hazecast.llm.tables import sample_by_label, whole_text
-from hazecast.llm.text import Characters, distinct, letters
+from hazecast.llm.text import Characters, distinct, letters, passages
 from hazecast.scratch import scratch_scope
 from hazecast.session import parallelism
 
@@ -39,13 +40,29 @@ class Spectra:
     @classmethod
     def of(cls, texts: pa.Array, max_length: int) -> "Spectra":
         """The n-grams of 1 to ``max_length`` characters in a slice of texts."""
-        characters = Characters(texts)
-        symbols = characters.mapped(letters)
+        present, recent, has_letter = np.zeros(2**_SLOT_BITS, bool), np.zeros(1, np.uint32), False
+        for _, passage in passages(texts):
+            characters = Characters(passage)
+            symbols = characters.mapped(letters)
+            if passage is texts:
+                return cls._of_symbols(symbols, characters.bounds, max_length)
+            # The passages of one long text overlap by as many symbols as an n-gram has.
+            symbols = np.r_[recent, symbols[1:-1]]
+            present[cls._of_symbols(symbols, np.r_[0, len(symbols)], max_length).slots] = True
+            recent = symbols[np.r_[True, (symbols[1:] | symbols[:-1]) != 0]][-max_length:]
+            has_letter |= symbols.any()
+        ending = np.append(recent, np.uint32(0))
+        present[cls._of_symbols(ending, np.r_[0, len(ending)], max_length).slots] = True
+        return cls(np.flatnonzero(present), np.r_[0, present.sum()], np.array([has_letter]))
+
+    @classmethod
+    def _of_symbols(cls, symbols: np.ndarray, bounds: np.ndarray, max_length: int) -> "Spectra":
+        """Of texts given as their letters' symbols and zeros, of which a run is one gap."""
         needed = (symbols | np.roll(symbols, 1)) != 0
-        needed[characters.bounds[:-1]] = True
-        lengths = np.add.reduceat(needed, characters.bounds[:-1], dtype=np.int64)
+        needed[bounds[:-1]] = True
+        lengths = np.add.reduceat(needed, bounds[:-1], dtype=np.int64)
         symbols = symbols[needed] + np.uint32(1)
-        firsts = np.arange(len(texts) + 1, dtype=np.uint32) << _SLOT_BITS
+        firsts = np.arange(len(bounds), dtype=np.uint32) << _SLOT_BITS
         owners = np.repeat(firsts[:-1], lengths)
 
         hashes, keys = np.zeros(len(symbols) + 1, np.uint32), []
@@ -119,12 +136,13 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred`` and ``score``, its share of the positive regression outputs.
+        """A struct of ``lang_pred``, its share of the positive regression outputs as ``score``, and
+        its own output as ``strength``: about 1 for a typical text, and near 0 in an unseen script.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
         model had nothing to learn from. Ties go to the language that sorts first.
         """
-        return map_texts(text, self._predict, "lang_pred string, score double")
+        return map_texts(text, self._predict, "lang_pred string, score double, strength double")
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         spectra = Spectra.of(texts, self.max_length)
@@ -134,7 +152,8 @@ class LanguageModel:
         known = spectra.has_letter & bool(self.languages)
         names = pa.array([UNDETERMINED, *self.languages]).take((outputs.argmax(axis=1) + 1) * known)
         scores = known * support.max(axis=1) / support.sum(axis=1)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        fields = [names, scores, known * outputs.max(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "strength"])
 
 
 def train_language_model(
@@ -172,15 +191,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows and null ids are scored like any other, and an empty table gives no rows.
     """
     predicted = docs.select("doc_id", model.predict(docs.text).alias("language"))
-    return predicted.select("doc_id", "language.*")
+    return predicted.select("doc_id", "language.lang_pred", "language.score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, that are in a learned language by at least that score."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, min_strength: float = 0.25
+) -> DataFrame:
+    """The rows, with all their columns, that are clearly in one learned language.
+
+    ``min_score`` rejects blends of languages, and ``min_strength`` texts unlike any of them. A
+    model that learned no language can judge nothing, so every text with a letter then stays.
+    """
+    if not model.languages:
+        logging.getLogger(__name__).warning("no language was learned; texts with letters all stay")
+        return docs.where(whole_text().rlike(r"\p{L}"))
     marked = docs.select(F.struct("*").alias("row"), model.predict(docs.text).alias("language"))
     language = marked.language
-    accepted = (language.lang_pred != UNDETERMINED) & (language.score >= min_score)
-    return marked.where(accepted).select("row.*")
+    is_clear = (language.score >= min_score) & (language.strength >= min_strength)
+    return marked.where((language.lang_pred != UNDETERMINED) & is_clear).select("row.*")
 
 
 def _choose_landmarks(sample: DataFrame, count: int, max_length: int) -> Landmarks | None:

@@ -3,12 +3,15 @@
 Memory is proportional to the slice of texts at hand, which is at least one whole text.
 """
 
+import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+PASSAGE_CHARACTERS = 2**20
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
@@ -108,6 +111,24 @@ def non_space(character: str) -> int:
     return 0 if character.isspace() else ord(character.lower()[0]) + 1
 
 
+def passages(texts: pa.Array, boundary: str = "") -> Iterator[tuple[int, pa.Array]]:
+    """A slice of texts as it is, or one very long text in parts, each with its character offset.
+
+    A part ends with the first match of the pattern ``boundary`` after it is long enough.
+    """
+    if len(texts) > 1 or texts.nbytes <= PASSAGE_CHARACTERS:
+        yield 0, texts
+        return
+    text = (texts.cast(pa.large_binary())[0].as_py() or b"").decode(errors="replace")
+    start, pattern = 0, re.compile(boundary)
+    while start + PASSAGE_CHARACTERS < len(text):
+        if not (end := pattern.search(text, start + PASSAGE_CHARACTERS)):
+            break
+        yield start, pa.array([text[start : end.end()]])
+        start = end.end()
+    yield start, pa.array([text[start:]])
+
+
 class Characters:
     """The code points of some texts in one array, each text between two line breaks.
 

@@ -1,6 +1,7 @@
 """Language identification: its kernel against sets of n-grams, and its held-out accuracy."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +61,44 @@ def test_odd_texts(spark, model):
 def test_without_labels_every_text_is_undetermined(spark):
     docs = documents(spark, [(1, "some text", None)], "lang string")
     assert tuple(identify_languages(docs, train_language_model(docs)).first()) == (1, "und", 0)
+
+
+def test_without_labels_the_filter_keeps_every_text_with_a_letter(spark, caplog):
+    docs = documents(spark, [(1, "some text", None), (2, "42", None)], "lang string")
+    assert list(by_id(keep_identified(docs, train_language_model(docs)))) == [1]
+    assert "no language was learned" in caplog.text
+
+
+def test_texts_in_unseen_scripts_get_a_language_but_do_not_pass_the_filter(spark, model):
+    texts = ["今天天气很好", "Σήμερα έχει καλό καιρό", "qzx xqz zzqx qqq", prose(4, 1)]
+    docs = documents(spark, enumerate(texts))
+    assert {row.lang_pred for row in identify_languages(docs, model).collect()} <= set(SYLLABLES)
+    assert list(by_id(keep_identified(docs, model))) == [3]
+
+
+def test_with_every_text_a_landmark_the_model_is_exact_kernel_ridge_regression(spark):
+    languages = sorted(SYLLABLES) * 8
+    texts = [prose(3 + n % 5, n, language) for n, language in enumerate(languages)]
+    docs = documents(spark, zip(range(18), texts, languages), "lang string")
+    model = train_language_model(docs, landmarks=18, ridge=0.3)
+
+    spectra = Spectra.of(pa.array(texts), model.max_length)
+    sets = list(map(set, np.split(spectra.slots, spectra.bounds[1:-1])))
+    kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets[:18]] for a in sets])
+    outputs = kernel @ np.linalg.solve(kernel[:18] + 0.3 * np.eye(18), np.tile(np.eye(3), (6, 1)))
+    found = model._predict(pa.array(texts))
+    assert found.field("lang_pred").to_pylist() == [languages[n] for n in outputs.argmax(axis=1)]
+    np.testing.assert_allclose(found.field("strength"), outputs.max(axis=1), atol=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    tied = replace(model, columns=np.zeros_like(model.columns), weights=np.float32([[0, 1, 1]]))
+    (found,) = tied._predict(pa.array([prose(40, 1, "south")])).to_pylist()
+    assert (found["lang_pred"], found["score"]) == ("north", pytest.approx(0.5))
+
+
+@pytest.mark.parametrize("text", [prose(300, 1), f"a{' 12' * 30}b{' ' * 30}", "1 " * 40])
+def test_a_text_has_the_same_n_grams_in_passages(monkeypatch, text):
+    whole = Spectra.of(pa.array([text]), 4)
+    monkeypatch.setattr("hazecast.llm.text.PASSAGE_CHARACTERS", 7)
+    np.testing.assert_equal(vars(Spectra.of(pa.array([text]), 4)), vars(whole))
