@@ -45,12 +45,16 @@ class Mixture:
     ``rates`` has ``doc_id``, ``n_tokens``, ``posteriors`` (a map by domain), ``rate`` and
     ``copies``: the rate rounded up or down by a draw that depends only on the id and the seed.
     ``missed`` has the expected less the target tokens of each domain that is out of tolerance.
+    ``kept_share`` is the expected tokens as a share of all, and ``limiting_domain`` the domain
+    whose scarcity set the budget, if one did.
     """
 
     rates: DataFrame
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
     missed: dict[str, float]
+    kept_share: float
+    limiting_domain: str | None
 
 
 def train_domain_classifier(
@@ -124,8 +128,9 @@ def fit_mixture(
     domains without tokens go to the others, and if none is left the corpus keeps its proportions.
     The squared errors are divided by their domain's size, which makes 1 a safe step. Fitting ends
     when every domain is within ``tolerance`` of the budget, when the error stops falling, or after
-    ``max_steps``. Missed targets and wanted domains without tokens are logged as warnings.
-    Documents without tokens get rate 0, and an empty table gives no rows.
+    ``max_steps``. Missed targets, wanted domains without tokens, domains without a weight and a
+    domain that limits the budget are logged as warnings. Documents without tokens get rate 0, and
+    an empty table gives no rows.
     """
     if token_share is None and math.isinf(max_rate):
         raise ValueError("without a token_share, max_rate must be finite")
@@ -137,9 +142,11 @@ def fit_mixture(
     wanted = [weights.get(domain, 0.0) if size else 0.0 for domain, size in zip(domains, sizes)]
     wanted = wanted if any(wanted) else sizes
     shares = [weight / (sum(wanted) or 1) for weight in wanted]
+    limiting = None
     if token_share is None:
-        supplies = (size / sum(sizes) / share for size, share in zip(sizes, shares) if share)
-        token_share = max_rate * min(supplies, default=1.0)
+        supplies = {d: n / sum(sizes) / own for d, n, own in zip(domains, sizes, shares) if own}
+        limiting = min(supplies, key=supplies.get, default=None)
+        token_share = max_rate * supplies.get(limiting, 1.0)
     budget, start = token_share * sum(sizes), float(min(token_share, max_rate))
     targets = [budget * share for share in shares]
     rows = rows.withColumn("rate", F.lit(start))
@@ -184,7 +191,14 @@ def fit_mixture(
         if abs(total - goal) > tolerance * budget:
             missed[domain] = total - goal
             log.warning("%s misses its target: %.0f tokens instead of %.0f", domain, total, goal)
-    return Mixture(rates, dict(zip(domains, targets)), dict(zip(domains, totals)), missed)
+    for domain, size, share in zip(domains, sizes, shares):
+        if size and not share and domain not in weights:
+            log.warning("%s has no weight, so its %.0f tokens are left out", domain, size)
+    kept_share = sum(totals) / sum(sizes) if any(sizes) else 1.0
+    if limiting and token_share < 1 - tolerance:
+        log.warning("%s limits the mixture to %.1f%% of all tokens", limiting, 100 * kept_share)
+    by_domain = (dict(zip(domains, tokens)) for tokens in (targets, totals))
+    return Mixture(rates, *by_domain, missed, kept_share, limiting)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:

@@ -96,3 +96,32 @@ def test_without_labels_the_corpus_keeps_its_proportions(spark):
     classifier = train_domain_classifier(docs, docs)
     mixture = fit_mixture(domain_posteriors(docs, classifier), classifier.domains, {"east": 1}, 0.5)
     assert dict(mixture.rates.select("doc_id", "rate").collect()) == {1: 0.5, 2: 0}
+
+
+def test_a_scarce_domain_and_one_without_a_weight_are_reported(spark, caplog):
+    sizes = zip(range(3), (10, 490, 500), np.eye(3).tolist())
+    rows = small_table(spark, list(sizes), MEMBERSHIPS)
+    mixture = fit_mixture(rows, DOMAINS, {"east": 1, "north": 2}, token_share=None, max_rate=1)
+    assert (mixture.limiting_domain, mixture.kept_share) == ("east", pytest.approx(0.03))
+    assert caplog.messages == [
+        "south has no weight, so its 500 tokens are left out",
+        "east limits the mixture to 3.0% of all tokens",
+    ]
+
+
+def test_posteriors_equal_naive_bayes_worked_out_word_by_word(spark):
+    labelled = [(1, "a a b c", "east"), (2, "a b", "east"), (3, "c c c d", "north")]
+    docs = documents(spark, labelled, "domain string")
+    shares = {"a": (3 / 6, 0), "b": (2 / 6, 0), "c": (1 / 6, 3 / 4), "d": (0, 1 / 4)}
+
+    def posteriors(words: list[str]) -> np.ndarray:
+        known = np.array([shares[word] for word in words if word in shares])
+        chances = 0.9 * known + 0.1 * known.mean(axis=1, keepdims=True)
+        odds = np.array([2, 1]) * np.prod(chances, axis=0) ** min(20 / len(words), 1)
+        return odds / odds.sum()
+
+    texts = ["a d", "c unseen", "a c c d b " * 10]
+    classifier = train_domain_classifier(docs, docs)
+    found = by_id(domain_posteriors(documents(spark, enumerate(texts)), classifier))
+    for number, text in enumerate(texts):
+        assert found[number].posteriors == pytest.approx(posteriors(text.split()))
