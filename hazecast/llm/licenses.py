@@ -74,7 +74,8 @@ def scan_licenses(
     template's words found in order) and character offsets ``start`` and ``stop``. Of overlapping
     matches the best aligned one stays; ties go to the better covered and then the earlier
     template. Null and empty texts have empty lists. Repeated rows and null ids are scanned like
-    any other, and an empty table gives no rows.
+    any other, and an empty table gives no rows. A task holds a text whole, with about 40 bytes of
+    memory for each character.
     """
     index = TemplateIndex(templates, min_coverage)
     scanned = docs.select("doc_id", map_texts(docs.text, index.scan, _MATCHES).alias("matches"))

@@ -75,3 +75,10 @@ def test_a_poor_graph_gets_a_wider_beam_until_its_recall_is_enough():
     beam = shard.audited_beam(queries, settings)
     narrow, widened = ((shard.graph.search(queries, n)[0][:, 0] == ids).mean() for n in (2, beam))
     assert narrow < 0.9 < 0.96 < widened and beam < 2000
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector has length 20, so its cosine with the first is 19 / 20.
+    rows = [(1, [1.0, 0, 0, 0, 0]), (2, [19.0, 6, 1, 1, 1]), (3, [19.0, -6.000001, -1, -1, -1])]
+    found = by_id(find_embedding_duplicates(table(spark, rows)))
+    assert [found[n].component_id for n in (1, 2, 3)] == [1, 1, 3]

@@ -1,5 +1,8 @@
 """Licence scans on made-up documents with licence wordings planted in them."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -127,3 +130,25 @@ def test_odd_rows_and_a_caller_s_own_template(spark):
     assert found[2].matches[0].stop == len(long)
     with pytest.raises(ValueError, match="needs 3 words"):
         scan_licenses(documents(spark, rows), [Template("Own", "mark", "too short")])
+
+
+def test_of_equal_templates_the_earlier_one_is_named():
+    twins = [Template(name, "mark", "for our eyes only") for name in ("Zeta", "Alpha")]
+    ((match,),) = TemplateIndex(twins, 0.75).scan(pa.array(["for our eyes only"])).to_pylist()
+    assert match["license"] == "Zeta"
+
+
+def test_fingerprints_nominate_nearly_all_that_aligning_everywhere_finds():
+    draw, hits = random.Random(0), []
+    for each in COMMON_LICENSES:
+        wording = re.findall(r"[^\W_]+", plain(each).lower())[:120]
+        index = TemplateIndex([Template("Own", "text", " ".join(wording))], min_coverage=0.75)
+        for share in (0.05, 0.1, 0.2, 0.3):
+            edits = [[[word], [], ["zzz"], [word, "zzz"]] for word in wording]
+            chosen = (draw.choices(own, (3 / share - 3, 1, 1, 1))[0] for own in edits)
+            text = ["before", *sum(chosen, []), "after"]
+            full = align(wording, [False] * 120, text, range(-len(wording), len(text)))
+            if full.matched >= 0.75 * len(wording):
+                hits.append(len(index.scan(pa.array([" ".join(text)]))[0]) > 0)
+    print("recall", np.mean(hits), len(hits))
+    assert len(hits) > 200 and np.mean(hits) >= 0.95
