@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,14 +114,18 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixture(
-    docs: DataFrame, labels: DataFrame, token_share: float | None, max_rate: float
+    docs: DataFrame,
+    labels: DataFrame,
+    token_share: float | None,
+    max_rate: float,
+    weights: Mapping[str, float] = DOMAIN_WEIGHTS,
 ) -> Mixture:
-    """Mix ``docs`` to ``DOMAIN_WEIGHTS``, learning the domains from those rated in ``labels``."""
+    """Mix ``docs`` to ``weights``, learning the domains from those rated in ``labels``."""
     rated = labels.select("doc_id", "quality").join(docs.select("doc_id", "lang"), "doc_id")
     domain = F.when(rated.quality == 0, LOW_QUALITY).when(rated.quality == 1, rated.lang)
     classifier = train_domain_classifier(docs, rated.select("doc_id", domain.alias("domain")))
     memberships = domain_posteriors(docs, classifier)
-    return fit_mixture(memberships, classifier.domains, DOMAIN_WEIGHTS, token_share, max_rate)
+    return fit_mixture(memberships, classifier.domains, weights, token_share, max_rate)
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
