@@ -7,6 +7,9 @@ third. Long texts are used whole, and an empty table stays empty.
 """
 
 import argparse
+import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +17,17 @@ from hazecast.llm.exact_dedup import drop_exact_duplicates
 from hazecast.llm.jaccard_join import drop_near_duplicates
 from hazecast.llm.language import keep_identified, train_language_model
 from hazecast.llm.mixing import resample
-from hazecast.llm.queries import domain_mixture, held_out, packing_plan
+from hazecast.llm.queries import DOMAIN_WEIGHTS, domain_mixture, held_out, packing_plan
 from hazecast.plans.tables import load
 from hazecast.scratch import materialize_result
 from hazecast.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the corpus's labelled languages."""
+    """Keep the documents that are recognisably in one of the corpus's labelled languages.
+
+    If no document has a ``lang`` to learn from, all with a letter stay, and a warning says so.
+    """
     return keep_identified(docs, train_language_model(docs.where(~held_out())))
 
 
@@ -35,10 +41,20 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many tokens as the target proportions allow, without bringing copies back."""
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: Mapping[str, float] = DOMAIN_WEIGHTS,
+    token_share: float | None = None,
+) -> DataFrame:
+    """Draw ``token_share`` of the tokens in the given proportions, without bringing copies back.
+
+    By default it draws as many as the scarcest domain allows. Warnings name that domain, the share
+    kept, and every domain that is left out because it has no weight.
+    """
     labels = load(spark, sf_dir, "labels")
-    return resample(docs, domain_mixture(docs, labels, token_share=None, max_rate=1.0))
+    return resample(docs, domain_mixture(docs, labels, token_share, max_rate=1.0, weights=weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +71,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``.
+def run(spark: SparkSession, sf_dir: str, **mixing: object) -> DataFrame:
+    """Apply all stages to the folder's ``documents``; ``mixing`` goes to :func:`mix_sources`.
 
     Each result is written as Parquet to the shared folder, reread by the next stage, and freed
     once that stage has written its own.
@@ -65,7 +81,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     def after(count: int) -> DataFrame:
         if not count:
             return load(spark, sf_dir, "documents")
-        name, stage = STAGES[count - 1]
+        name, function = STAGES[count - 1]
+        stage = partial(function, **mixing) if function is mix_sources else function
         return materialize_result(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
 
     return after(len(STAGES))
@@ -75,5 +92,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into a plan of packed sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--weights", type=json.loads, default=DOMAIN_WEIGHTS, help="JSON by domain")
+    parser.add_argument("--token-share", type=float, help="the share of the tokens to draw")
+    options = vars(parser.parse_args())
+    data, output = options.pop("data"), options.pop("output")
+    run(build_session("corpus-pipeline"), data, **options).write.parquet(output)
