@@ -15,7 +15,7 @@ from hazecast.llm.licenses import scan_licenses
 from hazecast.llm.mixing import Mixture, domain_posteriors, fit_mixture, train_domain_classifier
 from hazecast.llm.neighbours import build_index, nearest_neighbours
 from hazecast.llm.packing import pack
-from hazecast.llm.repeats import remove_repeats
+from hazecast.llm.repeats import find_repeated_passages, remove_repeats
 from hazecast.llm.tables import stored
 from hazecast.llm.tokens import tokenize_pieces
 from hazecast.llm.toxicity import score_toxicity, train_toxicity_model
@@ -86,14 +86,23 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses when all repeated strings of 400 bytes are removed."""
-    return remove_repeats(load(spark, data_dir, "documents")).select(
+    """What every document loses when all repeated strings of 400 bytes are removed.
+
+    Fifty short words take fewer bytes than that, so ``n_passage_words`` also counts the words that
+    lie in repeated passages of over 50 words.
+    """
+    docs = load(spark, data_dir, "documents")
+    in_passages = "aggregate(passages, 0L, (so_far, each) -> so_far + each.stop - each.start)"
+    passages = find_repeated_passages(docs).selectExpr("key", f"{in_passages} AS n_passage_words")
+    removed = remove_repeats(docs).select(
+        "key",
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return removed.join(passages, "key", "left").drop("key").fillna(0, "n_passage_words")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

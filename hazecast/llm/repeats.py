@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.batches import chunks, lists_by_row, raw_bytes, text_slices
+from hazecast.llm.batches import chunks, lists_by_row, map_texts, raw_bytes, text_slices
+from hazecast.llm.split_words import SplitWords
 from hazecast.llm.suffix_sort import repeated_extents
 from hazecast.llm.tables import row_key, shuffle_partitions, split_by_ids, stored, whole_text
 from hazecast.llm.text import SubstringHashes, distinct, run_starts, sliding_minimum
@@ -62,7 +63,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     ``start`` and ``stop``) and the remaining bytes as ``kept``, which may end inside a character.
     All occurrences go, also overlapping ones within a document; none crosses documents. A null or
     short text loses nothing. Every row counts as a document whatever its id, so a repeated row is
-    a repeat. An empty table gives no rows.
+    a repeat; ``key`` tells different rows apart. An empty table gives no rows.
     """
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     spans = materialize_result(docs.sparkSession, "repeats", lambda: _find_spans(texts, settings))
@@ -70,11 +71,36 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     marked = affected.join(spans.hint("merge"), "key", "left")
     marked = marked.unionByName(untouched, allowMissingColumns=True)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
-    return marked.select("key.doc_id", "text", "spans").mapInArrow(
-        _cut_spans, f"doc_id long, n_bytes long, {_SPANS}, kept binary"
+    return marked.select("key.doc_id", "text", "spans", "key").mapInArrow(
+        _cut_spans, f"doc_id long, n_bytes long, {_SPANS}, kept binary, {_KEY}"
     )
 
 
+def find_repeated_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """Where texts share passages of ``min_words`` words, however few bytes these take.
+
+    The same suffix array runs over four bytes of a hash per word, so case and spacing play no
+    part. Returns the row ``key`` and the maximal ``passages`` (word positions ``start`` and
+    ``stop``) of the documents that have any. Odd rows count as in :func:`remove_repeats`.
+    """
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = SplitWords(texts)
+        codes = np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
+        return pa.array([own.tobytes() for own in codes], pa.binary())
+
+    def build() -> DataFrame:
+        coded = docs.select(row_key().alias("key"), map_texts(docs.text, encode, "binary"))
+        settings = RepeatSettings(4 * min_words, token_length=4 * min(min_words, 12))
+        return _find_spans(stored(coded.toDF("key", "text"), "word-codes"), settings).selectExpr(
+            "key",
+            "transform(spans, s -> struct((s.start + 3) div 4 AS start, s.stop div 4 AS stop))"
+            " AS passages",
+        )
+
+    return materialize_result(docs.sparkSession, "passages", build)
+
+
 def _find_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The ``spans`` of every document that has any."""
     passes = [stored(_fragments(texts, _suspects(texts, settings)), "fragments")]
@@ -252,5 +278,6 @@ def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_bytes": list(map(len, contents)),
                 "spans": rows["spans"],
                 "kept": kept,
+                "key": rows["key"],
             }
         )

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazecast.llm.repeats import RepeatSettings, remove_repeats
+from hazecast.llm.repeats import RepeatSettings, find_repeated_passages, remove_repeats
 from hazecast.llm.suffix_sort import SuffixArray
 from tests.llm.corpora import documents, prose
 
@@ -63,6 +63,16 @@ def test_repeats_across_bucket_boundaries_are_found(spark, options):
     assert found(spark, rows, options) == expected
 
 
+def test_passages_of_over_50_words_are_found_although_they_are_under_400_bytes(spark):
+    enough, too_few = (" ".join(f"{letter}{n}" for n in range(51)) for letter in "ab")
+    texts = [f"one two {enough} end", enough.upper().replace(" ", "\n "), None, "", prose(9000, 1)]
+    texts += [f"x {too_few[3:]} x", f"y {too_few[3:]} y", f"{prose(60, 2)} then {prose(60, 2)}"]
+    docs = documents(spark, enumerate(texts))
+    passages = {row.key.doc_id: row.passages for row in find_repeated_passages(docs).collect()}
+    assert passages == {0: [(2, 53)], 1: [(0, 51)], 7: [(0, 60), (61, 121)]}
+    assert len(enough) < 400
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=20).map(bytes), min_size=1))
 def test_multikey_quicksort_orders_byte_strings(strings):
