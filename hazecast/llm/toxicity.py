@@ -29,8 +29,10 @@ from hazecast.llm.text import (
     Words,
     distinct,
     letters_and_digits,
+    passages,
     run_starts,
 )
+from hazecast.operators.passes import RepeatedSum
 from hazecast.scratch import scratch_scope
 from hazecast.session import parallelism
 
@@ -44,8 +46,9 @@ _RESULT = (
 _MIN_EVIDENCE = 6.6
 # The log-odds of a sentence before its cues' weights are added.
 _BIAS = -6.0
-_FITTING_STEPS = 300
+_FITTING_STEPS = 40
 _BLOCK_ROWS = 128
+_SENTENCE_END = r"[\n。！？]|[.!?](?=\s)"
 _SPACE, _STOP, _BREAK = 1, 2, 3
 
 
@@ -103,81 +106,100 @@ class ToxicityModel:
         return map_texts(text, self._predict, _RESULT)
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        sentences = Sentences(texts)
-        owners, count = sentences.texts, len(texts)
-        sentence, cue = sentences.cue_hits(self.cues)
-        evidence = np.bincount(sentence, self.weights[cue], len(owners))
-        hazards = np.where(evidence > 0, np.logaddexp(0, _BIAS + evidence), 0)
+        count, marked = len(texts), []
+        n_sentences = np.zeros(count, np.int64)
+        for offset, passage in passages(texts, _SENTENCE_END):
+            sentences = Sentences(passage)
+            n_sentences += np.bincount(sentences.texts, minlength=count)
+            marked.append(self._marked_sentences(sentences, offset))
+        owners, hazards, starts, stops = map(np.concatenate, zip(*marked))
         scores = 1 - np.exp(-np.bincount(owners, hazards, count))
 
         chances, strongest = -np.expm1(-hazards), np.zeros(count)
         np.maximum.at(strongest, owners, chances)
         needed = np.where(scores >= 0.5, np.minimum(strongest, 0.5), np.inf)
-        found = np.flatnonzero(chances >= needed[owners])
-        starts = sentences.words.starts[sentences.first_words[found]]
-        stops = sentences.words.stops[sentences.last_words[found]]
-        edges = [sentences.characters.offsets(edge, owners[found]) for edge in (starts, stops)]
-        spans = pa.StructArray.from_arrays([*edges, chances[found]], ["start", "stop", "score"])
-        offending = lists_by_row(owners[found], spans, count)
+        found = chances >= needed[owners]
+        fields = [starts[found], stops[found], chances[found]]
+        spans = pa.StructArray.from_arrays(fields, ["start", "stop", "score"])
         return pa.StructArray.from_arrays(
-            [scores, np.bincount(owners, minlength=count), offending],
+            [scores, n_sentences, lists_by_row(owners[found], spans, count)],
             ["score", "n_sentences", "offending"],
         )
 
+    def _marked_sentences(self, sentences: Sentences, offset: int) -> tuple[np.ndarray, ...]:
+        """The text, hazard, start and stop of each sentence that holds a cue."""
+        sentence, cue = sentences.cue_hits(self.cues)
+        evidence = np.bincount(sentence, self.weights[cue])
+        found = np.flatnonzero(evidence)
+        owners, words = sentences.texts[found], sentences.words
+        edges = words.starts[sentences.first_words[found]], words.stops[sentences.last_words[found]]
+        places = (offset + sentences.characters.offsets(edge, owners) for edge in edges)
+        return owners, np.logaddexp(0, _BIAS + evidence[found]), *places
+
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 16_000,
-    max_collected_hits: int = 2_000_000,
+    max_training_bytes: int = 2**26,
     penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from at most ``max_training_rows`` different whole texts that ``labels`` marks.
+    """Learn from a sample of the different whole texts that ``labels`` marks.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows whose ``toxic`` is not 0 or 1 are ignored. Copies
-    of a text with the same label count once. Every cue that passes the screening is fitted: in
-    this process if the cues occur at most ``max_collected_hits`` times in the sample, and else by
-    the same steps on the executors. ``penalty`` is the L1 cost of a weight. Unless both labels
-    occur, the model has no cues and finds nothing toxic.
+    The sample has at most ``max_training_rows`` texts of ``max_training_bytes`` in all, which also
+    bounds the model; every cue in it that passes the screening is fitted. ``labels`` has ``doc_id``
+    and ``toxic``; rows whose ``toxic`` is not 0 or 1 are ignored. Copies of a text count once for
+    each label that they carry. ``penalty`` is the L1 cost of a weight. Unless both labels occur,
+    the model has no cues and finds nothing toxic.
     """
     spark = docs.sparkSession
     usable = labels.where(labels.toxic.cast("int").isin(0, 1))
     with scratch_scope(spark):
         marked = usable.select("doc_id", usable.toxic.cast("int").alias("label"))
         texts = corpus(docs).withColumn("text_hash", F.xxhash64("text"))
-        copies = texts.drop("text").join(marked, "doc_id").groupBy("text_hash", "label")
+        measured = texts.select("doc_id", "text_hash", F.octet_length("text").alias("bytes"))
+        copies = measured.join(marked, "doc_id").groupBy("text_hash", "label", "bytes")
         different = stored(copies.agg(F.min("doc_id").alias("doc_id")), "labelled-texts")
         sample = sample_by_label(different, max_training_rows)
-        examples = texts.join(F.broadcast(sample.rows), ["doc_id", "text_hash"])
+        chosen = _within_bytes(sample.rows, max_training_bytes // 2)
+        examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
         examples = examples.groupBy("text_hash", "label").agg(F.max("text").alias("text"))
         examples = stored(examples, "examples")
         sizes = dict(examples.groupBy("label").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(HashLookup(np.zeros(0, np.uint64)), np.zeros(0))
         examples = examples.repartition(min(parallelism(spark), 32))
-        cues, evidence, hits = _screen_cues(examples, sizes)
+        cues, evidence = _screen_cues(examples, sizes)
 
         # Each label's examples count for its true share, although the sample favours the rarer one.
         scale = sum(sizes.values()) / sum(sample.totals.values())
         label_weights = np.array([scale * sample.totals[label] / sizes[label] for label in (0, 1)])
         # A cue that barely passed the screening may have done so by chance, so it costs more.
         costs = penalty * (1 + (4 * _MIN_EVIDENCE / evidence) ** 2)
-        fit = _fit_collected if hits <= max_collected_hits else _fit_on_executors
-        weights = fit(_describe_bags(examples, cues), label_weights, costs)
+        weights = _fit(_describe_bags(examples, cues), label_weights, costs)
     return ToxicityModel(HashLookup(cues.hashes[weights > 0]), weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and the fields of :meth:`ToxicityModel.predict` for every row.
 
-    Repeated rows and null ids are scored like any other, and an empty table gives no rows.
+    Repeated rows and null ids are scored like any other, and an empty table gives no rows. A long
+    text is scored in passages of whole sentences; a task needs about 40 bytes of memory for each
+    character of the longest sentence.
     """
     scored = docs.select("doc_id", model.predict(docs.text).alias("toxicity"))
     return scored.select("doc_id", "toxicity.*")
 
 
+def _within_bytes(sample: DataFrame, bytes_per_label: int) -> DataFrame:
+    """The first rows of each label, in the sample's random order, whose texts fit that size."""
+    so_far = "sum(bytes) OVER (PARTITION BY label ORDER BY position) AS so_far"
+    fitting = sample.where(sample.bytes <= bytes_per_label).selectExpr("*", so_far)
+    return fitting.where(fitting.so_far <= bytes_per_label)
+
+
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature: its occurrences, its documents and its toxic documents."""
+    """For each feature: its documents and its toxic documents."""
 
     def of_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         sentences = Sentences(rows["text"])
@@ -190,7 +212,6 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return pa.record_batch(
             {
                 "feature": keys[firsts] - owner[firsts],
-                "hits": np.diff(firsts, append=len(keys)),
                 "documents": np.add.reduceat(new_document, firsts, dtype=np.int64),
                 "toxic": np.add.reduceat(new_document & is_toxic, firsts, dtype=np.int64),
             }
@@ -203,12 +224,10 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from sums.rename_columns(names).to_batches()
 
 
-def _screen_cues(examples: DataFrame, sizes: dict[int, int]) -> tuple[HashLookup, np.ndarray, int]:
-    """All features clearly more common in toxic documents, their G statistics and summed hits."""
-    counts = examples.mapInArrow(
-        _count_features, "feature long, hits long, documents long, toxic long"
-    )
-    counts = counts.groupBy("feature").sum("hits", "documents", "toxic").toDF(*counts.columns)
+def _screen_cues(examples: DataFrame, sizes: dict[int, int]) -> tuple[HashLookup, np.ndarray]:
+    """All features clearly more common in toxic documents, and their G statistics."""
+    counts = examples.mapInArrow(_count_features, "feature long, documents long, toxic long")
+    counts = counts.groupBy("feature").sum("documents", "toxic").toDF(*counts.columns)
     everything, having, toxic = sizes[0] + sizes[1], counts.documents, counts.toxic
     base_rate = sizes[1] / everything
     cells = [
@@ -219,12 +238,12 @@ def _screen_cues(examples: DataFrame, sizes: dict[int, int]) -> tuple[HashLookup
     ]
     terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0) for seen, due in cells)
     leaning = counts.where((toxic > 1) & (toxic > having * base_rate))
-    leaning = leaning.select("feature", "hits", (2 * sum(terms)).alias("evidence"))
+    leaning = leaning.select("feature", (2 * sum(terms)).alias("evidence"))
     clear = leaning.where(leaning.evidence >= _MIN_EVIDENCE).toArrow()
 
     hashes = clear["feature"].to_numpy().view(np.uint64)
-    order, hits = np.argsort(hashes), int(clear["hits"].to_numpy().sum())
-    return HashLookup(hashes[order]), clear["evidence"].to_numpy()[order], hits
+    order = np.argsort(hashes)
+    return HashLookup(hashes[order]), clear["evidence"].to_numpy()[order]
 
 
 def _describe_bags(examples: DataFrame, cues: HashLookup) -> DataFrame:
@@ -248,63 +267,59 @@ def _describe_bags(examples: DataFrame, cues: HashLookup) -> DataFrame:
     return examples.mapInArrow(describe, schema)
 
 
-class _Bags:
-    """Some examples as arrays: each hit's ``cue`` and ``sentence``, and each sentence's ``bag``."""
+def _as_arrays(bags: pa.Table) -> tuple[np.ndarray, ...]:
+    """Each example's label, each hit's cue and sentence, and each sentence's example."""
+    opens = pc.list_flatten(bags["opens"]).to_numpy().astype(bool)
+    cue, sentence = pc.list_flatten(bags["cues"]).to_numpy(), np.cumsum(opens, dtype=np.int32) - 1
+    bag = pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
+    return bags["label"].to_numpy(), cue, sentence, bag
 
-    def __init__(self, bags: pa.Table):
-        opens = pc.list_flatten(bags["opens"]).to_numpy().astype(bool)
-        self.labels = bags["label"].to_numpy()
-        self.cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.intp)
-        self.sentence = np.cumsum(opens) - 1
-        self.bag = pc.list_parent_indices(bags["cues"]).to_numpy()[opens]
 
-    def slopes(self, values: np.ndarray, label_weights: np.ndarray) -> np.ndarray:
-        """The gradient of these examples' negative log-likelihood.
+def _slopes(examples: tuple, values: np.ndarray, label_weights: np.ndarray) -> np.ndarray:
+    """The gradient of some examples' negative log-likelihood.
 
-        A sentence's hazard is -log(1 - its probability), so a document's hazard is their sum.
-        """
-        labels, cue, sentence, bag = self.labels, self.cue, self.sentence, self.bag
-        logits, leak = _BIAS + np.bincount(sentence, values[cue], len(bag)), np.exp(values[-1])
-        hazards = np.logaddexp(0, logits)
-        totals = np.minimum(leak + np.bincount(bag, hazards, len(labels)), 50)
-        by_total = label_weights[labels] * np.where(labels, -1 / np.expm1(totals), 1)
-        by_logit = by_total[bag] * np.exp(logits - hazards)
-        return np.r_[np.bincount(cue, by_logit[sentence], len(values) - 1), leak * by_total.sum()]
-
-
-def _fit_collected(bags: DataFrame, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Fit bags that are few enough to collect, which spares a Spark job for every step."""
-    collected = bags.toArrow().sort_by([("text_hash", "ascending"), ("label", "ascending")])
-    return _fit_noisy_or(partial(_Bags(collected).slopes, label_weights=label_weights), costs)
+    A sentence's hazard is -log(1 - its probability), so a document's hazard is their sum.
+    """
+    labels, cue, sentence, bag = examples
+    logits, leak = _BIAS + np.bincount(sentence, values[cue], len(bag)), np.exp(values[-1])
+    hazards = np.logaddexp(0, logits)
+    totals = np.minimum(leak + np.bincount(bag, hazards, len(labels)), 50)
+    by_total = label_weights[labels] * np.where(labels, -1 / np.expm1(totals), 1)
+    by_logit = by_total[bag] * np.exp(logits - hazards)
+    return np.r_[np.bincount(cue, by_logit[sentence], len(values) - 1), leak * by_total.sum()]
 
 
-def _fit_on_executors(bags: DataFrame, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Fit bags that stay on the executors; a step collects one gradient from each partition."""
+def _fit(bags: DataFrame, label_weights: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Fit bags that stay on the executors; every step is one pass that sums their gradients."""
     fields = to_arrow_schema(bags.schema)
 
-    def in_blocks(rows: Iterable[Row]) -> Iterator[_Bags]:
+    def in_blocks(rows: Iterable[Row]) -> Iterator[tuple]:
         for block in batched(rows, _BLOCK_ROWS):
-            yield _Bags(pa.Table.from_pylist([row.asDict() for row in block], fields))
+            yield _as_arrays(pa.Table.from_pylist([row.asDict() for row in block], fields))
 
-    def slopes(values: np.ndarray) -> np.ndarray:
-        return blocks.map(lambda block: block.slopes(values, label_weights)).sum()
+    def slopes(own: Iterable[tuple], values: np.ndarray) -> np.ndarray:
+        return sum((_slopes(block, values, label_weights) for block in own), np.zeros(len(values)))
 
     blocks = bags.rdd.mapPartitions(in_blocks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit_noisy_or(slopes, costs)
+        return _fit_noisy_or(partial(RepeatedSum(slopes, np.add), blocks), costs)
     finally:
         blocks.unpersist()
 
 
 def _fit_noisy_or(slopes: Callable[[np.ndarray], np.ndarray], costs: np.ndarray) -> np.ndarray:
-    """Non-negative cue weights, by projected Adam steps on the penalised likelihood."""
+    """Non-negative cue weights, by resilient propagation on the penalised likelihood.
+
+    Each weight moves against its slope by a step of its own, which grows while the slope keeps its
+    sign and shrinks when that turns (Riedmiller and Braun, 1993). Rare and common cues thus settle
+    equally fast.
+    """
     # The last value is the logarithm of the leak's hazard.
     values, lowest = np.r_[np.full(len(costs), 2.0), -3.0], np.r_[np.zeros(len(costs)), -12.0]
-    momentum, energy = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _FITTING_STEPS + 1):
-        gradient = slopes(values) + np.r_[costs, 0]
-        momentum += 0.2 * (gradient - momentum)
-        energy += 0.1 * (gradient**2 - energy)
-        direction = momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1e-3)
-        values = np.maximum(values - 0.3 * (1 - step / _FITTING_STEPS) * direction, lowest)
+    steps, previous = np.full(len(values), 0.5), np.zeros(len(values))
+    for _ in range(_FITTING_STEPS):
+        signs = np.sign(slopes(values) + np.r_[costs, 0])
+        agreement = signs * previous
+        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.3, 0.5], 1), 1.5)
+        values, previous = np.maximum(values - steps * signs, lowest), signs * (agreement >= 0)
     return values[:-1]

@@ -1,7 +1,12 @@
 """Toxicity on held-out documents. The insults, zorgle and blarg, are made up."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from hazecast.llm import toxicity
 from hazecast.llm.toxicity import score_toxicity, train_toxicity_model
 from hazecast.session import small_table
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns, words
@@ -76,10 +81,41 @@ def test_thousands_of_stronger_cues_do_not_crowd_out_the_insults(spark):
     assert flagged == [n % 5 == 0 for n in range(300)]
 
 
-def test_bags_too_large_to_collect_give_the_same_scores(spark):
-    examples = [(None, 1), *((text(n), int(n % 5 == 0)) for n in range(600))]
-    scores = unseen_scores(spark, trained(spark, examples, max_collected_hits=10))
-    assert scores == pytest.approx(unseen_scores(spark, trained(spark, examples)), abs=1e-3)
+def test_the_gradient_is_that_of_the_plain_noisy_or_likelihood():
+    bags = [(1, [[0, 1], [2]]), (0, [[1], [1, 2], [0]]), (1, []), (0, []), (1, [[2]])]
+    values, label_weights = np.array([5.0, 1.5, 4.0, -2.0]), np.array([0.4, 2.5])
+
+    def loss(values: np.ndarray) -> float:
+        total = 0
+        for label, sentences in bags:
+            chances = [1 / (1 + math.exp(6 - values[cues].sum())) for cues in sentences]
+            clean = math.exp(-math.exp(values[-1])) * math.prod(1 - each for each in chances)
+            total -= label_weights[label] * math.log(1 - clean if label else clean)
+        return total
+
+    rows = [
+        {"label": label, "cues": sum(own, []), "opens": [not n for s in own for n in range(len(s))]}
+        for label, own in bags
+    ]
+    found = toxicity._slopes(toxicity._as_arrays(pa.Table.from_pylist(rows)), values, label_weights)
+    expected = [(loss(values + nudge) - loss(values - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(4)]
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_text_with_both_labels_counts_for_both_and_a_huge_one_is_not_sampled(spark):
+    disputed = [(f"grumph number {n}", label) for n in range(40) for label in (0, 1, 1)]
+    huge = [(f"snarf{n % 2} " * 200_000 + str(n), 1) for n in range(9)]
+    examples = [(text(n), int(n % 5 == 0)) for n in range(600)]
+    model = trained(spark, [(None, 1), *examples, *disputed, *huge], max_training_bytes=2**21)
+    found = score_toxicity(documents(spark, [(1, "grumph number"), (2, "snarf1")]), model)
+    assert [row.score for row in found.collect()] == [pytest.approx(0.5, abs=0.1), 0]
+
+
+def test_a_text_scores_the_same_in_passages(model, monkeypatch):
+    texts = pa.array([" ".join(map(text, range(40)))])
+    whole = model._predict(texts)
+    monkeypatch.setattr("hazecast.llm.text.PASSAGE_CHARACTERS", 100)
+    assert model._predict(texts) == whole and len(whole[0]["offending"]) == 8
 
 
 def test_a_document_is_the_noisy_or_of_its_sentences(spark, model):
