@@ -32,6 +32,7 @@ COLUMNS = {
         "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string"
     ),
     queries.embedding_duplicates: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
+    queries.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string",
 }
 
@@ -130,3 +131,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         240 <= doc_id < 300 for doc_id in mixed
     ) / len(mixed) == pytest.approx(1 / 3, abs=0.06)
     assert Counter(row.doc_id for row in packed.collect()) == mixed
+
+
+def test_the_pipeline_packs_a_very_long_text_whole_under_the_caller_s_weights(spark, tmp_path):
+    texts = [prose(60, n) for n in range(40)] + [prose(250_000, 40)]
+    rows = [(n, text, "north", None, None) for n, text in enumerate(texts)]
+    labels = small_table(spark, [(n, 1, 0) for n in range(40)], LABELS)
+    folder = data_folder(tmp_path, documents=documents(spark, rows, DOCUMENT_FIELDS), labels=labels)
+    packed = corpus_pipeline.run(spark, folder, weights={"north": 1}, token_share=1.0)
+    unfiltered = queries.packed_pieces(spark, folder)
+    assert_same_rows(*(pieces.drop("sequence_id", "offset") for pieces in (packed, unfiltered)))

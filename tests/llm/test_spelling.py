@@ -85,7 +85,8 @@ def test_ties_ratios_chains_and_odd_words(spark):
 
 def test_words_are_whole_runs_of_letters_also_in_a_long_text(spark):
     long = prose(40_000, 1, "south") + "😀" + "z" * 70_000
-    docs = documents(spark, [(1, "ÉCOLE d'Été×2 İx"), (2, None), (3, ""), (None, "a"), (5, long)] * 2)
+    rows = [(1, "ÉCOLE d'Été×2 İx"), (2, None), (3, ""), (None, "a"), (5, long)]
+    docs = documents(spark, rows * 2)
     found = Counter(map(tuple, word_occurrences(docs).collect()))
     expected = [(1, "École"), (1, "d"), (1, "Été×"), (1, "x"), (None, "a")]
     expected += [(5, word) for word in re.findall("[a-zñé]+", long)]
