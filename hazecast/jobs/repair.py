@@ -48,7 +48,7 @@ def repair_store(
         survives = f"({condition}) IS NOT TRUE"
         survey = survey_days(now, condition, READING_KEY)
         missing = unseen_rows(rebuilt, now.read().where(survives), READING_KEY)
-        lineage = {"run_date": timestamp(run_time), **insertion_stamps(now, run_time)}
+        lineage = {"run_date": timestamp(run_time), **insertion_stamps(run_time)}
         kept = keep_last(now.read(survey.days).where(survives), READING_KEY, INSERTION_ORDER)
         rows = kept.unionByName(with_columns(missing, lineage), allowMissingColumns=True)
         after = survey.rows - survey.rows_in_days + now.commit(rows, survey.days).row_count

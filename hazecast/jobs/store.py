@@ -78,12 +78,9 @@ def upsert_text_readings(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return upsert(workspace.raw_history, batch)
 
 
-def insertion_stamps(store: Snapshot, run_time: datetime) -> dict[str, str]:
-    """SQL for a new row's unused id and its time of insertion."""
-    return {
-        ROW_ID: f"{store.version.last_row_id + 1}L + monotonically_increasing_id()",
-        "inserted_at": timestamp(run_time),
-    }
+def insertion_stamps(run_time: datetime) -> dict[str, str]:
+    """SQL for a new row's time of insertion, and for the empty id that its table fills in."""
+    return {ROW_ID: "CAST(NULL AS BIGINT)", "inserted_at": timestamp(run_time)}
 
 
 @dataclass(frozen=True)
@@ -132,7 +129,7 @@ def append_new(
             f"struct({backfill} AS backfill, {day(start)} AS batch_start, {day(end)} AS batch_end, "
             f"{record_count(now.read((), like=rows), accepted)} AS num_records)"
         )
-        stamps = {**insertion_stamps(now, run_time), "metadata": notes}
+        stamps = {**insertion_stamps(run_time), "metadata": notes}
         stamped = with_columns(blank_non_finite(new), stamps)
         change, count, _ = now.commit(stamped, position=position)
         return AppendReport(count, accepted - count, offered - accepted, change)

@@ -24,7 +24,15 @@ from hazecast.operators.splits import (
     split_each_station,
     split_randomly,
 )
-from hazecast.schema import MEASURES, READING_KEY, STATION, TS, UnusableData, present, require_columns
+from hazecast.schema import (
+    MEASURES,
+    READING_KEY,
+    STATION,
+    TS,
+    UnusableData,
+    present,
+    require_columns,
+)
 from hazecast.scratch import checkpoint, scratch_scope
 
 EXAMPLE_COLUMNS = (*READING_KEY, "split", LABEL)

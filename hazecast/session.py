@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM does not compile methods above 8000 bytes, which wide feature rows would produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Even a small table has many days, whose files are better written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing the days of a few months is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Spark renders the plan anew after every stage; in full that is slow for a hundred columns.

@@ -38,7 +38,7 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # The Spark option for how long a superseded folder stays for readers that are still at work.
 RETENTION_SETTING = "spark.hazecast.retentionSeconds"
 
-# A table remembers the greatest value of this column, so new rows are numbered without a scan.
+# Rows that are written with a null in this column get a number above all that the table ever had.
 ROW_ID = "doc_id"
 
 # CSV that reads back as it was written: with padding, quotes, line breaks and microseconds.
@@ -268,6 +268,8 @@ class Snapshot:
         if self.has_applied(position):
             nothing = Snapshot(table, replace(old, changes={}))
             return Written(nothing, 0, dict.fromkeys(totals or ()))
+        if ROW_ID in rows.columns:
+            rows = rows.withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
         if replacing is not None and old.schema is not None:
             rows = _extending(rows, StructType.fromJson(old.schema))
         change = f"{old.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -308,18 +310,18 @@ class Snapshot:
     ) -> tuple[list[str], dict[str, Any]]:
         """Write a change's folder; return its days and the totals.
 
-        Rebalancing gives a small day one file and splits a large one over many tasks. The totals
-        are taken in the writing stage, where Spark counts a task once however often it is rerun.
+        Rebalancing gives a small day one file and splits a large one over many tasks. Row ids and
+        totals belong to the writing stage, where a task counts once however often it is rerun.
         """
         spark, version, observation = self.table.spark, self.version, Observation()
         own_folder = _change_folder(self.table, change)
         by_day = [DAY] if version.time_column in rows.columns else []
-        arranged = (
-            rows.selectExpr("*", f"{self.day_of(rows)} AS {DAY}")
-            .hint("rebalance", *by_day)
-            .observe(observation, *(F.expr(sql).alias(name) for name, sql in totals.items()))
-            .sortWithinPartitions(DAY, *order)
-        )
+        dealt = rows.selectExpr("*", f"{self.day_of(rows)} AS {DAY}").hint("rebalance", *by_day)
+        if ROW_ID in rows.columns:
+            unused_id = version.last_row_id + 1 + F.monotonically_increasing_id()
+            dealt = dealt.withColumn(ROW_ID, F.coalesce(ROW_ID, unused_id))
+        metrics = (F.expr(sql).alias(name) for name, sql in totals.items())
+        arranged = dealt.observe(observation, *metrics).sortWithinPartitions(DAY, *order)
         try:
             arranged.write.partitionBy(DAY).save(own_folder, version.file_format, **version.options)
         except BaseException:

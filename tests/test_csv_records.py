@@ -11,7 +11,7 @@ from hazecast.sources import csv_records
 from hazecast.sources.backups import Backups
 from hazecast.sources.csv_records import find_records, split_fields
 from tests import builders
-from tests.builders import column, hour
+from tests.builders import hour
 
 
 def read_plainly(content: str) -> list[list[str]] | None:
