@@ -72,7 +72,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     count. A text shorter than a shingle is one shingle; one without words, or null, links with
     nothing. Rows without an id are left out. Rows that share an id are one document, and if their
     texts differ the one with the greatest hash stands for it. An empty table gives no rows. A task
-    holds a text whole, with about 15 bytes of memory for each of its own.
+    holds a text whole, with about 10 bytes of memory for each of its own.
     """
     # Two texts within half the allowed distance of a pivot are within all of it from each other.
     return _classify(docs, settings, core_similarity=(1 + settings.threshold) / 2 + _ROUNDING)

@@ -28,6 +28,7 @@ from hazecast.llm.text import (
     SubstringHashes,
     Words,
     letters_and_digits,
+    passages,
     sliding_minimum,
 )
 
@@ -74,7 +75,7 @@ def scan_licenses(
     template's words found in order) and character offsets ``start`` and ``stop``. Of overlapping
     matches the best aligned one stays; ties go to the better covered and then the earlier
     template. Null and empty texts have empty lists. Repeated rows and null ids are scanned like
-    any other, and an empty table gives no rows. A task holds a text whole, with about 40 bytes of
+    any other, and an empty table gives no rows. A task holds a text whole, with about 12 bytes of
     memory for each character.
     """
     index = TemplateIndex(templates, min_coverage)
@@ -116,6 +117,21 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return SubstringHashes(words).sliding(GRAM_WORDS)
 
 
+class _Words:
+    """The hashes and character offsets of some texts' words. A long text is read in passages."""
+
+    def __init__(self, texts: pa.Array):
+        parts = []
+        for offset, passage in passages(texts, r"\s"):
+            characters = Characters(passage)
+            words = Words(characters, letters_and_digits)
+            owners = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+            edges = (offset + characters.offsets(at, owners) for at in (words.starts, words.stops))
+            parts.append((owners, words.hashes, *edges))
+        self.texts, self.hashes, self.starts, self.stops = map(np.concatenate, zip(*parts))
+        self.bounds = np.searchsorted(self.texts, np.arange(len(texts) + 1))
+
+
 class _Pattern:
     """A template or its passage from ``offset``, with its fingerprints and its band's width."""
 
@@ -163,7 +179,7 @@ class _Wording:
             chains.append((passage.offset + len(passage.words), best))
         return [chain for _, chain in chains]
 
-    def is_marked(self, alignment: Alignment, words: Words) -> bool:
+    def is_marked(self, alignment: Alignment, words: _Words) -> bool:
         """Whether an alignment has the words that tell the template from its kin."""
         if alignment.required < self.required:
             return False
@@ -188,9 +204,7 @@ class TemplateIndex:
 
     def scan(self, texts: pa.Array) -> pa.ListArray:
         """The matches of each text, in the order in which they occur."""
-        characters = Characters(texts)
-        words = Words(characters, letters_and_digits)
-        found = defaultdict(list)
+        words, found = _Words(texts), defaultdict(list)
         for text, number, places in self._candidates(words):
             wording = self._wordings[number]
             aligned = [(pattern, _align_near(pattern, words, text, at)) for pattern, at in places]
@@ -205,17 +219,16 @@ class TemplateIndex:
             for _, coverage, number, alignment in sorted(ranked):
                 if taken.isdisjoint(covered := range(alignment.start, alignment.stop)):
                     taken.update(covered)
-                    edges = np.array([words.starts[covered[0]], words.stops[covered[-1]]])
                     template = self._wordings[number].template
-                    span = characters.offsets(edges, text).tolist()
+                    span = int(words.starts[covered[0]]), int(words.stops[covered[-1]])
                     matches[text].append((template.license, template.name, -coverage, *span))
             matches[text].sort(key=lambda match: match[-1])
         return pa.array(matches, pa.list_(_MATCH))
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[_Pattern, int]]]]:
+    def _candidates(self, words: _Words) -> Iterator[tuple[int, int, list[tuple[_Pattern, int]]]]:
         """A text, a template, and its passages with the first words where hits say they start."""
         places, fingerprints = self._lookup.find(_grams(words.hashes))
-        texts = words.texts_of(places)
+        texts = words.texts[places]
         hits = np.column_stack([texts, places, fingerprints])
         votes = defaultdict(list)
         for text, place, known in hits[places + GRAM_WORDS <= words.bounds[texts + 1]].tolist():
@@ -238,7 +251,7 @@ class TemplateIndex:
                 yield text, number, starts
 
 
-def _align_near(pattern: _Pattern, words: Words, text: int, diagonal: int) -> Alignment:
+def _align_near(pattern: _Pattern, words: _Words, text: int, diagonal: int) -> Alignment:
     """Align a template around a diagonal, unless one of its required words is not even near."""
     low, high = diagonal - pattern.band, diagonal + 2 * pattern.band + 1
     first = max(low, int(words.bounds[text]))

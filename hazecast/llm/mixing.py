@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.tables import corpus, sample_by_label, split_by_ids, stored, uniform
+from hazecast.llm.tables import (
+    corpus,
+    sample_by_label,
+    split_by_ids,
+    stored,
+    text_passages,
+    uniform,
+)
 
 log = logging.getLogger(__name__)
 
@@ -217,7 +224,8 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _word_slots(docs: DataFrame, carried: str) -> DataFrame:
     """A row with the hashed ``slot`` of every word. Each text has a row, if only a null one."""
-    words = docs.select(carried, F.explode_outer(F.split("text", r"\s+")).alias("word"))
+    cut = docs.select(carried, F.explode(text_passages(r"\S")).alias("passage"))
+    words = cut.select(carried, F.explode_outer(F.split("passage", r"\s+")).alias("word"))
     slot = F.when(words.word != "", F.pmod(F.hash("word"), F.lit(WORD_SLOTS)))
     return words.select(carried, slot.alias("slot"))
 

@@ -21,18 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.batches import groups
-from hazecast.llm.tables import corpus, lower_ascii, stored
+from hazecast.llm.tables import corpus, lower_ascii, stored, text_passages
 from hazecast.llm.text import run_starts
 from hazecast.operators.hot_keys import look_up, task_count
 from hazecast.scratch import materialize_result
 
 LATIN_LETTERS = "A-Za-zÀ-ÿ"
 
-_PASSAGE_CHARACTERS = 2**16
 _BUNDLE_WORDS = 2**14
 _STRIP_WORDS = 128
 _COMPARED_LETTERS = 2**22
 
+# The letters of a larger alphabet share columns, and one edit still moves counts by two at most.
+_MAX_COLUMNS = 128
+
 # ``length`` is that of a block's shorter words. They may differ only from ``start`` to before
 # ``stop``, and ``frame`` is a hash of the letters around that window.
 _BLOCK = ["length", "start", "stop", "frame"]
@@ -57,14 +59,10 @@ class SpellingSettings:
 def word_occurrences(docs: DataFrame, letters: str = LATIN_LETTERS) -> DataFrame:
     """``doc_id`` and ``word`` for every maximal run of ``letters``, with A-Z in lower case.
 
-    A null or empty text has no words, and a repeated row counts again. A long text is first cut
-    into passages between words, so that no array of all its words is built.
+    A null or empty text has no words, and a repeated row counts again. Long texts count whole.
     """
-    passage = F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}+[{letters}]*+")
-    is_long = F.octet_length("text") > _PASSAGE_CHARACTERS
-    passages = F.when(is_long, F.regexp_extract_all("text", passage, 0)).otherwise(F.array("text"))
     words = F.regexp_extract_all(lower_ascii(F.col("passage")), F.lit(f"[{letters}]++"), 0)
-    cut = corpus(docs).select("doc_id", F.explode(passages).alias("passage"))
+    cut = corpus(docs).select("doc_id", F.explode(text_passages(f"[{letters}]")).alias("passage"))
     return cut.select("doc_id", F.explode(words).alias("word"))
 
 
@@ -180,9 +178,10 @@ def _close_counts(
     """
     count, width = codes.shape
     alphabet, letters = np.unique(codes, return_inverse=True)
-    cells = np.arange(count)[:, None] * len(alphabet) + letters.reshape(count, width)
+    columns = min(len(alphabet), _MAX_COLUMNS)
+    cells = np.arange(count)[:, None] * columns + letters.reshape(count, width) % columns
     cells = np.r_[cells[:, :-1].ravel(), cells[is_longer, -1]]
-    counts = np.bincount(cells, minlength=count * len(alphabet)).reshape(count, -1).astype(float)
+    counts = np.bincount(cells, minlength=count * columns).reshape(count, -1).astype(float)
     half_squares = (counts**2).sum(axis=1) / 2
     block_ends = np.searchsorted(blocks, blocks, "right")
 

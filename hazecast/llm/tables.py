@@ -10,6 +10,8 @@ from hazecast.scratch import materialize
 
 MAX_LABELS = 1000
 
+_PASSAGE_CHARACTERS = 2**16
+
 # The bitmap of ids has blocks of the size that Spark's bitmap functions use, 64 MiB in all at most.
 _BLOCK_BITS = 2**15
 _MAX_BLOCKS = 2**14
@@ -75,6 +77,16 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def text_passages(word_character: str) -> Column:
+    """The ``text`` as an array of passages that cut no run of the pattern ``word_character``.
+
+    Exploding these first spares a very long text from being split into one array of all its words.
+    """
+    passage = F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}+{word_character}*+")
+    is_long = F.octet_length("text") > _PASSAGE_CHARACTERS
+    return F.when(is_long, F.regexp_extract_all("text", passage, 0)).otherwise(F.array("text"))
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the given values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -150,5 +150,4 @@ def test_fingerprints_nominate_nearly_all_that_aligning_everywhere_finds():
             full = align(wording, [False] * 120, text, range(-len(wording), len(text)))
             if full.matched >= 0.75 * len(wording):
                 hits.append(len(index.scan(pa.array([" ".join(text)]))[0]) > 0)
-    print("recall", np.mean(hits), len(hits))
     assert len(hits) > 200 and np.mean(hits) >= 0.95
