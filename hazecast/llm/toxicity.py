@@ -193,9 +193,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _within_bytes(sample: DataFrame, bytes_per_label: int) -> DataFrame:
     """The first rows of each label, in the sample's random order, whose texts fit that size."""
-    so_far = "sum(bytes) OVER (PARTITION BY label ORDER BY position) AS so_far"
-    fitting = sample.where(sample.bytes <= bytes_per_label).selectExpr("*", so_far)
-    return fitting.where(fitting.so_far <= bytes_per_label)
+    fitting = sample.where(sample.bytes <= bytes_per_label)
+    used, ends = [0, 0], [np.inf, np.inf]
+    for position, label, size in sorted(fitting.select("position", "label", "bytes").collect()):
+        used[label] += size
+        if used[label] > bytes_per_label:
+            ends[label] = min(ends[label], position)
+    return fitting.where(fitting.position < F.lit(ends)[fitting.label])
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

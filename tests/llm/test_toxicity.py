@@ -111,6 +111,13 @@ def test_a_text_with_both_labels_counts_for_both_and_a_huge_one_is_not_sampled(s
     assert [row.score for row in found.collect()] == [pytest.approx(0.5, abs=0.1), 0]
 
 
+def test_each_label_gets_a_random_prefix_of_its_texts_within_the_bytes(spark):
+    rows = [(float(n), n % 2, 900 if n == 2 else 10 + 20 * (n % 2)) for n in range(40)]
+    sample = small_table(spark, rows, "position double, label int, bytes int")
+    chosen = sorted(row.position for row in toxicity._within_bytes(sample, 60).collect())
+    assert chosen == [0, 1, 3, 4, 6, 8, 10, 12]
+
+
 def test_a_text_scores_the_same_in_passages(model, monkeypatch):
     texts = pa.array([" ".join(map(text, range(40)))])
     whole = model._predict(texts)
