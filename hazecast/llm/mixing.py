@@ -233,10 +233,9 @@ def _word_slots(docs: DataFrame, carried: str) -> DataFrame:
 def _domain_tokens(rows: DataFrame, rates: list[Column], n_domains: int) -> list[list[float]]:
     """For each of several rates, the tokens that it is expected to give each domain."""
     drawn = [(rate * F.col("n_tokens")).alias(f"drawn_{i}") for i, rate in enumerate(rates)]
-    shares = rows.select(*drawn, "posteriors").select("*", F.posexplode("posteriors"))
-    sums = [F.sum(F.col(f"drawn_{i}") * F.col("col")) for i in range(len(rates))]
-    found = {row.pos: row[1:] for row in shares.groupBy("pos").agg(*sums).collect()}
-    return [
-        [found[domain][i] if found else 0.0 for domain in range(n_domains)]
+    tokens = rows.select(*drawn, "posteriors")
+    by_domain = (
+        f"array({', '.join(f'sum(drawn_{i} * posteriors[{d}])' for d in range(n_domains))})"
         for i in range(len(rates))
-    ]
+    )
+    return [[total or 0.0 for total in own] for own in tokens.selectExpr(*by_domain).first()]
