@@ -55,9 +55,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     One action's idle cores are used by the others. If one fails, the rest still finish
     before its error is raised.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each call copies Spark's local properties, so no two threads share them.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [
-            pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions
-        ]
+        running = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [future.result() for future in running]
