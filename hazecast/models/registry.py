@@ -1,20 +1,32 @@
 """The stations' saved models: one current entry per name, and choosing the one to serve."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.sql import finite, timestamp, with_columns
+from hazecast.functions.sql import epoch_micros, finite, timestamp, with_columns
 from hazecast.operators.dedupe import first_row, keep_last
+from hazecast.operators.intervals import reigns
 from hazecast.operators.series import Running, Series
 from hazecast.schema import STATION
+from hazecast.scratch import materialize
 
 STATION_MODEL_KEY = (STATION, "model_name")
 
 # A recorded error of zero or less, or NaN, betrays a failed training. An absent one does not.
 IS_VALID = "coalesce(metrics.rmse > 0 AND NOT isnan(metrics.rmse), true)"
 
+_ERROR = finite("metrics.rmse")
+_NEVER = timestamp(datetime.max)
+
+# Of a station's valid models, the best is the least in these terms.
+_PREFERENCE = {
+    "lacks_rmse": f"{_ERROR} IS NULL",
+    "rmse": _ERROR,
+    "age": f"IF({_ERROR} IS NULL, -({epoch_micros('trained_at')}), 0)",
+    "model_name": "model_name",
+}
+
 
 def current_models(saves: DataFrame) -> DataFrame:
     """The latest save of each station and name, which replaces the earlier ones whole."""
@@ -29,7 +41,7 @@ def tenures(saves: DataFrame) -> DataFrame:
     successor = Running("min", "trained_at", from_end=True, include_current=False)
     ordered = Series.of(saves, STATION_MODEL_KEY, ["save_id"], keep_last_by=["trained_at"])
     ended = ordered.with_running({"replaced_at": successor}).rows()
-    return with_columns(ended, {"replaced_at": f"coalesce(replaced_at, {timestamp(datetime.max)})"})
+    return with_columns(ended, {"replaced_at": f"coalesce(replaced_at, {_NEVER})"})
 
 
 def list_models(registry: DataFrame) -> DataFrame:
@@ -46,9 +58,35 @@ def list_models(registry: DataFrame) -> DataFrame:
     )
 
 
-def best_models(registry: DataFrame, keys: Sequence[str] = (STATION,)) -> DataFrame:
-    """Per key, the valid model with the lowest recorded error or, failing that, the newest."""
-    error = finite("metrics.rmse")
-    order = f"{error} NULLS LAST, IF({error} IS NULL, trained_at, NULL) DESC, model_name"
-    best = first_row(registry.where(IS_VALID), keys, order)
-    return best.selectExpr("*", f"IF({error} IS NULL, 'latest', 'rmse') AS chosen_by")
+def best_models(registry: DataFrame) -> DataFrame:
+    """Per station, the valid model with the lowest recorded error or, failing that, the newest."""
+    best = first_row(registry.where(IS_VALID), [STATION], ", ".join(_PREFERENCE.values()))
+    return best.selectExpr("*", f"IF({_ERROR} IS NULL, 'latest', 'rmse') AS chosen_by")
+
+
+def serving_periods(held: DataFrame) -> DataFrame:
+    """Which of the ``tenures`` in ``held`` was each station's best, from ``start`` to ``stop``.
+
+    ``value`` names it by ``model_name`` and ``save_id``. It is null while a station has no valid
+    model, from its first valid one on. The current period has no ``stop``.
+    """
+    ranking = ", ".join(f"{term} AS {name}" for name, term in _PREFERENCE.items())
+    candidates = held.where(IS_VALID).selectExpr(
+        STATION, "trained_at AS start", "replaced_at AS stop", f"struct({ranking}, save_id) value"
+    )
+    periods = reigns(candidates, [STATION]).where(f"start < {_NEVER}")
+    return with_columns(periods, {"stop": f"nullif(stop, {_NEVER})"})
+
+
+def serving_history(saves: DataFrame) -> DataFrame:
+    """Each station's periods of one best model, or of none, with why that model was chosen."""
+    narrow = saves.select(*STATION_MODEL_KEY, "save_id", "trained_at", "metrics")
+    return serving_periods(materialize(tenures(narrow), "tenures")).selectExpr(
+        STATION,
+        "start AS served_from",
+        "stop AS served_until",
+        "value.model_name",
+        "value.save_id",
+        "value.rmse",
+        "CASE WHEN value.lacks_rmse THEN 'latest' WHEN value IS NOT NULL THEN 'rmse' END chosen_by",
+    )

@@ -12,6 +12,7 @@ from hazecast.functions import air_index
 from hazecast.functions.parsing import ascii_lower
 from hazecast.functions.sql import double, is_finite
 from hazecast.operators.hot_keys import look_up
+from hazecast.operators.intervals import covers
 from hazecast.operators.profiles import aggregate
 from hazecast.operators.series import Running, Series
 from hazecast.scratch import materialize
@@ -69,30 +70,16 @@ def elementary_intervals(bands: DataFrame) -> DataFrame:
         .selectExpr("pollutant", "start", "count - 1 AS rank", "last_of_all.conc_high AS top")
     )
     starts = materialize(ranked, "band-ends")
-    sizes = f"explode(sequence(0, {(2 * _last_rank(starts) + 1).bit_length()})) AS size"
 
     runs = bands
     for end, number in (("conc_low", "2 * rank AS first"), ("conc_high", "2 * rank + 1 AS stop")):
         runs = runs.join(starts.selectExpr("pollutant", f"start {end}", number), ["pollutant", end])
-    band = "struct(band_id, conc_low, conc_high, index_low, index_high) AS band"
-    odd_ends = "array(IF(low % 2 = 1, low, NULL), IF(high % 2 = 1, high - 1, NULL))"
-    blocks = (
-        runs.selectExpr("pollutant", band, "first", "stop", sizes)
-        .selectExpr("*", "-shiftright(-first, size) AS low", "shiftright(stop, size) AS high")
-        .where("low < high")
-        .selectExpr("*", f"explode(array_compact({odd_ends})) AS block")
-    )
-    block_keys = ["pollutant", "size", "block"]
-    covered = (
-        starts.selectExpr("*", "explode(array(0, 1)) AS is_after")
-        .selectExpr("*", sizes)
-        .selectExpr("*", "shiftright(2 * rank + is_after, size) AS block")
-        .join(aggregate(blocks, block_keys, "min(band) AS band"), block_keys, "left")
-        .where("band IS NOT NULL OR size = 0")
-    )
+    runs = runs.selectExpr("*", "struct(band_id, conc_low, conc_high, index_low, index_high) value")
+    points = starts.selectExpr("*", "explode(array(2 * rank, 2 * rank + 1)) AS place")
+    covered = covers(points, runs, ["pollutant"], 2 * _last_rank(starts) + 1)
     winners = (
-        "min(band) FILTER (WHERE is_after = 0) AS band_at",
-        "min(band) FILTER (WHERE is_after = 1) AS band_after",
+        "min(value) FILTER (WHERE place % 2 = 0) AS band_at",
+        "min(value) FILTER (WHERE place % 2 = 1) AS band_after",
     )
     return materialize(aggregate(covered, starts.columns, *winners), "intervals")
 

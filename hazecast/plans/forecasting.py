@@ -70,6 +70,11 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_serving_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model was each station's best from when to when, and when it had no valid one."""
+    return registry.serving_history(load(spark, data_dir, "model_saves"))
+
+
 def score_with_model(
     spark: SparkSession, data_dir: str, model_name: str = "ridge_regression"
 ) -> DataFrame:

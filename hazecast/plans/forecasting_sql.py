@@ -63,6 +63,20 @@ _SERVING = _best(_REGISTRY)
 BEST_MODEL = f"""
     SELECT station_id, model_name, save_id, trained_at, rmse, chosen_by FROM ({_SERVING})"""
 
+_ARRIVED = "FROM model_saves s WHERE s.station_id = m.station_id AND s.trained_at <= m.served_from"
+
+MODEL_SERVING_HISTORY = f"""
+    WITH changes AS (
+        SELECT m.*, model_name, save_id, IF(isfinite(rmse), rmse, NULL) AS rmse, chosen_by
+        FROM (SELECT DISTINCT station_id, trained_at AS served_from FROM model_saves) m
+        LEFT JOIN LATERAL ({_best(_checked(_current(_ARRIVED)))}) ON true
+        QUALIFY save_id IS DISTINCT FROM
+            lag(save_id) OVER (PARTITION BY m.station_id ORDER BY served_from))
+    SELECT station_id, served_from,
+           lead(served_from) OVER (PARTITION BY station_id ORDER BY served_from) AS served_until,
+           model_name, save_id, rmse, chosen_by
+    FROM changes"""
+
 
 def _scored(rows: str, models: str) -> str:
     value = "IF(slots[i] IS NULL, 0, coalesce(inputs[slots[i]], medians[i]))"
