@@ -141,17 +141,25 @@ def _joined_digest(pieces: Iterator[tuple[bytes, str]]) -> str:
     return digest.hexdigest()
 
 
+def turn_steps(turns: DataFrame) -> DataFrame:
+    """The turns that have an id, with a ``role`` and ``text`` that ``step`` stands for."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
+    plain = turns.select(F.col("conv_id").cast("long"), "turn", role, whole_text().alias("text"))
+    digest = "sha2(concat(string(octet_length(role)), ':', role, text), 224)"
+    step = f"concat({digest}, lpad(hex(octet_length(text)), 8, '0')) AS step"
+    return plain.where("conv_id IS NOT NULL").selectExpr("*", step)
+
+
+def numbered_steps(turns: DataFrame) -> DataFrame:
+    """Each ``conv_id``'s steps with their ``depth`` from 1, and without their texts."""
+    steps = stored(turn_steps(turns).drop("role", "text"), "steps")
+    ordered = Series.of(steps, keys=["conv_id"], order=["turn", "step"])
+    return ordered.with_running({"depth": Running("sum", "1")}).rows()
+
+
 def _strands(turns: DataFrame, band_turns: int) -> DataFrame:
     """Each conversation's path through each ``band``, and whether it ``ends`` there."""
-    role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), whole_text()
-    step = F.concat(
-        F.sha2(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text), 224),
-        F.lpad(F.hex(F.octet_length(text)), 8, "0"),
-    )
-    steps = turns.select(F.col("conv_id").cast("long"), "turn", step.alias("step"))
-    steps = stored(steps.where("conv_id IS NOT NULL"), "steps")
-    ordered = Series.of(steps, keys=["conv_id"], order=["turn", "step"])
-    numbered = ordered.with_running({"depth": Running("sum", "1")}).rows()
+    numbered = numbered_steps(turns)
     paths = numbered.groupBy("conv_id", F.expr(f"(depth - 1) div {band_turns} AS band")).agg(
         F.expr("unhex(array_join(sort_array(collect_list(struct(depth, step))).step, '')) AS path")
     )
