@@ -13,7 +13,7 @@ Work grows with queries times shards.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from io import BytesIO
 
@@ -31,6 +31,8 @@ from hazecast.operators.dedupe import first_rows
 from hazecast.operators.hot_keys import MAX_PIECES, look_up
 from hazecast.scratch import materialize_result
 
+INDEX_SCHEMA = "length int, shard long, content binary"
+
 _MEASURED_CELLS = 2**21
 _FOUND = "query_id long, vec_id long, score double, audited_recall double"
 
@@ -96,7 +98,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         .repartitionById(tasks, (F.col("shard") + F.col("length")).cast("int"))
         .sortWithinPartitions(*keys, "id", F.desc("vector"))
     )
-    return stored(dealt.mapInArrow(build_shards, "length int, shard long, content binary"), "index")
+    return stored(dealt.mapInArrow(build_shards, INDEX_SCHEMA), "index")
 
 
 def nearest_neighbours(
@@ -179,6 +181,22 @@ class Shard:
         np.savez(archive, self.ids, self.bounds, self.vectors, self.graph.edges, self.graph.entry)
         return archive.getvalue()
 
+    @property
+    def nodes(self) -> np.ndarray:
+        """The node of each of the ``ids``."""
+        return np.arange(len(self.vectors)).repeat(np.diff(self.bounds))
+
+    def without(self, ids: np.ndarray, relaxation: float) -> "Shard | None":
+        """The shard less some ids, unless none remains. A node goes with the last of its ids."""
+        stays = ~np.isin(self.ids, ids)
+        if not stays.any():
+            return None
+        copies = np.bincount(self.nodes[stays], minlength=len(self.vectors))
+        graph, bounds = self.graph.without(copies == 0, relaxation), copies[copies > 0].cumsum()
+        vectors = self.vectors[copies > 0]
+        graph = replace(graph, points=_normalised(vectors, vectors))
+        return Shard(self.ids[stays], np.r_[0, bounds], vectors, graph)
+
     def audited_beam(self, queries: np.ndarray, settings: SearchSettings) -> tuple[int, float]:
         """The first doubling of the beam that reaches the target recall, and that recall."""
         audit = np.random.default_rng(0).permutation(queries)[: settings.audit_queries]

@@ -19,6 +19,7 @@ _EMPTY = np.iinfo(np.int64).max
 _NODE_MASK = 2**31 - 1
 
 _EXPANDED_AT_ONCE = 4
+_BRIDGES_PER_EDGE = 4
 _BATCH_POINTS = 256
 _BATCH_CELLS = 2**22
 
@@ -38,7 +39,7 @@ class PrunedGraph:
         That last edge closes a ring, so a wide enough beam reaches every point.
         """
         count = len(points)
-        entry = int(_squares(points - points.mean(axis=0)).argmin())
+        entry = _most_central(points)
         # Spare places take edges that point back, and are pruned only once they overflow.
         graph = cls(points, np.full((count, degree * 3 // 2), NO_NODE, np.int32), entry)
         waiting = np.random.default_rng(count).permutation(np.delete(np.arange(count), entry))
@@ -53,8 +54,30 @@ class PrunedGraph:
         edges = graph.edges[:, :degree]
         overfull = np.flatnonzero((graph.edges[:, degree:] != NO_NODE).any(axis=1))
         edges[overfull] = graph.prune(overfull, graph.edges[overfull], degree, relaxation)
-        ring = np.roll(np.arange(count, dtype=np.int32), -1)
-        return cls(points, np.column_stack([edges, ring]), entry)
+        return cls(points, _with_ring(edges), entry)
+
+    def without(self, is_gone: np.ndarray, relaxation: float) -> "PrunedGraph":
+        """The graph of the remaining points, in their order; at least one must remain.
+
+        A point that loses a neighbour chooses anew among its other neighbours and those of the
+        lost one (Singh et al., 2021), so the paths that led through that one are bridged.
+        """
+        edges, is_lost = self.edges[:, :-1], np.r_[is_gone, False]
+        mended, degree = edges.copy(), edges.shape[1]
+        bereft = np.flatnonzero(is_lost[edges].any(axis=1) & ~is_gone)
+        step = max(_BATCH_CELLS // (degree**2 * self.points.shape[1]), 1)
+        for nodes in (bereft[first : first + step] for first in range(0, len(bereft), step)):
+            beyond = np.where(is_lost[edges[nodes], None], edges[edges[nodes]], NO_NODE)
+            offers = np.sort(np.hstack([edges[nodes], beyond.reshape(len(nodes), -1)]), axis=1)
+            is_offer = np.diff(offers, axis=1, prepend=NO_NODE) != 0
+            is_offer &= ~is_lost[offers] & (offers != nodes[:, None])
+            askers = self.points[nodes.repeat(is_offer.sum(axis=1))]
+            entries = np.full(offers.shape, _EMPTY)
+            entries[is_offer] = self._entries(askers, offers[is_offer])
+            nearest = _nodes(np.sort(entries, axis=1)[:, : _BRIDGES_PER_EDGE * degree])
+            mended[nodes] = self.prune(nodes, nearest, degree, relaxation)
+        points, numbers = self.points[~is_gone], np.r_[np.cumsum(~is_gone) - 1, NO_NODE]
+        return PrunedGraph(points, _with_ring(numbers[mended[~is_gone]]), _most_central(points))
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` nearest nodes found for each query, nearest first, then ``NO_NODE``."""
@@ -117,7 +140,7 @@ class PrunedGraph:
             offers = np.full(reached.shape, _EMPTY)
             offers[is_new] = self._entries(queries.take(askers, axis=0), nodes)
             beams[active] = np.sort(np.hstack([own, offers]), axis=1)[:, : beams.shape[1]]
-        return np.where(beams == _EMPTY, NO_NODE, beams >> 1 & _NODE_MASK), np.hstack(trail)
+        return _nodes(beams), np.hstack(trail)
 
     def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         offsets = self.points.take(nodes, axis=0)
@@ -151,6 +174,18 @@ def _squares(offsets: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", offsets, offsets)
 
 
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return np.where(entries == _EMPTY, NO_NODE, entries >> 1 & _NODE_MASK)
+
+
+def _most_central(points: np.ndarray) -> int:
+    return int(_squares(points - points.mean(axis=0)).argmin())
+
+
+def _with_ring(edges: np.ndarray) -> np.ndarray:
+    return np.column_stack([edges, np.roll(np.arange(len(edges)), -1)]).astype(np.int32)
+
+
 def _padded(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Consecutive runs of ``counts`` nodes as the rows of a matrix."""
     rows = np.full((len(counts), counts.max(initial=0)), NO_NODE, np.int32)
