@@ -1,11 +1,15 @@
 """Repeated sums get each pass's own arguments, also when passes run side by side."""
 
+import os
+import socket
+import stat
+from contextlib import suppress
 from operator import add
 from threading import Barrier
 
 import pytest
 
-from hazecast.operators.passes import RepeatedSum
+from hazecast.operators.passes import RepeatedSum, send_without_delay
 from hazecast.session import concurrently
 
 
@@ -21,6 +25,29 @@ def test_every_pass_sees_its_own_arguments(spark, partitions):
     assert found == [[4950, 9900], [-4950, 0]]
 
 
+@pytest.mark.skipif(not hasattr(socket, "TCP_QUICKACK"), reason="needs Linux")
+def test_a_pass_talks_to_its_executor_without_delay(spark):
+    def delay_options(blocks) -> list[int]:
+        options = []
+        for descriptor in map(int, os.listdir("/proc/self/fd")):
+            with suppress(OSError):
+                if stat.S_ISSOCK(os.fstat(descriptor).st_mode):
+                    with socket.socket(fileno=os.dup(descriptor)) as own:
+                        options.append(own.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+        return options * sum(blocks)
+
+    options = RepeatedSum(delay_options, add)(spark.sparkContext.parallelize([1, 1], 2))
+    assert options and all(options)
+
+
+def test_sending_without_delay_leaves_other_descriptors_usable(tmp_path):
+    near, far = socket.socketpair()
+    with near, far, open(tmp_path / "notes", "w") as notes:
+        send_without_delay()
+        near.sendall(b"open")
+        assert far.recv(4) == b"open" and os.write(notes.fileno(), b"open") == 4
+
+
 def test_actions_side_by_side_have_local_properties_of_their_own(spark):
     context, all_have_set = spark.sparkContext, Barrier(2)
 
