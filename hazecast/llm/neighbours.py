@@ -8,11 +8,11 @@
    force, and then measures what the beam found in double precision.
 4. Spark keeps each query's best, within tasks before it does so across them.
 
-Work grows with queries times shards.
+Work grows with queries times shards. ``measure_recall`` holds a whole answer against brute force.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from io import BytesIO
@@ -111,6 +111,39 @@ def nearest_neighbours(
     vectors of its own length, never that with its own id, and gets them all if they are too few.
     Queries are screened as in ``build_index``; without any, or without an index, there are no rows.
     """
+    return _ask_every_shard(index, queries, settings, Shard.audited_beam)
+
+
+def measure_recall(
+    index: DataFrame,
+    queries: DataFrame,
+    found: DataFrame,
+    settings: SearchSettings = SearchSettings(),
+) -> DataFrame:
+    """How many of each query's true nearest are in ``found``, an answer from the same index.
+
+    A search audits only a sample, and the very one that sets its beam. This measures the distance
+    from every given query to every indexed vector, so it can vouch for a whole answer. Returns per
+    ``query_id`` the count ``n_true``, the distance ``radius`` of the last of those, ``n_found`` and
+    ``recall``. A vector that ties with the last one counts as found, and a repeated row once. An
+    unanswered query has recall 0; an unusable one, or one without candidates, has no row.
+    """
+    exact = _ask_every_shard(index, queries, settings, lambda *_: (None, 1.0))
+    truth = exact.groupBy("query_id").agg(F.expr("count(*) n_true"), F.expr("max(score) radius"))
+    answers = found.select("query_id", "vec_id", "score").distinct()
+    counted = (
+        truth.join(answers, "query_id", "left")
+        .groupBy(truth.columns)
+        .agg(F.expr("least(count_if(score <= radius), n_true) AS n_found"))
+    )
+    return counted.selectExpr("*", "n_found / n_true AS recall")
+
+
+def _ask_every_shard(
+    index: DataFrame, queries: DataFrame, settings: SearchSettings, choose_beam: Callable
+) -> DataFrame:
+    """Each query's best over all shards. ``choose_beam`` is called like ``Shard.audited_beam``."""
+    search_shards = partial(_search_shards, settings=settings, choose_beam=choose_beam)
     asking = _usable(queries).groupBy("id").agg(F.max("vector").alias("vector"))
 
     def search(block: DataFrame) -> DataFrame:
@@ -118,7 +151,7 @@ def nearest_neighbours(
             F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("queries")
         )
         meetings = index.join(F.broadcast(packed), "length").select("content", "queries")
-        found = meetings.mapInArrow(partial(_search_shards, settings=settings), _FOUND)
+        found = meetings.mapInArrow(search_shards, _FOUND)
         ranked = first_rows(found, ["query_id"], "score, vec_id", settings.count, "rank")
         return stored(ranked, "nearest")
 
@@ -212,9 +245,9 @@ class Shard:
             beam *= 2
 
     def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, beam: int, count: int
+        self, query_ids: np.ndarray, queries: np.ndarray, beam: int | None, count: int
     ) -> Iterator[dict[str, np.ndarray]]:
-        """Each query's ``count`` nearest other rows within the beam.
+        """Each query's ``count`` nearest other rows within the beam or, without one, of all.
 
         Ties go to smaller ids, and one row may be the query's own, so the answer lies among the
         ``count + 1`` least ids of each of the ``count + 1`` best nodes.
@@ -233,24 +266,27 @@ class Shard:
             yield {"query_id": askers[order], "vec_id": ids[order], "score": scores[order]}
 
     def _measured(
-        self, queries: np.ndarray, beam: int
+        self, queries: np.ndarray, beam: int | None
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For slices of the queries, the nodes in their beams and the exact distances to those."""
-        points = _normalised(queries, self.vectors)
-        step = max(_MEASURED_CELLS // (min(beam, len(self.vectors)) * queries.shape[1]), 1)
+        points, size = _normalised(queries, self.vectors), len(self.vectors)
+        step = max(_MEASURED_CELLS // (min(beam or size, size) * queries.shape[1]), 1)
         for rows in (slice(first, first + step) for first in range(0, len(queries), step)):
-            nodes = self.graph.search(points[rows], beam)
+            if beam is None:
+                nodes = np.tile(np.arange(size), (len(points[rows]), 1))
+            else:
+                nodes = self.graph.search(points[rows], beam)
             yield rows, nodes, _distances(self.vectors[nodes], queries[rows, None])
 
 
 def _search_shards(
-    meetings: Iterable[pa.RecordBatch], settings: SearchSettings
+    meetings: Iterable[pa.RecordBatch], settings: SearchSettings, choose_beam: Callable
 ) -> Iterator[pa.RecordBatch]:
     for content, block in (row for batch in meetings for row in zip(*batch.columns)):
         shard = Shard.from_bytes(content.as_py())
         ids, vectors = block.values.flatten()
         queries = as_matrix(vectors)
-        beam, recall = shard.audited_beam(queries, settings)
+        beam, recall = choose_beam(shard, queries, settings)
         for found in shard.nearest(np.asarray(ids), queries, beam, settings.count):
             yield pa.record_batch({**found, "audited_recall": np.full(len(found["score"]), recall)})
 

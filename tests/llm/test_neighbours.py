@@ -5,7 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from hazecast.llm.neighbours import IndexSettings, SearchSettings, build_index, nearest_neighbours
+from hazecast.llm.neighbours import (
+    IndexSettings,
+    SearchSettings,
+    build_index,
+    measure_recall,
+    nearest_neighbours,
+)
 from hazecast.llm.pruned_graph import NO_NODE, PrunedGraph
 from hazecast.session import small_table
 from tests.builders import INF, NAN
@@ -108,3 +114,22 @@ def test_an_empty_index_or_no_queries_give_no_rows(spark):
     some, none = table(spark, [(1, [1.0]), (2, [2.0])]), table(spark, [])
     assert nearest_neighbours(build_index(none), some).isEmpty()
     assert nearest_neighbours(build_index(some), none).isEmpty()
+
+
+def test_measured_recall_equals_brute_force_for_a_poor_search(spark):
+    vectors = np.random.default_rng(5).integers(1, 5, (900, 12)).astype(float)
+    rows = table(spark, [*enumerate(vectors), (900, None), (930, [1.0]), (None, vectors[0])])
+    index = build_index(rows, IndexSettings(degree=2, beam=2, min_shards=2))
+    queries = rows.where("vec_id % 30 = 0")
+    found = nearest_neighbours(index, queries, SearchSettings(beam=1, target_recall=0))
+    found = found.where("query_id != 0")
+    answers, expected = by_query(found), {}
+    for query in range(0, 900, 30):
+        radius, _ = brute_force(vectors, query)[-1]
+        hits = sum(score <= radius for score, _ in answers.get(query, []))
+        expected[query] = (10, radius, hits, hits / 10)
+
+    measured = measure_recall(index, queries, found.union(found)).collect()
+    assert {row.query_id: row[1:] for row in measured} == expected
+    assert expected[0][-1] == 0 and 0 < np.mean([row.recall for row in measured]) < 0.9
+    assert measure_recall(index, queries.limit(0), found).isEmpty()
