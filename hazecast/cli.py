@@ -102,9 +102,9 @@ def _rebuild(spark: SparkSession, args: Namespace) -> object:
 
 
 def _training_settings(args: Namespace) -> TrainingSettings:
-    names = ("all_numeric", "numeric_text", "stored_features", "order_column")
-    inputs = {name: getattr(args, name) for name in names if name in args}
-    return TrainingSettings(args.algorithms, args.test_share, args.seed, **inputs)
+    names = ("all_numeric", "numeric_text", "stored_features", "order_column", "progress_folder")
+    options = {name: getattr(args, name) for name in names if name in args}
+    return TrainingSettings(args.algorithms, args.test_share, args.seed, **options)
 
 
 def _stored_rows(workspace: Workspace, args: Namespace, *period: datetime | None) -> DataFrame:
@@ -304,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--algorithms", nargs="+", choices=ALGORITHMS, default=ALGORITHMS)
         sub.add_argument("--test-share", type=float, default=TEST_SHARE)
         sub.add_argument("--seed", type=int, default=SEED)
+        sub.add_argument("--progress-folder", help="where boosting saves its rounds, and resumes")
     for sub in (train, forecast):
         sub.add_argument("--backups", help="a folder of backups, used if the store cannot be")
         sub.add_argument("--all-numeric", action="store_true", help="use every numeric column")
