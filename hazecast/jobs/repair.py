@@ -10,9 +10,9 @@ from hazecast.functions.sql import timestamp, with_columns
 from hazecast.jobs.features import features_from_history
 from hazecast.jobs.store import IS_PLACEHOLDER, insertion_stamps, survey_days
 from hazecast.operators.cleaning import INSERTION_ORDER
-from hazecast.operators.dedupe import keep_last, unseen_rows
+from hazecast.operators.dedupe import keep_last
 from hazecast.schema import READING_KEY
-from hazecast.scratch import materialize, scratch_scope
+from hazecast.scratch import scratch_scope
 from hazecast.sources.table import Snapshot, Table
 
 log = logging.getLogger(__name__)
@@ -44,20 +44,22 @@ def repair_store(
     days is freed at once as far as this process wrote them, so let other readers finish first.
     """
 
-    def repair(now: Snapshot, rebuilt: DataFrame) -> RepairReport:
+    def repair(now: Snapshot) -> RepairReport:
         survives = f"({condition}) IS NOT TRUE"
         survey = survey_days(now, condition, READING_KEY)
-        missing = unseen_rows(rebuilt, now.read().where(survives), READING_KEY)
+        held = now.read().where(survives)
+        missing = features_from_history(readings, stations, target_days=0, unless_in=held)
         lineage = {"run_date": timestamp(run_time), **insertion_stamps(run_time)}
         kept = keep_last(now.read(survey.days).where(survives), READING_KEY, INSERTION_ORDER)
-        rows = kept.unionByName(with_columns(missing, lineage), allowMissingColumns=True)
-        after = survey.rows - survey.rows_in_days + now.commit(rows, survey.days).row_count
+        refill = with_columns(missing, lineage)
+        rows = now.deal_by_day(kept).unionByName(refill, allowMissingColumns=True)
+        written = now.commit(rows, survey.days, is_dealt=True)
+        after = survey.rows - survey.rows_in_days + written.row_count
         appended = after - (survey.rows - survey.matches - survey.repeats)
         return RepairReport(survey.rows, survey.matches, survey.repeats, appended, after)
 
     with scratch_scope(store.spark):
-        rebuilt = materialize(features_from_history(readings, stations, target_days=0), "rebuilt")
-        report = store.change(lambda now: repair(now, rebuilt))
+        report = store.change(repair)
     store.free_space()
     log.info("%s: %s", store.path, report)
     return report
