@@ -1,12 +1,16 @@
 """What a pass of the tree learners does on many rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from hazecast.models import binned_rows, boosting
 from hazecast.models.dataset import TrainingSet, build_training_set
 from hazecast.models.tree_growth import Rule, routes_of
 from hazecast.models.tree_statistics import NOT_COUNTED, Request, histograms, is_sampled
 from tests import builders
+from tests.modelling import SMALL_BOOSTER
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +32,18 @@ def test_a_large_block_is_summed_exactly(bin_count):
     for slot, own in enumerate(bins[counted].T[request.candidates]):
         assert counts[0, slot].tolist() == np.bincount(own).tolist()
         assert sums[0, slot].tolist() == np.bincount(own, np.rint(residuals[counted])).tolist()
+
+
+def test_large_tasks_draft_one_round_and_grow_the_same_trees(training, monkeypatch):
+    settings = replace(SMALL_BOOSTER, max_rounds=4)
+    model = boosting.fit_boosted(training, settings, refit=False).model
+    ahead, sum_up = set(), binned_rows.BinnedRows.sum_up
+
+    def recorded(rows, requests):
+        ahead.update(len(request.assumed) for request in requests)
+        return sum_up(rows, requests)
+
+    monkeypatch.setattr(binned_rows.BinnedRows, "sum_up", recorded)
+    monkeypatch.setattr(boosting, "LARGE_TASK_ROWS", 10)
+    assert boosting.fit_boosted(training, settings, refit=False).model == model
+    assert ahead == {0, 1}
