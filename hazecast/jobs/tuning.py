@@ -17,10 +17,9 @@ from hazecast.jobs.training import compare_and_register
 from hazecast.models.dataset import VALUES_AND_LABEL, TrainingSet, build_training_set
 from hazecast.models.least_squares import Moments, summed_products
 from hazecast.models.ridge import RidgeModel, group_products
-from hazecast.operators.series import Running, Series
-from hazecast.operators.splits import TEST_SHARE
+from hazecast.operators.splits import FOLD, TEST_SHARE
 from hazecast.schema import UnusableData
-from hazecast.scratch import checkpoint, materialize, scratch_scope
+from hazecast.scratch import materialize, scratch_scope
 from hazecast.session import small_table
 from hazecast.workspace import Workspace
 
@@ -51,9 +50,9 @@ def tune_ridge(
     """
     if not penalties or min(penalties) <= 0 or folds < 2:
         raise ValueError("need one or more penalties above zero, and at least two folds")
-    training = build_training_set(store, test_share)
+    training = build_training_set(store, test_share, folds=folds)
     with scratch_scope(workspace.spark):
-        moments, held_out = _fold_statistics(training, folds)
+        moments, held_out = _fold_statistics(training)
 
     def error(penalty: float, fold: int) -> float:
         model = RidgeModel(**moments[fold].ridge(penalty=penalty))
@@ -73,23 +72,9 @@ def tune_ridge(
     return small_table(workspace.spark, rows, _RESULT)
 
 
-def _with_folds(training: TrainingSet, folds: int) -> DataFrame:
-    size, spare = f"(_total div {folds})", f"(_total % {folds})"
-    fold = f"greatest((_row - 1) div ({size} + 1), (_row - 1 - {spare}) div greatest({size}, 1))"
-    numbered = (
-        Series.of(training.train)
-        .with_running({"_row": Running("sum", "1")})
-        .with_totals({"_total": "count(*)"})
-        .rows()
-    )
-    return checkpoint(numbered.selectExpr(f"{fold} + 1 AS fold", f"{VALUES_AND_LABEL} AS values"))
-
-
-def _fold_statistics(
-    training: TrainingSet, folds: int
-) -> tuple[dict[int, Moments], dict[int, np.ndarray]]:
+def _fold_statistics(training: TrainingSet) -> tuple[dict[int, Moments], dict[int, np.ndarray]]:
     """By fold: the moments of all other folds, and its own products about their medians."""
-    rows = _with_folds(training, folds)
+    rows = training.train.selectExpr(f"{FOLD} AS fold", f"{VALUES_AND_LABEL} AS values")
     filled = sorted(fold for (fold,) in rows.select("fold").distinct().collect())
     if len(filled) < 2:
         raise UnusableData("fewer than two folds have rows")

@@ -30,6 +30,9 @@ NEGLIGIBLE = 1e-12
 # Values count as all equal if they span this share of their magnitude, or of 1 if that is more.
 EQUAL_SPAN = 1e-9
 
+# A task passes its sums on whenever it holds those of this many groups.
+_OPEN_GROUPS = 256
+
 
 def _products(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
     centred = np.where(np.isfinite(values), values - medians, 0.0)
@@ -40,20 +43,29 @@ def _products(values: np.ndarray, medians: np.ndarray) -> np.ndarray:
 def summed_products(rows: DataFrame) -> DataFrame:
     """Per ``group_id``, its ``medians`` and the flattened ``products`` of its ``values`` arrays.
 
-    Tasks sum their own rows, so a group may be of any size.
+    Tasks sum their own rows as they come, unsorted, so a group may be of any size.
     """
 
+    def as_batch(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"group_id": list(sums), "products": list(sums.values())})
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
         for batch in batches:
-            values = as_matrix(batch["values"])
-            ids, starts = np.unique(batch["group_id"], return_index=True)
-            medians = batch["medians"].take(starts)
-            parts = zip(np.split(values, starts[1:]), as_matrix(medians))
-            products = [_products(part, centre).ravel() for part, centre in parts]
-            yield pa.record_batch({"group_id": ids, "products": products})
+            values, groups = as_matrix(batch["values"]), batch["group_id"].to_numpy()
+            order = np.argsort(groups, kind="stable")
+            ids, starts = np.unique(groups[order], return_index=True)
+            medians = as_matrix(batch["medians"].take(order[starts]))
+            for group, own, centre in zip(ids.tolist(), np.split(order, starts[1:]), medians):
+                sums[group] = sums.get(group, 0) + _products(values[own], centre).ravel()
+                if len(sums) >= _OPEN_GROUPS:
+                    yield as_batch(sums)
+                    sums = {}
+        if sums:
+            yield as_batch(sums)
 
     return (
-        rows.sortWithinPartitions("group_id")
+        rows.select("group_id", "values", "medians")
         .mapInArrow(partial_sums, "group_id bigint, products array<double>")
         .selectExpr("group_id", "posexplode(products)")
         .groupBy("group_id", "pos")
