@@ -7,13 +7,17 @@ in an array of the rows' inputs, so a row costs only as many steps as its model
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from hazecast.functions.sql import double_array, is_finite, text_array, with_columns
+from hazecast.functions.sql import column_list, double_array, is_finite, text_array, with_columns
 from hazecast.models.dataset import input_names
+from hazecast.models.linear_scores import INPUTS, MODELS, scored_batches
 from hazecast.models.regressor import PREDICTION
+from hazecast.operators.features import add_features, feature_names
 from hazecast.operators.hot_keys import look_up
+from hazecast.operators.profiles import aggregate
 from hazecast.operators.series import Series
-from hazecast.schema import STATION
+from hazecast.schema import MEASURES, STATION, present
 
 IS_SOUND = (
     f"coalesce({is_finite('intercept')} AND forall(feature_names, n -> n IS NOT NULL) "
@@ -42,7 +46,7 @@ def align_models(models: DataFrame, inputs: Sequence[str], keep: Sequence[str] =
 
 def with_input_array(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Prepare rows for models that were aligned with the same ``inputs``."""
-    return with_columns(rows, {"_inputs": double_array(inputs)})
+    return with_columns(rows, {INPUTS: double_array(inputs)})
 
 
 def add_score(rows: DataFrame, output: str = PREDICTION, start: str = "_intercept") -> DataFrame:
@@ -52,11 +56,28 @@ def add_score(rows: DataFrame, output: str = PREDICTION, start: str = "_intercep
     return with_columns(rows, {output: score}).drop("_inputs", "_intercept", "_terms")
 
 
-def score_series(features: Series, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per feature row and model of its station, with the model's ``prediction``."""
-    inputs = input_names(features.short)
-    prepared = features.transform(lambda rows: with_input_array(rows, inputs))
-    return add_score(prepared.join(align_models(models, inputs, keep)))
+def score_series(series: Series, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Derive the series' features, and give each row's ``prediction`` by each of its models.
+
+    The result has the series' columns but the inputs, and the models' columns named in ``keep``.
+    The models join while the rows are narrow and then ride on the first row of each series or
+    segment, so neither the features nor a copy of the models for every row is ever shuffled.
+    """
+    inputs = (*present(series.short, MEASURES), *feature_names(series.columns))
+    kept, details = [name for name in series.columns if name not in inputs], list(keep)
+    aligned = align_models(models, inputs, details)
+    listed = f"collect_list(struct({column_list([*details, '_intercept', '_terms'])})) AS {MODELS}"
+    carrying = (
+        series.with_first_marked("_is_first")
+        .look_up(aggregate(series.layout.by_key(aligned), [STATION], listed), "inner")
+        .with_columns({MODELS: f"IF(_is_first, {MODELS}, NULL)"})
+    )
+    prepared = with_input_array(add_features(carrying, target_days=0).rows(), inputs)
+    fields = [*(series.short.schema[name] for name in kept), *(aligned.schema[n] for n in details)]
+    return prepared.select(*kept, INPUTS, MODELS).mapInArrow(
+        lambda batches: scored_batches(batches, kept, details, PREDICTION),
+        StructType(fields).add(PREDICTION, "double").toNullable(),
+    )
 
 
 def score_table(features: DataFrame, models: DataFrame) -> DataFrame:

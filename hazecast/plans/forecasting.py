@@ -14,13 +14,14 @@ from hazecast.jobs.forecasting import (
 )
 from hazecast.jobs.training import register_saves, run_training, train_station_models
 from hazecast.models import forecast, registry, scoring
-from hazecast.models.dataset import example_series, stored_series
+from hazecast.models.dataset import split_series, stored_series
 from hazecast.models.ensemble import ALGORITHMS, ENSEMBLE, TrainingSettings
 from hazecast.models.evaluation import TEST_METRICS, evaluate
 from hazecast.models.regressor import PREDICTION
 from hazecast.models.requests import ANSWER_COLUMNS, RequestDesk, StationDesk, TrainedDesk
 from hazecast.models.trained import TrainedModel
-from hazecast.operators.features import FORECAST_DAYS, add_features, packed
+from hazecast.operators.features import FORECAST_DAYS, packed
+from hazecast.operators.splits import IS_LABELLED
 from hazecast.plans.tables import RUN_TIME, empty_workspace, load
 from hazecast.schema import MEASURES, READING_KEY, STATION, present
 from hazecast.sources.rejects import report_rejects
@@ -83,8 +84,7 @@ def score_with_model(
     models = registry.current_models(saves.where(f"model_name = {text(model_name)}"))
     unserved = scoring.unserved_stations(store, models)
     report_rejects(unserved, empty_workspace(spark).rejects("scoring"))
-    features = add_features(stored_series(store), target_days=0)
-    scored = scoring.score_series(features, models, keep=["save_id"])
+    scored = scoring.score_series(stored_series(store), models, keep=["save_id"])
     return scored.select(*READING_KEY, "save_id", PREDICTION)
 
 
@@ -92,8 +92,8 @@ def evaluate_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound current model's errors on its station's examples, with a warning of overfit."""
     store, saves = _store_and_saves(spark, data_dir)
     models = registry.current_models(saves).where(scoring.IS_SOUND)
-    scored = scoring.score_series(example_series(store), models, keep=["model_name"])
-    return evaluate(scored, registry.STATION_MODEL_KEY)
+    scored = scoring.score_series(split_series(store), models, keep=["model_name"])
+    return evaluate(scored.where(IS_LABELLED), registry.STATION_MODEL_KEY)
 
 
 def forecast_frame(
