@@ -2,6 +2,7 @@
 
 import pytest
 
+from hazecast.jobs.features import rebuild_features
 from hazecast.jobs.repair import repair_store
 from hazecast.models.dataset import stored_series
 from hazecast.operators.features import add_features, features_where
@@ -30,3 +31,11 @@ def test_a_repair_shuffles_no_features(spark, workspace):
         report = repair_store(workspace.feature_store, raw, builders.stations(spark), RUN_TIME)
     assert (report.deleted, report.appended) == (1, 2)
     assert found and not any(FEATURE in columns for columns in found)
+
+
+def test_a_rebuild_shuffles_no_features_and_writes_one_file_a_day(spark, workspace):
+    raw = builders.readings(spark, builders.wandering_rows(dict.fromkeys(range(9), 30)))
+    with shuffles_of_writes(spark) as found:
+        rebuild_features(raw, builders.stations(spark), workspace.feature_store, RUN_TIME)
+    assert found and not any(FEATURE in columns for columns in found)
+    assert len(workspace.feature_store.read().inputFiles()) == 2
