@@ -2,14 +2,16 @@
 
 import pytest
 
-from hazecast.jobs.features import rebuild_features
+from hazecast.jobs.features import rebuild_features, run_backfill
 from hazecast.jobs.repair import repair_store
+from hazecast.jobs.store import Unseen, append_new
 from hazecast.models.dataset import stored_series
 from hazecast.operators.features import add_features, features_where
 from tests import builders
 from tests.builders import RUN_TIME
 from tests.comparison import assert_same_rows
-from tests.shuffles import shuffles_of_writes
+from tests.shuffles import shuffles, shuffles_of_writes
+from tests.test_feature_jobs import archive
 
 FEATURE = "aqi_rolling_std_48h"
 
@@ -39,3 +41,19 @@ def test_a_rebuild_shuffles_no_features_and_writes_one_file_a_day(spark, workspa
         rebuild_features(raw, builders.stations(spark), workspace.feature_store, RUN_TIME)
     assert found and not any(FEATURE in columns for columns in found)
     assert len(workspace.feature_store.read().inputFiles()) == 2
+
+
+def test_a_backfill_shuffles_no_features(spark, workspace):
+    with shuffles_of_writes(spark) as found:
+        result = run_backfill(archive(spark), builders.stations(spark), workspace, RUN_TIME)
+        found += shuffles(result.features)
+    assert result.stored_rows == 82
+    assert found and not any(FEATURE in columns for columns in found)
+
+
+def test_rows_found_unseen_are_checked_again_if_the_store_has_changed(spark, workspace):
+    batch = builders.readings(spark, [{}, {}])
+    unseen = Unseen(workspace.feature_store.snapshot().version.number, batch)
+    workspace.feature_store.append(builders.stored(spark, [{}]))
+    report = append_new(workspace.feature_store, batch, RUN_TIME, unseen=unseen)
+    assert (report.inserted, report.skipped) == (1, 1)
