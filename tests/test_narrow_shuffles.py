@@ -6,11 +6,12 @@ from hazecast.jobs.features import rebuild_features, run_backfill
 from hazecast.jobs.repair import repair_store
 from hazecast.jobs.store import Unseen, append_new
 from hazecast.models.dataset import stored_series
+from hazecast.operators.cleaning import clean
 from hazecast.operators.features import add_features, features_where
 from tests import builders
 from tests.builders import RUN_TIME
 from tests.comparison import assert_same_rows
-from tests.shuffles import shuffles, shuffles_of_writes
+from tests.shuffles import AS_IF_LARGE, shuffles, shuffles_of_writes
 from tests.test_feature_jobs import archive
 
 FEATURE = "aqi_rolling_std_48h"
@@ -57,3 +58,11 @@ def test_rows_found_unseen_are_checked_again_if_the_store_has_changed(spark, wor
     workspace.feature_store.append(builders.stored(spark, [{}]))
     report = append_new(workspace.feature_store, batch, RUN_TIME, unseen=unseen)
     assert (report.inserted, report.skipped) == (1, 1)
+
+
+def test_cleaning_some_stations_shuffles_their_readings_once(spark):
+    raw = builders.readings(spark, builders.wandering_rows({1: 5, 2: 5}))
+    with builders.settings(spark, AS_IF_LARGE):
+        cleaned = clean(raw, stations=builders.stations(spark, last=1)).series.rows()
+        assert sum("pm25" in columns for columns in shuffles(cleaned)) == 1
+    assert builders.column(cleaned, "station_id") == [1] * 5
