@@ -2,9 +2,9 @@
 
 import pytest
 
-from hazecast.jobs.features import rebuild_features, run_backfill
+from hazecast.jobs.features import rebuild_features, run_backfill, run_hourly
 from hazecast.jobs.repair import repair_store
-from hazecast.jobs.store import Unseen, append_new
+from hazecast.jobs.store import Unseen, append_new, import_readings
 from hazecast.models.dataset import stored_series
 from hazecast.operators.cleaning import clean
 from hazecast.operators.features import add_features, features_where
@@ -12,7 +12,7 @@ from tests import builders
 from tests.builders import RUN_TIME
 from tests.comparison import assert_same_rows
 from tests.shuffles import AS_IF_LARGE, shuffles, shuffles_of_writes
-from tests.test_feature_jobs import archive
+from tests.test_feature_jobs import archive, live
 
 FEATURE = "aqi_rolling_std_48h"
 
@@ -66,3 +66,19 @@ def test_cleaning_some_stations_shuffles_their_readings_once(spark):
         cleaned = clean(raw, stations=builders.stations(spark, last=1)).series.rows()
         assert sum("pm25" in columns for columns in shuffles(cleaned)) == 1
     assert builders.column(cleaned, "station_id") == [1] * 5
+
+
+def test_an_hourly_run_finds_replaced_readings_without_shuffling_the_history(
+    spark, workspace, monkeypatch
+):
+    import_readings(builders.readings(spark, [{"pm25": 12}] * 5), workspace)
+    merges = []
+
+    def recorded(merged, stations):
+        merges.append(shuffles(merged.where("NOT _is_new")))
+        return clean(merged, stations=stations)
+
+    monkeypatch.setattr("hazecast.jobs.features.clean", recorded)
+    with builders.settings(spark, AS_IF_LARGE):
+        result = run_hourly(live(spark, [4, 5]), builders.stations(spark), workspace, RUN_TIME)
+    assert result.stored_rows == 2 and merges == [[]]
