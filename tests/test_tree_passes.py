@@ -7,6 +7,7 @@ import pytest
 
 from hazecast.models import binned_rows, boosting
 from hazecast.models.dataset import TrainingSet, build_training_set
+from hazecast.models.forest import ForestSettings, fit_forest
 from hazecast.models.tree_growth import Rule, routes_of
 from hazecast.models.tree_statistics import NOT_COUNTED, Request, histograms, is_sampled
 from tests import builders
@@ -34,6 +35,10 @@ def test_a_large_block_is_summed_exactly(bin_count):
         assert sums[0, slot].tolist() == np.bincount(own, np.rint(residuals[counted])).tolist()
 
 
+def test_the_forest_keeps_no_node_per_row_and_tree(training):
+    assert not fit_forest(training, ForestSettings(trees=3, max_depth=3)).forest.getCacheNodeIds()
+
+
 def test_large_tasks_draft_one_round_and_grow_the_same_trees(training, monkeypatch):
     settings = replace(SMALL_BOOSTER, max_rounds=4)
     model = boosting.fit_boosted(training, settings, refit=False).model
