@@ -7,7 +7,7 @@ from hazecast.jobs.repair import repair_store
 from hazecast.jobs.store import Unseen, append_new, import_readings
 from hazecast.models.dataset import stored_series
 from hazecast.operators.cleaning import clean
-from hazecast.operators.features import add_features, features_where
+from hazecast.operators.features import add_features, features_by_day
 from tests import builders
 from tests.builders import RUN_TIME
 from tests.comparison import assert_same_rows
@@ -22,7 +22,7 @@ def test_features_derived_by_day_equal_those_derived_by_station(spark, either_ro
     rows = builders.wandering_rows({1: 170, 2: 15, 3: 1})
     rows += [{"station_id": 4, "ts": builders.hour(50 * n), "aqi": n} for n in range(19)]
     series = stored_series(builders.stored(spark, rows))
-    found, expected = features_where(series, wanted, target_days=3), add_features(series).rows()
+    found, expected = features_by_day(series, wanted, target_days=3), add_features(series).rows()
     assert found.dtypes == expected.dtypes
     assert_same_rows(found, expected.where(wanted))
 
