@@ -61,7 +61,7 @@ def retrain_degraded(
     examples = StoredExamples.of(store, test_share)
     checked = materialize(check_models(examples, registry.read(), threshold), "checked-models")
     marked = look_up(examples.packed, checked.select(STATION, "status"), [STATION])
-    ailing = replace(examples, packed=marked.where("status != 'ok'").drop("status"))
+    ailing = replace(examples, packed=marked.where("status != 'ok'").drop("status"), layout=None)
 
     models = materialize(fit_ridge_per_station(ailing), "station-models")
     errors = materialize(evaluate(score_table(ailing.rows(), models), [STATION]), "new-errors")
