@@ -1,5 +1,6 @@
 """What a pass of the tree learners does on many rows."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -52,3 +53,13 @@ def test_large_tasks_draft_one_round_and_grow_the_same_trees(training, monkeypat
     monkeypatch.setattr(boosting, "LARGE_TASK_ROWS", 10)
     assert boosting.fit_boosted(training, settings, refit=False).model == model
     assert ahead == {0, 1}
+
+
+def test_rows_are_cached_in_small_records_that_add_up_to_the_same_trees(training, monkeypatch):
+    settings = replace(SMALL_BOOSTER, max_rounds=binned_rows.TREES_PER_UPDATE + 2)
+    model = boosting.fit_boosted(training, settings, refit=False).model
+    monkeypatch.setattr(binned_rows, "RECORD_BYTES", 1000)
+    with closing(binned_rows.BinnedRows(training, [True], 0.2, 32, 42)) as rows:
+        sizes = rows._blocks.map(lambda block: block[0].size).collect()
+    assert max(sizes) <= 1000 and sum(sizes) == training.train_rows * len(training.inputs)
+    assert boosting.fit_boosted(training, settings, refit=False).model == model
