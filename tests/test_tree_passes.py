@@ -10,7 +10,7 @@ from hazecast.models import binned_rows, boosting
 from hazecast.models.dataset import TrainingSet, build_training_set
 from hazecast.models.forest import ForestSettings, fit_forest
 from hazecast.models.tree_growth import Rule, routes_of
-from hazecast.models.tree_statistics import NOT_COUNTED, Request, histograms, is_sampled
+from hazecast.models.tree_statistics import NOT_COUNTED, Request, Router, histograms, is_sampled
 from tests import builders
 from tests.modelling import SMALL_BOOSTER
 
@@ -63,3 +63,18 @@ def test_rows_are_cached_in_small_records_that_add_up_to_the_same_trees(training
         sizes = rows._blocks.map(lambda block: block[0].size).collect()
     assert max(sizes) <= 1000 and sum(sizes) == training.train_rows * len(training.inputs)
     assert boosting.fit_boosted(training, settings, refit=False).model == model
+
+
+def test_trees_that_share_a_split_test_the_rows_once(monkeypatch):
+    bins = np.asfortranarray(np.random.default_rng(0).integers(0, 8, (1001, 9), np.uint8))
+    levels = [Rule(level, 3, missing_left=level % 2 == 0) for level in range(9)]
+    tested, packbits = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda rows: tested.append(rows) or packbits(rows))
+
+    router, nodes = Router(bins), np.ones(len(bins), int)
+    for depth, (rule, column) in enumerate(zip(levels, bins.T), start=1):
+        nodes = 2 * nodes + np.where(column == 0, not rule.missing_left, column > rule.cut)
+        rules = {node: levels[node.bit_length() - 1] for node in range(1, 2**depth)}
+        leaves = {node: node for node in range(2**depth, 2 ** (depth + 1))}
+        assert router.descend(routes_of(rules, leaves, 8)).tolist() == nodes.tolist()
+    assert len(tested) == len(levels)
