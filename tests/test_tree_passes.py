@@ -6,13 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from hazecast.models import binned_rows, boosting
+from hazecast.models import binned_rows, boosting, ensemble, preprocessing
 from hazecast.models.dataset import TrainingSet, build_training_set
 from hazecast.models.forest import ForestSettings, fit_forest
 from hazecast.models.tree_growth import Rule, routes_of
 from hazecast.models.tree_statistics import NOT_COUNTED, Request, Router, histograms, is_sampled
 from tests import builders
-from tests.modelling import SMALL_BOOSTER
+from tests.modelling import SMALL_BOOSTER, SMALL_MODELS
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,17 @@ def test_trees_that_share_a_split_test_the_rows_once(monkeypatch):
         leaves = {node: node for node in range(2**depth, 2 ** (depth + 1))}
         assert router.descend(routes_of(rules, leaves, 8)).tolist() == nodes.tolist()
     assert len(tested) == len(levels)
+
+
+def test_the_forest_and_ridge_share_one_search_for_the_medians(training, monkeypatch):
+    searches, search = [], preprocessing.exact_quantiles
+
+    def recorded(*arguments):
+        searches.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(preprocessing, "exact_quantiles", recorded)
+    settings = replace(SMALL_MODELS, algorithms=("random_forest", "ridge_regression"))
+    forest, ridge = ensemble.fit_members(training, settings).values()
+    assert len(searches) == 1
+    assert ridge.medians == [forest.medians[forest.inputs.index(n)] for n in ridge.feature_names]
