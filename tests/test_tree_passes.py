@@ -2,6 +2,7 @@
 
 from contextlib import closing
 from dataclasses import replace
+from threading import Event
 
 import numpy as np
 import pytest
@@ -92,3 +93,26 @@ def test_the_forest_and_ridge_share_one_search_for_the_medians(training, monkeyp
     forest, ridge = ensemble.fit_members(training, settings).values()
     assert len(searches) == 1
     assert ridge.medians == [forest.medians[forest.inputs.index(n)] for n in ridge.feature_names]
+
+
+def test_other_fits_start_once_boosting_has_cached_its_rows(training, monkeypatch):
+    others_started, cache_rows = Event(), binned_rows.BinnedRows.__init__
+    sum_up = binned_rows.BinnedRows.sum_up
+
+    def alone(*arguments):
+        cache_rows(*arguments)
+        assert not others_started.is_set()
+
+    def beside_the_others(rows, requests):
+        assert others_started.wait(timeout=60)
+        return sum_up(rows, requests)
+
+    def medians(rows):
+        others_started.set()
+        return preprocessing.train_medians(rows)
+
+    monkeypatch.setattr(binned_rows.BinnedRows, "__init__", alone)
+    monkeypatch.setattr(binned_rows.BinnedRows, "sum_up", beside_the_others)
+    monkeypatch.setattr(ensemble, "train_medians", medians)
+    chosen = ("ridge_regression", "boosted_holdout")
+    assert tuple(ensemble.fit_members(training, replace(SMALL_MODELS, algorithms=chosen))) == chosen
