@@ -27,7 +27,7 @@ def daily_summaries(store: DataFrame) -> DataFrame:
     series = Series.of(rows, keys, keep_last_by=INSERTION_ORDER)
     numbered = series.with_running({"_count": Running("sum", "1")}).rows()
     summary = f"{summary_of_row('_known_at')} AS {SUMMARY}"
-    leaves = materialize(numbered.selectExpr(*keys, f"_count - 1 AS {SLOT}", summary), "leaves")
+    leaves = numbered.selectExpr(*keys, f"_count - 1 AS {SLOT}", summary)
     midnight = f"CAST(_day AS TIMESTAMP_NTZ) AS {TS}"
     return root_summaries(leaves, keys).selectExpr(STATION, midnight, SUMMARY)
 
@@ -53,7 +53,7 @@ def features_as_known(
     state = [STATION, EPOCH]
     references = roots.selectExpr(*state, f"explode({SUMMARY}.tail) AS _version")
     tails = look_up(references, leaves.select("_version", TS, *columns), ["_version"])
-    features = last_row_features(materialize(tails.drop("_version"), "tails"), state)
+    features = last_row_features(tails.drop("_version"), state)
     if "aqi" in columns:
         averages = roots.select(*state, *(f"{SUMMARY}.{name}" for name in AQI_AVERAGES.spans))
         features = features.join(averages, state)

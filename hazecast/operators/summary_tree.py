@@ -18,10 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.sql import double
+from hazecast.functions.sql import column_list, double
 from hazecast.operators.features import AQI_AVERAGES, HISTORY_ROWS
 from hazecast.operators.profiles import aggregate
 from hazecast.operators.series import Running, Series
+from hazecast.operators.subtrees import subtree_roots
 from hazecast.scratch import materialize
 
 # A leaf's place in its series from 0, the number of a version, and the summary itself.
@@ -30,6 +31,9 @@ SLOT, EPOCH, SUMMARY = "_slot", "_epoch", "summary"
 TAIL_ROWS = HISTORY_ROWS + 1
 FAN_OUT = 16
 
+# So many consecutive leaves are merged in one task; only longer series need the levels above.
+SUBTREE_LEAVES = 1024
+
 
 def _struct(fields: dict[str, str]) -> str:
     return f"named_struct({', '.join(f"'{name}', {sql}" for name, sql in fields.items())})"
@@ -71,13 +75,43 @@ def _merged(summaries: str) -> str:
 
 
 def root_summaries(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's ``SUMMARY`` of all its leaves, which are stored with their ``SLOT``.
+    """Each key's ``SUMMARY`` of all its leaves, which come with their ``SLOT``.
 
     If the leaves have an ``EPOCH``, each counts from then until its slot's next version, and the
     result has a row for every epoch in which one of the key's leaves changes.
     """
     versions = [EPOCH] if EPOCH in leaves.columns else []
-    nodes, last_slot = leaves, leaves.selectExpr(f"max({SLOT})").first()[0] or 0
+    nodes = materialize(_subtree_summaries(leaves, keys), "summaries")
+    last_slot = nodes.selectExpr(f"max({SLOT})").first()[0]
+    if not last_slot:
+        return nodes.select(*keys, *versions, SUMMARY)
+    keyed = nodes.selectExpr("*", f"struct({column_list(keys)}) AS _key")
+    long_keys = materialize(keyed.where(f"{SLOT} > 0").select("_key").distinct(), "long-keys")
+    finished = keyed.join(long_keys, "_key", "left_anti").select(*keys, *versions, SUMMARY)
+    unfinished = keyed.join(long_keys, "_key", "left_semi")
+    return finished.union(_upper_levels(unfinished, keys, versions, last_slot))
+
+
+def _subtree_summaries(leaves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every version of the nodes that hold ``SUBTREE_LEAVES`` leaves each, with their own slots."""
+    spans = dict(AQI_AVERAGES.spans)
+    placed = leaves.selectExpr(
+        *keys,
+        f"{SLOT} div {SUBTREE_LEAVES} AS _subtree",
+        EPOCH if EPOCH in leaves.columns else f"0L AS {EPOCH}",
+        SUMMARY,
+        f"{SLOT} % {SUBTREE_LEAVES} AS _place",
+    )
+    ordered = placed.repartition(*keys, "_subtree").sortWithinPartitions(*keys, "_subtree", EPOCH)
+    schema = placed.drop("_place").schema.toNullable()
+    roots = ordered.mapInArrow(lambda batches: subtree_roots(batches, spans, TAIL_ROWS), schema)
+    return roots.withColumnRenamed("_subtree", SLOT)
+
+
+def _upper_levels(
+    nodes: DataFrame, keys: Sequence[str], versions: Sequence[str], last_slot: int
+) -> DataFrame:
+    """The roots above some nodes. A node's many versions may be merged by many tasks."""
     while last_slot:
         child = f"struct(int({SLOT} % {FAN_OUT}), {SUMMARY}) AS _child"
         placed = nodes.selectExpr(*keys, *versions, f"{SLOT} div {FAN_OUT} AS {SLOT}", child)

@@ -88,13 +88,16 @@ def serve_live(
     arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     store, registry = workspace.feature_store, workspace.model_saves
 
+    def only(kind: str, batch: DataFrame) -> DataFrame:
+        return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+
     def apply(batch: DataFrame, position: StreamPosition) -> None:
-        asked, new_rows, new_saves = (
-            batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in feeds
-        )
+        # Every use of a micro-batch reads all of it, and most of it is feature rows.
+        others = materialize(batch.where(F.isnull("row")).drop("row"), "requests-and-saves")
+        asked, new_saves = only("request", others), only("save", others)
         concurrently(
             workspace.spark,
-            lambda: store.append(new_rows, position),
+            lambda: store.append(only("row", batch), position),
             lambda: registry.append(new_saves, position),
         )
         now = store.snapshot()

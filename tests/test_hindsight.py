@@ -12,6 +12,7 @@ from hazecast.operators.hot_keys import TASK_ROWS_SETTING
 from hazecast.session import small_table
 from tests import builders
 from tests.builders import assert_close, hour
+from tests.shuffles import shuffles_of_writes
 
 FEATURES = ["aqi", "aqi_lag_24h", "aqi_rolling_max_48h", "aqi_ema_6h", "aqi_ema_24h"]
 
@@ -106,3 +107,25 @@ def test_settled_days_count_through_summaries_that_follow_the_store(spark, works
     found = history.recall_features(store.snapshot(), summaries, moments(spark, asked))
     assert_equals_the_replay(found, rows, asked)
     assert sorted(day for (day,) in opened) == [21, 23, 24, 25]
+
+
+@pytest.mark.parametrize("task_rows", ["100000", "60"])
+def test_a_series_may_span_subtrees_and_arrow_batches(spark, monkeypatch, task_rows):
+    rows = revised_rows({1: 400, 2: 30, 3: 5})
+    asked = [(station, hour(at)) for at in range(-5, 700, 7) for station in (1, 2, 3)]
+    monkeypatch.setattr(summary_tree, "SUBTREE_LEAVES", 11)
+    options = {TASK_ROWS_SETTING: task_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": "29"}
+    with builders.settings(spark, options):
+        found = hindsight.features_as_known(builders.stored(spark, rows), moments(spark, asked))
+        assert_equals_the_replay(found, rows, asked)
+
+
+def test_a_short_history_is_summarised_in_one_shuffle(spark):
+    leaves = spark.range(1000).selectExpr("1L AS station_id", "id AS _slot", "double(id) AS aqi")
+    summary = summary_tree.summary_of_row("TIMESTAMP_NTZ'2024-01-01'", tail="array(_slot)")
+    leaves = leaves.selectExpr("*", f"{summary} AS summary")
+    with shuffles_of_writes(spark) as found:
+        (root,) = summary_tree.root_summaries(leaves, ["station_id"]).collect()
+    assert len(found) == 1
+    assert root.summary.tail == list(range(1000 - summary_tree.TAIL_ROWS, 1000))
+    assert root.summary.aqi_ema_24h == pytest.approx(plain_average(range(1000), 24), rel=1e-12)
