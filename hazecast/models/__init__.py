@@ -1,9 +1,17 @@
 """Training, evaluating, keeping and applying the models that forecast the next day's index."""
 
+from hazecast.models.binned_forest import BinnedForestModel
 from hazecast.models.boosting import BoostedModel
 from hazecast.models.ensemble import EnsembleModel
 from hazecast.models.forest import ForestModel
 from hazecast.models.regressor import Regressor
 from hazecast.models.ridge import RidgeModel
 
-__all__ = ["BoostedModel", "EnsembleModel", "ForestModel", "Regressor", "RidgeModel"]
+__all__ = [
+    "BinnedForestModel",
+    "BoostedModel",
+    "EnsembleModel",
+    "ForestModel",
+    "Regressor",
+    "RidgeModel",
+]
