@@ -39,6 +39,18 @@ def test_quantiles_of_awkward_groups(spark, find, method, tolerance):
         np.testing.assert_allclose(found[key], expected, rtol=tolerance)
 
 
+def test_pooled_quantiles_make_no_row_per_value_and_equal_those_of_one_group(spark):
+    random = np.random.default_rng(0)
+    ordinary = np.column_stack([random.normal(0, 1, 900), np.exp(random.normal(0, 50, 900))])
+    awkward = [None, [], [0.0], [-0.0, 5e-324, NAN, 7.0], [None, -1e300, INF], [-INF, 1e300]]
+    rows = [(1, values) for values in ordinary.tolist() + awkward]
+    table = small_table(spark, rows, "key int, values array<double>").repartition(3)
+    for find in (exact_quantiles, rough_quantiles):
+        pooled, grouped = (find(table, keys, "values", SHARES) for keys in ([], ["key"]))
+        assert dict(pooled.collect()) == dict(grouped.drop("key").collect())
+    assert "posexplode" not in pooled._jdf.queryExecution().analyzed().toString()
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_a_bucket_too_large_to_count_by_value_is_narrowed(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr("hazecast.operators.quantiles.MAX_PIECES", broadcast_limit)
