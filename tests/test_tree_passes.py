@@ -10,8 +10,16 @@ import pytest
 from hazecast.models import binned_rows, boosting, ensemble, preprocessing
 from hazecast.models.dataset import TrainingSet, build_training_set
 from hazecast.models.forest import ForestSettings, fit_forest
-from hazecast.models.tree_growth import Rule, routes_of
-from hazecast.models.tree_statistics import NOT_COUNTED, Request, Router, histograms, is_sampled
+from hazecast.models.tree_growth import Rule, routes_of, tree_routes
+from hazecast.models.tree_statistics import (
+    NOT_COUNTED,
+    Request,
+    Router,
+    histograms,
+    is_sampled,
+    scores,
+    to_bins,
+)
 from tests import builders
 from tests.modelling import SMALL_BOOSTER, SMALL_MODELS
 
@@ -116,3 +124,19 @@ def test_other_fits_start_once_boosting_has_cached_its_rows(training, monkeypatc
     monkeypatch.setattr(ensemble, "train_medians", medians)
     chosen = ("ridge_regression", "boosted_holdout")
     assert tuple(ensemble.fit_members(training, replace(SMALL_MODELS, algorithms=chosen))) == chosen
+
+
+def test_small_batches_go_through_a_tree_together_and_score_the_same(spark, training, monkeypatch):
+    model = boosting.fit_boosted(training, replace(SMALL_BOOSTER, max_rounds=3), refit=False).model
+    with builders.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        scored = builders.frame(model.predict(model.predict(training.rows, "again")))
+    edges = binned_rows.edges_of(model.quantiles)
+    bins = to_bins(scored[model.inputs].to_numpy(float), edges)
+    trees = [tree_routes(tree, edges.shape[1] + 1) for tree in model.trees]
+    expected = sum(map(Router(bins).descend, trees), start=model.base).tolist()
+    assert scored.prediction.tolist() == scored.again.tolist() == expected
+
+    visits, descend = [], Router.descend
+    monkeypatch.setattr(Router, "descend", lambda *own: visits.append(own) or descend(*own))
+    assert np.hstack(list(scores(np.array_split(bins, 9), trees, model.base))).tolist() == expected
+    assert len(visits) == len(trees)
