@@ -17,6 +17,7 @@ from hazecast.models.tree_statistics import (
     Router,
     histograms,
     is_sampled,
+    large_blocks,
     scores,
     to_bins,
 )
@@ -45,6 +46,22 @@ def test_a_large_block_is_summed_exactly(bin_count):
         assert sums[0, slot].tolist() == np.bincount(own, np.rint(residuals[counted])).tolist()
 
 
+@pytest.mark.parametrize("share", [0.05, 1.0])
+def test_half_a_million_rows_are_summed_exactly_as_one_block(share):
+    random, size, residual = np.random.default_rng(0), 1000, -(2**24) - 1
+    bins = np.asfortranarray(np.tile(np.uint8([3, 31]), (size, 1)))
+    hashes = random.integers(0, 2**63, size, np.uint64)
+    residuals = np.full((1, size), residual, float)
+    piece = ((bins, hashes, np.zeros(size, bool), np.zeros(size)), residuals)
+    (block,) = large_blocks([piece] * 500)
+    request = Request(0, False, 7, share, np.arange(2), routes_of({}, {1: 0}, 32), ())
+    (counts,), (sums,), _ = histograms([block], [], [request], 1)
+
+    expected = np.zeros((1, 2, 32), int)
+    expected[0, [0, 1], [3, 31]] = 500 * is_sampled(hashes, 7, share).sum()
+    assert (counts == expected).all() and (sums == residual * expected).all()
+
+
 def test_the_forest_keeps_no_node_per_row_and_tree(training):
     assert not fit_forest(training, ForestSettings(trees=3, max_depth=3)).forest.getCacheNodeIds()
 
