@@ -8,8 +8,11 @@ from operator import add
 from threading import Barrier
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark import RDD
 
 from hazecast.operators.passes import RepeatedSum, send_without_delay
+from hazecast.scratch import checkpoint_folder
 from hazecast.session import concurrently
 
 
@@ -25,6 +28,20 @@ def test_every_pass_sees_its_own_arguments(spark, partitions):
     assert found == [[4950, 9900], [-4950, 0]]
 
 
+def test_later_passes_take_the_short_route_and_lose_no_checkpoint_or_error(spark, monkeypatch):
+    checkpoint_folder(spark)
+    blocks = spark.sparkContext.parallelize(range(100), 2).map(float).cache()
+    blocks.checkpoint()
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(rdd) or collect(rdd))
+
+    total = RepeatedSum(lambda own, divisor: [sum(own) / divisor], add)
+    assert [total(blocks, n) for n in (1, 5, 25)] == [[1225, 3725], [245, 745], [49, 149]]
+    assert blocks.isCheckpointed() and len(collected) == 1
+    with pytest.raises(Py4JJavaError, match="ZeroDivisionError"):
+        total(blocks, 0)
+
+
 @pytest.mark.skipif(not hasattr(socket, "TCP_QUICKACK"), reason="needs Linux")
 def test_a_pass_talks_to_its_executor_without_delay(spark):
     def delay_options(blocks) -> list[int]:

@@ -2,7 +2,7 @@
 
 from contextlib import closing
 from dataclasses import replace
-from threading import Event
+from threading import Barrier, Event
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from hazecast.models import binned_rows, boosting, ensemble, preprocessing
 from hazecast.models.dataset import TrainingSet, build_training_set
 from hazecast.models.forest import ForestSettings, fit_forest
-from hazecast.models.tree_growth import Rule, routes_of, tree_routes
+from hazecast.models.tree_growth import Rule, Sapling, TreeSettings, routes_of, tree_routes
 from hazecast.models.tree_statistics import (
     NOT_COUNTED,
     Request,
@@ -143,6 +143,56 @@ def test_other_fits_start_once_boosting_has_cached_its_rows(training, monkeypatc
     assert tuple(ensemble.fit_members(training, replace(SMALL_MODELS, algorithms=chosen))) == chosen
 
 
+def test_on_many_rows_other_fits_leave_the_cores_to_boosting(training, monkeypatch):
+    others_started = Event()
+
+    def boost(*arguments, once_cached=lambda: None, **options):
+        once_cached()
+        assert not others_started.wait(timeout=0.5)
+        return {}
+
+    monkeypatch.setattr(ensemble, "fit_boosters", boost)
+    monkeypatch.setattr(ensemble, "_fit_with_medians", lambda *_: others_started.set() or {})
+    ensemble.fit_members(replace(training, train_rows=1_000_000))
+    assert others_started.is_set()
+
+
+def test_boosters_of_many_rows_pass_side_by_side_and_grow_the_same_trees(training, monkeypatch):
+    shared = boosting.fit_boosters(training, SMALL_MODELS.boosters)
+    both_pass, sum_up = Barrier(2), binned_rows.BinnedRows.sum_up
+
+    def meeting(rows, requests):
+        if rows.passes == 1:
+            both_pass.wait(timeout=30)
+        return sum_up(rows, requests)
+
+    monkeypatch.setattr(binned_rows.BinnedRows, "sum_up", meeting)
+    monkeypatch.setattr(binned_rows, "COPIED_TASK_ROWS", 10)
+    monkeypatch.setattr(boosting, "LARGE_TASK_ROWS", 10)
+    for name, found in boosting.fit_boosters(training, SMALL_MODELS.boosters).items():
+        assert found.model == shared[name].model
+        assert found.holdout_rmse == pytest.approx(shared[name].holdout_rmse, rel=1e-10)
+
+
+@pytest.mark.parametrize(("rows", "passes", "tasks"), [(4e5, 1, 4), (4e5, 2, 2), (2e6, 2, 4)])
+def test_short_passes_side_by_side_divide_the_cores(training, rows, passes, tasks):
+    assert binned_rows.pass_tasks(replace(training, train_rows=int(rows)), passes) == tasks
+
+
+def test_a_pass_is_spared_the_splits_of_finished_branches():
+    bins = np.uint8([[1], [2], *([n] for n in range(3, 11))])
+    residuals = np.double([[-900, -800, *range(0, 80, 10)]])
+    block = (bins, np.zeros(len(bins), np.uint64), np.zeros(len(bins), bool), None)
+    limits = TreeSettings(min_leaf_rows=1, l1_penalty=0, l2_penalty=0)
+    sapling, splits = Sapling(limits, np.arange(1), bins=11, unit=1.0), []
+    while not sapling.is_grown:
+        request = Request(0, False, 0, 1.0, sapling.candidates, sapling.ask(), ())
+        splits.append(len(request.routes[0]) // 2)
+        (counts,), (sums,), _ = histograms([(block, residuals)], [], [request], 1)
+        sapling.absorb(np.stack([counts, sums], axis=1, dtype=np.int64))
+    assert splits == [0, 1, 2, 4] and len(sapling.tree()) == 2 * len(bins) - 1
+
+
 def test_small_batches_go_through_a_tree_together_and_score_the_same(spark, training, monkeypatch):
     model = boosting.fit_boosted(training, replace(SMALL_BOOSTER, max_rounds=3), refit=False).model
     with builders.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
